@@ -1,0 +1,259 @@
+"""Gradient-boosted trees for three classes, with the softmax loss and Newton steps.
+
+Each boosting step adds one tree per class (Friedman 2001; Chen and Guestrin 2016). Growing a
+step's trees level by level would take ``max_depth`` passes over the data. Instead, consecutive
+steps overlap: every pass starts one step's trees, deepens the open ones by a level, and finishes
+the oldest. A tree's upper splits are therefore chosen a few steps early, but its last splits and
+its leaf values see the errors left by all earlier trees. So a fit takes one pass per step.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+
+from caseloom.models.training_set import TrainingSet
+from caseloom.models.trees import passes
+from caseloom.models.trees.cells import Block, Cells
+from caseloom.models.trees.ensemble import GrownNodes, TreeEnsemble, check_model_size, softmax
+from caseloom.operators.splits import N_FOLDS
+from caseloom.vocabulary import N_CLASSES, SEED
+
+_LEAF_PENALTY = 1.0
+_NEGLIGIBLE = 1e-6
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """``min_child_weight`` is the least sum of hessians in a leaf, ``gamma`` a split's least gain."""
+
+    n_estimators: int = 300
+    max_depth: int = 6
+    learning_rate: float = 0.05
+    min_child_weight: int = 1
+    gamma: float = 0.0
+    subsample: float = 1.0
+    colsample_bytree: float = 1.0
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if self.n_estimators < 1 or not 1 <= self.max_depth <= 12:
+            raise ValueError("Boosting needs at least one step, and a depth from 1 to 12")
+
+
+def fit(training: TrainingSet, settings: BoostingSettings) -> TreeEnsemble:
+    check_model_size(settings.n_estimators * N_CLASSES, 2**settings.max_depth)
+    cells = Cells.of(training)
+    booster = _Booster(settings, cells.n_bins, training.class_weights)
+    [history] = passes.grow(cells, [booster])
+    nodes = [part for splits in history for part in splits.as_nodes()]
+    gains = sum(splits.gains for splits in history)
+    return TreeEnsemble.assemble(nodes, cells.edges, gains, is_boosted=True)
+
+
+def validate(training: TrainingSet, candidates: Sequence[BoostingSettings], folds: str) -> np.ndarray:
+    """Confusion matrices by candidate and fold, each from a fit on the other folds.
+
+    Candidates that differ only in their number of steps are stages of one fit.
+    """
+    cells = Cells.of(training, folds)
+    stops = tuple(sorted({candidate.n_estimators for candidate in candidates}))
+    longest = [replace(candidate, n_estimators=stops[-1]) for candidate in candidates]
+    fold_numbers = range(N_FOLDS[folds])
+    boosters = [
+        _Booster(settings, cells.n_bins, training.class_weights, fold, stops)
+        for fold in fold_numbers
+        for settings in dict.fromkeys(longest)
+    ]
+    matrices = passes.judge(cells, boosters)
+    return np.array(
+        [
+            [matrices[settings, fold][stops.index(candidate.n_estimators)] for fold in fold_numbers]
+            for candidate, settings in zip(candidates, longest)
+        ]
+    )
+
+
+class _State(NamedTuple):
+    """Open trees are listed oldest step first, and by class within a step."""
+
+    pass_no: int
+    margins: np.ndarray  # by class and cell: the sum of the finished trees
+    leaf: np.ndarray  # by open tree and cell: which of the tree's leaves holds the cell
+    n_leaves: np.ndarray  # by open tree
+    drawn: np.ndarray  # by open step and training cell: how many of its rows the step sees
+    stages: tuple[np.ndarray, ...] = ()  # the held-out margins at each stop so far
+
+
+@dataclass(frozen=True)
+class _Histograms:
+    """``sums`` by cut and open leaf: gradients as the real part, hessians as the imaginary."""
+
+    pass_no: int
+    n_leaves: np.ndarray
+    sums: np.ndarray
+
+    def __add__(self, other: "_Histograms") -> "_Histograms":
+        return replace(self, sums=self.sums + other.sums)
+
+
+class _Splits(NamedTuple):
+    """What becomes of each open leaf, and the leaf ``values`` of the trees that this finishes."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    n_children: np.ndarray
+    values: tuple[np.ndarray, ...]
+    gains: np.ndarray
+    n_roots: int
+    is_last: bool
+
+    def as_nodes(self) -> Iterator[GrownNodes]:
+        n_open = len(self.cut)
+        is_root = np.arange(n_open) >= n_open - self.n_roots
+        yield GrownNodes(is_root, self.feature, self.cut, self.n_children, np.zeros((n_open, N_CLASSES)))
+        for values, own_class in zip(self.values, np.eye(N_CLASSES)):
+            none = np.zeros(len(values), np.uint8)
+            yield GrownNodes(none.astype(bool), none, none, none, np.outer(values, own_class))
+
+
+@dataclass(frozen=True)
+class _Booster:
+    """One fit, as a ``passes.Learner``. Its variants are the model after each of ``stops`` steps."""
+
+    settings: BoostingSettings
+    n_bins: tuple[int, ...]
+    class_weights: tuple[float, ...]
+    held_out_fold: int | None = None
+    stops: tuple[int, ...] = ()
+
+    @property
+    def fit_key(self) -> tuple:
+        return self.settings, self.held_out_fold
+
+    @property
+    def n_open_trees(self) -> int:
+        return N_CLASSES * self.settings.max_depth
+
+    @property
+    def max_open_nodes(self) -> int:
+        return N_CLASSES * 2**self.settings.max_depth
+
+    def start(self, block: Block) -> _State:
+        leaf_type = np.min_scalar_type(2**self.settings.max_depth - 1)
+        no_trees = _State(
+            pass_no=0,
+            margins=np.zeros((N_CLASSES, len(block)), np.float32),
+            leaf=np.zeros((0, len(block)), leaf_type),
+            n_leaves=np.zeros(0, int),
+            drawn=np.zeros((0, block.n_training), np.min_scalar_type(block.count.max())),
+        )
+        return self._with_next_step(block, no_trees)
+
+    def measure(self, block: Block, state: _State) -> _Histograms:
+        training = slice(block.n_training)
+        label = block.label[training]
+        p = softmax(state.margins[:, training], axis=0)
+        # As one complex number, gradient and hessian are summed in a single scatter.
+        slopes = (p - (label == np.arange(N_CLASSES)[:, None])) + 2j * (p * (1 - p))
+        weights = state.drawn * np.float32(self.class_weights)[label]
+        weighted = weights.astype(np.complex64)[:, None, :] * slopes
+        leaf = state.leaf[:, training] + _starts(state.n_leaves)[:, None]
+        sums = block.sum_up_to_cuts(weighted, leaf, state.n_leaves.sum())
+        return _Histograms(state.pass_no, state.n_leaves, sums)
+
+    def decide(self, histograms: _Histograms) -> _Splits:
+        settings, n_leaves, steps = self.settings, histograms.n_leaves, self._steps(histograms.pass_no)
+        first_cut = _starts(np.array(self.n_bins))
+        feature_of_cut = np.repeat(np.arange(len(self.n_bins)), self.n_bins)
+
+        # A feature's last cut has all rows on its left.
+        left = histograms.sums
+        whole = left[first_cut + self.n_bins - 1]
+        right = whole[feature_of_cut] - left
+        is_allowed = np.minimum(left.imag, right.imag) >= max(settings.min_child_weight, _NEGLIGIBLE)
+        if settings.colsample_bytree < 1:
+            is_allowed &= np.repeat(self._offered_features(steps), n_leaves, axis=1)[feature_of_cut]
+        merit = (_merit(left) + _merit(right)) * is_allowed
+        best = merit.argmax(axis=0), np.arange(n_leaves.sum())
+        gain = merit[best] - _merit(whole[0])
+        is_split = gain > max(settings.gamma, _NEGLIGIBLE)
+        feature = feature_of_cut[best[0]]
+
+        values = ()
+        if histograms.pass_no - steps.start == settings.max_depth - 1:
+            sums = np.column_stack([np.where(is_split, left[best], whole[0]), right[best]])
+            exists = np.column_stack([np.ones_like(is_split), is_split])
+            newton = np.float32(-settings.learning_rate * sums.real / (sums.imag + _LEAF_PENALTY))
+            trees = map(slice, _starts(n_leaves)[:N_CLASSES], np.cumsum(n_leaves))
+            values = tuple(newton[tree][exists[tree]] for tree in trees)
+        return _Splits(
+            feature=feature.astype(np.uint8),
+            cut=np.where(is_split, best[0] - first_cut[feature], max(self.n_bins)).astype(np.uint8),
+            n_children=is_split + np.uint8(1),
+            values=values,
+            gains=np.bincount(feature, gain * is_split, len(self.n_bins)),
+            n_roots=N_CLASSES * (histograms.pass_no in steps),
+            is_last=not self._steps(histograms.pass_no + 1),
+        )
+
+    def advance(self, block: Block, state: _State, splits: _Splits) -> _State:
+        first_leaf = _starts(state.n_leaves)
+        leaf = state.leaf + first_leaf[:, None]
+        goes_right = block.exceeds(splits.feature, splits.cut, leaf, np.arange(len(block)))
+        n_children = splits.n_children.astype(int)
+        first_child = _starts(n_children)
+        first_child -= np.repeat(first_child[first_leaf], state.n_leaves)
+        state = state._replace(
+            pass_no=state.pass_no + 1,
+            leaf=first_child.astype(state.leaf.dtype).take(leaf) + goes_right,
+            n_leaves=np.add.reduceat(n_children, first_leaf),
+        )
+        if splits.values:
+            state = self._with_oldest_finished(block, state, splits.values)
+        return self._with_next_step(block, state)
+
+    def votes(self, block: Block, state: _State) -> np.ndarray:
+        return np.array(state.stages)
+
+    def _steps(self, pass_no: int) -> range:
+        """The steps whose trees are open in a pass."""
+        oldest = max(0, pass_no - self.settings.max_depth + 1)
+        return range(oldest, min(pass_no + 1, self.settings.n_estimators))
+
+    def _with_next_step(self, block: Block, state: _State) -> _State:
+        if state.pass_no >= self.settings.n_estimators:
+            return state
+        random = np.random.default_rng([self.settings.seed, state.pass_no, block.number + 1])
+        drawn = random.binomial(block.count[: block.n_training], self.settings.subsample)
+        return state._replace(
+            leaf=np.vstack([state.leaf, np.zeros_like(state.margins, state.leaf.dtype)]),
+            n_leaves=np.append(state.n_leaves, [1] * N_CLASSES),
+            drawn=np.vstack([state.drawn, drawn.astype(state.drawn.dtype)]),
+        )
+
+    def _with_oldest_finished(self, block: Block, state: _State, values: tuple) -> _State:
+        margins = state.margins + [value.take(leaf) for value, leaf in zip(values, state.leaf)]
+        stages = state.stages
+        if self._steps(state.pass_no).start in self.stops:
+            stages += (margins[:, block.n_training :].T,)
+        still_open = state.leaf[N_CLASSES:], state.n_leaves[N_CLASSES:], state.drawn[1:]
+        return _State(state.pass_no, margins, *still_open, stages)
+
+    def _offered_features(self, steps: range) -> np.ndarray:
+        """By feature and open tree, whether the tree may use the feature."""
+        n_features = len(self.n_bins)
+        n_offered = max(1, int(self.settings.colsample_bytree * n_features))
+        offer = np.repeat(np.arange(n_features)[:, None] < n_offered, N_CLASSES, axis=1)
+        randoms = (np.random.default_rng([self.settings.seed, step]) for step in steps)
+        return np.hstack([random.permuted(offer, axis=0) for random in randoms])
+
+
+def _merit(sums: np.ndarray) -> np.ndarray:
+    """Twice the loss that a leaf with these sums removes."""
+    return np.square(sums.real) / (sums.imag + _LEAF_PENALTY)
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes

@@ -1,0 +1,160 @@
+"""Fitted trees as a flat table of nodes, and scoring rows with them."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caseloom.operators.features import model_input_sql
+from caseloom.session import ship_package
+from caseloom.sources.stored import read_json, write_json
+from caseloom.vocabulary import PROBABILITIES
+
+# Every executor holds a model whole; a node takes about 25 bytes.
+MAX_MODEL_NODES = 20_000_000
+
+_ROW_TREES_PER_STEP = 2**16
+_NODE_COLUMNS = ("is_root", "feature", "threshold", "left")
+_VALUE_COLUMNS = ("v_mild", "v_moderate", "v_severe")
+
+
+class GrownNodes(NamedTuple):
+    """Nodes in the order they were grown: the non-roots are the nodes' children, in turn.
+
+    A node with two children sends bins above ``cut`` to the second. One with a single child
+    passes all rows on, and one with none is a leaf that adds ``value`` to the class scores.
+    """
+
+    is_root: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    n_children: np.ndarray
+    value: np.ndarray
+
+
+def check_model_size(n_trees: int, max_leaves: int) -> None:
+    """Refuse, before growing it, a model that might not fit in an executor."""
+    if n_trees * (2 * max_leaves - 1) > MAX_MODEL_NODES:
+        raise ValueError(
+            f"{n_trees} trees of up to {max_leaves} leaves could exceed {MAX_MODEL_NODES} nodes: "
+            "limit their depth or number"
+        )
+
+
+def softmax(scores: np.ndarray, axis: int) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=axis, keepdims=True))
+    return odds / odds.sum(axis=axis, keepdims=True)
+
+
+@dataclass(frozen=True, eq=False)
+class TreeEnsemble:
+    """A row goes from a node to ``left``, or to ``left + 1`` if its feature exceeds the threshold.
+
+    A leaf leads to itself. The leaves' values add up to log-odds if ``is_boosted``, else to votes.
+    ``gains`` holds, per feature, the improvement that its splits brought on the training rows.
+    """
+
+    features: list[str]
+    gains: list[float]
+    is_boosted: bool
+    is_root: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def assemble(
+        cls,
+        parts: Sequence[GrownNodes],
+        edges: Mapping[str, Sequence[float]],
+        gains: np.ndarray,
+        is_boosted: bool,
+    ) -> "TreeEnsemble":
+        grown = GrownNodes(*map(np.concatenate, zip(*parts)))
+        n_children = grown.n_children.astype(np.int64)
+        node = np.arange(len(n_children))
+        has_child = n_children > 0
+        left = node.copy()
+        left[has_child] = node[~grown.is_root][(np.cumsum(n_children) - n_children)[has_child]]
+
+        # A node with a single child takes over the content of the descendant that decides.
+        source = np.where(n_children == 1, left, node)
+        while (n_children[source] == 1).any():
+            source = source[source]
+        is_kept = np.ones(len(node), bool)
+        is_kept[left[n_children == 1]] = False
+        source, new_number = source[is_kept], np.cumsum(is_kept) - 1
+
+        edge_table = np.full((len(edges), grown.cut.max() + 1), np.inf)
+        for row, values in zip(edge_table, edges.values()):
+            row[: len(values)] = values[: len(row)]
+        threshold = np.where(n_children == 2, edge_table[grown.feature, grown.cut], np.inf)
+        return cls(
+            features=list(edges),
+            gains=gains.tolist(),
+            is_boosted=is_boosted,
+            is_root=grown.is_root[is_kept],
+            feature=grown.feature[source].astype(np.int16),
+            threshold=threshold[source],
+            left=new_number[left[source]].astype(np.int32),
+            value=grown.value[source].astype(np.float32),
+        )
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the gains; all 0 if no tree has a split."""
+        total = sum(self.gains) or 1.0
+        return {name: gain / total for name, gain in zip(self.features, self.gains)}
+
+    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        """Class probabilities for a matrix of rows by features."""
+        roots = np.flatnonzero(self.is_root)
+        step = max(1, _ROW_TREES_PER_STEP // len(roots))
+        scores = np.empty((len(inputs), len(PROBABILITIES)))
+        for start in range(0, len(inputs), step):
+            leaves = self._descend(roots, inputs[start : start + step])
+            scores[start : start + step] = self.value.take(leaves, axis=0).sum(axis=0, dtype=float)
+        return softmax(scores, axis=1) if self.is_boosted else scores / scores.sum(1, keepdims=True)
+
+    def _descend(self, roots: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        row_start = np.arange(len(inputs)) * inputs.shape[1]
+        node = np.repeat(roots[:, None], len(inputs), axis=1)
+        while True:
+            goes_right = inputs.take(row_start + self.feature.take(node)) > self.threshold.take(node)
+            child = np.add(self.left.take(node), goes_right, dtype=np.intp)
+            if np.array_equal(child, node):
+                return node
+            node = child
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add the probability columns. Only the model's inputs leave the JVM, in Arrow batches."""
+        ship_package(rows.sparkSession)
+        shared = rows.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf(", ".join(f"{name} double" for name in PROBABILITIES))
+        def predict(*inputs: pa.Array) -> pa.Array:
+            found = shared.value.probabilities(np.column_stack(inputs))
+            return pa.StructArray.from_arrays(list(found.T), PROBABILITIES)
+
+        inputs = (F.expr(model_input_sql(name)) for name in self.features)
+        return rows.withColumn("_p", predict(*inputs)).select("*", "_p.*").drop("_p")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        nodes = {name: getattr(self, name) for name in _NODE_COLUMNS}
+        nodes |= dict(zip(_VALUE_COLUMNS, self.value.T), node=np.arange(len(self.left)))
+        spark.createDataFrame(pa.table(nodes)).write.parquet(f"{folder}/nodes")
+        about = {"features": self.features, "gains": self.gains, "is_boosted": self.is_boosted}
+        write_json(spark, f"{folder}/trees.json", about)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TreeEnsemble":
+        nodes = spark.read.parquet(f"{folder}/nodes").toArrow().sort_by("node")
+        return cls(
+            **read_json(spark, f"{folder}/trees.json"),
+            **{name: nodes[name].to_numpy() for name in _NODE_COLUMNS},
+            value=np.column_stack([nodes[name].to_numpy() for name in _VALUE_COLUMNS]),
+        )

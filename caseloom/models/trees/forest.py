@@ -1,0 +1,315 @@
+"""Random forests with Gini splits (Breiman 2001).
+
+All trees grow together, a level per pass. Each draws its bootstrap sample as Poisson counts, which
+every block can do on its own.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+from caseloom.models.training_set import TrainingSet
+from caseloom.models.trees import passes
+from caseloom.models.trees.cells import MAX_BINS, Block, Cells
+from caseloom.models.trees.ensemble import GrownNodes, TreeEnsemble, check_model_size
+from caseloom.operators.splits import N_FOLDS
+from caseloom.vocabulary import N_CLASSES, SEED
+
+UNLIMITED_DEPTH = 30
+
+_FEATURES_TRIED = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
+_TREES_PER_GROVE = 25
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """``max_depth`` 0 stands for no limit. ``max_features`` is sqrt, log2 or all."""
+
+    n_estimators: int = 200
+    max_depth: int = 10
+    min_samples_split: int = 2
+    min_samples_leaf: int = 1
+    max_features: str = "sqrt"
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if min(self.n_estimators, self.min_samples_leaf) < 1 or self.max_depth < 0:
+            raise ValueError("A forest needs at least one tree, and at least one row per leaf")
+        if self.max_features not in _FEATURES_TRIED:
+            raise ValueError(f"max_features must be one of {list(_FEATURES_TRIED)}")
+
+    @property
+    def depth(self) -> int:
+        return self.max_depth or UNLIMITED_DEPTH
+
+
+class _SplitRule(NamedTuple):
+    """The settings that decide how a node splits; the others only say where to stop."""
+
+    min_samples_split: int
+    min_samples_leaf: int
+    n_tried: int
+    seed: int
+
+    @classmethod
+    def of(cls, settings: ForestSettings, n_features: int) -> "_SplitRule":
+        n_tried = max(1, int(_FEATURES_TRIED[settings.max_features](n_features)))
+        return cls(settings.min_samples_split, settings.min_samples_leaf, n_tried, settings.seed)
+
+
+def fit(training: TrainingSet, settings: ForestSettings) -> TreeEnsemble:
+    cells = Cells.of(training)
+    check_model_size(settings.n_estimators, min(2**settings.depth, cells.n_cells))
+    history = passes.grow(cells, _groves(training, cells, [settings], None))
+    levels = [level for grove in history for level in grove]
+    gains = sum(level.gains for level in levels)
+    return TreeEnsemble.assemble([lv.nodes for lv in levels], cells.edges, gains, is_boosted=False)
+
+
+def validate(training: TrainingSet, candidates: Sequence[ForestSettings], folds: str) -> np.ndarray:
+    """Confusion matrices by candidate and fold, each from a fit on the other folds.
+
+    A smaller forest is the first trees of a larger one, and a shallower one is its top levels. So
+    only one forest per split rule and fold is grown, and read at every size and depth.
+    """
+    cells = Cells.of(training, folds)
+    fold_numbers = range(N_FOLDS[folds])
+    rules = [_SplitRule.of(candidate, len(training.features)) for candidate in candidates]
+    sharing = {rule: [c for c, own in zip(candidates, rules) if own == rule] for rule in rules}
+    groves = [
+        grove
+        for variants in sharing.values()
+        for fold in fold_numbers
+        for grove in _groves(training, cells, variants, fold)
+    ]
+    matrices = passes.judge(cells, groves)
+    return np.array(
+        [
+            [matrices[rule, fold][sharing[rule].index(candidate)] for fold in fold_numbers]
+            for candidate, rule in zip(candidates, rules)
+        ]
+    )
+
+
+def _groves(
+    training: TrainingSet, cells: Cells, variants: Sequence[ForestSettings], fold: int | None
+) -> list["_Grove"]:
+    """The largest of forests with one split rule, cut so that each of them is whole groves."""
+    rule = _SplitRule.of(variants[0], len(training.features))
+    sizes = {variant.n_estimators for variant in variants}
+    depths = tuple(sorted({variant.depth for variant in variants}))
+    max_leaves = min(2 ** depths[-1], cells.n_cells)
+    grove_size = max(1, min(_TREES_PER_GROVE, passes.MAX_OPEN_NODES // 16 // max_leaves))
+    return [
+        _Grove(
+            rule=rule,
+            trees=range(first, end),
+            depths=depths,
+            variants=tuple((variant.n_estimators, variant.depth) for variant in variants),
+            n_bins=cells.n_bins,
+            class_weights=training.class_weights,
+            held_out_fold=fold,
+            max_open_nodes=(end - first) * max_leaves,
+        )
+        for first, end in pairwise(sorted({*range(0, max(sizes), grove_size), *sizes}))
+    ]
+
+
+class _Frontier(NamedTuple):
+    """The open nodes of a grove, which are the same on every block."""
+
+    pass_no: int
+    depth: np.ndarray  # by node
+    is_constant: np.ndarray  # by node and feature: known to have a single bin in the node
+    tried: np.ndarray  # by node: the features to count
+
+
+class _State(NamedTuple):
+    """One entry per tree and cell that is in an open node. Held-out cells are drawn 0 times."""
+
+    frontier: _Frontier
+    cell: np.ndarray
+    node: np.ndarray
+    n_draws: np.ndarray
+    n_rows: np.ndarray  # different rows among the draws, which is what the least sizes count
+    votes: np.ndarray  # by depth limit, held-out cell and class
+
+
+@dataclass(frozen=True)
+class _Histograms:
+    """For each occupied ``slot`` (node, tried feature, bin): draws per class, then rows."""
+
+    frontier: _Frontier
+    slot: np.ndarray
+    counts: np.ndarray
+
+    def __add__(self, other: "_Histograms") -> "_Histograms":
+        slot, place = np.unique(np.concatenate([self.slot, other.slot]), return_inverse=True)
+        counts = [np.bincount(place, row) for row in np.hstack([self.counts, other.counts])]
+        return replace(self, slot=slot, counts=np.array(counts))
+
+
+class _Level(NamedTuple):
+    nodes: GrownNodes
+    gains: np.ndarray
+    next_frontier: _Frontier
+    is_last: bool
+
+
+@dataclass(frozen=True)
+class _Grove:
+    """Some trees of a forest, as a ``passes.Learner``. Variants are (size, depth) pairs."""
+
+    rule: _SplitRule
+    trees: range
+    depths: tuple[int, ...]
+    variants: tuple[tuple[int, int], ...]
+    n_bins: tuple[int, ...]
+    class_weights: tuple[float, ...]
+    held_out_fold: int | None
+    max_open_nodes: int
+
+    @property
+    def fit_key(self) -> tuple:
+        return self.rule, self.held_out_fold
+
+    @property
+    def n_open_trees(self) -> int:
+        return len(self.trees)
+
+    def start(self, block: Block) -> _State:
+        random = np.random.default_rng([self.rule.seed, self.trees.start, 0, block.number + 1])
+        is_training = np.arange(len(block)) < block.n_training
+        draws = random.poisson(block.count * is_training, (len(self.trees), len(block)))
+        tree, cell = np.nonzero((draws > 0) | ~is_training)
+        n_draws, size = draws[tree, cell], block.count[cell]
+        n_rows = np.rint(size * (1 - (1 - 1 / size) ** n_draws))
+
+        is_constant = np.tile(np.array(self.n_bins) == 1, (len(self.trees), 1))
+        count_type = np.min_scalar_type(draws.max())
+        return _State(
+            frontier=self._open(0, np.zeros(len(self.trees), np.uint8), is_constant),
+            cell=cell.astype(np.int32),
+            node=tree.astype(np.int32),
+            n_draws=n_draws.astype(count_type),
+            n_rows=n_rows.astype(count_type),
+            votes=np.zeros((len(self.depths), len(block) - block.n_training, N_CLASSES)),
+        )
+
+    def measure(self, block: Block, state: _State) -> _Histograms:
+        drawn = np.flatnonzero(state.n_draws)
+        cell, node, n_tried = state.cell[drawn], state.node[drawn].astype(int), self.rule.n_tried
+        bins = block.bins[state.frontier.tried[node].T, cell]
+        slots = (node * n_tried + np.arange(n_tried)[:, None]) * MAX_BINS + bins
+        slot, place = np.unique(slots.ravel(), return_inverse=True)
+        of_class = (block.label[cell] == k for k in range(N_CLASSES))
+        amounts = [*(state.n_draws[drawn] * own for own in of_class), state.n_rows[drawn]]
+        counts = [np.bincount(place, np.tile(amount, n_tried)) for amount in amounts]
+        return _Histograms(state.frontier, slot, np.array(counts))
+
+    def decide(self, histograms: _Histograms) -> _Level:
+        rule, frontier = self.rule, histograms.frontier
+        n_nodes = len(frontier.depth)
+        trial, bin_no = np.divmod(histograms.slot, MAX_BINS)
+        node = trial // rule.n_tried
+
+        # A cut after each occupied bin: the counts on its left, and the counts of its node.
+        n_occupied = np.bincount(trial, minlength=n_nodes * rule.n_tried)
+        running = np.pad(np.cumsum(histograms.counts, axis=1), [(0, 0), (1, 0)])
+        before_trial = running[:, np.append(0, np.cumsum(n_occupied))]
+        left = running[:, 1:] - before_trial[:, trial]
+        whole = np.diff(before_trial)[:, :: rule.n_tried]
+        right = whole[:, node] - left
+
+        may_split = (
+            (frontier.depth < self.depths[-1])
+            & (whole[-1] >= max(rule.min_samples_split, 2 * rule.min_samples_leaf))
+            & (np.count_nonzero(whole[:-1], axis=0) > 1)
+        )
+        cuts = np.flatnonzero(may_split[node] & (np.minimum(left[-1], right[-1]) >= rule.min_samples_leaf))
+        purity = self._purity(left[:, cuts]) + self._purity(right[:, cuts])
+        highest = np.zeros(n_nodes)
+        np.maximum.at(highest, node[cuts], purity)
+        cuts = cuts[purity == highest[node[cuts]]]
+        split, first = np.unique(node[cuts], return_index=True)
+        best = cuts[first]
+
+        # A node whose tried features all turn out constant gets another draw in the next pass.
+        found_constant = n_occupied.reshape(n_nodes, rule.n_tried) <= 1
+        is_constant = frontier.is_constant.copy()
+        np.put_along_axis(is_constant, frontier.tried, found_constant, axis=1)
+        n_children = np.uint8(may_split & found_constant.all(axis=1) & ~is_constant.all(axis=1))
+        n_children[split] = 2
+
+        feature, cut = np.zeros((2, n_nodes), np.uint8)
+        feature[split] = frontier.tried.take(trial[best])
+        cut[split] = (bin_no[best] + bin_no[best + 1] - 1) // 2
+        gain = np.maximum(highest[split] - self._purity(whole[:, split]), 0)
+        is_root = np.full(n_nodes, frontier.pass_no == 0)
+        return _Level(
+            nodes=GrownNodes(is_root, feature, cut, n_children, self._class_shares(whole)),
+            gains=np.bincount(feature[split], gain, len(self.n_bins)),
+            next_frontier=self._open(
+                frontier.pass_no + 1,
+                np.repeat(frontier.depth + (n_children == 2), n_children),
+                np.repeat(is_constant, n_children, axis=0),
+            ),
+            is_last=not n_children.any(),
+        )
+
+    def advance(self, block: Block, state: _State, level: _Level) -> _State:
+        nodes = level.nodes
+        goes_on = np.flatnonzero(nodes.n_children[state.node])
+        cell, node = state.cell[goes_on], state.node[goes_on]
+        first_child = np.cumsum(nodes.n_children, dtype=np.int32) - nodes.n_children
+        return _State(
+            frontier=level.next_frontier,
+            cell=cell,
+            node=first_child[node] + block.exceeds(nodes.feature, nodes.cut, node, cell),
+            n_draws=state.n_draws[goes_on],
+            n_rows=state.n_rows[goes_on],
+            votes=state.votes + self._new_votes(block, state, nodes),
+        )
+
+    def votes(self, block: Block, state: _State) -> np.ndarray:
+        return np.array(
+            [
+                state.votes[self.depths.index(depth)] * (self.trees.stop <= size)
+                for size, depth in self.variants
+            ]
+        )
+
+    def _new_votes(self, block: Block, state: _State, nodes: GrownNodes) -> np.ndarray:
+        """Under each depth limit, the votes for held-out cells whose path ends at this level."""
+        held_out = np.flatnonzero(state.n_draws == 0)
+        cell, node = state.cell[held_out] - block.n_training, state.node[held_out]
+        depth, n_children = state.frontier.depth[node], nodes.n_children[node]
+        votes = np.zeros_like(state.votes)
+        for of_limit, limit in zip(votes, self.depths):
+            ends = ((n_children == 0) & (depth <= limit)) | ((n_children == 2) & (depth == limit))
+            for k, shares in enumerate(nodes.value[node[ends]].T):
+                of_limit[:, k] = np.bincount(cell[ends], shares, len(of_limit))
+        return votes
+
+    def _open(self, pass_no: int, depth: np.ndarray, is_constant: np.ndarray) -> _Frontier:
+        """Draw the features for nodes to try; those known to be constant come last."""
+        random = np.random.default_rng([self.rule.seed, self.trees.start, pass_no + 1])
+        order = np.argsort(random.random(is_constant.shape) + is_constant, axis=1)
+        return _Frontier(pass_no, depth, is_constant, order[:, : self.rule.n_tried].astype(np.uint8))
+
+    def _weighted(self, counts: np.ndarray) -> np.ndarray:
+        return counts[:-1] * np.array(self.class_weights)[:, None]
+
+    def _purity(self, counts: np.ndarray) -> np.ndarray:
+        """A node's weight times one minus its Gini impurity."""
+        weighted = self._weighted(counts)
+        return np.square(weighted).sum(axis=0) / weighted.sum(axis=0)
+
+    def _class_shares(self, counts: np.ndarray) -> np.ndarray:
+        """A tree that drew no row at all has no vote."""
+        weighted = self._weighted(counts)
+        return np.float32(weighted / np.maximum(weighted.sum(axis=0), np.finfo(float).tiny)).T

@@ -1,0 +1,225 @@
+"""The Spark loop that grows trees.
+
+In one pass every block of cells counts histograms for the open tree nodes, a shuffle merges them,
+the reducers choose the splits, and only those travel on. Any number of fits share a pass. They
+are dealt to *lanes*, and a task works on one lane and one block, so its size is bounded whatever
+the size of the data or of the grid.
+
+This is the library's only use of RDDs, because the blocks carry arrays from pass to pass. Those
+follow from the cells and the splits alone, so a lost executor's share is simply recomputed from
+the latest checkpoint.
+"""
+
+import math
+from collections.abc import Hashable, Iterator, Sequence
+from contextlib import closing
+from functools import partial
+from itertools import count
+from operator import add
+from typing import Any, NamedTuple, Protocol
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+
+from caseloom.models.trees.cells import Block, Cells
+from caseloom.sources.filesystem import discard_checkpoint
+from caseloom.vocabulary import N_CLASSES
+
+# Bound on the splits that are collected and sent out in one pass. More take several waves.
+MAX_OPEN_NODES = 2**24
+
+_CELL_TREES_PER_TASK = 2**23
+_MERGE_FAN_IN = 32
+_CACHE_EVERY = 3
+_CHECKPOINT_EVERY = 45
+
+
+class Decision(Protocol):
+    is_last: bool
+
+
+class Learner(Protocol):
+    """Some trees of one fit. Its methods run on executors and must not change their arguments."""
+
+    fit_key: Hashable
+    held_out_fold: int | None
+    n_open_trees: int
+    max_open_nodes: int
+
+    def start(self, block: Block) -> Any:
+        """The learner's state on a block before the first pass."""
+
+    def measure(self, block: Block, state: Any) -> Any:
+        """The block's histograms, which combine with another block's by ``+``."""
+
+    def decide(self, histograms: Any) -> Decision:
+        """The splits that follow from the histograms of all blocks."""
+
+    def advance(self, block: Block, state: Any, decision: Decision) -> Any:
+        """The state after the splits."""
+
+    def votes(self, block: Block, state: Any) -> np.ndarray:
+        """Scores by variant of the fit, held-out cell and class; summed over a fit's learners."""
+
+
+def grow(cells: Cells, learners: Sequence[Learner]) -> list[list[Decision]]:
+    """Every decision of each learner."""
+    history = [[] for _ in learners]
+    for members in _plan_waves(learners):
+        with closing(_Wave(cells, members)) as wave:
+            for decisions in wave.passes():
+                for number, decision in decisions.items():
+                    history[number].append(decision)
+    return history
+
+
+def judge(cells: Cells, learners: Sequence[Learner]) -> dict[Hashable, np.ndarray]:
+    """Each fit's confusion matrices, by variant, on its held-out fold. No tree is kept."""
+    tallies = []
+    for members in _plan_waves(learners):
+        with closing(_Wave(cells, members)) as wave:
+            for _ in wave.passes():
+                pass
+            tally = wave.tasks.flatMap(_votes).reduceByKey(_Votes.plus)
+            tally.checkpoint()
+            tally.count()
+            tallies.append(tally)
+    whole_fits = tallies[0].context.union(tallies).reduceByKey(_Votes.plus)
+    return whole_fits.map(lambda kv: (kv[0][0], kv[1].confusion())).reduceByKey(add).collectAsMap()
+
+
+def _plan_waves(learners: Sequence[Learner]) -> list[dict[int, Learner]]:
+    waves, room = [], 0
+    for number, learner in enumerate(learners):
+        if learner.max_open_nodes > MAX_OPEN_NODES:
+            raise ValueError("Trees could grow too wide on this much data: limit their depth")
+        if learner.max_open_nodes > room:
+            waves.append({})
+            room = MAX_OPEN_NODES
+        waves[-1][number] = learner
+        room -= learner.max_open_nodes
+    return waves
+
+
+class _Work(NamedTuple):
+    """A learner on a block. A task holds a list of these: one lane's learners on one block."""
+
+    number: int
+    learner: Learner
+    block: Block
+    state: Any
+    is_done: bool = False
+
+
+class _Wave:
+    """Learners that share their passes."""
+
+    def __init__(self, cells: Cells, learners: dict[int, Learner]):
+        self._spark = cells.table.sparkSession
+        self._n_blocks = cells.n_blocks
+        self._lanes = _deal_lanes(cells, learners)
+        self._cached: list[RDD] = []
+        self._checkpointed: list[RDD] = []
+
+        lanes, n_lanes = self._lanes, len(self._lanes)
+        copies = cells.blocks().flatMap(lambda b: [(b.number * n_lanes + k, b) for k in range(n_lanes)])
+        placed = copies.partitionBy(cells.n_blocks * n_lanes, int)
+        self.tasks = placed.map(lambda kv: _start(lanes[kv[0] % n_lanes], kv[1]))
+
+    def passes(self) -> Iterator[dict[int, Decision]]:
+        for pass_no in count():
+            self._keep_states(pass_no)
+            decisions = self._merged_histograms().map(_decide).collectAsMap()
+            self._release(keep=1)
+            self.tasks = self.tasks.map(partial(_advance, decisions))
+            yield decisions
+            if all(decision.is_last for decision in decisions.values()):
+                return
+
+    def close(self) -> None:
+        self._release(keep=0)
+
+    def _merged_histograms(self) -> RDD:
+        """Merge as a tree, so that no reducer takes a learner's histograms from every block."""
+        histograms, n_parts = self.tasks.flatMap(_measure), self._n_blocks
+        while n_parts > 1:
+            n_parts = math.ceil(n_parts / _MERGE_FAN_IN)
+            coarser = histograms.map(lambda kv: ((kv[0][0], kv[0][1] // _MERGE_FAN_IN), kv[1]))
+            histograms = coarser.reduceByKey(_merge, n_parts * len(self._lanes))
+        return histograms
+
+    def _keep_states(self, pass_no: int) -> None:
+        """Between two cached states, replaying the few splits costs less than storing arrays."""
+        if pass_no % _CACHE_EVERY == 0:
+            self._cached.append(self.tasks.persist(StorageLevel.MEMORY_AND_DISK))
+        if pass_no and pass_no % _CHECKPOINT_EVERY == 0:
+            self.tasks.checkpoint()
+            self._checkpointed.append(self.tasks)
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            discard_checkpoint(self._spark, self._checkpointed.pop(0))
+
+
+def _deal_lanes(cells: Cells, learners: dict[int, Learner]) -> list[dict[int, Learner]]:
+    """Enough lanes to keep every core busy, and to keep a task's arrays within their bound."""
+    n_cores = cells.table.sparkSession.sparkContext.defaultParallelism
+    n_trees = sum(learner.n_open_trees for learner in learners.values())
+    n_tasks = max(n_cores, n_trees * cells.n_cells / _CELL_TREES_PER_TASK)
+    n_lanes = min(len(learners), math.ceil(n_tasks / cells.n_blocks))
+    by_size = sorted(learners.items(), key=lambda item: -item[1].n_open_trees)
+    return [dict(by_size[lane::n_lanes]) for lane in range(n_lanes)]
+
+
+def _start(lane: dict[int, Learner], block: Block) -> list[_Work]:
+    views = {fold: block.holding_out(fold) for fold in {one.held_out_fold for one in lane.values()}}
+    return [
+        _Work(number, one, views[one.held_out_fold], one.start(views[one.held_out_fold]))
+        for number, one in lane.items()
+    ]
+
+
+def _measure(task: list[_Work]) -> Iterator[tuple]:
+    for number, learner, block, state, is_done in task:
+        if not is_done:
+            yield (number, block.number), (learner, learner.measure(block, state))
+
+
+def _merge(one: tuple, other: tuple) -> tuple:
+    return one[0], one[1] + other[1]
+
+
+def _decide(merged: tuple) -> tuple[int, Decision]:
+    (number, _), (learner, histograms) = merged
+    return number, learner.decide(histograms)
+
+
+def _advance(decisions: dict[int, Decision], task: list[_Work]) -> list[_Work]:
+    def advanced(work: _Work) -> _Work:
+        decision = decisions[work.number]
+        state = work.learner.advance(work.block, work.state, decision)
+        return work._replace(state=state, is_done=decision.is_last)
+
+    return [work if work.is_done else advanced(work) for work in task]
+
+
+class _Votes(NamedTuple):
+    scores: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+
+    def plus(self, other: "_Votes") -> "_Votes":
+        return self._replace(scores=self.scores + other.scores)
+
+    def confusion(self) -> np.ndarray:
+        indexes = self.label * N_CLASSES + self.scores.argmax(axis=-1)
+        return np.array([np.bincount(row, self.weight, N_CLASSES**2) for row in indexes], np.int64)
+
+
+def _votes(task: list[_Work]) -> Iterator[tuple]:
+    for _, learner, block, state, _ in task:
+        held_out = slice(block.n_training, None)
+        votes = _Votes(learner.votes(block, state), block.label[held_out], block.count[held_out])
+        yield (learner.fit_key, block.number), votes

@@ -101,7 +101,7 @@ class TreeEnsemble:
             is_root=grown.is_root[is_kept],
             feature=grown.feature[source].astype(np.int16),
             threshold=threshold[source],
-            left=new_number[left[source]].astype(np.int32),
+            left=new_number[np.where(has_child[source], left[source], node[is_kept])].astype(np.int32),
             value=grown.value[source].astype(np.float32),
         )
 

@@ -245,7 +245,7 @@ class _Grove:
         n_children = np.uint8(may_split & found_constant.all(axis=1) & ~is_constant.all(axis=1))
         n_children[split] = 2
 
-        feature, cut = np.zeros((2, n_nodes), np.uint8)
+        feature, cut = np.zeros(n_nodes, np.uint8), np.full(n_nodes, MAX_BINS, np.uint8)
         feature[split] = frontier.tried.take(trial[best])
         cut[split] = (bin_no[best] + bin_no[best + 1] - 1) // 2
         gain = np.maximum(highest[split] - self._purity(whole[:, split]), 0)

@@ -11,6 +11,7 @@ the latest checkpoint.
 """
 
 import math
+import pickle
 from collections.abc import Hashable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
@@ -69,7 +70,7 @@ def grow(cells: Cells, learners: Sequence[Learner]) -> list[list[Decision]]:
         with closing(_Wave(cells, members)) as wave:
             for decisions in wave.passes():
                 for number, decision in decisions.items():
-                    history[number].append(decision)
+                    history[number].append(pickle.loads(decision))
     return history
 
 
@@ -126,14 +127,16 @@ class _Wave:
         placed = copies.partitionBy(cells.n_blocks * n_lanes, int)
         self.tasks = placed.map(lambda kv: _start(lanes[kv[0] % n_lanes], kv[1]))
 
-    def passes(self) -> Iterator[dict[int, Decision]]:
+    def passes(self) -> Iterator[dict[int, bytes]]:
+        """Yield each pass's decisions. They travel pickled, so that a task decodes only its own."""
         for pass_no in count():
             self._keep_states(pass_no)
-            decisions = self._merged_histograms().map(_decide).collectAsMap()
+            numbers, encoded, is_last = zip(*self._merged_histograms().map(_decide).collect())
             self._release(keep=1)
+            decisions = dict(zip(numbers, encoded))
             self.tasks = self.tasks.map(partial(_advance, decisions))
             yield decisions
-            if all(decision.is_last for decision in decisions.values()):
+            if all(is_last):
                 return
 
     def close(self) -> None:
@@ -191,14 +194,15 @@ def _merge(one: tuple, other: tuple) -> tuple:
     return one[0], one[1] + other[1]
 
 
-def _decide(merged: tuple) -> tuple[int, Decision]:
+def _decide(merged: tuple) -> tuple[int, bytes, bool]:
     (number, _), (learner, histograms) = merged
-    return number, learner.decide(histograms)
+    decision = learner.decide(histograms)
+    return number, pickle.dumps(decision), decision.is_last
 
 
-def _advance(decisions: dict[int, Decision], task: list[_Work]) -> list[_Work]:
+def _advance(decisions: dict[int, bytes], task: list[_Work]) -> list[_Work]:
     def advanced(work: _Work) -> _Work:
-        decision = decisions[work.number]
+        decision = pickle.loads(decisions[work.number])
         state = work.learner.advance(work.block, work.state, decision)
         return work._replace(state=state, is_done=decision.is_last)
 

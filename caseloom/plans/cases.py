@@ -1,6 +1,5 @@
 """Jobs that turn the quarterly report tables (demo, drug, reac, outc) into the case table."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +7,13 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.codes import severity_name
 from caseloom.operators import reports
-from caseloom.plans.reporting import CASES_PER_SEVERITY, report, watch
+from caseloom.plans.case_store import QuarterlyCaseStore, store_cases
+from caseloom.plans.inputs import summarised
+from caseloom.plans.reporting import report
 from caseloom.session import output_or_scratch
-from caseloom.sources.stored import AppendTable, KeyedTable, publish
 from caseloom.sources.tables import REPORT_COLUMNS, REPORT_FAMILIES, read_table, read_tables
 
 
-def summarised(spark: SparkSession, data_dir: str, *families: str) -> DataFrame:
-    """One summary per report that any of the families has."""
-    return reports.summarise_reports(read_tables(spark, data_dir, *families))
-
-
 def normalize_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every demographics row, with its age in years, its weight in kilograms and a gender."""
     demo = read_table(spark, data_dir, "demo")
@@ -56,19 +51,6 @@ def worst_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarised(spark, data_dir, "outc").select("report_id", severity, "severity_rank")
 
 
-def store_cases(summaries: DataFrame, path: str, by_quarter: bool) -> tuple[DataFrame, dict]:
-    """Publish the summaries' cases with their clinical notes; return them and their counts."""
-    quarter = [reports.filing_quarter()] if by_quarter else []
-    cases, counts = watch(
-        reports.as_cases(reports.labelled(summaries), *quarter, "n_demo_rows"),
-        n_cases="count(*)",
-        n_duplicates_removed="coalesce(sum(n_demo_rows - 1), 0)",
-        **CASES_PER_SEVERITY,
-    )
-    noted = reports.with_clinical_note(cases.drop("n_demo_rows"))
-    return publish(noted, path, partition_by=["quarter"] if by_quarter else []), counts.get
-
-
 def case_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One labelled row per report that has demographics and an outcome, in standard units.
 
@@ -92,35 +74,6 @@ def enrich_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.real_counts(reports.case_severities(demo, outc), drug, reac)
 
 
-class QuarterlyCaseStore:
-    """A case table that is kept current by loading one quarter at a time.
-
-    Beside the cases it keeps each quarter's report summaries, also of reports that are no case
-    yet. A load folds together the summaries of just the reports that its quarter mentions.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._summaries = AppendTable(spark, f"{folder}/report_summaries")
-        self._cases = KeyedTable(spark, f"{folder}/cases", ["report_id"])
-
-    def loaded_quarters(self) -> list[str]:
-        return self._cases.labels()
-
-    def load(self, quarter: str, families: Mapping[str, DataFrame]) -> None:
-        """Load the families' rows of ``quarter``. A loaded quarter is skipped, a stopped one resumed."""
-        if quarter in self.loaded_quarters():
-            return
-        own = {name: rows.where(F.col("quarter") == quarter) for name, rows in families.items()}
-        mentioned = self._summaries.append(reports.summarise_reports(own), quarter)
-        current = reports.summarise(self._summaries.read().join(mentioned, "report_id", "semi"))
-        labelled_in = F.greatest("patient.part", "first_outcome_in").alias("labelled_in")
-        changed = reports.as_cases(reports.labelled(current), reports.filing_quarter(), labelled_in)
-        self._cases.upsert(changed, quarter)
-
-    def cases(self) -> DataFrame:
-        return self._cases.read()
-
-
 def case_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load, in order, each quarter that the stored case table lacks, and return that table.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.delimited import parse_id
 from caseloom.operators import reports
-from caseloom.plans.cases import store_cases
+from caseloom.plans.case_store import store_cases
 from caseloom.plans.reporting import log, report, watch
 from caseloom.session import output_or_scratch, small_frame
 from caseloom.sources import extract_files, filesystem
@@ -51,11 +51,15 @@ def scan_other_families(
     def store(family: str) -> DataFrame:
         names = delivery.column_names(family)
         wide = publish(delivery.records(family, names, typed_ids=False), f"{folder}/{family}")
-        values = F.array(*(wide[k] for k in range(2, len(wide.columns)))).cast("array<string>")
-        by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), values)
-        return wide.select(
-            "file_name", "line_no", F.explode(by_name).alias("column_name", "value")
-        ).withColumn("family", F.lit(family))
+        # Header names can be any text, so the columns are addressed by position.
+        places = [f"field{k}" for k in range(len(names))]
+        by_name = F.map_from_arrays(F.lit(names), F.array(*places)).cast("map<string, string>")
+        return wide.toDF("file_name", "line_no", *places).select(
+            "file_name",
+            "line_no",
+            F.lit(family).alias("family"),
+            F.explode(by_name).alias("column_name", "value"),
+        )
 
     tall = reduce(DataFrame.unionByName, map(store, families))
     return tall.select("file_name", "line_no", "column_name", "family", "value")

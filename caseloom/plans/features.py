@@ -10,6 +10,7 @@ from caseloom.operators import cleaning, features, reports, splits
 from caseloom.operators.distribution import Distribution
 from caseloom.operators.features import CASE_INPUTS, FillValues, Scaling
 from caseloom.operators.information import rank_by_mutual_information
+from caseloom.plans.inputs import entered_cases, split_cases
 from caseloom.plans.reporting import CASES_PER_SEVERITY, report, watch
 from caseloom.session import materialize, output_or_scratch, small_frame
 from caseloom.sources.stored import publish, publish_values
@@ -17,17 +18,6 @@ from caseloom.sources.tables import read_table, read_tables
 from caseloom.vocabulary import FEATURES, MEASURES, SEED, SEVERITIES
 
 
-def entered_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report of ``trial_cases`` as it was first entered, labelled or not."""
-    return cleaning.first_entries(read_table(spark, data_dir, "trial_cases"))
-
-
-def split_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned cases, with ``is_test`` for those in ``holdout_ids``."""
-    cases = cleaning.clean(entered_cases(spark, data_dir))
-    return splits.split_by_ids(cases, read_table(spark, data_dir, "holdout_ids"))
-
-
 def _of_known_class(cases: DataFrame) -> DataFrame:
     """Store the id and severity of the cases that are exactly Mild, Moderate or Severe."""
     known = cases.where(F.col("severity").isin(*SEVERITIES))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions import note_rules
 from caseloom.operators import notes, review
+from caseloom.plans.inputs import extracted_notes, received_notes
 from caseloom.plans.reporting import report, watch
 from caseloom.session import output_or_scratch
 from caseloom.sources.chat_service import ChatService, call_service
@@ -12,20 +13,11 @@ from caseloom.sources.stored import KeyedTable, publish
 from caseloom.sources.tables import read_table
 
 
-def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return notes.distinct_notes(read_table(spark, data_dir, "clinical_notes"))
-
-
 def _apply_rules(spark: SparkSession, data_dir: str, fields: dict[str, Column]) -> DataFrame:
-    lowered = _notes(spark, data_dir).withColumn("note", F.lower("note"))
+    lowered = received_notes(spark, data_dir).withColumn("note", F.lower("note"))
     return lowered.select("note_id", *(rule.alias(name) for name, rule in fields.items()))
 
 
-def extracted_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each note with its ``source`` and its fields, before any default."""
-    return notes.extract(_notes(spark, data_dir), parse_llm_replies(spark, data_dir))
-
-
 def note_rule_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, dose, time to onset, number of other drugs and main event, as patterns find them."""
     return _apply_rules(spark, data_dir, note_rules.measured_fields(F.col("note")))
@@ -40,7 +32,7 @@ def extract_notes_offline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store thirteen filled fields per note by rules alone, for when there is no language model."""
-    records = notes.fill_defaults(notes.extract_by_rules(_notes(spark, data_dir)))
+    records = notes.fill_defaults(notes.extract_by_rules(received_notes(spark, data_dir)))
     return publish(records.drop("received_at", "note"), output_or_scratch(spark, output_dir))
 
 
@@ -54,7 +46,7 @@ def extract_note_fields(
 
 def build_llm_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one extraction request per note, for a batch run of an outside language model."""
-    requests = notes.extraction_requests(_notes(spark, data_dir))
+    requests = notes.extraction_requests(received_notes(spark, data_dir))
     return publish(requests, output_or_scratch(spark, output_dir))
 
 
@@ -70,7 +62,7 @@ def call_llm_service(
     ``output_dir`` calls again only for new notes and failed calls.
     """
     calls = KeyedTable(spark, output_or_scratch(spark, output_dir), ["note_id"])
-    waiting = _notes(spark, data_dir)
+    waiting = received_notes(spark, data_dir)
     if calls.versions():
         waiting = waiting.join(calls.read().where("failure IS NULL"), "note_id", "left_anti")
     made, counts = watch(
@@ -96,7 +88,7 @@ def parse_llm_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extractor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, how often the rules agree with the language model on the same note."""
-    return notes.agreement(_notes(spark, data_dir), parse_llm_replies(spark, data_dir))
+    return notes.agreement(received_notes(spark, data_dir), parse_llm_replies(spark, data_dir))
 
 
 def default_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,7 @@ from caseloom.models import evaluation
 from caseloom.models.registry import load_production_model
 from caseloom.models.triage import triage_cases, triage_notes
 from caseloom.operators import metrics, reports, review
-from caseloom.plans.cases import summarised
-from caseloom.plans.features import entered_cases
-from caseloom.plans.notes import extracted_notes
+from caseloom.plans.inputs import entered_cases, extracted_notes, summarised
 from caseloom.plans.reporting import report, watch
 from caseloom.session import materialize, output_or_scratch
 from caseloom.sources.stored import publish

@@ -8,7 +8,7 @@ from caseloom.operators import products, reports
 from caseloom.operators.cleaning import clip_measures
 from caseloom.operators.distribution import Distribution
 from caseloom.operators.features import age_group
-from caseloom.plans.cases import summarised
+from caseloom.plans.inputs import summarised
 from caseloom.session import materialize
 from caseloom.sources.tables import read_table, read_tables
 from caseloom.vocabulary import UNKNOWN

@@ -27,7 +27,7 @@ from caseloom.models.registry import publish_model
 from caseloom.models.search import GridSearch, cross_validate
 from caseloom.operators import cleaning, reports
 from caseloom.plans import scoring
-from caseloom.plans.features import entered_cases, split_cases
+from caseloom.plans.inputs import entered_cases, split_cases
 from caseloom.session import output_or_scratch, run_together, small_frame
 from caseloom.sources.stored import publish, publish_values
 from caseloom.sources.tables import read_table, read_tables

@@ -175,7 +175,8 @@ class Delivery:
             text = F.col(f"_{k}")
             if typed_ids and name in ID_COLUMNS:
                 return delimited.parse_id(text).alias(name)
-            return delimited.null_if_missing(text, name).alias(name)
+            is_taken = name in ("file_name", "line_no")
+            return delimited.null_if_missing(text, name).alias(f"{name}_filed" if is_taken else name)
 
         return texts.select("file_name", "line_no", *(value(k, n) for k, n in enumerate(columns)))
 

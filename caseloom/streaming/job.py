@@ -4,7 +4,9 @@ No job uses a watermark. Reports, notes and scores can come weeks late and none
 state is kept for every key, in RocksDB, where it is bounded by disk rather than by memory.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ _STATE_DEFAULTS = {
     ),
     f"{_STATE_STORE}rocksdb.changelogCheckpointing.enabled": "true",
 }
+_lending = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,16 +48,22 @@ class StreamJob:
         return self.read_table()
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so the defaults are only lent."""
-        conf = self.spark.conf
-        unset = [name for name in _STATE_DEFAULTS if conf.get(name, None) is None]
+        with _state_defaults(self.spark):
+            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A query copies them as it starts."""
+    with _lending:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            conf.set(name, _STATE_DEFAULTS[name])
+            spark.conf.set(name, _STATE_DEFAULTS[name])
         try:
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+            yield
         finally:
             for name in unset:
-                conf.unset(name)
+                spark.conf.unset(name)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseloom.functions.numbers import parse_decimal
-from caseloom.functions.text import strip
+from caseloom.functions.text import strip_if_padded
 from caseloom.vocabulary import MILD, MODERATE, ROUTES, SEVERE, SEVERITIES, UNKNOWN
 
 # Years per unit of age, and kilograms per unit of weight. Any other unit counts as 1.
@@ -42,9 +42,9 @@ def position_in(text: Column, names: Sequence[str], default: int | None = None)
     return lookup(text, {name: position for position, name in enumerate(names)}, default)
 
 
-def loose_code(text: Column | str) -> Column:
+def loose_code(text: Column) -> Column:
     """A code as it is compared where case and padding do not matter."""
-    return F.upper(strip(text))
+    return F.upper(strip_if_padded(text))
 
 
 def age_in_years(age: Column, unit: Column) -> Column:

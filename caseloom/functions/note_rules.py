@@ -70,18 +70,16 @@ EVENT_LEAD_INS = ("reported", "experienced", "developed", "presented with")
 DRUG_LEAD_INS = ("taking", "on", "prescribed", "administered")
 
 # Patterns of the measured fields. The look-behind keeps a long run of digits from being rescanned.
-_AMOUNT = r"(?<!\d)(\d++(?:\.\d++)?)"
+_AMOUNT = r"(\d(?<!\d\d)\d*+(?:\.\d++)?)"
 _AGE = rf"(\d{{1,3}}){SPACE}*+(?:year|yr)[{SPACE}-]*+old"
 _DOSE = rf"{_AMOUNT}{SPACE}*+mg"
 _ONSET = rf"{_AMOUNT}{SPACE}*+(day|hour|week)"
 
-# A lead-in word, then a dose such as "20mg" later in the line. If there is none, the rest of the
+# A lead-in word, then a dose such as 20mg or 5mcg later in the line. Failing that, the rest of the
 # line is consumed with an empty group: later lead-ins would fail too, each after its own scan.
 _WORD = r"[\p{L}\p{N}_]"
-_DRUG_MENTION = (
-    rf"(?<!{_WORD})(?:{'|'.join(DRUG_LEAD_INS)})(?!{_WORD})"
-    rf"(?:[^\n]*?(?<={_WORD})(mg|mcg)(?!{_WORD})|[^\n]*+)"
-)
+_DRUG_LEAD_IN = "|".join(f"{word}(?!{_WORD})(?<!{_WORD}{word})" for word in DRUG_LEAD_INS)
+_DRUG_MENTION = rf"(?:{_DRUG_LEAD_IN})(?:[^\n]*?m(?<={_WORD}m)(c?g)(?!{_WORD})|[^\n]*+)"
 
 
 def measured_fields(note: Column) -> dict[str, Column]:

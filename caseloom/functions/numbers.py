@@ -15,7 +15,11 @@ def parse_decimal(text: Column | str) -> Column:
 
     A cast alone is too lenient: it takes ``7d`` for 7, and accepts ``inf`` and ``NaN``.
     """
-    number = first_match(text, rf"\A{SPACE}*+({_DECIMAL}){SPACE}*+\z").cast("double")
+    return finite(first_match(text, rf"\A{SPACE}*+({_DECIMAL}){SPACE}*+\z").cast("double"))
+
+
+def finite(number: Column) -> Column:
+    """Null for an infinity."""
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
@@ -28,6 +32,13 @@ def clip(number: Column, low: float, high: float) -> Column:
     return F.when(number < low, low).when(number > high, high).otherwise(number)
 
 
+def round_half_even(number: Column, decimals: int) -> Column:
+    """``bround`` for numbers of modest size, taking its slow decimal path only close to a half."""
+    scaled = number * 10**decimals
+    is_clear = F.abs(scaled - F.rint(scaled)) < 0.499
+    return F.when(is_clear, F.rint(scaled) / 10**decimals + 0.0).otherwise(F.bround(number, decimals))
+
+
 def sql_double(number: float) -> str:
     """SQL text for exactly this double, the infinities included."""
     return f"CAST('{float(number)!r}' AS DOUBLE)"

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import severity_name
+from caseloom.functions.numbers import round_half_even
 from caseloom.vocabulary import MILD, MODERATE, PROBABILITIES, REVIEW_THRESHOLD, SEVERE
 
 # Output name of each probability column.
@@ -47,8 +48,8 @@ def verdict_columns(threshold: float = REVIEW_THRESHOLD) -> list[Column]:
     return [
         predicted.alias("prediction_encoded"),
         severity_name(predicted).alias("prediction_label"),
-        F.bround(confidence(), 4).alias("confidence"),
-        *(F.bround(name, 4).alias(shown) for name, shown in SHOWN_AS.items()),
+        round_half_even(confidence(), 4).alias("confidence"),
+        *(round_half_even(F.col(name), 4).alias(shown) for name, shown in SHOWN_AS.items()),
         needs_review(threshold).alias("needs_review"),
     ]
 
@@ -57,7 +58,7 @@ def percent_verdict_columns(threshold: float = REVIEW_THRESHOLD) -> list[Column]
     """What a scored note shows: the class, and percentages with 1 decimal."""
     return [
         severity_name(predicted_class()).alias("prediction"),
-        F.bround(confidence() * 100, 1).alias("confidence"),
-        *(F.bround(F.col(name) * 100, 1).alias(shown) for name, shown in SHOWN_AS.items()),
+        round_half_even(confidence() * 100, 1).alias("confidence"),
+        *(round_half_even(F.col(name) * 100, 1).alias(shown) for name, shown in SHOWN_AS.items()),
         needs_review(threshold).alias("needs_review"),
     ]

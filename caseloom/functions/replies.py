@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caseloom.functions.codes import lookup
-from caseloom.functions.numbers import parse_decimal
+from caseloom.functions.numbers import finite, parse_decimal
 from caseloom.functions.text import strip
 from caseloom.vocabulary import NOTE_FIELDS
 
@@ -64,8 +63,12 @@ def _text(value: Column) -> Column:
 
 
 def _number(value: Column) -> Column:
-    truth = lookup(value, {"true": 1.0, "false": 0.0})
-    return F.coalesce(parse_decimal(F.coalesce(_text(value), value)), truth)
+    return (
+        F.when(F.ascii(value) <= ord("9"), finite(value.try_cast("double")))
+        .when(value == "true", 1.0)
+        .when(value == "false", 0.0)
+        .otherwise(parse_decimal(_text(value)))
+    )
 
 
 def _whole_number(value: Column) -> Column:

@@ -21,9 +21,16 @@ def has_text(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(f"[^{SPACE}]"))
 
 
-def comparable_name(text: Column | str) -> Column:
-    """A product or reaction name, trimmed and in lower case; null if it is blank."""
-    return F.when(has_text(text), F.lower(strip(text)))
+def strip_if_padded(text: Column) -> Column:
+    """``strip`` for a plain column of short values. Most have no padding, and pass at a glance."""
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    is_bare = first.between(ord("!"), ord("~")) & last.between(ord("!"), ord("~"))
+    return F.when(is_bare, text).otherwise(strip(text))
+
+
+def comparable_name(text: Column) -> Column:
+    """A product or reaction name, trimmed and in lower case; empty if it is blank."""
+    return F.lower(strip_if_padded(text))
 
 
 def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:

@@ -1,5 +1,7 @@
 """Recursive feature elimination."""
 
+import math
+
 import numpy as np
 
 from caseloom.models.linear import LinearProblem, LinearSettings
@@ -20,10 +22,16 @@ def eliminate_features(training: TrainingSet, keep: int = N_SELECTED) -> dict[st
     ranking = dict.fromkeys(training.features, 1)
     remaining = list(training.features)
     while len(remaining) > keep:
-        model, _ = problem.fit(remaining, LinearSettings())
-        needs = np.square(model.weights).sum(axis=0)
-        is_least = np.isclose(needs, needs.min(), rtol=1e-9, atol=0)
-        dropped = max(name for name, least in zip(remaining, is_least) if least)
+        dropped = max(_least_needed(problem, remaining))
         ranking[dropped] = len(remaining) - keep + 1
         remaining.remove(dropped)
     return ranking
+
+
+def _least_needed(problem: LinearProblem, features: list[str]) -> list[str]:
+    """A feature that cannot get any weight is needed least, which takes no fit to see."""
+    if useless := [name for name in features if problem.cannot_use(name)]:
+        return useless
+    model, _ = problem.fit(features, LinearSettings())
+    needs = np.square(model.weights).sum(axis=0)
+    return [name for name, need in zip(features, needs) if math.isclose(need, needs.min())]

@@ -19,7 +19,7 @@ from caseloom.operators.features import Scaling, count_classes, model_input_sql,
 from caseloom.operators.splits import N_FOLDS
 from caseloom.session import run_together
 from caseloom.sources.stored import read_json, write_json
-from caseloom.vocabulary import N_CLASSES, PROBABILITIES
+from caseloom.vocabulary import MILD, N_CLASSES, PROBABILITIES
 
 _TOLERANCE = 1e-7
 
@@ -78,7 +78,7 @@ class LinearProblem:
     def __init__(self, training: TrainingSet, condition: str = "true"):
         rows = training.rows.where(condition)
         counts = count_classes(rows, "label")
-        self._classes = [k for k, count in enumerate(counts) if count]
+        self._classes = [k for k, count in enumerate(counts) if count] or [MILD]
         self._total_weight = float(np.dot(counts, training.class_weights))
         self._scaling = Scaling.fit(rows, training.features)
         self._rows = self._scaling.apply(rows).withColumns(
@@ -88,6 +88,10 @@ class LinearProblem:
             }
         )
 
+    def cannot_use(self, feature: str) -> bool:
+        """Whether a feature's weights are bound to be 0: it is constant, or the label is."""
+        return feature in self._scaling.constant or len(self._classes) == 1
+
     def fit(self, features: Sequence[str], settings: LinearSettings) -> tuple[LinearModel, int]:
         """The model on these features, and how many iterations it took."""
         weights = np.zeros((N_CLASSES, len(features)))
@@ -109,8 +113,8 @@ class LinearProblem:
             n_iterations = fitted.summary.totalIterations
         model = LinearModel(
             features=list(features),
-            centers=[self._scaling.centers[name] for name in features],
-            spreads=[self._scaling.spreads[name] for name in features],
+            centers=[self._scaling.centers[name] or 0.0 for name in features],
+            spreads=[self._scaling.spreads[name] or 1.0 for name in features],
             weights=weights.tolist(),
             intercepts=[intercepts.get(k) for k in range(N_CLASSES)],
         )

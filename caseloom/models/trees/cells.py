@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -151,7 +152,7 @@ def _bin_sql(column: str, edges: list[float], first: int = 0) -> str:
 
 
 def _as_block(n_bins: tuple[int, ...], number: int, cells: Iterator[Row]) -> Iterator[Block]:
-    columns = np.array(list(cells), np.int64).T
+    columns = np.fromiter(chain.from_iterable(cells), np.int64).reshape(-1, len(n_bins) + 3).T
     if columns.size:
         small = columns[:-1].astype(np.uint8)
         yield Block(number, n_bins, small[:-2], small[-2], small[-1], columns[-1], columns.shape[1])

@@ -153,6 +153,17 @@ class _Histograms:
         return replace(self, slot=slot, counts=np.array(counts))
 
 
+def _occupied(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different slots in order, and each entry's place among them; sorts only if they are sparse."""
+    if n_slots > 16 * len(slots):
+        return np.unique(slots, return_inverse=True)
+    is_occupied = np.zeros(n_slots, bool)
+    is_occupied[slots] = True
+    occupied, place = np.flatnonzero(is_occupied), np.empty(n_slots, int)
+    place[occupied] = np.arange(len(occupied))
+    return occupied, place.take(slots)
+
+
 class _Level(NamedTuple):
     nodes: GrownNodes
     gains: np.ndarray
@@ -203,13 +214,14 @@ class _Grove:
     def measure(self, block: Block, state: _State) -> _Histograms:
         drawn = np.flatnonzero(state.n_draws)
         cell, node, n_tried = state.cell[drawn], state.node[drawn].astype(int), self.rule.n_tried
-        bins = block.bins[state.frontier.tried[node].T, cell]
+        bins = block.bins.take((state.frontier.tried.T.astype(int) * len(block))[:, node] + cell)
         slots = (node * n_tried + np.arange(n_tried)[:, None]) * MAX_BINS + bins
-        slot, place = np.unique(slots.ravel(), return_inverse=True)
-        of_class = (block.label[cell] == k for k in range(N_CLASSES))
-        amounts = [*(state.n_draws[drawn] * own for own in of_class), state.n_rows[drawn]]
-        counts = [np.bincount(place, np.tile(amount, n_tried)) for amount in amounts]
-        return _Histograms(state.frontier, slot, np.array(counts))
+        slot, place = _occupied(slots.ravel(), state.frontier.tried.size * MAX_BINS)
+        of_class = place.reshape(n_tried, -1) + block.label[cell].astype(int) * len(slot)
+        n_draws, n_rows = (np.tile(n[drawn].astype(float), n_tried) for n in (state.n_draws, state.n_rows))
+        draws = np.bincount(of_class.ravel(), n_draws, N_CLASSES * len(slot))
+        counts = np.append(draws, np.bincount(place, n_rows)).reshape(N_CLASSES + 1, -1)
+        return _Histograms(state.frontier, slot, counts)
 
     def decide(self, histograms: _Histograms) -> _Level:
         rule, frontier = self.rule, histograms.frontier

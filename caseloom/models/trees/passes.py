@@ -10,11 +10,12 @@ follow from the cells and the splits alone, so a lost executor's share is simply
 the latest checkpoint.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Hashable, Iterator, Sequence
 from contextlib import closing
-from functools import partial
+from functools import cache, partial
 from itertools import count
 from operator import add
 from typing import Any, NamedTuple, Protocol
@@ -29,7 +30,10 @@ from caseloom.vocabulary import N_CLASSES
 # Bound on the splits that are collected and sent out in one pass. More take several waves.
 MAX_OPEN_NODES = 2**24
 
-_CELL_TREES_PER_TASK = 2**23
+# A task's work, in cells times open trees: the least that is worth a task, and the most it holds.
+_MIN_TASK_WORK = 2**18
+_MAX_TASK_WORK = 2**23
+
 _MERGE_FAN_IN = 32
 _CACHE_EVERY = 3
 _CHECKPOINT_EVERY = 45
@@ -169,9 +173,10 @@ class _Wave:
 def _deal_lanes(cells: Cells, learners: dict[int, Learner]) -> list[dict[int, Learner]]:
     """Enough lanes to keep every core busy, and to keep a task's arrays within their bound."""
     n_cores = cells.table.sparkSession.sparkContext.defaultParallelism
-    n_trees = sum(learner.n_open_trees for learner in learners.values())
-    n_tasks = max(n_cores, n_trees * cells.n_cells / _CELL_TREES_PER_TASK)
-    n_lanes = min(len(learners), math.ceil(n_tasks / cells.n_blocks))
+    work = cells.n_cells * sum(learner.n_open_trees for learner in learners.values())
+    for_speed = min(n_cores, work // _MIN_TASK_WORK) // cells.n_blocks
+    for_memory = math.ceil(work / _MAX_TASK_WORK / cells.n_blocks)
+    n_lanes = min(len(learners), max(for_speed, for_memory))
     by_size = sorted(learners.items(), key=lambda item: -item[1].n_open_trees)
     return [dict(by_size[lane::n_lanes]) for lane in range(n_lanes)]
 
@@ -184,7 +189,17 @@ def _start(lane: dict[int, Learner], block: Block) -> list[_Work]:
     ]
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt loaded modules from the garbage collection that a worker runs after every task.
+
+    That collection otherwise takes longer than one of these short tasks.
+    """
+    gc.freeze()
+
+
 def _measure(task: list[_Work]) -> Iterator[tuple]:
+    _settle_worker()
     for number, learner, block, state, is_done in task:
         if not is_done:
             yield (number, block.number), (learner, learner.measure(block, state))

@@ -109,19 +109,21 @@ class Scaling:
 
     centers: dict[str, float | None]
     spreads: dict[str, float | None]
+    constant: list[str]
 
     @classmethod
     def fit(cls, training_rows: DataFrame, features: Sequence[str]) -> "Scaling":
         """A constant feature is centred on exactly its value, and gets deviation 1."""
-        moments = training_rows.selectExpr(
-            *(
-                f"""if(min({name}) = max({name}),
-                       array(double(min({name})), 1D),
-                       array(avg({name}), stddev_pop({name})))"""
-                for name in features
-            )
+        found = training_rows.selectExpr(
+            *(f"array(min({name}), max({name}), avg({name}), stddev_pop({name}))" for name in features)
         ).first()
-        return cls(*(dict(zip(features, values)) for values in zip(*moments)))
+        centers, spreads, constant = {}, {}, []
+        for name, (lowest, highest, mean, deviation) in zip(features, found):
+            if lowest is not None and lowest == highest:
+                constant.append(name)
+                mean, deviation = lowest, 1.0
+            centers[name], spreads[name] = mean, deviation
+        return cls(centers, spreads, constant)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         def scaled(name: str) -> Column:

@@ -1,10 +1,15 @@
-"""What is reported about each product, over all reports that name it."""
+"""What is reported about each product, over all reports that name it.
+
+One report may name a great many products. Adaptive execution splits such a key in a join, but only
+if both sides are shuffled for that join, which an aggregate by the same key is not. That is why
+per-report tables are stored here before they are joined.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import SEVERE_OUTCOMES
-from caseloom.functions.text import comparable_name
+from caseloom.functions.text import comparable_name, has_text
 from caseloom.session import materialize
 from caseloom.vocabulary import SEVERITIES
 
@@ -23,15 +28,16 @@ def count_severities() -> list[Column]:
 
 def distinct_names(rows: DataFrame, column: str, alias: str) -> DataFrame:
     """Each report's different names. Grouping by both columns spreads a report of any size."""
-    named = rows.select(F.col("primaryid").alias("report_id"), comparable_name(column).alias(alias))
-    return named.dropna().distinct()
+    named = rows.where(F.isnotnull("primaryid") & has_text(column))
+    name = comparable_name(F.col(column)).alias(alias)
+    return named.select(F.col("primaryid").alias("report_id"), name).distinct()
 
 
 def severity_profiles(severities: DataFrame, drug: DataFrame) -> DataFrame:
     """For each product, its cases by severity. A case counts once per product that it names."""
     return (
         distinct_names(drug, "drugname", "drug_name")
-        .join(severities, "report_id")
+        .join(materialize(severities), "report_id")
         .groupBy("drug_name")
         .agg(F.count("*").alias("n_cases"), *count_severities())
         .withColumn("severe_share", F.expr("n_severe / n_cases"))
@@ -49,14 +55,18 @@ def top_reactions(
     reactions that it alone has, all with count 1, only the first ``top`` by name can place.
     """
     products = distinct_names(drug, "drugname", "drug_name")
-    reactions = materialize(_reactions_with_context(reac, outc))
-    wide = reactions.where(F.col("width") > wide_report)
+    named = materialize(distinct_names(reac, "pt", "adverse_event"))
+    context = materialize(_report_context(named, outc))
+    is_wide = F.col("width") > wide_report
+    narrow, wide = (named.join(context.where(kind), "report_id") for kind in (~is_wide, is_wide))
 
-    pairs = products.join(reactions.where(F.col("width") <= wide_report), "report_id")
-    if wide.isEmpty():
-        counts = _count_pairs(pairs)
+    if context.where(is_wide).isEmpty():
+        counts = _count_pairs(_narrow_pairs(products, narrow))
     else:
-        counts = _count_with_wide_reports(pairs, products, wide, top)
+        products = materialize(products)
+        in_wide = products.join(context.where(is_wide).select("report_id", "width"), "report_id")
+        pairs = _narrow_pairs(products, narrow)
+        counts = _count_with_wide_reports(pairs, materialize(in_wide), materialize(wide), top)
 
     # Spark keeps only the leading rows of each task before it shuffles for a window like this.
     by_frequency = Window.partitionBy("drug_name").orderBy(F.desc("n_reports"), "adverse_event")
@@ -69,17 +79,21 @@ def top_reactions(
     ).where(F.col("rank") <= top)
 
 
-def _reactions_with_context(reac: DataFrame, outc: DataFrame) -> DataFrame:
-    """Each report's reactions, with its ``width`` and what it adds to a pair's two counts."""
-    reactions = distinct_names(reac, "pt", "adverse_event")
+def _report_context(reactions: DataFrame, outc: DataFrame) -> DataFrame:
+    """Each report's ``width``, and what it adds to the two counts of each of its pairs."""
     severe = outc.where(F.col("outc_cod").isin(*SEVERE_OUTCOMES))
-    context = (
+    return (
         reactions.selectExpr("report_id", "1 AS width", "0 AS n_severe")
         .unionByName(severe.selectExpr("primaryid AS report_id", "0 AS width", "1 AS n_severe"))
         .groupBy("report_id")
         .agg(F.sum("width").alias("width"), F.max("n_severe").alias("n_severe"))
+        .withColumn("n_reports", F.lit(1))
     )
-    return reactions.join(context, "report_id").withColumn("n_reports", F.lit(1))
+
+
+def _narrow_pairs(products: DataFrame, narrow: DataFrame) -> DataFrame:
+    """At most ``wide_report`` rows per product row, so the work stays linear."""
+    return products.join(materialize(narrow), "report_id")
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
@@ -89,10 +103,9 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _count_with_wide_reports(
-    narrow_pairs: DataFrame, products: DataFrame, wide: DataFrame, top: int
+    narrow_pairs: DataFrame, in_wide: DataFrame, wide: DataFrame, top: int
 ) -> DataFrame:
     """Counts of all pairs that can place among their product's first ``top``."""
-    in_wide = materialize(products.join(wide.select("report_id", "width").distinct(), "report_id"))
     anchors = in_wide.groupBy("drug_name").agg(
         F.max_by("report_id", F.struct("width", "report_id")).alias("report_id")
     )

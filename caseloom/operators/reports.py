@@ -145,24 +145,33 @@ def with_clinical_note(cases: DataFrame) -> DataFrame:
     return cases.withColumn("clinical_note", note)
 
 
-def real_counts(cases: DataFrame, drug: DataFrame, reac: DataFrame) -> DataFrame:
-    """Each case's numbers of rows, of other drugs and of symptoms, from all its child rows."""
+def real_counts(families: Mapping[str, DataFrame]) -> DataFrame:
+    """Each case's numbers of rows, of other drugs and of symptoms, from all its child rows.
 
-    def count_names(rows: DataFrame, name: str, kind: str) -> DataFrame:
-        return rows.groupBy(F.col("primaryid").alias("report_id")).agg(
-            F.count("*").alias(f"n_{kind}_rows"),
-            F.count_distinct(comparable_name(name)).cast("int").alias(f"n_{kind}s"),
+    Rows are first grouped by report and name, which spreads a report of any size over all tasks.
+    """
+    names = {"drug": comparable_name(F.col("drugname")), "reac": comparable_name(F.col("pt"))}
+    mentions = (
+        rows.where("primaryid IS NOT NULL").select(
+            F.col("primaryid").alias("report_id"),
+            F.lit(family).alias("family"),
+            names.get(family, F.lit("")).alias("name"),
         )
-
+        for family, rows in families.items()
+    )
+    aggregates = (
+        "sum(if(family = 'drug', count, 0)) AS n_drug_rows",
+        "sum(if(family = 'reac', count, 0)) AS n_reaction_rows",
+        "int(greatest(count_if(family = 'drug' AND name != '') - 1, 0)) AS num_concomitant_drugs",
+        "int(greatest(count_if(family = 'reac' AND name != ''), 1)) AS symptom_count",
+        "bool_or(family = 'demo') AND bool_or(family = 'outc') AS is_case",
+    )
     return (
-        cases.select("report_id")
-        .join(count_names(drug, "drugname", "drug"), "report_id", "left")
-        .join(count_names(reac, "pt", "reaction"), "report_id", "left")
-        .selectExpr(
-            "report_id",
-            "coalesce(n_drug_rows, 0) AS n_drug_rows",
-            "coalesce(n_reaction_rows, 0) AS n_reaction_rows",
-            "greatest(n_drugs - 1, 0) AS num_concomitant_drugs",
-            "greatest(n_reactions, 1) AS symptom_count",
-        )
+        reduce(DataFrame.unionByName, mentions)
+        .groupBy("report_id", "family", "name")
+        .count()
+        .groupBy("report_id")
+        .agg(*map(F.expr, aggregates))
+        .where("is_case")
+        .drop("is_case")
     )

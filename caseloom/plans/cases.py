@@ -10,7 +10,7 @@ from caseloom.operators import reports
 from caseloom.plans.case_store import QuarterlyCaseStore, store_cases
 from caseloom.plans.inputs import summarised
 from caseloom.plans.reporting import report
-from caseloom.session import output_or_scratch
+from caseloom.session import output_or_new
 from caseloom.sources.tables import REPORT_COLUMNS, REPORT_FAMILIES, read_table, read_tables
 
 
@@ -57,7 +57,7 @@ def case_table(spark: SparkSession, data_dir: str, output_dir: str | None = None
     The stored table is partitioned by quarter, and also has each case's ``clinical_note``.
     """
     summaries = summarised(spark, data_dir, *REPORT_FAMILIES)
-    cases, counts = store_cases(summaries, output_or_scratch(spark, output_dir), by_quarter=True)
+    cases, counts = store_cases(summaries, output_or_new(spark, output_dir), by_quarter=True)
     report("case_table", counts)
     return cases.drop("clinical_note")
 
@@ -70,8 +70,7 @@ def rebuild_clinical_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's real numbers of other drugs and of symptoms, for the case table's placeholders."""
-    demo, drug, reac, outc = read_tables(spark, data_dir, *REPORT_FAMILIES).values()
-    return reports.real_counts(reports.case_severities(demo, outc), drug, reac)
+    return reports.real_counts(read_tables(spark, data_dir, *REPORT_FAMILIES))
 
 
 def case_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,7 +80,7 @@ def case_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     families = read_tables(spark, data_dir, *REPORT_FAMILIES)
     filed = reduce(DataFrame.union, (rows.select("quarter") for rows in families.values()))
-    store = QuarterlyCaseStore(spark, output_or_scratch(spark, output_dir))
+    store = QuarterlyCaseStore(spark, output_or_new(spark, output_dir))
     for quarter in sorted(row.quarter for row in filed.distinct().collect()):
         store.load(quarter, families)
     return store.cases()

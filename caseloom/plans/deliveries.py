@@ -10,7 +10,7 @@ from caseloom.functions.delimited import parse_id
 from caseloom.operators import reports
 from caseloom.plans.case_store import store_cases
 from caseloom.plans.reporting import log, report, watch
-from caseloom.session import output_or_scratch, small_frame
+from caseloom.session import output_or_new, small_frame
 from caseloom.sources import extract_files, filesystem
 from caseloom.sources.extract_files import FILE_COLUMNS, Delivery
 from caseloom.sources.stored import publish
@@ -30,7 +30,7 @@ def scan_demo_files(spark: SparkSession, input_dir: str) -> DataFrame:
 def scan_drug_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert the drug files, the largest family, to a table of the columns that are used."""
     records, counts = watch(_read_family(spark, input_dir, "DRUG"), n_rows="count(*)")
-    stored = publish(records, output_or_scratch(spark, output_dir))
+    stored = publish(records, output_or_new(spark, output_dir))
     report("scan_drug_files", counts.get)
     return stored
 
@@ -45,7 +45,7 @@ def scan_other_families(
 
     Each family's table is wide. They are returned together, as one row per line and column.
     """
-    folder = output_or_scratch(spark, output_dir)
+    folder = output_or_new(spark, output_dir)
     delivery = Delivery.open(spark, input_dir, families)
 
     def store(family: str) -> DataFrame:
@@ -76,7 +76,7 @@ def ingest_quarter_files(
     delivery.require_columns(FILE_COLUMNS)
     families = {name.lower(): delivery.records(name, needed) for name, needed in FILE_COLUMNS.items()}
     summaries = reports.summarise_reports(families, part="file_name")
-    cases, counts = store_cases(summaries, output_or_scratch(spark, output_dir), by_quarter=False)
+    cases, counts = store_cases(summaries, output_or_new(spark, output_dir), by_quarter=False)
     n_read = delivery.count_records(list(FILE_COLUMNS))
     report("ingest_quarter_files", {f"n_{name.lower()}_rows": n for name, n in n_read.items()} | counts)
     return cases.drop("clinical_note")
@@ -105,7 +105,7 @@ def audit_extract_files(
         delivery.data_lines(["primaryid"])
         .select("file_name", "line_no", F.explode(reasons).alias("reason"), "line")
         .where("reason IS NOT NULL"),
-        output_or_scratch(spark, output_dir),
+        output_or_new(spark, output_dir),
     )
 
     damage = damaged.groupBy("file_name").agg(

@@ -12,7 +12,7 @@ from caseloom.operators.features import CASE_INPUTS, FillValues, Scaling
 from caseloom.operators.information import rank_by_mutual_information
 from caseloom.plans.inputs import entered_cases, split_cases
 from caseloom.plans.reporting import CASES_PER_SEVERITY, report, watch
-from caseloom.session import materialize, output_or_scratch, small_frame
+from caseloom.session import materialize, output_or_new, small_frame
 from caseloom.sources.stored import publish, publish_values
 from caseloom.sources.tables import read_table, read_tables
 from caseloom.vocabulary import FEATURES, MEASURES, SEED, SEVERITIES
@@ -42,7 +42,7 @@ def clean_cases(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         n_duplicates_removed="coalesce(sum(n_entries - 1), 0)",
         n_unlabelled="count_if(severity IS NULL)",
     )
-    cases = publish(cleaning.clean(entered).drop("n_entries"), output_or_scratch(spark, output_dir))
+    cases = publish(cleaning.clean(entered).drop("n_entries"), output_or_new(spark, output_dir))
     report("clean_cases", counts.get)
     return cases
 
@@ -54,7 +54,7 @@ def split_by_ids(spark: SparkSession, data_dir: str, output_dir: str | None = No
         for name, count in CASES_PER_SEVERITY.items()
     }
     divided = split_cases(spark, data_dir).select("report_id", "severity", "is_test")
-    stored = publish(divided, output_or_scratch(spark, output_dir))
+    stored = publish(divided, output_or_new(spark, output_dir))
     counts = {"n_train": "count_if(NOT is_test)", "n_test": "count_if(is_test)"} | per_severity
     report("split_by_ids", dict(zip(counts, stored.selectExpr(*counts.values()).first())))
     return stored
@@ -83,7 +83,7 @@ def train_medians(spark: SparkSession, data_dir: str, output_dir: str | None = N
     training = materialize(split_cases(spark, data_dir).where("NOT is_test").select(*MEASURES))
     distribution = Distribution(training, MEASURES)
     fills = FillValues.from_medians(distribution.medians())
-    _save_fills(spark, output_or_scratch(spark, output_dir), fills)
+    _save_fills(spark, output_or_new(spark, output_dir), fills)
     return small_frame(
         spark,
         [(distribution.n_rows, *astuple(fills))],
@@ -100,13 +100,13 @@ def approx_train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_free_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Features and target of training and test cases, with fill values from the training cases."""
     table, fills = _leak_free(spark, data_dir)
-    _save_fills(spark, output_or_scratch(spark, output_dir), fills)
+    _save_fills(spark, output_or_new(spark, output_dir), fills)
     return table
 
 
 def case_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the features and target of all filed cases, and the fill values learned from them."""
-    folder = output_or_scratch(spark, output_dir)
+    folder = output_or_new(spark, output_dir)
     cases = reports.build_cases(read_tables(spark, data_dir, "demo", "drug", "outc"))
     cases, counts = watch(cases.select("report_id", "severity", *CASE_INPUTS), **CASES_PER_SEVERITY)
     cases = materialize(cases)
@@ -129,7 +129,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
     """All features standardised by the training cases' means and deviations, which are saved."""
     table, fills = _leak_free(spark, data_dir)
     scaling = Scaling.fit(table.where("NOT is_test"), FEATURES)
-    folder = output_or_scratch(spark, output_dir)
+    folder = output_or_new(spark, output_dir)
     _save_fills(spark, folder, fills)
     publish_values(spark, f"{folder}/scaling", asdict(scaling))
     return scaling.apply(table.drop("severity_encoded"))

@@ -7,7 +7,7 @@ from caseloom.functions import note_rules
 from caseloom.operators import notes, review
 from caseloom.plans.inputs import extracted_notes, received_notes
 from caseloom.plans.reporting import report, watch
-from caseloom.session import output_or_scratch
+from caseloom.session import output_or_new
 from caseloom.sources.chat_service import ChatService, call_service
 from caseloom.sources.stored import KeyedTable, publish
 from caseloom.sources.tables import read_table
@@ -33,7 +33,7 @@ def extract_notes_offline(
 ) -> DataFrame:
     """Store thirteen filled fields per note by rules alone, for when there is no language model."""
     records = notes.fill_defaults(notes.extract_by_rules(received_notes(spark, data_dir)))
-    return publish(records.drop("received_at", "note"), output_or_scratch(spark, output_dir))
+    return publish(records.drop("received_at", "note"), output_or_new(spark, output_dir))
 
 
 def extract_note_fields(
@@ -41,13 +41,13 @@ def extract_note_fields(
 ) -> DataFrame:
     """Store thirteen filled fields per note: from its first usable reply, or else by rules."""
     records = notes.fill_defaults(extracted_notes(spark, data_dir))
-    return publish(records.drop("received_at", "note"), output_or_scratch(spark, output_dir))
+    return publish(records.drop("received_at", "note"), output_or_new(spark, output_dir))
 
 
 def build_llm_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one extraction request per note, for a batch run of an outside language model."""
     requests = notes.extraction_requests(received_notes(spark, data_dir))
-    return publish(requests, output_or_scratch(spark, output_dir))
+    return publish(requests, output_or_new(spark, output_dir))
 
 
 def call_llm_service(
@@ -61,7 +61,7 @@ def call_llm_service(
     The service defaults to the one in the ``spark.caseloom.chat.*`` settings. A rerun on the same
     ``output_dir`` calls again only for new notes and failed calls.
     """
-    calls = KeyedTable(spark, output_or_scratch(spark, output_dir), ["note_id"])
+    calls = KeyedTable(spark, output_or_new(spark, output_dir), ["note_id"])
     waiting = received_notes(spark, data_dir)
     if calls.versions():
         waiting = waiting.join(calls.read().where("failure IS NULL"), "note_id", "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions import predictions
 from caseloom.operators import metrics, roc
-from caseloom.session import materialize, output_or_scratch
+from caseloom.session import materialize, output_or_new
 from caseloom.sources.stored import AppendTable, publish, publish_values
 from caseloom.sources.tables import read_table
 from caseloom.vocabulary import PROBABILITIES, REVIEW_THRESHOLD
@@ -83,7 +83,7 @@ def abstain_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the models on eight metrics; store the table as CSV, and the name of the best."""
-    folder = output_or_scratch(spark, output_dir)
+    folder = output_or_new(spark, output_dir)
     models = metrics.headline_metrics(materialize(_judged(spark, data_dir)), BY_MODEL)
     stored = publish(metrics.with_best_flag(models.drop("confusion")), f"{folder}/comparison", "csv")
     if best := stored.where("is_best").first():
@@ -98,7 +98,7 @@ def track_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None
     scan, then added month by month. A metric that is undefined has no row.
     """
     run = ["model_name", "run_month"]
-    table = AppendTable(spark, output_or_scratch(spark, output_dir))
+    table = AppendTable(spark, output_or_new(spark, output_dir))
     scores = _judged(spark, data_dir, "scored_at").withColumn(
         "run_month", F.trunc(F.to_date("scored_at"), "month")
     )

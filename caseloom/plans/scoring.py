@@ -11,7 +11,7 @@ from caseloom.models.triage import triage_cases, triage_notes
 from caseloom.operators import metrics, reports, review
 from caseloom.plans.inputs import entered_cases, extracted_notes, summarised
 from caseloom.plans.reporting import report, watch
-from caseloom.session import materialize, output_or_scratch
+from caseloom.session import materialize, output_or_new
 from caseloom.sources.stored import publish
 from caseloom.sources.tables import read_table
 from caseloom.vocabulary import REVIEW_THRESHOLD
@@ -26,7 +26,7 @@ def _store_verdicts(job: str, verdicts: DataFrame, output_dir: str | None) -> Da
         n_review="count_if(needs_review)",
         review_share="avg(int(needs_review))",
     )
-    stored = publish(watched, output_or_scratch(verdicts.sparkSession, output_dir))
+    stored = publish(watched, output_or_new(verdicts.sparkSession, output_dir))
     report(job, counts.get)
     return stored
 
@@ -110,7 +110,7 @@ def evaluate_production_model(
     The suite also has the confusion matrix, ROC points, calibration bins and abstain sweep.
     """
     model = load_production_model(spark, data_dir, model_dir)
-    folder = output_or_scratch(spark, output_dir)
+    folder = output_or_new(spark, output_dir)
     return evaluation.evaluate(model, _held_out_cases(spark, data_dir), folder)["class_report"]
 
 

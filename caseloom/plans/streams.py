@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.models.registry import load_production_model
-from caseloom.session import output_or_scratch
+from caseloom.session import output_or_new
 from caseloom.sources.tables import REPORT_FAMILIES, read_table, stream_table
 from caseloom.streaming import monitors, notes, reports
 
 
 def stream_land_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each new raw extract file into its family's table; return what is stored per file."""
-    stored = reports.land_files(spark, input_dir, output_or_scratch(spark, output_dir)).catch_up()
+    stored = reports.land_files(spark, input_dir, output_or_new(spark, output_dir)).catch_up()
     return stored.groupBy("file_name", "family").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("primaryid")).alias("n_null_id"),
@@ -27,7 +27,7 @@ def stream_land_files(spark: SparkSession, input_dir: str, output_dir: str | Non
 def stream_case_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the case table current while the four report tables grow, in any order."""
     families = {name: stream_table(spark, data_dir, name) for name in REPORT_FAMILIES}
-    return reports.maintain_cases(families, output_or_scratch(spark, output_dir)).catch_up()
+    return reports.maintain_cases(families, output_or_new(spark, output_dir)).catch_up()
 
 
 def stream_severe_alerts(
@@ -35,7 +35,7 @@ def stream_severe_alerts(
 ) -> DataFrame:
     """Raise one alert per report as soon as an outcome makes it Severe."""
     outcomes = stream_table(spark, data_dir, "outc")
-    return reports.alert_on_severe(outcomes, output_or_scratch(spark, output_dir)).catch_up()
+    return reports.alert_on_severe(outcomes, output_or_new(spark, output_dir)).catch_up()
 
 
 def stream_score_notes(
@@ -47,7 +47,7 @@ def stream_score_notes(
         stream_table(spark, data_dir, "clinical_notes"),
         read_table(spark, data_dir, "llm_replies"),
         model,
-        output_or_scratch(spark, output_dir),
+        output_or_new(spark, output_dir),
     ).catch_up()
 
 
@@ -58,7 +58,7 @@ def stream_reply_timeout(
     return notes.match_replies(
         stream_table(spark, data_dir, "clinical_notes"),
         stream_table(spark, data_dir, "llm_replies"),
-        output_or_scratch(spark, output_dir),
+        output_or_new(spark, output_dir),
     ).catch_up()
 
 
@@ -67,7 +67,7 @@ def stream_daily_review_rate(
 ) -> DataFrame:
     """Keep each model's daily load on human review current as scores arrive, however late."""
     scores = stream_table(spark, data_dir, "score_log")
-    return monitors.daily_review_load(scores, output_or_scratch(spark, output_dir)).catch_up()
+    return monitors.daily_review_load(scores, output_or_new(spark, output_dir)).catch_up()
 
 
 def stream_model_metrics(
@@ -75,4 +75,4 @@ def stream_model_metrics(
 ) -> DataFrame:
     """Keep each model's quality over sliding weeks current, and flag weeks below the gate."""
     scores = stream_table(spark, data_dir, "score_log")
-    return monitors.weekly_quality(scores, output_or_scratch(spark, output_dir)).catch_up()
+    return monitors.weekly_quality(scores, output_or_new(spark, output_dir)).catch_up()

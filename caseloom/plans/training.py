@@ -28,7 +28,7 @@ from caseloom.models.search import GridSearch, cross_validate
 from caseloom.operators import cleaning, reports
 from caseloom.plans import scoring
 from caseloom.plans.inputs import entered_cases, split_cases
-from caseloom.session import output_or_scratch, run_together, small_frame
+from caseloom.session import output_or_new, run_together, small_frame
 from caseloom.sources.stored import publish, publish_values
 from caseloom.sources.tables import read_table, read_tables
 
@@ -41,7 +41,7 @@ def _train_and_predict(experiment: Experiment, family: ModelFamily, output_dir:
     """Fit a family with its default settings, save the model, and predict the test cases."""
     spark = experiment.test_cases.sparkSession
     model = experiment.fit(family)
-    publish_model(spark, model, output_or_scratch(spark, output_dir))
+    publish_model(spark, model, output_or_new(spark, output_dir))
     return evaluation.score_labelled(model, experiment.test_cases).select(
         "report_id",
         "label",
@@ -55,7 +55,7 @@ def _tune(
 ) -> DataFrame:
     """Search a grid; store the ranked results and the best settings."""
     search = GridSearch.run(family, _experiment(spark, data_dir, with_folds=True).training, grid)
-    folder = output_or_scratch(spark, output_dir)
+    folder = output_or_new(spark, output_dir)
     publish(search.results_for_csv(spark), f"{folder}/results", "csv")
     publish_values(spark, f"{folder}/best_settings", dict(search.best_settings))
     return search.results(spark)
@@ -163,7 +163,7 @@ def train_and_promote(
     """Tune, train and compare the three families on the agreed test set, and promote the best."""
     cases = cleaning.clean(entered_cases(spark, data_dir))
     test_ids = read_table(spark, data_dir, "holdout_ids")
-    comparison = promotion.train_on_cases(cases, test_ids, grids, output_or_scratch(spark, model_dir))
+    comparison = promotion.train_on_cases(cases, test_ids, grids, output_or_new(spark, model_dir))
     return comparison.drop("features", "settings")
 
 
@@ -178,7 +178,7 @@ def train_end_to_end(
     No feature comes from the reactions, so that table is not read.
     """
     cases = reports.build_cases(read_tables(spark, data_dir, "demo", "drug", "outc"))
-    comparison = promotion.train_end_to_end(cases, grids, output_or_scratch(spark, model_dir))
+    comparison = promotion.train_end_to_end(cases, grids, output_or_new(spark, model_dir))
     with_total = comparison.withColumn("n_train", F.expr("n_train + n_test"))
     return with_total.withColumnRenamed("n_train", "n_cases").drop("settings")
 
@@ -191,7 +191,7 @@ def train_then_score_notes(
     grids: Mapping[str, Grid] = QUICK_GRIDS,
 ) -> DataFrame:
     """Train end to end, then triage the clinical notes from the promoted model's files alone."""
-    model_dir = output_or_scratch(spark, model_dir)
+    model_dir = output_or_new(spark, model_dir)
     train_end_to_end(spark, data_dir, model_dir, grids)
     scored = scoring.score_notes(spark, data_dir, output_dir, model_dir)
     return scored.drop("received_at", "extracted_fields")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.models.families import FAMILIES
 from caseloom.operators import searches
-from caseloom.session import materialize, output_or_scratch
+from caseloom.session import materialize, output_or_new
 from caseloom.sources.stored import publish
 from caseloom.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def tuning_rank(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     candidates = materialize(_candidates(spark, data_dir).drop("first_fit_id"))
     ranked = materialize(searches.rank_candidates(candidates))
     in_order = ranked.orderBy("model_name", "search_id", "rank", "params")
-    publish(in_order, output_or_scratch(spark, output_dir), "csv", partition_by=["model_name"])
+    publish(in_order, output_or_new(spark, output_dir), "csv", partition_by=["model_name"])
     return ranked
 
 

@@ -31,7 +31,8 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_JOBS = 12
 
-_shipping_lock = threading.Lock()
+_lock = threading.RLock()
+_scratch_roots: dict[tuple[str, str], str] = {}
 _shipped_to: set[str] = set()
 
 
@@ -58,23 +59,32 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when it ends."""
+    key = spark.sparkContext.applicationId, shared_dir(spark)
+    with _lock:
+        if key not in _scratch_roots:
+            _scratch_roots[key] = filesystem.folder_until_exit(spark, f"{key[1]}/caseloom")
+        return _scratch_roots[key]
+
+
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_dir(spark)}/caseloom/{purpose}-{uuid.uuid4().hex}"
+    """A path in the scratch space that nothing has used yet."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job stores its results: the given folder, or else a new scratch folder."""
-    return output_dir or new_scratch_dir(spark, "output")
+def output_or_new(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job stores its results: the given folder, or else a new one in the shared folder."""
+    return output_dir or f"{shared_dir(spark)}/caseloom/output-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for a result that is read several times.
 
     Unlike a cache, the table outlives lost executors, and its readers get column pruning and a
     true size for choosing join strategies.
     """
-    path = new_scratch_dir(rows.sparkSession, "table")
+    path = path or new_scratch_dir(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -97,7 +107,7 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application."""
     context = spark.sparkContext
-    with _shipping_lock:
+    with _lock:
         package = Path(__file__).parent
         imported_from_archive = not package.is_dir()
         if imported_from_archive or context.applicationId in _shipped_to:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from caseloom.functions import delimited
-from caseloom.session import materialize, small_frame
+from caseloom.session import materialize, new_scratch_dir, small_frame
 from caseloom.sources import filesystem
 from caseloom.sources.tables import REPORT_COLUMNS
 
@@ -22,6 +22,7 @@ FILE_COLUMNS = {family.upper(): columns for family, columns in REPORT_COLUMNS.it
 ID_COLUMNS = ("primaryid", "caseid")
 
 MAX_BROADCAST_BYTES = 256 * 2**20
+_BYTES_PER_ROW = 64
 _BLOCK = ["file_name", "block_start"]
 _NAMES_IN_MESSAGE = 50
 
@@ -57,17 +58,19 @@ class Delivery:
     """The lines of whole files, as ``scan_text`` gives them, ready to be read by column name.
 
     ``file_names`` are the files that were scanned, if known; an empty file leaves no other trace.
+    The lines are staged in the new folder ``scratch``.
     """
 
-    def __init__(self, scanned: DataFrame, file_names: Sequence[str] = ()):
+    def __init__(self, scanned: DataFrame, scratch: str, file_names: Sequence[str] = ()):
         self._spark = scanned.sparkSession
+        self._scratch = scratch
         self._file_names = file_names
         line = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\r\z", "")
         # A task reads a block in order, so the ids are consecutive within it. They are stored
         # because a second scan may cut the files into other blocks.
         position = F.monotonically_increasing_id()
         lines = scanned.select(*_BLOCK, position.alias("position"), line.alias("line"))
-        self._lines = materialize(lines.withColumn("has_text", F.col("line") != ""))
+        self._lines = materialize(lines.withColumn("has_text", F.col("line") != ""), f"{scratch}/lines")
 
     @classmethod
     def open(
@@ -81,7 +84,7 @@ class Delivery:
                 f"No file matches {absent} in {folder}. Files found: {_describe_files(found)}"
             )
         names = [name for name in found if any(in_family(name, family) for family in families)]
-        return cls(scan_text(spark.read, folder, families), names)
+        return cls(scan_text(spark.read, folder, families), new_scratch_dir(spark, "files"), names)
 
     @cached_property
     def _blocks(self) -> DataFrame:
@@ -91,26 +94,29 @@ class Delivery:
             F.count("*").alias("n_lines"),
             F.count_if("has_text").alias("n_with_text"),
         )
+        # One short row per file. A batch of a stream has at most MAX_FILES_PER_BATCH files.
+        starts = extents.where("block_start = 0").select("position")
+        if len(self._file_names) * _BYTES_PER_ROW <= MAX_BROADCAST_BYTES:
+            starts = F.broadcast(starts)
         headers = (
             self._lines.where("block_start = 0")
-            .join(extents, [*_BLOCK, "position"], "semi")
+            .join(starts, "position", "semi")
             .select("file_name", delimited.header_names(F.col("line")).alias("header"))
         )
-        n_up_to_block = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-        return materialize(
-            extents.join(headers, "file_name").select(
-                *_BLOCK,
-                "header",
-                (n_up_to_block - F.expr("n_lines + position - 1")).alias("shift"),
-                F.expr("n_with_text - int(block_start = 0 AND size(header) > 0) AS n_rows"),
-            )
+        in_file = Window.partitionBy("file_name").orderBy("block_start")
+        blocks = extents.join(headers, "file_name").select(
+            *_BLOCK,
+            "header",
+            (F.sum("n_lines").over(in_file) - F.expr("n_lines + position - 1")).alias("shift"),
+            F.expr("n_with_text - int(block_start = 0 AND size(header) > 0) AS n_rows"),
         )
+        return materialize(blocks, f"{self._scratch}/blocks")
 
     @cached_property
     def _blocks_fit_in_memory(self) -> bool:
-        row_bytes = "64 + length(file_name) + 16 * size(header) + length(array_join(header, ''))"
-        n_bytes = self._blocks.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-        return n_bytes <= MAX_BROADCAST_BYTES
+        text_bytes = "length(file_name) + 16 * size(header) + length(array_join(header, ''))"
+        n_bytes = self._blocks.selectExpr(f"sum({_BYTES_PER_ROW} + {text_bytes})").first()[0]
+        return (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
     def files(self) -> DataFrame:
         """Every file's ``file_name``, ``header`` as a list of names, and ``n_rows`` of data."""

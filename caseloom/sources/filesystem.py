@@ -1,5 +1,9 @@
 """Listing folders and handling small files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark import RDD
 from pyspark.sql import SparkSession
@@ -30,6 +34,36 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of all that is in ``folder``, fetched at once; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent``, which is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Name a new folder in ``parent``, which is removed when the block ends."""
+    path = f"{parent}/temporary-{uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. An existing one is an error and is never replaced."""
     system, location = _locate(spark, path)

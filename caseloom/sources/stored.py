@@ -50,9 +50,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
-        if not filesystem.exists(self.spark, self._markers):
-            return []
-        return [self._version(name) for name in filesystem.file_names(self.spark, self._markers)]
+        return [self._version(name) for name in filesystem.entry_names(self.spark, self._markers)]
 
     def latest(self) -> Version:
         versions = self.versions()
@@ -171,7 +169,7 @@ class KeyedTable(VersionedFolder):
             F.max_by(F.struct(*rows.columns), "_version").alias("row")
         )
         # The base is the bulk of the table; while changes are small, this join leaves it in place.
-        return rows.join(changes, self.key, "left_anti").unionByName(newest.select("row.*"))
+        return newest.select("row.*").unionByName(rows.join(changes, self.key, "left_anti"))
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self.new_version(label) as version:

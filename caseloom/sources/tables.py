@@ -6,6 +6,7 @@ A table is ``<data_dir>/<name>.parquet``, either one file or a folder of files.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The four families of a report, and the columns of each that the case table is made from.
 REPORT_COLUMNS = {
@@ -16,6 +17,8 @@ REPORT_COLUMNS = {
 }
 REPORT_FAMILIES = tuple(REPORT_COLUMNS)
 
+MAX_FILES_PER_BATCH = 10_000
+
 SCHEMAS = {
     "demo": (
         "primaryid bigint, caseid bigint, age string, age_cod string, sex string, wt string, "
@@ -79,11 +82,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 10_000
-) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark skips those modified over a week ago."""
+    return spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of the files that it has now and of those that land in it later."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(pattern)

@@ -13,6 +13,7 @@ from caseloom.streaming.job import StreamJob, appending, first_arrivals
 REPLY_TIMEOUT_SECONDS = 30
 
 _MICROSECONDS = 1_000_000
+_SALTS = 16
 
 
 def triage_on_arrival(
@@ -45,7 +46,7 @@ def match_replies(
         # A decision can change only for a note up to one timeout before something new. The bounds
         # let the scan skip the files of other times.
         nearby = arrivals.read().where(F.col("at").between(earliest - timeout, latest + timeout))
-        affected = nearby.where(F.isnull("reply_id") & (F.col("at") <= latest)).distinct()
+        affected = nearby.where(F.isnull("reply_id") & (F.col("at") <= latest))
         affected = affected.join(new.select("note_id").distinct(), "note_id", "semi")
         decided = _first_in_time(affected, nearby.where("reply_id IS NOT NULL"), timeout)
         decisions.upsert(decided, str(batch_id))
@@ -65,19 +66,25 @@ def match_replies(
 
 
 def _first_in_time(notes: DataFrame, replies: DataFrame, timeout: int) -> DataFrame:
-    answers = replies.selectExpr("note_id AS answers", "reply_id", "at AS replied")
-    in_time = F.expr(f"note_id = answers AND replied - at BETWEEN 0 AND {timeout}")
+    """Each note's decision. The join is salted, so that no task gets all replies to one note."""
+    salted_notes = notes.selectExpr(
+        "note_id", "at AS received", f"explode(sequence(0, {_SALTS - 1})) AS salt"
+    )
+    in_time = (
+        replies.withColumn("salt", F.pmod(F.hash("reply_id"), F.lit(_SALTS)))
+        .join(salted_notes, ["note_id", "salt"])
+        .where(f"at - received BETWEEN 0 AND {timeout}")
+        .selectExpr("note_id", "struct(at - received AS wait, reply_id) AS answer")
+    )
+    source = F.when(F.isnull("answer"), extraction.FROM_RULES).otherwise(extraction.FROM_REPLY)
     return (
-        notes.select("note_id", "at")
-        .join(answers, in_time, "left")
+        in_time.unionByName(notes.select("note_id"), allowMissingColumns=True)
         .groupBy("note_id")
-        .agg(F.expr("min(struct(replied - at AS wait, reply_id)) AS first"))
+        .agg(F.min("answer").alias("answer"))
         .select(
             "note_id",
-            F.when(F.isnull("first.reply_id"), extraction.FROM_RULES)
-            .otherwise(extraction.FROM_REPLY)
-            .alias("source"),
-            "first.reply_id",
-            (F.col("first.wait") / _MICROSECONDS).alias("wait_seconds"),
+            source.alias("source"),
+            "answer.reply_id",
+            (F.col("answer.wait") / _MICROSECONDS).alias("wait_seconds"),
         )
     )

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.codes import SEVERE_OUTCOMES
 from caseloom.operators import reports
-from caseloom.session import run_together
+from caseloom.session import run_together, scratch_root
 from caseloom.sources.extract_files import FILE_COLUMNS, Delivery, scan_text
+from caseloom.sources.filesystem import temporary_folder
 from caseloom.sources.stored import AppendTable
+from caseloom.sources.tables import file_stream
 from caseloom.streaming.job import StreamJob, appending, first_arrivals, upserting
 
 
@@ -23,19 +25,20 @@ def land_files(spark: SparkSession, landing_dir: str, folder: str) -> StreamJob:
     tables = {family: AppendTable(spark, f"{folder}/{family}") for family in FILE_COLUMNS}
 
     def load(scanned: DataFrame, batch_id: int) -> None:
-        delivery = Delivery(scanned)
-        delivery.require_columns(FILE_COLUMNS)
-        appends = [
-            partial(tables[family].append, delivery.records(family, columns), str(batch_id))
-            for family, columns in FILE_COLUMNS.items()
-        ]
-        run_together(spark, appends)
+        with temporary_folder(spark, scratch_root(spark)) as scratch:
+            delivery = Delivery(scanned, scratch)
+            delivery.require_columns(FILE_COLUMNS)
+            appends = [
+                partial(tables[family].append, delivery.records(family, columns), str(batch_id))
+                for family, columns in FILE_COLUMNS.items()
+            ]
+            run_together(spark, appends)
 
     def read_all() -> DataFrame:
         stored = (table.read().withColumn("family", F.lit(name)) for name, table in tables.items())
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
 
-    lines = scan_text(spark.readStream, landing_dir, list(FILE_COLUMNS))
+    lines = scan_text(file_stream(spark), landing_dir, list(FILE_COLUMNS))
     return StreamJob(spark, lines.writeStream.foreachBatch(load), folder, read_all)
 
 

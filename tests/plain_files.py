@@ -20,35 +20,38 @@ def family_files(folder: Path, family: str) -> list[Path]:
     return sorted(path for path in folder.glob(f"{family}*.txt") if path.is_file())
 
 
-def read_family(folder: Path, family: str, columns=None, typed_ids: bool = True) -> list[dict]:
+def field_value(header: list[str], fields: list[str], name: str) -> str | None:
+    place = header.index(name) if name in header else len(fields)
+    text = fields[place] if place < len(fields) else ""
+    return None if text in MISSING_MARKERS and (name, text) != ("occr_country", "NA") else text
+
+
+def read_family(folder: Path, family: str) -> list[dict]:
     records = []
     for path in family_files(folder, family):
         header, lines = split_file(path)
         for line_no, fields in lines.items():
-            record = {"file_name": path.name, "line_no": line_no}
-            for name in columns or FILE_COLUMNS[family]:
-                place = header.index(name) if name in header else len(fields)
-                text = fields[place] if place < len(fields) else ""
-                if typed_ids and name in ID_COLUMNS:
-                    record[name] = int(text) if re.fullmatch("[0-9]{1,18}", text) else None
-                else:
-                    is_missing = text in MISSING_MARKERS and (name, text) != ("occr_country", "NA")
-                    record[name] = None if is_missing else text
-            records.append(record)
+            values = {name: field_value(header, fields, name) for name in FILE_COLUMNS[family]}
+            for name in set(values) & set(ID_COLUMNS):
+                is_id = re.fullmatch("[0-9]{1,18}", values[name] or "")
+                values[name] = int(values[name]) if is_id else None
+            records.append({"file_name": path.name, "line_no": line_no, **values})
     return records
 
 
 def read_tall(folder: Path, family: str) -> list[dict]:
-    names = sorted({name for path in family_files(folder, family) for name in split_file(path)[0]})
+    files = {path.name: split_file(path) for path in family_files(folder, family)}
+    names = {name for header, _ in files.values() for name in header}
     return [
         {
-            "file_name": record["file_name"],
-            "line_no": record["line_no"],
+            "file_name": file_name,
+            "line_no": line_no,
             "column_name": name,
             "family": family,
-            "value": record[name],
+            "value": field_value(header, fields, name),
         }
-        for record in read_family(folder, family, names, typed_ids=False)
+        for file_name, (header, lines) in files.items()
+        for line_no, fields in lines.items()
         for name in names
     ]
 

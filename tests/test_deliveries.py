@@ -1,3 +1,4 @@
+import os
 import random
 import shutil
 
@@ -161,9 +162,9 @@ def test_landing_files_are_stored_once_across_restarts(spark, folder, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "stored")
     landing.mkdir()
     names = sorted(FILES, reverse=True)
-    for arriving in (names[::2], [], names[1::2]):
+    for arriving, modified in [(names[::2], 2e9), ([], 0), (names[1::2], 1e9)]:
         for name in arriving:
-            shutil.copy(folder / name, landing)
+            os.utime(shutil.copy(folder / name, landing), (modified, modified))
         found = streams.stream_land_files(spark, str(landing), output)
     assert_rows(found, plain_files.count_stored(folder))
 

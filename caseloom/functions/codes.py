@@ -10,7 +10,14 @@ from caseloom.functions.text import strip_if_padded
 from caseloom.vocabulary import MILD, MODERATE, ROUTES, SEVERE, SEVERITIES, UNKNOWN
 
 # Years per unit of age, and kilograms per unit of weight. Any other unit counts as 1.
-YEARS_PER_UNIT = {"YR": 1.0, "DEC": 10.0, "MON": 1 / 12, "WK": 1 / 52, "DY": 1 / 365, "HR": 1 / 8760}
+YEARS_PER_UNIT = {
+    "YR": 1.0,
+    "DEC": 10.0,
+    "MON": 1 / 12,
+    "WK": 1 / 52,
+    "DY": 1 / 365,
+    "HR": 1 / 8760,
+}
 KILOGRAMS_PER_UNIT = {"KG": 1.0, "LBS": 0.453592}
 
 # Sex codes: male, female, unknown, not specified.

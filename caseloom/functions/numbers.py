@@ -35,8 +35,9 @@ def clip(number: Column, low: float, high: float) -> Column:
 def round_half_even(number: Column, decimals: int) -> Column:
     """``bround`` for numbers of modest size, taking its slow decimal path only close to a half."""
     scaled = number * 10**decimals
-    is_clear = F.abs(scaled - F.rint(scaled)) < 0.499
-    return F.when(is_clear, F.rint(scaled) / 10**decimals + 0.0).otherwise(F.bround(number, decimals))
+    nearest = F.rint(scaled) + 0.0  # the sum turns -0.0 into 0.0
+    is_clear = F.abs(scaled - nearest) < 0.499
+    return F.when(is_clear, nearest / 10**decimals).otherwise(F.bround(number, decimals))
 
 
 def sql_double(number: float) -> str:

@@ -39,7 +39,8 @@ def reply_status(http_status: Column, cleaned: Column) -> Column:
 def parse_object(cleaned: Column) -> Column:
     """The note fields of a JSON object, in the form that ``reply_fields`` reads."""
     marked = F.regexp_replace(cleaned, _JSON_STRING, f'"{_MARK}$1"')
-    return F.from_json(marked, ", ".join(f"`{_MARK}{name}` string" for name in NOTE_FIELDS), _STRICT)
+    schema = ", ".join(f"`{_MARK}{name}` string" for name in NOTE_FIELDS)
+    return F.from_json(marked, schema, _STRICT)
 
 
 def reply_fields(parsed: Column) -> dict[str, Column]:
@@ -63,8 +64,9 @@ def _text(value: Column) -> Column:
 
 
 def _number(value: Column) -> Column:
+    is_json_number = F.ascii(value) <= ord("9")
     return (
-        F.when(F.ascii(value) <= ord("9"), finite(value.try_cast("double")))
+        F.when(is_json_number, finite(value.try_cast("double")))
         .when(value == "true", 1.0)
         .when(value == "false", 0.0)
         .otherwise(parse_decimal(_text(value)))

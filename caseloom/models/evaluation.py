@@ -1,6 +1,7 @@
 """Judging a model on held-out cases."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ def evaluate(model: SeverityModel, test_cases: DataFrame, folder: str) -> dict[s
     matrix = metrics.confusion(scores, []).where("confusion[0] IS NOT NULL")
 
     def class_report() -> DataFrame:
-        per_class = roc.auc_per_class(scores, []).join(metrics.brier_scores(scores, []), "class_name")
-        ranking_quality = per_class.selectExpr("class_name AS item", "auc", "brier")
-        return metrics.class_report(matrix, []).join(ranking_quality, "item", "left")
+        aucs, briers = roc.auc_per_class(scores, []), metrics.brier_scores(scores, [])
+        per_class = aucs.join(briers, "class_name").selectExpr("class_name AS item", "auc", "brier")
+        return metrics.class_report(matrix, []).join(per_class, "item", "left")
 
     tables = {
         "class_report": class_report,
@@ -37,8 +38,12 @@ def evaluate(model: SeverityModel, test_cases: DataFrame, folder: str) -> dict[s
         "calibration": lambda: metrics.calibration(scores, []),
         "abstain_sweep": lambda: metrics.abstain_sweep(scores, []),
     }
-    writes = [lambda name=name: publish(tables[name](), f"{folder}/{name}") for name in tables]
-    return dict(zip(tables, run_together(scores.sparkSession, writes)))
+
+    def store(name: str) -> DataFrame:
+        return publish(tables[name](), f"{folder}/{name}")
+
+    stored = run_together(scores.sparkSession, [partial(store, name) for name in tables])
+    return dict(zip(tables, stored))
 
 
 def importance_table(spark: SparkSession, models: Iterable[SeverityModel]) -> DataFrame:
@@ -49,4 +54,6 @@ def importance_table(spark: SparkSession, models: Iterable[SeverityModel]) -> Da
             shares = model.classifier.importances()
             ranked = sorted(shares, key=lambda name: (-shares[name], name))
             rows += [(model.name, name, shares[name], rank) for rank, name in enumerate(ranked, 1)]
-    return small_frame(spark, rows, "model_name string, feature string, importance double, rank int")
+    return small_frame(
+        spark, rows, "model_name string, feature string, importance double, rank int"
+    )

@@ -37,7 +37,9 @@ class ModelFamily:
     def fit(self, training: TrainingSet, settings: Settings) -> Classifier:
         return self.fitter(training, self.settings_type(**settings))
 
-    def validate(self, training: TrainingSet, candidates: Sequence[Settings], folds: str) -> np.ndarray:
+    def validate(
+        self, training: TrainingSet, candidates: Sequence[Settings], folds: str
+    ) -> np.ndarray:
         """Confusion matrices by candidate and by fold of the ``folds`` column."""
         return self.validator(training, [self.settings_type(**one) for one in candidates], folds)
 

@@ -93,15 +93,15 @@ class _Contender:
 
 
 def compete(experiment: Experiment, grids: Mapping[str, Grid], model_dir: str) -> DataFrame:
-    """Run the families that ``grids`` names, store all results, and promote the best by macro F1."""
+    """Run the families that ``grids`` names, store the results, promote the best by macro F1."""
     spark = experiment.test_cases.sparkSession
     families = [family for family in FAMILIES if family.name in grids]
     if not grids or len(families) != len(grids):
         raise ValueError(f"Give grids for some of {[family.name for family in FAMILIES]}")
 
     with VersionedFolder(spark, f"{model_dir}/trainings").new_version() as run:
-        entries = [partial(_prepare, experiment, one, grids[one.name], run.path) for one in families]
-        contenders = run_together(spark, entries)
+        prepare = partial(_prepare, experiment, run.path)
+        contenders = run_together(spark, [partial(prepare, f, grids[f.name]) for f in families])
         comparison = _compare(experiment, contenders)
         _write_comparison(comparison, contenders, run.path)
     AppendTable(spark, f"{model_dir}/runs").append(_run_records(comparison, run), str(run.number))
@@ -113,7 +113,7 @@ def compete(experiment: Experiment, grids: Mapping[str, Grid], model_dir: str) -
     return comparison
 
 
-def _prepare(experiment: Experiment, family: ModelFamily, grid: Grid, folder: str) -> _Contender:
+def _prepare(experiment: Experiment, folder: str, family: ModelFamily, grid: Grid) -> _Contender:
     """Tune a family with balanced weights, then fit, cross-validate and save it unweighted."""
     spark = experiment.test_cases.sparkSession
     search = GridSearch.run(family, experiment.training, grid)
@@ -158,7 +158,9 @@ def _compare(experiment: Experiment, contenders: Sequence[_Contender]) -> DataFr
     return spark.createDataFrame(comparison.toArrow()).coalesce(1)
 
 
-def _describe(spark: SparkSession, experiment: Experiment, contenders: Sequence[_Contender]) -> DataFrame:
+def _describe(
+    spark: SparkSession, experiment: Experiment, contenders: Sequence[_Contender]
+) -> DataFrame:
     rows = [
         (
             one.model.name,

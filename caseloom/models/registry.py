@@ -98,7 +98,9 @@ def load_model_table(spark: SparkSession, data_dir: str) -> SeverityModel:
     return SeverityModel("production_model", FillValues.from_medians(medians), classifier)
 
 
-def load_production_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> SeverityModel:
+def load_production_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None
+) -> SeverityModel:
     """The model promoted in ``model_dir`` or, without one, the model table in ``data_dir``."""
     if model_dir:
         return load_model(spark, production_path(model_dir))

@@ -5,6 +5,7 @@ has no least hessian per leaf, and takes a job for every level of every tree. An
 scans the data on its own, where a grid search has hundreds of fits that can share their scans.
 
 - ``cells``: bins the training rows and merges equal ones, in one DataFrame aggregate.
+- ``block``: one partition of those cells, as arrays.
 - ``passes``: the Spark loop: histograms per block, merged by shuffle, and splits sent back.
 - ``forest`` and ``boosting``: what each kind of model counts, and how it chooses a split.
 - ``ensemble``: the fitted trees, and scoring rows with them.

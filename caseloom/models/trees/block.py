@@ -1,0 +1,107 @@
+"""One partition's cells as arrays, and the two things that tree learners ask of them."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
+
+import numpy as np
+
+MAX_BINS = 32
+
+_MAX_COMBINATIONS = 64
+
+
+@dataclass(eq=False)
+class Block:
+    """The first ``n_training`` cells are learned from, and the rest are held out."""
+
+    number: int
+    n_bins: tuple[int, ...]  # by feature
+    bins: np.ndarray  # by feature and cell
+    label: np.ndarray
+    fold: np.ndarray
+    count: np.ndarray
+    n_training: int
+
+    def __post_init__(self) -> None:
+        self._bundles = _bundle_features(self.bins[:, : self.n_training], self.n_bins)
+
+    def __len__(self) -> int:
+        return len(self.label)
+
+    def holding_out(self, fold: int | None) -> "Block":
+        held_out = self.fold == fold
+        order = np.argsort(held_out, kind="stable")
+        columns = (a.take(order, axis=-1) for a in (self.bins, self.label, self.fold, self.count))
+        return Block(self.number, self.n_bins, *columns, n_training=int((~held_out).sum()))
+
+    def exceeds(
+        self, feature: np.ndarray, cut: np.ndarray, node: np.ndarray, cell: np.ndarray
+    ) -> np.ndarray:
+        """Whether each ``cell`` is above the ``cut`` of the ``node`` that it is in."""
+        feature_start = feature.astype(np.intp) * len(self)
+        return self.bins.take(feature_start.take(node) + cell) > cut.take(node)
+
+    def sum_up_to_cuts(self, amounts: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
+        """Sum complex ``amounts`` of the training cells by cut and by the ``node`` they are in.
+
+        The cuts are every bin of every feature, in order; a cut has the cells up to its bin.
+        """
+        sums = np.empty((sum(self.n_bins), n_nodes), complex)
+        for bundle in self._bundles:
+            by_combination = np.zeros((bundle.is_left.shape[1], n_nodes), np.complex64)
+            slot = bundle.combination.astype(np.intp) * n_nodes + node
+            np.add.at(by_combination.ravel(), slot.ravel(), amounts.ravel())
+            # The matrix is real, so both parts go through one product of real numbers.
+            parts = by_combination.astype(complex).view(float)
+            sums[bundle.cuts] = (bundle.is_left.astype(float) @ parts).view(complex)
+        return sums
+
+
+def read_block(n_bins: tuple[int, ...], number: int, cells: Iterable[tuple]) -> Iterator[Block]:
+    """The block of a partition whose rows are bins, label, fold and count; none if it is empty."""
+    values = np.fromiter(chain.from_iterable(cells), np.int64)
+    *codes, count = values.reshape(-1, len(n_bins) + 3).T
+    *bins, label, fold = np.array(codes, np.uint8)
+    if len(count):
+        yield Block(number, n_bins, np.array(bins), label, fold, count, n_training=len(count))
+
+
+class _Bundle(NamedTuple):
+    """Features whose bins occur in so few combinations that they are counted as one feature."""
+
+    combination: np.ndarray  # by cell
+    cuts: np.ndarray  # the features' places in the list of all cuts
+    is_left: np.ndarray  # by cut and combination
+
+
+def _bundle_features(bins: np.ndarray, n_bins: Sequence[int]) -> list[_Bundle]:
+    feature_of_cut = np.repeat(np.arange(len(n_bins)), n_bins)
+    bin_of_cut = np.concatenate([np.arange(n) for n in n_bins])
+    bundles = []
+    for features, combination in _group_features(bins, n_bins):
+        cuts = np.flatnonzero(np.isin(feature_of_cut, features))
+        _, example_cells = np.unique(combination, return_index=True)
+        is_left = bins[:, example_cells][feature_of_cut[cuts]] <= bin_of_cut[cuts, None]
+        bundles.append(_Bundle(combination.astype(np.uint8), cuts, is_left))
+    return bundles
+
+
+def _group_features(bins: np.ndarray, n_bins: Sequence[int]) -> list[tuple[list[int], np.ndarray]]:
+    """Put each feature, widest first, in the first group that has room for it."""
+    groups = []
+    for feature in np.argsort(n_bins)[::-1]:
+        for at, (features, combination) in enumerate(groups):
+            joint = _renumber(combination * MAX_BINS + bins[feature])
+            if joint.max(initial=0) < _MAX_COMBINATIONS:
+                groups[at] = [*features, feature], joint
+                break
+        else:
+            groups.append(([feature], _renumber(bins[feature])))
+    return groups
+
+
+def _renumber(codes: np.ndarray) -> np.ndarray:
+    """Replace codes by consecutive numbers from 0."""
+    return (np.cumsum(np.bincount(codes) > 0) - 1)[codes]

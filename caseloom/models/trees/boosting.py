@@ -15,7 +15,8 @@ import numpy as np
 
 from caseloom.models.training_set import TrainingSet
 from caseloom.models.trees import passes
-from caseloom.models.trees.cells import Block, Cells
+from caseloom.models.trees.block import MAX_BINS, Block
+from caseloom.models.trees.cells import Cells
 from caseloom.models.trees.ensemble import GrownNodes, TreeEnsemble, check_model_size, softmax
 from caseloom.operators.splits import N_FOLDS
 from caseloom.vocabulary import N_CLASSES, SEED
@@ -26,7 +27,7 @@ _NEGLIGIBLE = 1e-6
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``min_child_weight`` is the least sum of hessians in a leaf, ``gamma`` a split's least gain."""
+    """``min_child_weight`` is a leaf's least sum of hessians, ``gamma`` a split's least gain."""
 
     n_estimators: int = 300
     max_depth: int = 6
@@ -52,7 +53,9 @@ def fit(training: TrainingSet, settings: BoostingSettings) -> TreeEnsemble:
     return TreeEnsemble.assemble(nodes, cells.edges, gains, is_boosted=True)
 
 
-def validate(training: TrainingSet, candidates: Sequence[BoostingSettings], folds: str) -> np.ndarray:
+def validate(
+    training: TrainingSet, candidates: Sequence[BoostingSettings], folds: str
+) -> np.ndarray:
     """Confusion matrices by candidate and fold, each from a fit on the other folds.
 
     Candidates that differ only in their number of steps are stages of one fit.
@@ -98,6 +101,16 @@ class _Histograms:
         return replace(self, sums=self.sums + other.sums)
 
 
+class _BestCuts(NamedTuple):
+    """Each open leaf's best cut, its gain, and the sums on its two sides."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
 class _Splits(NamedTuple):
     """What becomes of each open leaf, and the leaf ``values`` of the trees that this finishes."""
 
@@ -112,7 +125,8 @@ class _Splits(NamedTuple):
     def as_nodes(self) -> Iterator[GrownNodes]:
         n_open = len(self.cut)
         is_root = np.arange(n_open) >= n_open - self.n_roots
-        yield GrownNodes(is_root, self.feature, self.cut, self.n_children, np.zeros((n_open, N_CLASSES)))
+        no_values = np.zeros((n_open, N_CLASSES))
+        yield GrownNodes(is_root, self.feature, self.cut, self.n_children, no_values)
         for values, own_class in zip(self.values, np.eye(N_CLASSES)):
             none = np.zeros(len(values), np.uint8)
             yield GrownNodes(none.astype(bool), none, none, none, np.outer(values, own_class))
@@ -120,7 +134,7 @@ class _Splits(NamedTuple):
 
 @dataclass(frozen=True)
 class _Booster:
-    """One fit, as a ``passes.Learner``. Its variants are the model after each of ``stops`` steps."""
+    """One fit, as a ``passes.Learner``. Its variants are the stages after ``stops`` steps."""
 
     settings: BoostingSettings
     n_bins: tuple[int, ...]
@@ -164,38 +178,18 @@ class _Booster:
         return _Histograms(state.pass_no, state.n_leaves, sums)
 
     def decide(self, histograms: _Histograms) -> _Splits:
-        settings, n_leaves, steps = self.settings, histograms.n_leaves, self._steps(histograms.pass_no)
-        first_cut = _starts(np.array(self.n_bins))
-        feature_of_cut = np.repeat(np.arange(len(self.n_bins)), self.n_bins)
-
-        # A feature's last cut has all rows on its left.
-        left = histograms.sums
-        whole = left[first_cut + self.n_bins - 1]
-        right = whole[feature_of_cut] - left
-        is_allowed = np.minimum(left.imag, right.imag) >= max(settings.min_child_weight, _NEGLIGIBLE)
-        if settings.colsample_bytree < 1:
-            is_allowed &= np.repeat(self._offered_features(steps), n_leaves, axis=1)[feature_of_cut]
-        merit = (_merit(left) + _merit(right)) * is_allowed
-        best = merit.argmax(axis=0), np.arange(n_leaves.sum())
-        gain = merit[best] - _merit(whole[0])
-        is_split = gain > max(settings.gamma, _NEGLIGIBLE)
-        feature = feature_of_cut[best[0]]
-
-        values = ()
-        if histograms.pass_no - steps.start == settings.max_depth - 1:
-            sums = np.column_stack([np.where(is_split, left[best], whole[0]), right[best]])
-            exists = np.column_stack([np.ones_like(is_split), is_split])
-            newton = np.float32(-settings.learning_rate * sums.real / (sums.imag + _LEAF_PENALTY))
-            trees = map(slice, _starts(n_leaves)[:N_CLASSES], np.cumsum(n_leaves))
-            values = tuple(newton[tree][exists[tree]] for tree in trees)
+        best = self._best_cuts(histograms)
+        is_split = best.gain > max(self.settings.gamma, _NEGLIGIBLE)
+        steps, next_steps = self._steps(histograms.pass_no), self._steps(histograms.pass_no + 1)
+        finishes_a_step = next_steps.start > steps.start
         return _Splits(
-            feature=feature.astype(np.uint8),
-            cut=np.where(is_split, best[0] - first_cut[feature], max(self.n_bins)).astype(np.uint8),
+            feature=best.feature.astype(np.uint8),
+            cut=np.where(is_split, best.cut, MAX_BINS).astype(np.uint8),
             n_children=is_split + np.uint8(1),
-            values=values,
-            gains=np.bincount(feature, gain * is_split, len(self.n_bins)),
-            n_roots=N_CLASSES * (histograms.pass_no in steps),
-            is_last=not self._steps(histograms.pass_no + 1),
+            values=self._leaf_values(histograms, best, is_split) if finishes_a_step else (),
+            gains=np.bincount(best.feature, best.gain * is_split, len(self.n_bins)),
+            n_roots=N_CLASSES if histograms.pass_no in steps else 0,
+            is_last=not next_steps,
         )
 
     def advance(self, block: Block, state: _State, splits: _Splits) -> _State:
@@ -222,6 +216,36 @@ class _Booster:
         oldest = max(0, pass_no - self.settings.max_depth + 1)
         return range(oldest, min(pass_no + 1, self.settings.n_estimators))
 
+    def _best_cuts(self, histograms: _Histograms) -> _BestCuts:
+        first_cut = _starts(np.array(self.n_bins))
+        feature_of_cut = np.repeat(np.arange(len(self.n_bins)), self.n_bins)
+        left = histograms.sums
+        # A feature's last cut has all rows on its left.
+        whole = left[first_cut + self.n_bins - 1]
+        right = whole[feature_of_cut] - left
+
+        least_weight = max(self.settings.min_child_weight, _NEGLIGIBLE)
+        is_allowed = np.minimum(left.imag, right.imag) >= least_weight
+        if self.settings.colsample_bytree < 1:
+            offered = self._offered_features(self._steps(histograms.pass_no))
+            is_allowed &= np.repeat(offered, histograms.n_leaves, axis=1)[feature_of_cut]
+
+        merit = (_merit(left) + _merit(right)) * is_allowed
+        cut, leaf = merit.argmax(axis=0), np.arange(merit.shape[1])
+        feature, gain = feature_of_cut[cut], merit[cut, leaf] - _merit(whole[0])
+        return _BestCuts(feature, cut - first_cut[feature], gain, left[cut, leaf], right[cut, leaf])
+
+    def _leaf_values(
+        self, histograms: _Histograms, best: _BestCuts, is_split: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """For each tree of the oldest step, a shrunken Newton step for each of its final leaves."""
+        sums = np.column_stack([np.where(is_split, best.left, best.left + best.right), best.right])
+        exists = np.column_stack([np.ones_like(is_split), is_split])
+        values = np.float32(-self.settings.learning_rate * sums.real / (sums.imag + _LEAF_PENALTY))
+        n_leaves = histograms.n_leaves[:N_CLASSES]
+        trees = map(slice, _starts(n_leaves), np.cumsum(n_leaves))
+        return tuple(values[tree][exists[tree]] for tree in trees)
+
     def _with_next_step(self, block: Block, state: _State) -> _State:
         if state.pass_no >= self.settings.n_estimators:
             return state

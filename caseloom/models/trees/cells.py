@@ -6,112 +6,26 @@ cells levels off as the data grows.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
-from typing import NamedTuple
 
-import numpy as np
 from pyspark import RDD
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.numbers import sql_double
 from caseloom.models.training_set import TrainingSet
+from caseloom.models.trees.block import MAX_BINS, Block, read_block
 from caseloom.operators.distribution import Distribution
 from caseloom.session import materialize, ship_package
 
-MAX_BINS = 32
 CELLS_PER_BLOCK = 50_000
 CELLS_PER_BLOCK_SETTING = "spark.caseloom.trees.cellsPerBlock"
 
-_MAX_COMBINATIONS = 64
-
-
-class _Bundle(NamedTuple):
-    """Features whose bins occur in so few combinations that they are counted as one."""
-
-    combination: np.ndarray  # by training cell
-    cuts: np.ndarray  # the features' places in the list of all cuts
-    is_left: np.ndarray  # by cut and combination
-
-
-@dataclass(eq=False)
-class Block:
-    """A bounded share of the cells. The first ``n_training`` are learned from, the rest held out."""
-
-    number: int
-    n_bins: tuple[int, ...]
-    bins: np.ndarray  # by feature and cell
-    label: np.ndarray
-    fold: np.ndarray
-    count: np.ndarray
-    n_training: int
-
-    def __post_init__(self) -> None:
-        self._bundles = self._find_bundles()
-
-    def __len__(self) -> int:
-        return len(self.label)
-
-    def holding_out(self, fold: int | None) -> "Block":
-        held_out = self.fold == fold
-        order = np.argsort(held_out, kind="stable")
-        columns = (a.take(order, axis=-1) for a in (self.bins, self.label, self.fold, self.count))
-        return Block(self.number, self.n_bins, *columns, n_training=int((~held_out).sum()))
-
-    def exceeds(
-        self, feature: np.ndarray, cut: np.ndarray, node: np.ndarray, cell: np.ndarray
-    ) -> np.ndarray:
-        """Whether each ``cell`` is above the cut of the ``node`` that it is in."""
-        feature_start = feature.astype(np.intp) * len(self)
-        return self.bins.take(feature_start.take(node) + cell) > cut.take(node)
-
-    def sum_up_to_cuts(self, amounts: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
-        """Sum complex ``amounts`` of the training cells by cut and by the ``node`` they are in.
-
-        The cuts are every bin of every feature, in order; a cut has the cells up to its bin.
-        """
-        sums = np.empty((sum(self.n_bins), 2 * n_nodes))
-        for bundle in self._bundles:
-            counted = np.zeros((bundle.is_left.shape[1], n_nodes), np.complex64)
-            slot = node + bundle.combination.astype(np.intp) * n_nodes
-            np.add.at(counted.ravel(), slot.ravel(), amounts.ravel())
-            sums[bundle.cuts] = bundle.is_left.astype(float) @ counted.view(np.float32).astype(float)
-        return sums.view(complex)
-
-    def _find_bundles(self) -> list[_Bundle]:
-        bins = self.bins[:, : self.n_training].astype(int)
-        groups: list[tuple[list[int], np.ndarray]] = []
-        for feature in np.argsort(self.n_bins)[::-1]:
-            for at, (members, combination) in enumerate(groups):
-                joint = _renumber(combination * MAX_BINS + bins[feature])
-                if joint.max(initial=0) < _MAX_COMBINATIONS:
-                    groups[at] = [*members, feature], joint
-                    break
-            else:
-                groups.append(([feature], _renumber(bins[feature])))
-
-        feature_of_cut = np.repeat(np.arange(len(self.n_bins)), self.n_bins)
-        bin_of_cut = np.concatenate([np.arange(n) for n in self.n_bins])
-        bundles = []
-        for members, combination in groups:
-            cuts = np.flatnonzero(np.isin(feature_of_cut, members))
-            examples = bins[:, np.unique(combination, return_index=True)[1]]
-            is_left = examples[feature_of_cut[cuts]] <= bin_of_cut[cuts, None]
-            bundles.append(_Bundle(combination.astype(np.uint8), cuts, is_left))
-        return bundles
-
-
-def _renumber(codes: np.ndarray) -> np.ndarray:
-    """Replace codes by consecutive numbers from 0."""
-    return (np.cumsum(np.bincount(codes) > 0) - 1)[codes]
-
 
 @dataclass(frozen=True)
 class Cells:
-    """``table`` has a bin per feature, then label, fold and count. Bin ``b`` ends at ``edges[b]``."""
+    """``table`` has a bin per feature, label, fold and count. Bin ``b`` ends at ``edges[b]``."""
 
     table: DataFrame
     edges: dict[str, list[float]]
@@ -138,7 +52,7 @@ class Cells:
         ship_package(self.table.sparkSession)
         cell = self.table.columns[:-1]
         placed = self.table.repartition(self.n_blocks, *cell).sortWithinPartitions(*cell)
-        return placed.rdd.mapPartitionsWithIndex(partial(_as_block, self.n_bins))
+        return placed.rdd.mapPartitionsWithIndex(partial(read_block, self.n_bins))
 
 
 def _bin_sql(column: str, edges: list[float], first: int = 0) -> str:
@@ -149,10 +63,3 @@ def _bin_sql(column: str, edges: list[float], first: int = 0) -> str:
     below = _bin_sql(column, edges[:middle], first)
     above = _bin_sql(column, edges[middle + 1 :], first + middle + 1)
     return f"if({column} > {sql_double(edges[middle])}, {above}, {below})"
-
-
-def _as_block(n_bins: tuple[int, ...], number: int, cells: Iterator[Row]) -> Iterator[Block]:
-    columns = np.fromiter(chain.from_iterable(cells), np.int64).reshape(-1, len(n_bins) + 3).T
-    if columns.size:
-        small = columns[:-1].astype(np.uint8)
-        yield Block(number, n_bins, small[:-2], small[-2], small[-1], columns[-1], columns.shape[1])

@@ -36,6 +36,26 @@ class GrownNodes(NamedTuple):
     value: np.ndarray
 
 
+def _link(grown: GrownNodes) -> tuple[GrownNodes, np.ndarray]:
+    """The nodes without those that only pass rows on, and each one's first child, or itself."""
+    n_children = grown.n_children.astype(int)
+    node = np.arange(len(n_children))
+    is_leaf, passes_on = n_children == 0, n_children == 1
+    n_earlier_children = np.cumsum(n_children) - n_children
+    first_child = node.copy()
+    first_child[~is_leaf] = node[~grown.is_root][n_earlier_children[~is_leaf]]
+
+    # A node that passes rows on takes over the content of the descendant that deals with them.
+    source = np.where(passes_on, first_child, node)
+    while passes_on[source].any():
+        source = source[source]
+    left = np.where(is_leaf[source], node, first_child[source])
+
+    kept = np.setdiff1d(node, first_child[passes_on], assume_unique=True)
+    content = GrownNodes(*(column[source[kept]] for column in grown))
+    return content._replace(is_root=grown.is_root[kept]), np.searchsorted(kept, left[kept])
+
+
 def check_model_size(n_trees: int, max_leaves: int) -> None:
     """Refuse, before growing it, a model that might not fit in an executor."""
     if n_trees * (2 * max_leaves - 1) > MAX_MODEL_NODES:
@@ -75,34 +95,20 @@ class TreeEnsemble:
         gains: np.ndarray,
         is_boosted: bool,
     ) -> "TreeEnsemble":
-        grown = GrownNodes(*map(np.concatenate, zip(*parts)))
-        n_children = grown.n_children.astype(np.int64)
-        node = np.arange(len(n_children))
-        has_child = n_children > 0
-        left = node.copy()
-        left[has_child] = node[~grown.is_root][(np.cumsum(n_children) - n_children)[has_child]]
-
-        # A node with a single child takes over the content of the descendant that decides.
-        source = np.where(n_children == 1, left, node)
-        while (n_children[source] == 1).any():
-            source = source[source]
-        is_kept = np.ones(len(node), bool)
-        is_kept[left[n_children == 1]] = False
-        source, new_number = source[is_kept], np.cumsum(is_kept) - 1
-
-        edge_table = np.full((len(edges), grown.cut.max() + 1), np.inf)
-        for row, values in zip(edge_table, edges.values()):
-            row[: len(values)] = values[: len(row)]
-        threshold = np.where(n_children == 2, edge_table[grown.feature, grown.cut], np.inf)
+        nodes, left = _link(GrownNodes(*map(np.concatenate, zip(*parts))))
+        threshold = np.full(len(left), np.inf)
+        for feature, feature_edges in enumerate(edges.values()):
+            splits_on_it = (nodes.n_children == 2) & (nodes.feature == feature)
+            threshold[splits_on_it] = np.array(feature_edges)[nodes.cut[splits_on_it]]
         return cls(
             features=list(edges),
             gains=gains.tolist(),
             is_boosted=is_boosted,
-            is_root=grown.is_root[is_kept],
-            feature=grown.feature[source].astype(np.int16),
-            threshold=threshold[source],
-            left=new_number[np.where(has_child[source], left[source], node[is_kept])].astype(np.int32),
-            value=grown.value[source].astype(np.float32),
+            is_root=nodes.is_root,
+            feature=nodes.feature.astype(np.int16),
+            threshold=threshold,
+            left=left.astype(np.int32),
+            value=nodes.value.astype(np.float32),
         )
 
     def importances(self) -> dict[str, float]:
@@ -124,8 +130,8 @@ class TreeEnsemble:
         row_start = np.arange(len(inputs)) * inputs.shape[1]
         node = np.repeat(roots[:, None], len(inputs), axis=1)
         while True:
-            goes_right = inputs.take(row_start + self.feature.take(node)) > self.threshold.take(node)
-            child = np.add(self.left.take(node), goes_right, dtype=np.intp)
+            value = inputs.take(row_start + self.feature.take(node))
+            child = np.add(self.left.take(node), value > self.threshold.take(node), dtype=np.intp)
             if np.array_equal(child, node):
                 return node
             node = child

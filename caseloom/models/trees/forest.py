@@ -14,7 +14,8 @@ import numpy as np
 
 from caseloom.models.training_set import TrainingSet
 from caseloom.models.trees import passes
-from caseloom.models.trees.cells import MAX_BINS, Block, Cells
+from caseloom.models.trees.block import MAX_BINS, Block
+from caseloom.models.trees.cells import Cells
 from caseloom.models.trees.ensemble import GrownNodes, TreeEnsemble, check_model_size
 from caseloom.operators.splits import N_FOLDS
 from caseloom.vocabulary import N_CLASSES, SEED
@@ -24,6 +25,10 @@ UNLIMITED_DEPTH = 30
 _FEATURES_TRIED = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 _TREES_PER_GROVE = 25
 
+# The parts of an array of counts.
+_DRAWS = slice(N_CLASSES)
+_ROWS = N_CLASSES
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -152,9 +157,28 @@ class _Histograms:
         counts = [np.bincount(place, row) for row in np.hstack([self.counts, other.counts])]
         return replace(self, slot=slot, counts=np.array(counts))
 
+    def n_occupied_bins(self) -> np.ndarray:
+        """By node and tried feature."""
+        tried = self.frontier.tried
+        return np.bincount(self.slot // MAX_BINS, minlength=tried.size).reshape(tried.shape)
+
+    def node_counts(self) -> np.ndarray:
+        """Each tried feature counts all of a node's rows, so the first one's bins are summed."""
+        n_nodes, n_tried = self.frontier.tried.shape
+        node, within_node = np.divmod(self.slot, n_tried * MAX_BINS)
+        first = within_node < MAX_BINS
+        return np.array([np.bincount(node[first], row[first], n_nodes) for row in self.counts])
+
+    def counts_up_to_slot(self) -> np.ndarray:
+        """Running totals over the bins of each tried feature of each node."""
+        running = np.cumsum(self.counts, axis=1)
+        sizes = self.n_occupied_bins().ravel()
+        first_slot = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return running - (running - self.counts)[:, first_slot]
+
 
 def _occupied(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different slots in order, and each entry's place among them; sorts only if they are sparse."""
+    """The different slots in order, and each entry's place among them. Sorts only sparse ones."""
     if n_slots > 16 * len(slots):
         return np.unique(slots, return_inverse=True)
     is_occupied = np.zeros(n_slots, bool)
@@ -217,54 +241,35 @@ class _Grove:
         bins = block.bins.take((state.frontier.tried.T.astype(int) * len(block))[:, node] + cell)
         slots = (node * n_tried + np.arange(n_tried)[:, None]) * MAX_BINS + bins
         slot, place = _occupied(slots.ravel(), state.frontier.tried.size * MAX_BINS)
-        of_class = place.reshape(n_tried, -1) + block.label[cell].astype(int) * len(slot)
-        n_draws, n_rows = (np.tile(n[drawn].astype(float), n_tried) for n in (state.n_draws, state.n_rows))
-        draws = np.bincount(of_class.ravel(), n_draws, N_CLASSES * len(slot))
-        counts = np.append(draws, np.bincount(place, n_rows)).reshape(N_CLASSES + 1, -1)
-        return _Histograms(state.frontier, slot, counts)
+        by_class = place.reshape(n_tried, -1) + block.label[cell].astype(int) * len(slot)
+        n_draws = np.tile(state.n_draws[drawn], n_tried)
+        draws = np.bincount(by_class.ravel(), n_draws, N_CLASSES * len(slot))
+        rows = np.bincount(place, np.tile(state.n_rows[drawn], n_tried))
+        return _Histograms(state.frontier, slot, np.vstack([draws.reshape(N_CLASSES, -1), rows]))
 
     def decide(self, histograms: _Histograms) -> _Level:
-        rule, frontier = self.rule, histograms.frontier
+        frontier, whole = histograms.frontier, histograms.node_counts()
         n_nodes = len(frontier.depth)
-        trial, bin_no = np.divmod(histograms.slot, MAX_BINS)
-        node = trial // rule.n_tried
-
-        # A cut after each occupied bin: the counts on its left, and the counts of its node.
-        n_occupied = np.bincount(trial, minlength=n_nodes * rule.n_tried)
-        running = np.pad(np.cumsum(histograms.counts, axis=1), [(0, 0), (1, 0)])
-        before_trial = running[:, np.append(0, np.cumsum(n_occupied))]
-        left = running[:, 1:] - before_trial[:, trial]
-        whole = np.diff(before_trial)[:, :: rule.n_tried]
-        right = whole[:, node] - left
-
         may_split = (
             (frontier.depth < self.depths[-1])
-            & (whole[-1] >= max(rule.min_samples_split, 2 * rule.min_samples_leaf))
-            & (np.count_nonzero(whole[:-1], axis=0) > 1)
+            & (whole[_ROWS] >= max(self.rule.min_samples_split, 2 * self.rule.min_samples_leaf))
+            & (np.count_nonzero(whole[_DRAWS], axis=0) > 1)
         )
-        cuts = np.flatnonzero(may_split[node] & (np.minimum(left[-1], right[-1]) >= rule.min_samples_leaf))
-        purity = self._purity(left[:, cuts]) + self._purity(right[:, cuts])
-        highest = np.zeros(n_nodes)
-        np.maximum.at(highest, node[cuts], purity)
-        cuts = cuts[purity == highest[node[cuts]]]
-        split, first = np.unique(node[cuts], return_index=True)
-        best = cuts[first]
-
-        # A node whose tried features all turn out constant gets another draw in the next pass.
-        found_constant = n_occupied.reshape(n_nodes, rule.n_tried) <= 1
+        split, best_feature, best_cut, gain = self._best_cuts(histograms, whole, may_split)
+        feature, cut = np.zeros(n_nodes, np.uint8), np.full(n_nodes, MAX_BINS, np.uint8)
+        feature[split], cut[split] = best_feature, best_cut
+
+        # A node whose tried features all turn out constant passes its rows on, to try others.
+        found_constant = histograms.n_occupied_bins() <= 1
         is_constant = frontier.is_constant.copy()
         np.put_along_axis(is_constant, frontier.tried, found_constant, axis=1)
         n_children = np.uint8(may_split & found_constant.all(axis=1) & ~is_constant.all(axis=1))
         n_children[split] = 2
 
-        feature, cut = np.zeros(n_nodes, np.uint8), np.full(n_nodes, MAX_BINS, np.uint8)
-        feature[split] = frontier.tried.take(trial[best])
-        cut[split] = (bin_no[best] + bin_no[best + 1] - 1) // 2
-        gain = np.maximum(highest[split] - self._purity(whole[:, split]), 0)
         is_root = np.full(n_nodes, frontier.pass_no == 0)
         return _Level(
             nodes=GrownNodes(is_root, feature, cut, n_children, self._class_shares(whole)),
-            gains=np.bincount(feature[split], gain, len(self.n_bins)),
+            gains=np.bincount(best_feature, gain, len(self.n_bins)),
             next_frontier=self._open(
                 frontier.pass_no + 1,
                 np.repeat(frontier.depth + (n_children == 2), n_children),
@@ -295,6 +300,28 @@ class _Grove:
             ]
         )
 
+    def _best_cuts(
+        self, histograms: _Histograms, whole: np.ndarray, may_split: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The nodes that have an allowed cut, and the feature, bin and gain of the best."""
+        trial, bin_no = np.divmod(histograms.slot, MAX_BINS)
+        node = trial // self.rule.n_tried
+        left = histograms.counts_up_to_slot()
+        right = whole[:, node] - left
+        fills_both = np.minimum(left[_ROWS], right[_ROWS]) >= self.rule.min_samples_leaf
+        allowed = np.flatnonzero(may_split[node] & fills_both)
+
+        purity = self._purity(left[:, allowed]) + self._purity(right[:, allowed])
+        highest = np.zeros(len(may_split))
+        np.maximum.at(highest, node[allowed], purity)
+        purest = allowed[purity == highest[node[allowed]]]
+        split, first = np.unique(node[purest], return_index=True)
+        best = purest[first]
+
+        midway_to_next_bin = (bin_no[best] + bin_no[best + 1] - 1) // 2
+        gain = np.maximum(highest[split] - self._purity(whole[:, split]), 0)
+        return split, histograms.frontier.tried.take(trial[best]), midway_to_next_bin, gain
+
     def _new_votes(self, block: Block, state: _State, nodes: GrownNodes) -> np.ndarray:
         """Under each depth limit, the votes for held-out cells whose path ends at this level."""
         held_out = np.flatnonzero(state.n_draws == 0)
@@ -311,10 +338,12 @@ class _Grove:
         """Draw the features for nodes to try; those known to be constant come last."""
         random = np.random.default_rng([self.rule.seed, self.trees.start, pass_no + 1])
         order = np.argsort(random.random(is_constant.shape) + is_constant, axis=1)
-        return _Frontier(pass_no, depth, is_constant, order[:, : self.rule.n_tried].astype(np.uint8))
+        return _Frontier(
+            pass_no, depth, is_constant, order[:, : self.rule.n_tried].astype(np.uint8)
+        )
 
     def _weighted(self, counts: np.ndarray) -> np.ndarray:
-        return counts[:-1] * np.array(self.class_weights)[:, None]
+        return counts[_DRAWS] * np.array(self.class_weights)[:, None]
 
     def _purity(self, counts: np.ndarray) -> np.ndarray:
         """A node's weight times one minus its Gini impurity."""

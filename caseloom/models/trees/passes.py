@@ -23,7 +23,8 @@ from typing import Any, NamedTuple, Protocol
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from caseloom.models.trees.cells import Block, Cells
+from caseloom.models.trees.block import Block
+from caseloom.models.trees.cells import Cells
 from caseloom.sources.filesystem import discard_checkpoint
 from caseloom.vocabulary import N_CLASSES
 
@@ -90,7 +91,7 @@ def judge(cells: Cells, learners: Sequence[Learner]) -> dict[Hashable, np.ndarra
             tally.count()
             tallies.append(tally)
     whole_fits = tallies[0].context.union(tallies).reduceByKey(_Votes.plus)
-    return whole_fits.map(lambda kv: (kv[0][0], kv[1].confusion())).reduceByKey(add).collectAsMap()
+    return whole_fits.map(_confusion).reduceByKey(add).collectAsMap()
 
 
 def _plan_waves(learners: Sequence[Learner]) -> list[dict[int, Learner]]:
@@ -125,11 +126,7 @@ class _Wave:
         self._lanes = _deal_lanes(cells, learners)
         self._cached: list[RDD] = []
         self._checkpointed: list[RDD] = []
-
-        lanes, n_lanes = self._lanes, len(self._lanes)
-        copies = cells.blocks().flatMap(lambda b: [(b.number * n_lanes + k, b) for k in range(n_lanes)])
-        placed = copies.partitionBy(cells.n_blocks * n_lanes, int)
-        self.tasks = placed.map(lambda kv: _start(lanes[kv[0] % n_lanes], kv[1]))
+        self.tasks = _first_tasks(cells, self._lanes)
 
     def passes(self) -> Iterator[dict[int, bytes]]:
         """Yield each pass's decisions. They travel pickled, so that a task decodes only its own."""
@@ -151,8 +148,7 @@ class _Wave:
         histograms, n_parts = self.tasks.flatMap(_measure), self._n_blocks
         while n_parts > 1:
             n_parts = math.ceil(n_parts / _MERGE_FAN_IN)
-            coarser = histograms.map(lambda kv: ((kv[0][0], kv[0][1] // _MERGE_FAN_IN), kv[1]))
-            histograms = coarser.reduceByKey(_merge, n_parts * len(self._lanes))
+            histograms = histograms.map(_regroup).reduceByKey(_merge, n_parts * len(self._lanes))
         return histograms
 
     def _keep_states(self, pass_no: int) -> None:
@@ -181,6 +177,16 @@ def _deal_lanes(cells: Cells, learners: dict[int, Learner]) -> list[dict[int, Le
     return [dict(by_size[lane::n_lanes]) for lane in range(n_lanes)]
 
 
+def _first_tasks(cells: Cells, lanes: list[dict[int, Learner]]) -> RDD[list[_Work]]:
+    """One partition for each block in each lane."""
+
+    def copies(block: Block) -> list[tuple[int, Block]]:
+        return [(block.number * len(lanes) + lane, block) for lane in range(len(lanes))]
+
+    placed = cells.blocks().flatMap(copies).partitionBy(cells.n_blocks * len(lanes), int)
+    return placed.map(lambda item: _start(lanes[item[0] % len(lanes)], item[1]))
+
+
 def _start(lane: dict[int, Learner], block: Block) -> list[_Work]:
     views = {fold: block.holding_out(fold) for fold in {one.held_out_fold for one in lane.values()}}
     return [
@@ -205,6 +211,11 @@ def _measure(task: list[_Work]) -> Iterator[tuple]:
             yield (number, block.number), (learner, learner.measure(block, state))
 
 
+def _regroup(item: tuple) -> tuple:
+    (number, part), histograms = item
+    return (number, part // _MERGE_FAN_IN), histograms
+
+
 def _merge(one: tuple, other: tuple) -> tuple:
     return one[0], one[1] + other[1]
 
@@ -232,13 +243,16 @@ class _Votes(NamedTuple):
     def plus(self, other: "_Votes") -> "_Votes":
         return self._replace(scores=self.scores + other.scores)
 
-    def confusion(self) -> np.ndarray:
-        indexes = self.label * N_CLASSES + self.scores.argmax(axis=-1)
-        return np.array([np.bincount(row, self.weight, N_CLASSES**2) for row in indexes], np.int64)
-
 
 def _votes(task: list[_Work]) -> Iterator[tuple]:
     for _, learner, block, state, _ in task:
         held_out = slice(block.n_training, None)
         votes = _Votes(learner.votes(block, state), block.label[held_out], block.count[held_out])
         yield (learner.fit_key, block.number), votes
+
+
+def _confusion(item: tuple[tuple, _Votes]) -> tuple[Hashable, np.ndarray]:
+    (fit_key, _), votes = item
+    by_variant = votes.label * N_CLASSES + votes.scores.argmax(axis=-1)
+    matrices = [np.bincount(indexes, votes.weight, N_CLASSES**2) for indexes in by_variant]
+    return fit_key, np.array(matrices, np.int64)

@@ -23,10 +23,8 @@ def first_entries(entries: DataFrame) -> DataFrame:
 
 def clip_measures(cases: DataFrame) -> DataFrame:
     """Bring age, weight and dose, as far as ``cases`` has them, into their plausible ranges."""
-    present = set(cases.columns)
-    return cases.withColumns(
-        {name: clip(F.col(name), *bounds) for name, bounds in MEASURE_BOUNDS.items() if name in present}
-    )
+    present = [name for name in cases.columns if name in MEASURE_BOUNDS]
+    return cases.withColumns({name: clip(F.col(name), *MEASURE_BOUNDS[name]) for name in present})
 
 
 def drop_unlabelled(cases: DataFrame) -> DataFrame:

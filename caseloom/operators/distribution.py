@@ -59,7 +59,8 @@ class Distribution:
     def medians(self) -> dict[str, float | None]:
         """Each column's median: the mean of the middle two for an even count, None if empty."""
         sizes = {name: self.n_values(name) for name in self._ranges}
-        middles = self.values_at({name: [(n + 1) // 2, n // 2 + 1] for name, n in sizes.items() if n})
+        middle_ranks = {name: [(n + 1) // 2, n // 2 + 1] for name, n in sizes.items() if n}
+        middles = self.values_at(middle_ranks)
         return {name: sum(middles[name]) / 2 if n else None for name, n in sizes.items()}
 
     def bin_edges(self, column: str, max_bins: int) -> list[float]:
@@ -89,7 +90,8 @@ class Distribution:
             [(name, part.low, part.high) for name, part in parts],
             "name string, start double, stop double",
         )
-        inside = self._values.join(F.broadcast(bounds), "name").where("value BETWEEN start AND stop")
+        with_bounds = self._values.join(F.broadcast(bounds), "name")
+        inside = with_bounds.where("value BETWEEN start AND stop")
         step = F.expr(f"floor((value - start) / (stop - start) * {_RESOLUTION})")
         finer = _count_ranges(inside, F.col("start"), step)
         for name, part in parts:

@@ -114,9 +114,8 @@ class Scaling:
     @classmethod
     def fit(cls, training_rows: DataFrame, features: Sequence[str]) -> "Scaling":
         """A constant feature is centred on exactly its value, and gets deviation 1."""
-        found = training_rows.selectExpr(
-            *(f"array(min({name}), max({name}), avg({name}), stddev_pop({name}))" for name in features)
-        ).first()
+        moments = "array(min({0}), max({0}), avg({0}), stddev_pop({0}))"
+        found = training_rows.selectExpr(*map(moments.format, features)).first()
         centers, spreads, constant = {}, {}, []
         for name, (lowest, highest, mean, deviation) in zip(features, found):
             if lowest is not None and lowest == highest:

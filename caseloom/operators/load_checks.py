@@ -121,7 +121,7 @@ def estimate_distinct_reports(families: Mapping[str, DataFrame]) -> DataFrame:
 
     No id is shuffled: tasks send one sketch per quarter, and the window merges only those.
     """
-    so_far = Window.partitionBy("family").orderBy("quarter")
+    ids_so_far = F.hll_union_agg("ids").over(Window.partitionBy("family").orderBy("quarter"))
     return (
         _stack_ids(families)
         .groupBy("family", "quarter")
@@ -131,6 +131,6 @@ def estimate_distinct_reports(families: Mapping[str, DataFrame]) -> DataFrame:
             "quarter",
             "n_rows",
             F.hll_sketch_estimate("ids").alias("approx_reports"),
-            F.hll_sketch_estimate(F.hll_union_agg("ids").over(so_far)).alias("approx_reports_so_far"),
+            F.hll_sketch_estimate(ids_so_far).alias("approx_reports_so_far"),
         )
     )

@@ -52,8 +52,9 @@ def class_report(matrices: DataFrame, group: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support per class, their two averages, and the accuracy."""
     matrix = Confusion()
     measures = (matrix.precision, matrix.recall, matrix.f1)
+    per_class = zip(*measures, matrix.support)
     lines = {
-        **{name: [*(m[k] for m in measures), matrix.support[k]] for k, name in enumerate(SEVERITIES)},
+        **dict(zip(SEVERITIES, per_class)),
         "macro avg": [*map(matrix.macro, measures), matrix.total],
         "weighted avg": [*map(matrix.weighted, measures), matrix.total],
         "accuracy": [*(matrix.accuracy for _ in measures), matrix.total],
@@ -101,7 +102,9 @@ def brier_scores(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def calibration(scores: DataFrame, group: Sequence[str], n_bins: int = CALIBRATION_BINS) -> DataFrame:
+def calibration(
+    scores: DataFrame, group: Sequence[str], n_bins: int = CALIBRATION_BINS
+) -> DataFrame:
     """Stated probability against observed share, in equal bins that include their upper edge."""
     edges_passed = " + ".join(f"int(probability > {k / n_bins!r}D)" for k in range(1, n_bins))
     return (
@@ -169,7 +172,10 @@ def subgroup_quality(scores: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         .withColumns({"cell": confusion_index(), "review": predictions.needs_review()})
         .unpivot(["cell", "review"], list(dimensions), "dimension", "code")
         .groupBy("dimension", "code")
-        .agg(count_confusion(F.col("cell")).alias("confusion"), F.count_if("review").alias("n_review"))
+        .agg(
+            count_confusion(F.col("cell")).alias("confusion"),
+            F.count_if("review").alias("n_review"),
+        )
         .select(
             "dimension",
             "code",

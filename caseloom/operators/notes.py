@@ -1,4 +1,4 @@
-"""From free-text clinical notes, and a language model's replies about them, to structured fields."""
+"""From clinical notes, and a language model's replies about them, to structured fields."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,13 +108,9 @@ def usable_replies(replies: DataFrame) -> DataFrame:
 def first_reply_records(replies: DataFrame) -> DataFrame:
     """For each note with a usable reply, the earliest one's id and typed fields."""
     earliest = F.min(F.struct("replied_at", "reply_id", "cleaned")).alias("first")
-    parsed = (
-        usable_replies(replies)
-        .groupBy("note_id")
-        .agg(earliest)
-        .select("note_id", "first.reply_id", reply_text.parse_object(F.col("first.cleaned")).alias("o"))
-    )
-    fields = reply_text.reply_fields(F.col("o"))
+    firsts = usable_replies(replies).groupBy("note_id").agg(earliest).select("note_id", "first.*")
+    parsed = firsts.withColumn("object", reply_text.parse_object(F.col("cleaned")))
+    fields = reply_text.reply_fields(F.col("object"))
     return parsed.select("note_id", "reply_id", *(fields[name].alias(name) for name in NOTE_FIELDS))
 
 
@@ -168,7 +164,8 @@ def default_rates(extracted: DataFrame) -> DataFrame:
         extracted.groupBy("source")
         .agg(F.count("*").alias("n_notes"), F.expr(f"map({per_field}) AS missing"))
         .selectExpr("source", "n_notes", "explode(missing) AS (field, n_defaulted)")
-        .selectExpr("source", "field", "n_notes", "n_defaulted", "n_defaulted / n_notes AS default_share")
+        .select("source", "field", "n_notes", "n_defaulted")
+        .withColumn("default_share", F.expr("n_defaulted / n_notes"))
     )
 
 
@@ -177,8 +174,10 @@ def agreement(notes: DataFrame, reply_records: DataFrame) -> DataFrame:
 
     def tally(name: str) -> Column:
         theirs = f"answer.{name}"
-        is_text = NOTE_FIELDS[name] == "string"
-        equal = f"{name} = {theirs}" if is_text else f"abs({name} - {theirs}) < {_NUMBERS_AGREE_WITHIN}D"
+        if NOTE_FIELDS[name] == "string":
+            equal = f"{name} = {theirs}"
+        else:
+            equal = f"abs(double({name}) - {theirs}) < {_NUMBERS_AGREE_WITHIN}D"
         return F.expr(
             f"""struct(
                 '{name}' AS field,
@@ -191,8 +190,5 @@ def agreement(notes: DataFrame, reply_records: DataFrame) -> DataFrame:
         )
 
     both = extract_by_rules(notes.join(_nested(reply_records), "note_id"))
-    as_doubles = both.withColumns(
-        {name: F.col(name).cast("double") for name in COMPARABLE_FIELDS if NOTE_FIELDS[name] == "int"}
-    )
-    tallies = as_doubles.agg(F.array(*map(tally, COMPARABLE_FIELDS)).alias("tallies"))
+    tallies = both.agg(F.array(*map(tally, COMPARABLE_FIELDS)).alias("tallies"))
     return tallies.select(F.inline("tallies"))

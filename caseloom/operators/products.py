@@ -15,7 +15,7 @@ from caseloom.vocabulary import SEVERITIES
 
 # A report with more different reactions than this is *wide*, and is handled apart.
 WIDE_REPORT = 100
-_WIDE_REPORT_SALTS = 64
+_SALTS = 64
 
 
 def count_severities() -> list[Column]:
@@ -112,9 +112,9 @@ def _count_with_wide_reports(
 
     # A product's other wide reports are paired in full, each spread over many tasks.
     salted_products = in_wide.join(anchors, ["drug_name", "report_id"], "left_anti").selectExpr(
-        "report_id", "drug_name", f"pmod(hash(drug_name), {_WIDE_REPORT_SALTS}) AS salt"
+        "report_id", "drug_name", f"pmod(hash(drug_name), {_SALTS}) AS salt"
     )
-    salted_reactions = wide.selectExpr("*", f"explode(sequence(0, {_WIDE_REPORT_SALTS - 1})) AS salt")
+    salted_reactions = wide.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
     wide_pairs = salted_products.join(salted_reactions, ["report_id", "salt"]).drop("salt")
 
     by_name = Window.partitionBy("report_id").orderBy("adverse_event")

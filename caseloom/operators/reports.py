@@ -12,7 +12,7 @@ orders the files. It never depends on the order in which rows are stored or arri
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +39,9 @@ def report_facts(families: Mapping[str, DataFrame], part: str = "quarter") -> Da
     facts = []
     for family, rows in families.items():
         require_columns(rows, [*REPORT_COLUMNS[family], part, "line_no"], f"Family {family}")
-        identified = rows.where("primaryid IS NOT NULL")
-        facts.append(identified.select(F.col("primaryid").alias("report_id"), *_facts(family, part)))
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), facts)
+        identified = rows.withColumnRenamed("primaryid", "report_id").where("report_id IS NOT NULL")
+        facts.append(identified.select("report_id", *_facts(family, part)))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
 
 
 def _facts(family: str, part: str) -> list[Column]:

@@ -108,4 +108,5 @@ def approximate_auc(
     close, crowded = estimates.where(is_close).drop("doubt"), estimates.where(~is_close)
     if crowded.isEmpty():
         return close
-    return close.unionByName(_area(_steps(binary_scores.join(crowded, curve, "semi"), curve), curve))
+    exact_steps = _steps(binary_scores.join(crowded, curve, "semi"), curve)
+    return close.unionByName(_area(exact_steps, curve))

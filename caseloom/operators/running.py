@@ -35,16 +35,13 @@ def with_running_totals(
         sliced = rows.withColumn("_slice", slice_no)
     slice_key = [*group, "_slice"]
 
+    slice_sums = sliced.groupBy(slice_key).agg(*(F.sum(sums[name]).alias(name) for name in sums))
     whole_group = Window.partitionBy(*group)
     up_to_slice = whole_group.orderBy("_slice")
-    offsets = (
-        sliced.groupBy(slice_key)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .select(
-            *slice_key,
-            *((F.sum(name).over(up_to_slice) - F.col(name)).alias(f"_{name}") for name in sums),
-            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in sums),
-        )
+    sums_before_slice = slice_sums.select(
+        *slice_key,
+        *((F.sum(name).over(up_to_slice) - F.col(name)).alias(name) for name in sums),
+        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in sums),
     )
 
     up_to_row = (
@@ -52,5 +49,5 @@ def with_running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = {name: F.col(f"_{name}") + F.sum(value).over(up_to_row) for name, value in sums.items()}
-    return sliced.join(offsets, slice_key).withColumns(totals).drop("_slice", *(f"_{n}" for n in sums))
+    running = {name: F.col(name) + F.sum(sums[name]).over(up_to_row) for name in sums}
+    return sliced.join(sums_before_slice, slice_key).withColumns(running).drop("_slice")

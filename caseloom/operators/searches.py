@@ -72,7 +72,7 @@ def layered_settings(
     defaults: Mapping[str, Mapping[str, object]],
     forced: Mapping[str, Mapping[str, object]],
 ) -> DataFrame:
-    """One row per setting: the model's default, replaced by the winner's, replaced by a forced one."""
+    """One row per setting: a forced value, or else the winner's, or else the model's default."""
 
     def of_model(settings: Mapping[str, Mapping[str, object]]) -> Column:
         texts = {model: settings_text(values) for model, values in settings.items()}

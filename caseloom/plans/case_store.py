@@ -23,6 +23,12 @@ def store_cases(summaries: DataFrame, path: str, by_quarter: bool) -> tuple[Data
     return publish(noted, path, partition_by=["quarter"] if by_quarter else []), counts.get
 
 
+def dated_cases(summaries: DataFrame) -> DataFrame:
+    """The summaries' cases, with the quarter that each was first filed in and ``labelled_in``."""
+    labelled_in = F.greatest("patient.part", "first_outcome_in").alias("labelled_in")
+    return reports.as_cases(reports.labelled(summaries), reports.filing_quarter(), labelled_in)
+
+
 class QuarterlyCaseStore:
     """A case table that is kept current by loading one quarter at a time.
 
@@ -38,15 +44,13 @@ class QuarterlyCaseStore:
         return self._cases.labels()
 
     def load(self, quarter: str, families: Mapping[str, DataFrame]) -> None:
-        """Load the families' rows of ``quarter``. A loaded quarter is skipped, a stopped one resumed."""
+        """Load the rows of ``quarter``. A loaded quarter is skipped, a stopped load resumed."""
         if quarter in self.loaded_quarters():
             return
         own = {name: rows.where(F.col("quarter") == quarter) for name, rows in families.items()}
         mentioned = self._summaries.append(reports.summarise_reports(own), quarter)
         current = reports.summarise(self._summaries.read().join(mentioned, "report_id", "semi"))
-        labelled_in = F.greatest("patient.part", "first_outcome_in").alias("labelled_in")
-        changed = reports.as_cases(reports.labelled(current), reports.filing_quarter(), labelled_in)
-        self._cases.upsert(changed, quarter)
+        self._cases.upsert(dated_cases(current), quarter)
 
     def cases(self) -> DataFrame:
         return self._cases.read()

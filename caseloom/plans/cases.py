@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.codes import severity_name
 from caseloom.operators import reports
-from caseloom.plans.case_store import QuarterlyCaseStore, store_cases
+from caseloom.plans.case_store import QuarterlyCaseStore, dated_cases, store_cases
 from caseloom.plans.inputs import summarised
 from caseloom.plans.reporting import report
 from caseloom.session import output_or_new
@@ -42,7 +42,8 @@ def drug_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reaction_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's main adverse event, which is the first reaction filed for it."""
-    return reports.as_cases(summarised(spark, data_dir, "reac")).select("report_id", "adverse_event")
+    reactions = summarised(spark, data_dir, "reac")
+    return reports.as_cases(reactions).select("report_id", "adverse_event")
 
 
 def worst_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +70,21 @@ def rebuild_clinical_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each case's real numbers of other drugs and of symptoms, for the case table's placeholders."""
+    """Each case's real numbers of other drugs and of symptoms, from all its rows."""
     return reports.real_counts(read_tables(spark, data_dir, *REPORT_FAMILIES))
 
 
-def case_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enriched_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case table with real numbers in place of its constant drug and symptom counts."""
+    families = read_tables(spark, data_dir, *REPORT_FAMILIES)
+    cases, counts = reports.build_cases(families), reports.real_counts(families)
+    without_constants = cases.drop("num_concomitant_drugs", "symptom_count")
+    return without_constants.join(counts, "report_id").select(cases.columns)
+
+
+def case_table_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load, in order, each quarter that the stored case table lacks, and return that table.
 
     ``labelled_in`` is the quarter by which a report had both demographics and an outcome.
@@ -83,4 +94,6 @@ def case_table_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     store = QuarterlyCaseStore(spark, output_or_new(spark, output_dir))
     for quarter in sorted(row.quarter for row in filed.distinct().collect()):
         store.load(quarter, families)
+    if not store.loaded_quarters():
+        return dated_cases(reports.summarise_reports(families))
     return store.cases()

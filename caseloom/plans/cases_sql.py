@@ -121,3 +121,10 @@ REAL_CASE_COUNTS = f"""
         ), 1)::INTEGER AS symptom_count
     FROM ({CASE_TABLE})
 """
+
+CASES_WITH_REAL_COUNTS = f"""
+    SELECT cases.* REPLACE (
+        counts.num_concomitant_drugs AS num_concomitant_drugs, counts.symptom_count AS symptom_count
+    )
+    FROM ({CASE_TABLE}) cases JOIN ({REAL_CASE_COUNTS}) counts USING (report_id)
+"""

@@ -10,7 +10,7 @@ from caseloom.functions.delimited import parse_id
 from caseloom.operators import reports
 from caseloom.plans.case_store import store_cases
 from caseloom.plans.reporting import log, report, watch
-from caseloom.session import output_or_new, small_frame
+from caseloom.session import output_or_new
 from caseloom.sources import extract_files, filesystem
 from caseloom.sources.extract_files import FILE_COLUMNS, Delivery
 from caseloom.sources.stored import publish
@@ -27,7 +27,9 @@ def scan_demo_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return _read_family(spark, input_dir, "DEMO")
 
 
-def scan_drug_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_drug_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Convert the drug files, the largest family, to a table of the columns that are used."""
     records, counts = watch(_read_family(spark, input_dir, "DRUG"), n_rows="count(*)")
     stored = publish(records, output_or_new(spark, output_dir))
@@ -74,11 +76,12 @@ def ingest_quarter_files(
     """
     delivery = Delivery.open(spark, input_dir, list(FILE_COLUMNS))
     delivery.require_columns(FILE_COLUMNS)
-    families = {name.lower(): delivery.records(name, needed) for name, needed in FILE_COLUMNS.items()}
+    families = {name.lower(): delivery.records(name, FILE_COLUMNS[name]) for name in FILE_COLUMNS}
     summaries = reports.summarise_reports(families, part="file_name")
     cases, counts = store_cases(summaries, output_or_new(spark, output_dir), by_quarter=False)
     n_read = delivery.count_records(list(FILE_COLUMNS))
-    report("ingest_quarter_files", {f"n_{name.lower()}_rows": n for name, n in n_read.items()} | counts)
+    rows_read = {f"n_{family.lower()}_rows": n_rows for family, n_rows in n_read.items()}
+    report("ingest_quarter_files", rows_read | counts)
     return cases.drop("clinical_note")
 
 
@@ -123,5 +126,4 @@ def audit_extract_files(
             *(F.expr(f"coalesce(n_{reason}, 0) AS n_{reason}") for reason in faults),
         )
     )
-    listed = small_frame(spark, [(name,) for name in found], "file_name string")
-    return listed.join(audited, "file_name", "left")
+    return extract_files.names_frame(spark, found).join(audited, "file_name", "left")

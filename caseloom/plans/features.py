@@ -36,7 +36,7 @@ def _save_fills(spark: SparkSession, folder: str, fills: FillValues) -> None:
 
 
 def clean_cases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Structured cases without repeats or missing labels, with categories filled and numbers clipped."""
+    """Store the structured cases without repeats, missing labels or impossible numbers."""
     entered, counts = watch(
         entered_cases(spark, data_dir),
         n_duplicates_removed="coalesce(sum(n_entries - 1), 0)",
@@ -79,7 +79,7 @@ def stable_holdout(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 
 
 def train_medians(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn and save the exact fill values and the high-dose threshold, from training cases only."""
+    """Learn and save the exact fill values and high-dose threshold, from training cases only."""
     training = materialize(split_cases(spark, data_dir).where("NOT is_test").select(*MEASURES))
     distribution = Distribution(training, MEASURES)
     fills = FillValues.from_medians(distribution.medians())
@@ -93,11 +93,13 @@ def train_medians(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def approx_train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill values within a ten-thousandth of the median's rank, from one scan of the training cases."""
+    """Near-median fill values, from a single scan of the training cases."""
     return features.approximate_medians(split_cases(spark, data_dir).where("NOT is_test"))
 
 
-def leak_free_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def leak_free_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Features and target of training and test cases, with fill values from the training cases."""
     table, fills = _leak_free(spark, data_dir)
     _save_fills(spark, output_or_new(spark, output_dir), fills)
@@ -140,7 +142,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = _of_known_class(split_cases(spark, data_dir).where("NOT is_test"))
     labelled = cases.select("report_id", severity_code(F.col("severity")).alias("severity_encoded"))
     weights = features.balanced_weights(features.count_classes(labelled, "severity_encoded"))
-    return labelled.withColumn("sample_weight", features.weight_of(F.col("severity_encoded"), weights))
+    sample_weight = features.weight_of(F.col("severity_encoded"), weights)
+    return labelled.withColumn("sample_weight", sample_weight)
 
 
 def mutual_information_ranking(

@@ -5,7 +5,7 @@ from caseloom.vocabulary import FEATURES
 
 _BOUNDS = {"age": (0, 120), "weight_kg": (20, 300), "dosage_mg": (0, 10000)}
 _CLIPPED = ", ".join(
-    f"CASE WHEN {name} < {low} THEN {low} WHEN {name} > {high} THEN {high} ELSE {name} END AS {name}"
+    f"if({name} < {low}, {low}, if({name} > {high}, {high}, {name})) AS {name}"
     for name, (low, high) in _BOUNDS.items()
 )
 SEVERITY_CODE = "CASE severity WHEN 'Mild' THEN 0 WHEN 'Moderate' THEN 1 WHEN 'Severe' THEN 2 END"

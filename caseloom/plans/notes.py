@@ -44,7 +44,9 @@ def extract_note_fields(
     return publish(records.drop("received_at", "note"), output_or_new(spark, output_dir))
 
 
-def build_llm_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_llm_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one extraction request per note, for a batch run of an outside language model."""
     requests = notes.extraction_requests(received_notes(spark, data_dir))
     return publish(requests, output_or_new(spark, output_dir))
@@ -61,12 +63,13 @@ def call_llm_service(
     The service defaults to the one in the ``spark.caseloom.chat.*`` settings. A rerun on the same
     ``output_dir`` calls again only for new notes and failed calls.
     """
+    service = service or ChatService.from_session(spark)
     calls = KeyedTable(spark, output_or_new(spark, output_dir), ["note_id"])
     waiting = received_notes(spark, data_dir)
     if calls.versions():
         waiting = waiting.join(calls.read().where("failure IS NULL"), "note_id", "left_anti")
     made, counts = watch(
-        call_service(notes.extraction_requests(waiting), service or ChatService.from_session(spark)),
+        call_service(notes.extraction_requests(waiting), service),
         n_requests="count(*)",
         n_failed="count(failure)",
     )

@@ -136,13 +136,14 @@ _AGREEMENT_ON = """
         count(*) FILTER (theirs IS NULL AND ours IS NOT NULL) AS n_rules_only,
         count(*) FILTER (theirs IS NULL AND ours IS NULL) AS n_neither
     FROM (
-        SELECT answers.{name} AS theirs, rules.{name} AS ours FROM answers JOIN rules USING (note_id)
+        SELECT answers.{name} AS theirs, rules.{name} AS ours
+        FROM answers JOIN rules USING (note_id)
     )
 """
+_EQUAL_TEXTS, _EQUAL_NUMBERS = "theirs = ours", "abs(theirs::DOUBLE - ours) < 0.01"
 _AGREEMENTS = " UNION ALL ".join(
     _AGREEMENT_ON.format(
-        name=name,
-        equal="theirs = ours" if NOTE_FIELDS[name] == "string" else "abs(1e0 * theirs - ours) < 0.01",
+        name=name, equal=_EQUAL_TEXTS if NOTE_FIELDS[name] == "string" else _EQUAL_NUMBERS
     )
     for name in COMPARABLE_FIELDS
 )

@@ -14,7 +14,7 @@ CASES_PER_SEVERITY = {f"n_{name.lower()}": f"count_if(severity = '{name}')" for
 
 
 def watch(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates to ``rows``; the observation has their values once those are written."""
+    """Attach SQL aggregates to ``rows``; the observation has their values after the write."""
     observation = Observation()
     named = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
     return rows.observe(observation, *named), observation

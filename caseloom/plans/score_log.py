@@ -34,7 +34,9 @@ def prediction_confidence(
     return _once(usable, "report_id").select("score_id", "model_name", "report_id", *verdict)
 
 
-def review_rate(spark: SparkSession, data_dir: str, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+def review_rate(
+    spark: SparkSession, data_dir: str, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """How much human review each model causes, and how many of its scores failed."""
     return metrics.review_load(_once(read_table(spark, data_dir, "score_log")), BY_MODEL, threshold)
 
@@ -55,7 +57,9 @@ def auc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     return aucs.withColumn("macro_auc", roc.macro_auc(over=Window.partitionBy(BY_MODEL)))
 
 
-def approx_auc(spark: SparkSession, data_dir: str, tolerance: float = roc.AUC_TOLERANCE) -> DataFrame:
+def approx_auc(
+    spark: SparkSession, data_dir: str, tolerance: float = roc.AUC_TOLERANCE
+) -> DataFrame:
     """Each model's AUC per severity to within ``tolerance``, without sorting the log."""
     estimates = roc.approximate_auc(_judged(spark, data_dir), BY_MODEL, tolerance)
     return estimates.withColumnRenamed("auc", "approx_auc")
@@ -81,17 +85,22 @@ def abstain_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.abstain_sweep(_judged(spark, data_dir), BY_MODEL)
 
 
-def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare the models on eight metrics; store the table as CSV, and the name of the best."""
     folder = output_or_new(spark, output_dir)
     models = metrics.headline_metrics(materialize(_judged(spark, data_dir)), BY_MODEL)
-    stored = publish(metrics.with_best_flag(models.drop("confusion")), f"{folder}/comparison", "csv")
+    comparison = metrics.with_best_flag(models.drop("confusion"))
+    stored = publish(comparison, f"{folder}/comparison", "csv")
     if best := stored.where("is_best").first():
         publish_values(spark, f"{folder}/best_model", {"model_name": best.model_name})
     return stored
 
 
-def track_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def track_run_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a lasting table of metrics, with one run per model and month, and return it.
 
     A run that the table has is never logged again or changed. All new runs are measured in one
@@ -111,4 +120,4 @@ def track_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     for month in sorted(row.run_month for row in measured.select("run_month").distinct().collect()):
         table.append(measured.where(F.col("run_month") == month))
-    return table.read() if table.versions() else measured
+    return table.read_or_empty(measured.schema)

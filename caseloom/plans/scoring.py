@@ -83,7 +83,9 @@ def score_notes(
     return _store_verdicts("score_notes", verdicts, output_dir)
 
 
-def probability_series(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def probability_series(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Every note's class probabilities as one row per class, ready for a bar chart."""
     model = load_production_model(spark, data_dir, model_dir)
     return review.probability_bars(triage_notes(model, extracted_notes(spark, data_dir)))

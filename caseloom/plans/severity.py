@@ -64,5 +64,5 @@ def severity_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_reactions_per_drug(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """The reactions most often reported with each product, and how many such reports were severe."""
+    """Each product's most often reported reactions, and how many of those reports were severe."""
     return products.top_reactions(**read_tables(spark, data_dir, "drug", "reac", "outc"), top=top)

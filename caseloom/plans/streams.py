@@ -14,7 +14,9 @@ from caseloom.sources.tables import REPORT_FAMILIES, read_table, stream_table
 from caseloom.streaming import monitors, notes, reports
 
 
-def stream_land_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_land_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load each new raw extract file into its family's table; return what is stored per file."""
     stored = reports.land_files(spark, input_dir, output_or_new(spark, output_dir)).catch_up()
     return stored.groupBy("file_name", "family").agg(
@@ -24,7 +26,9 @@ def stream_land_files(spark: SparkSession, input_dir: str, output_dir: str | Non
     )
 
 
-def stream_case_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_case_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the case table current while the four report tables grow, in any order."""
     families = {name: stream_table(spark, data_dir, name) for name in REPORT_FAMILIES}
     return reports.maintain_cases(families, output_or_new(spark, output_dir)).catch_up()

@@ -37,7 +37,9 @@ def _experiment(spark: SparkSession, data_dir: str, with_folds: bool = False) ->
     return Experiment.of(split_cases(spark, data_dir), with_folds)
 
 
-def _train_and_predict(experiment: Experiment, family: ModelFamily, output_dir: str | None) -> DataFrame:
+def _train_and_predict(
+    experiment: Experiment, family: ModelFamily, output_dir: str | None
+) -> DataFrame:
     """Fit a family with its default settings, save the model, and predict the test cases."""
     spark = experiment.test_cases.sparkSession
     model = experiment.fit(family)

@@ -4,7 +4,7 @@ import json
 import ssl
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -122,13 +122,14 @@ def _call(service: ChatService, request: dict) -> dict:
         outcome = _read_response(*service.post(json.dumps(body).encode()))
     except (OSError, HTTPException) as error:
         outcome = {"failure": _kind_of_failure(error)}
-    now = datetime.now(UTC).replace(tzinfo=None)
-    return {"reply_id": request["note_id"], "note_id": request["note_id"], "replied_at": now} | outcome
+    note_id, now = request["note_id"], datetime.now(UTC).replace(tzinfo=None)
+    return {"reply_id": note_id, "note_id": note_id, "replied_at": now} | outcome
 
 
 def _read_response(status: int, body: bytes) -> dict:
     if status >= 400:
-        return {"http_status": status, "reply": body.decode(errors="replace"), "failure": "http_error"}
+        explanation = body.decode(errors="replace")
+        return {"http_status": status, "reply": explanation, "failure": "http_error"}
     try:
         content = json.loads(body)["choices"][0]["message"]["content"]
         # Text with half a surrogate pair is valid JSON but cannot be stored as UTF-8.

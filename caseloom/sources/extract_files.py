@@ -35,6 +35,10 @@ def absent_families(file_names: Sequence[str], families: Sequence[str]) -> list[
     return [family for family in families if not any(in_family(n, family) for n in file_names)]
 
 
+def names_frame(spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
+    return small_frame(spark, [(name,) for name in file_names], "file_name string")
+
+
 def _describe_files(names: Sequence[str]) -> str:
     shown = ", ".join(names[:_NAMES_IN_MESSAGE]) or "none"
     hidden = len(names) - _NAMES_IN_MESSAGE
@@ -70,7 +74,8 @@ class Delivery:
         # because a second scan may cut the files into other blocks.
         position = F.monotonically_increasing_id()
         lines = scanned.select(*_BLOCK, position.alias("position"), line.alias("line"))
-        self._lines = materialize(lines.withColumn("has_text", F.col("line") != ""), f"{scratch}/lines")
+        flagged = lines.withColumn("has_text", F.col("line") != "")
+        self._lines = materialize(flagged, f"{scratch}/lines")
 
     @classmethod
     def open(
@@ -88,7 +93,7 @@ class Delivery:
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        """Per block: its file's ``header``, the ``shift`` from position to line number, ``n_rows``."""
+        """Per block: the ``header``, the ``shift`` from position to line number, ``n_rows``."""
         extents = self._lines.groupBy(_BLOCK).agg(
             F.min("position").alias("position"),
             F.count("*").alias("n_lines"),
@@ -120,7 +125,7 @@ class Delivery:
 
     def files(self) -> DataFrame:
         """Every file's ``file_name``, ``header`` as a list of names, and ``n_rows`` of data."""
-        listed = small_frame(self._spark, [(name,) for name in self._file_names], "file_name string")
+        listed = names_frame(self._spark, self._file_names)
         return (
             self._blocks.unionByName(listed, allowMissingColumns=True)
             .groupBy("file_name")
@@ -155,7 +160,7 @@ class Delivery:
     def data_lines(self, columns: Sequence[str], family: str = "") -> DataFrame:
         """The non-empty lines after line 1, split into ``fields``; see ``field_text``."""
         own = _is_of(family)
-        places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name) - 1)
+        places = F.array(*(F.array_position("header", name) - 1 for name in columns))
         blocks = self._blocks.where(own).select(
             *_BLOCK,
             "shift",
@@ -181,8 +186,8 @@ class Delivery:
             text = F.col(f"_{k}")
             if typed_ids and name in ID_COLUMNS:
                 return delimited.parse_id(text).alias(name)
-            is_taken = name in ("file_name", "line_no")
-            return delimited.null_if_missing(text, name).alias(f"{name}_filed" if is_taken else name)
+            free_name = f"{name}_filed" if name in ("file_name", "line_no") else name
+            return delimited.null_if_missing(text, name).alias(free_name)
 
         return texts.select("file_name", "line_no", *(value(k, n) for k, n in enumerate(columns)))
 

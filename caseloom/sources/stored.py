@@ -8,6 +8,7 @@ A folder supports one writer at a time.
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -100,7 +101,7 @@ def read_rows(spark: SparkSession, *paths: str) -> DataFrame:
 def publish(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Make ``rows`` the content of ``path``, in place of what it held, and return the stored rows."""
+    """Make ``rows`` the content of ``path``, in place of what it held; return the stored rows."""
     with VersionedFolder(rows.sparkSession, path).new_version() as version:
         write_rows(rows, version.path, file_format, partition_by)
     return read_rows(rows.sparkSession, version.path)
@@ -120,7 +121,18 @@ def read_values(spark: SparkSession, path: str) -> dict:
     return read_json(spark, f"{VersionedFolder(spark, path).latest().path}/{_DOCUMENT_FILE}")
 
 
-class AppendTable(VersionedFolder):
+class GrowingTable(VersionedFolder, ABC):
+    """A table whose versions are batches that together make up its content."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows; an error if it has no batch yet."""
+
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        return self.read() if self.versions() else self.spark.createDataFrame([], schema).limit(0)
+
+
+class AppendTable(GrowingTable):
     """A table that grows by whole batches."""
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -136,7 +148,7 @@ class AppendTable(VersionedFolder):
         return read_rows(self.spark, *(version.path for version in versions))
 
 
-class KeyedTable(VersionedFolder):
+class KeyedTable(GrowingTable):
     """A table with one row per key, updated by labelled batches of new and changed rows.
 
     An update writes only its own rows, and a reader takes each key's newest. Once

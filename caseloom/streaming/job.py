@@ -8,6 +8,7 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +49,9 @@ class StreamJob:
         return self.read_table()
 
     def _start(self, **trigger: object) -> StreamingQuery:
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
         with _state_defaults(self.spark):
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+            return writer.trigger(**trigger).start()
 
 
 @contextmanager
@@ -90,4 +92,4 @@ def upserting(aggregated: DataFrame, folder: str, key: Sequence[str]) -> StreamJ
     writer = aggregated.writeStream.outputMode("update").foreachBatch(
         lambda changed, batch_id: table.upsert(changed, str(batch_id))
     )
-    return StreamJob(spark, writer, folder, table.read)
+    return StreamJob(spark, writer, folder, partial(table.read_or_empty, aggregated.schema))

@@ -13,7 +13,9 @@ from caseloom.vocabulary import PROBABILITIES, REVIEW_THRESHOLD
 QUALITY_GATE = 0.33
 
 
-def daily_review_load(scores: DataFrame, folder: str, threshold: float = REVIEW_THRESHOLD) -> StreamJob:
+def daily_review_load(
+    scores: DataFrame, folder: str, threshold: float = REVIEW_THRESHOLD
+) -> StreamJob:
     """Keep, per model and day, how many scores there were and how many went to human review."""
     usable = scores.where(predictions.has_probabilities()).select(
         "score_id", "model_name", F.to_date("scored_at").alias("scored_on"), *PROBABILITIES

@@ -1,6 +1,8 @@
 """Streams of clinical notes: triage on arrival, and matching with the language model's replies."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.models.registry import SeverityModel
@@ -11,6 +13,7 @@ from caseloom.sources.stored import AppendTable, KeyedTable
 from caseloom.streaming.job import StreamJob, appending, first_arrivals
 
 REPLY_TIMEOUT_SECONDS = 30
+DECISION_SCHEMA = "note_id bigint, source string, reply_id bigint, wait_seconds double"
 
 _MICROSECONDS = 1_000_000
 _SALTS = 16
@@ -19,7 +22,7 @@ _SALTS = 16
 def triage_on_arrival(
     notes: DataFrame, replies: DataFrame, model: SeverityModel, folder: str
 ) -> StreamJob:
-    """Score each note of a stream once. ``replies`` is a whole table, parsed when the job is made."""
+    """Score each note of a stream once. ``replies`` is a whole table, and is read right away."""
     reply_records = materialize(extraction.first_reply_records(replies))
     new_notes = first_arrivals(extraction.skip_blank(notes), "note_id")
     verdicts = triage_notes(model, extraction.extract(new_notes, reply_records))
@@ -27,7 +30,10 @@ def triage_on_arrival(
 
 
 def match_replies(
-    notes: DataFrame, replies: DataFrame, folder: str, timeout_seconds: float = REPLY_TIMEOUT_SECONDS
+    notes: DataFrame,
+    replies: DataFrame,
+    folder: str,
+    timeout_seconds: float = REPLY_TIMEOUT_SECONDS,
 ) -> StreamJob:
     """Keep one decision per note: its first usable reply within the timeout, or else the rules.
 
@@ -51,18 +57,18 @@ def match_replies(
         decided = _first_in_time(affected, nearby.where("reply_id IS NOT NULL"), timeout)
         decisions.upsert(decided, str(batch_id))
 
-    def instant(column: str) -> str:
-        since_epoch = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS INTERVAL SECOND)"
-        return f"bigint(CAST({since_epoch} AS DECIMAL(18, 6)) * {_MICROSECONDS}) AS at"
+    received = extraction.skip_blank(notes).select("note_id", _instant("received_at"))
+    usable = extraction.usable_replies(replies)
+    replied = usable.select("note_id", "reply_id", _instant("replied_at"))
+    events = received.unionByName(replied, allowMissingColumns=True)
+    read_decisions = partial(decisions.read_or_empty, DECISION_SCHEMA)
+    return StreamJob(spark, events.writeStream.foreachBatch(decide), folder, read_decisions)
 
-    events = (
-        extraction.skip_blank(notes)
-        .selectExpr("note_id", "bigint(NULL) AS reply_id", instant("received_at"))
-        .union(
-            extraction.usable_replies(replies).selectExpr("note_id", "reply_id", instant("replied_at"))
-        )
-    )
-    return StreamJob(spark, events.writeStream.foreachBatch(decide), folder, decisions.read)
+
+def _instant(timestamp: str) -> Column:
+    """A timestamp without a zone as ``at``, in microseconds; the session's zone plays no part."""
+    since_epoch = F.expr(f"CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01' AS INTERVAL SECOND)")
+    return (since_epoch.cast("decimal(18, 6)") * _MICROSECONDS).cast("bigint").alias("at")
 
 
 def _first_in_time(notes: DataFrame, replies: DataFrame, timeout: int) -> DataFrame:

@@ -15,6 +15,9 @@ from caseloom.sources.stored import AppendTable
 from caseloom.sources.tables import file_stream
 from caseloom.streaming.job import StreamJob, appending, first_arrivals, upserting
 
+# The columns that the tables of all four families have.
+_LINE_SCHEMA = "file_name string, line_no bigint, primaryid bigint"
+
 
 def land_files(spark: SparkSession, landing_dir: str, folder: str) -> StreamJob:
     """Load each file that lands, whole, in ``landing_dir`` into its family's table, once.
@@ -35,7 +38,10 @@ def land_files(spark: SparkSession, landing_dir: str, folder: str) -> StreamJob:
             run_together(spark, appends)
 
     def read_all() -> DataFrame:
-        stored = (table.read().withColumn("family", F.lit(name)) for name, table in tables.items())
+        stored = (
+            table.read_or_empty(_LINE_SCHEMA).withColumn("family", F.lit(family))
+            for family, table in tables.items()
+        )
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
 
     lines = scan_text(file_stream(spark), landing_dir, list(FILE_COLUMNS))

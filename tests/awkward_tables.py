@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. All patients, notes and replies are made up for the tests."""
+"""Small tables full of edge cases. All patients, notes and replies are made up for the tests."""
 
 import json
 from datetime import datetime, timedelta
@@ -98,7 +98,11 @@ CLINICAL_NOTES = [
     (1, at(0), "68 year old male reported severe chest pain 4 hours after taking 100mg orally."),
     (1, at(0), "68 year old male reported severe chest pain 4 hours after taking 100mg orally."),
     (2, at(0, 5), "A 45-year-old woman developed rash. Reported  pain 1.5weeks on, via iv line"),
-    (3, at(0, 5), f"1068{NBSP}YR-OLD, On warfarin 5mg and taking 10mcg\non\n5mg; no prior reaction"),
+    (
+        3,
+        at(0, 5),
+        f"1068{NBSP}YR-OLD, On warfarin 5mg and taking 10mcg\non\n5mg; no prior reaction",
+    ),
     (4, at(1), None),
     (5, at(1), f" \n{WIDE_SPACE}"),
     (6, at(1, 86399.999999), "experienced  . {dose} 100% \\ 🌡 difficulty; history of the other"),

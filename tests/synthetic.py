@@ -22,7 +22,9 @@ def tuning_folds(n_cases: int) -> np.ndarray:
 
 
 def training_set(spark, inputs: np.ndarray, labels: np.ndarray) -> TrainingSet:
-    columns = dict(zip(USED, inputs.T), label=np.int32(labels), tuning_fold=tuning_folds(len(labels)))
+    columns = dict(
+        zip(USED, inputs.T), label=np.int32(labels), tuning_fold=tuning_folds(len(labels))
+    )
     rows = materialize(spark.createDataFrame(pa.table(columns)).coalesce(2))
     return TrainingSet(rows, tuple(np.bincount(labels, minlength=3).tolist()), USED)
 

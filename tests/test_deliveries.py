@@ -79,7 +79,9 @@ def test_random_bytes_in_many_blocks(uncoalesced, tmp_path, monkeypatch, reporte
     generator = random.Random(3)
     pieces = [b"$", b"$", b'"', b'""', b"12", b"NA", b"x", b" ", b"\xc9", b"\xff", b"\x85", b"\\"]
     for name in ("DRUG1.txt", "DRUG2.txt"):
-        lines = [b"".join(generator.choices(pieces, k=generator.randrange(14))) for _ in range(1500)]
+        lines = [
+            b"".join(generator.choices(pieces, k=generator.randrange(14))) for _ in range(1500)
+        ]
         header = b"route$primaryid$drugname$dose_amt$dose_unit"
         (tmp_path / name).write_bytes(b"\n".join([header, *lines]))
     with settings(uncoalesced, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -97,7 +99,9 @@ def test_only_a_final_carriage_return_ends_a_line(spark, tmp_path):
 
 def test_families_without_a_schema_keep_every_column(spark, folder, tmp_path):
     found = deliveries.scan_other_families(spark, str(folder), str(tmp_path / "out"))
-    assert_rows(found, plain_files.read_tall(folder, "INDI") + plain_files.read_tall(folder, "RPSR"))
+    assert_rows(
+        found, plain_files.read_tall(folder, "INDI") + plain_files.read_tall(folder, "RPSR")
+    )
     wide = read_published(spark, str(tmp_path / "out" / "INDI"))
     assert wide.columns == ["file_name", "line_no", "a b", "indi.pt", "primaryid", "seq"]
 
@@ -161,6 +165,7 @@ def test_the_audit_names_absent_families(spark, tmp_path, caplog):
 def test_landing_files_are_stored_once_across_restarts(spark, folder, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "stored")
     landing.mkdir()
+    assert streams.stream_land_files(spark, str(landing), output).isEmpty()
     names = sorted(FILES, reverse=True)
     for arriving, modified in [(names[::2], 2e9), ([], 0), (names[1::2], 1e9)]:
         for name in arriving:

@@ -65,7 +65,9 @@ def test_changing_a_test_case_changes_no_other_row(spark, awkward_dir, tmp_path)
     ids=["scaling", "information"],
 )
 def test_a_measure_without_training_values_stays_null(spark, tmp_path, job, sql):
-    rows = [row if row[1] == 8 else (*row[:2], None, *row[3:]) for row in awkward_tables.TRIAL_CASES]
+    rows = [
+        row if row[1] == 8 else (*row[:2], None, *row[3:]) for row in awkward_tables.TRIAL_CASES
+    ]
     add_rows(tmp_path, "trial_cases", rows)
     add_rows(tmp_path, "holdout_ids", awkward_tables.HOLDOUT_IDS)
     assert_same_rows(job(spark, str(tmp_path)).toArrow(), run_sql(sql, tmp_path))

@@ -35,6 +35,7 @@ SQL_OF_JOB = {
     cases.case_table: cases_sql.CASE_TABLE,
     cases.rebuild_clinical_notes: cases_sql.REBUILT_NOTES,
     cases.enrich_case_counts: cases_sql.REAL_CASE_COUNTS,
+    cases.enriched_case_table: cases_sql.CASES_WITH_REAL_COUNTS,
     cases.case_table_upsert: cases_sql.CASES_WITH_LABEL_QUARTER,
     streams.stream_case_table: cases_sql.CASE_TABLE,
     load_checks.load_reconciliation: load_checks_sql.LOAD_RECONCILIATION,

@@ -90,7 +90,8 @@ def test_elimination_drops_what_the_optimum_needs_least(spark, sample_dir):
     remaining, expected = list(range(12)), dict.fromkeys(FEATURES, (True, 1))
     for ranking in (3, 2):
         weights, _ = optimum(inputs[:, remaining], labels)
-        expected[FEATURES[remaining.pop(np.square(weights).sum(axis=0).argmin())]] = (False, ranking)
+        least_needed = remaining.pop(np.square(weights).sum(axis=0).argmin())
+        expected[FEATURES[least_needed]] = (False, ranking)
     found = by_key(training.recursive_feature_elimination(spark, sample_dir), "feature")
     assert {name: (row["selected"], row["ranking"]) for name, row in found.items()} == expected
 

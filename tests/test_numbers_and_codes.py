@@ -4,7 +4,6 @@ import sys
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from caseloom.functions import codes, numbers, text
 from tests.support import evaluate
@@ -18,18 +17,34 @@ def test_white_space_is_what_unicode_calls_so():
 
 def test_names_are_compared_trimmed_and_in_lower_case(spark):
     names = [f"{text.WHITE_SPACE}É b{text.WHITE_SPACE}", text.WHITE_SPACE, "", None]
-    assert evaluate(spark, text.comparable_name, names) == ["é b", None, None, None]
+    assert evaluate(spark, text.comparable_name, names) == ["é b", "", "", None]
 
 
 def test_only_finite_decimals_are_numbers(spark):
     readable = {"68": 68.0, "\xa0-4\t": -4.0, "+.5": 0.5, "5.": 5.0, "6.5E1": 65.0, "1e-999": 0.0}
-    unreadable = ["7d", "1f", "inf", "NaN", "61,5", "0x1p3", "1e999", "1e", ".", "", "1 2", "٣", None]
+    unreadable = [
+        "7d",
+        "1f",
+        "inf",
+        "NaN",
+        "61,5",
+        "0x1p3",
+        "1e999",
+        "1e",
+        ".",
+        "",
+        "1 2",
+        "٣",
+        None,
+    ]
     found = evaluate(spark, numbers.parse_decimal, [*readable, *unreadable])
     assert found == [*readable.values(), *(None for _ in unreadable)]
 
 
 def test_clipping_keeps_null(spark):
-    found = evaluate(spark, lambda x: numbers.clip(x, 0.0, 120.0), [-3.0, 130.0, 7.0, None], "double")
+    found = evaluate(
+        spark, lambda x: numbers.clip(x, 0.0, 120.0), [-3.0, 130.0, 7.0, None], "double"
+    )
     assert found == [0.0, 120.0, 7.0, None]
 
 
@@ -51,7 +66,14 @@ def test_decimal_text_of_any_double_reads_back(spark):
 
 
 def test_ages_become_years(spark):
-    filed = [("68", "YR"), ("6", "DEC"), ("18", "MON"), ("52", "WK"), ("365", "DY"), ("8760", " hr ")]
+    filed = [
+        ("68", "YR"),
+        ("6", "DEC"),
+        ("18", "MON"),
+        ("52", "WK"),
+        ("365", "DY"),
+        ("8760", " hr "),
+    ]
     filed += [("40", None), ("40", "XX"), ("abc", "YR")]
     expected = [68, 60, 1.5, 1, 1, 1, 40, 40, None]
     assert evaluate(spark, codes.age_in_years, filed) == pytest.approx(expected)

@@ -42,7 +42,8 @@ def test_values_at_any_rank_are_exact(distribution):
 
 def test_bins_are_about_equal_and_few_values_get_one_each(distribution):
     edges = distribution.bin_edges("spread", 10)
-    assert np.bincount(np.searchsorted(edges, ORDERED["spread"])) == pytest.approx([200] * 10, abs=8)
+    sizes = np.bincount(np.searchsorted(edges, ORDERED["spread"]))
+    assert sizes == pytest.approx([200] * 10, abs=8)
     assert distribution.bin_edges("tied", 10) == [0.5, 5e299]
     assert distribution.bin_edges("single", 10) == distribution.bin_edges("empty", 10) == []
 
@@ -53,7 +54,9 @@ def test_running_totals_carry_across_slices(uncoalesced, own_slices):
     rows = [(name, place, place % 7) for name, size in sizes.items() for place in range(size)]
     frame = small_frame(uncoalesced, rows, "name string, place int, amount int").repartition(5)
     slice_no = F.floor(-F.col("place") / 50) if own_slices else None
-    totals = with_running_totals(frame, ["name"], [F.desc("place")], {"sum": F.col("amount")}, slice_no)
+    totals = with_running_totals(
+        frame, ["name"], [F.desc("place")], {"sum": F.col("amount")}, slice_no
+    )
 
     found = by_key(totals, "name", "place")
     assert len(found) == len(rows)

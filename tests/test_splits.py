@@ -51,8 +51,9 @@ def test_choices_depend_on_the_seed_but_not_on_the_layout(spark, cases):
     chosen = held_out(splits.stratified_split(cases, "severity"))
     folds = by_key(splits.stratified_folds(cases, "severity"), "report_id")
     with settings(spark, AS_ON_A_CLUSTER):
-        assert held_out(splits.stratified_split(cases.repartition(7), "severity")) == chosen
-        assert by_key(splits.stratified_folds(cases.repartition(7), "severity"), "report_id") == folds
+        scattered = cases.repartition(7)
+        assert held_out(splits.stratified_split(scattered, "severity")) == chosen
+        assert by_key(splits.stratified_folds(scattered, "severity"), "report_id") == folds
     assert len(held_out(splits.stratified_split(cases, "severity", seed=7)) & chosen) < 350
 
 

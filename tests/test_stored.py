@@ -58,10 +58,12 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_pat
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": f"{tmp_path}/"})
     session.shared_dir(spark)
-    configured.sparkContext = spark.sparkContext
-    assert session.new_scratch_dir(configured, "table").startswith(f"{tmp_path}/caseloom/")
+    configured = spark.newSession()
+    configured.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configured.conf.set("spark.checkpoint.dir", str(tmp_path))
+    [stored_file] = session.materialize(configured.range(3, numPartitions=1)).inputFiles()
+    assert f"{tmp_path}/caseloom/" in stored_file
 
 
 def test_a_cluster_must_name_its_shared_folder():

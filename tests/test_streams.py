@@ -34,10 +34,10 @@ def test_shuffled_repeated_rows_over_several_runs(uncoalesced, tmp_path, job):
     assert_same_rows(found.toArrow(), run_sql(sql, tmp_path))
 
 
-@pytest.mark.parametrize(
-    "job", [streams.stream_daily_review_rate, streams.stream_reply_timeout], ids=lambda j: j.__name__
-)
-def test_a_stop_between_storing_and_committing_repeats_nothing(uncoalesced, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize("job", [streams.stream_daily_review_rate, streams.stream_reply_timeout])
+def test_a_stop_between_storing_and_committing_repeats_nothing(
+    uncoalesced, tmp_path, monkeypatch, job
+):
     streamed, sql = STREAMS[job]
     upsert = KeyedTable.upsert
 

@@ -27,10 +27,14 @@ SHOWN = ["prob_mild", "prob_moderate", "prob_severe"]
 
 
 def test_the_quick_grids_are_parts_of_the_full_ones():
-    sizes = [np.prod([len(axis) for axis in grid.values()]) for grid in families.FULL_GRIDS.values()]
+    sizes = [
+        np.prod([len(axis) for axis in grid.values()]) for grid in families.FULL_GRIDS.values()
+    ]
     assert sizes == [12, 72, 216]
     for family in families.FAMILIES:
-        assert all(set(axis) <= set(family.full_grid[name]) for name, axis in family.quick_grid.items())
+        assert all(
+            set(axis) <= set(family.full_grid[name]) for name, axis in family.quick_grid.items()
+        )
 
 
 def test_a_grid_with_an_unknown_setting_is_refused():
@@ -47,7 +51,9 @@ def test_a_grid_with_an_unknown_setting_is_refused():
     ],
     ids=["linear", "forest", "boosting"],
 )
-def test_tied_candidates_share_a_rank_and_the_first_is_handed_on(spark, sample_dir, tmp_path, job, grid):
+def test_tied_candidates_share_a_rank_and_the_first_is_handed_on(
+    spark, sample_dir, tmp_path, job, grid
+):
     results = job(spark, sample_dir, str(tmp_path), grid).collect()
     assert [row.rank for row in results] == [1, 1, 3, 3]
     for row in results:
@@ -92,7 +98,8 @@ def test_importances_are_shares_in_order_of_rank(full_size):
     by_model = dict(iter(full_size[training.feature_importances].groupby("model_name")))
     assert set(by_model) == {"random_forest", "tree_boosting"}
     for rows in by_model.values():
-        assert sorted(rows.feature) == sorted(FEATURES) and rows.importance.sum() == pytest.approx(1)
+        assert sorted(rows.feature) == sorted(FEATURES)
+        assert rows.importance.sum() == pytest.approx(1)
         assert list(rows.sort_values("importance", ascending=False)["rank"]) == list(range(1, 13))
 
 
@@ -113,7 +120,9 @@ def promoted(spark, sample_dir, tmp_path_factory):
     return model_dir, by_key(comparison, "model_name")
 
 
-def test_the_best_by_macro_f1_is_promoted_and_scores_alike_when_reloaded(spark, sample_dir, promoted):
+def test_the_best_by_macro_f1_is_promoted_and_scores_alike_when_reloaded(
+    spark, sample_dir, promoted
+):
     model_dir, comparison = promoted
     [best] = [row for row in comparison.values() if row["is_best"]]
     assert best["f1_macro"] == max(row["f1_macro"] for row in comparison.values())
@@ -181,7 +190,9 @@ def test_notes_are_scored_by_the_model_just_trained(spark, sample_dir):
     grids = {"tree_boosting": SMALL_GRIDS["tree_boosting"]}
     found = by_key(training.train_then_score_notes(spark, sample_dir, grids=grids), "note_id")
     extracted = run_sql(notes_sql.NOTE_FIELDS_BY_ANY_SOURCE, sample_dir).to_pylist()
-    assert {n: row["source"] for n, row in found.items()} == {r["note_id"]: r["source"] for r in extracted}
+    assert {n: row["source"] for n, row in found.items()} == {
+        r["note_id"]: r["source"] for r in extracted
+    }
     for row in found.values():
         percents = [row[name] for name in SHOWN]
         assert row["model_name"] == "tree_boosting" and sum(percents) == pytest.approx(100, abs=0.2)

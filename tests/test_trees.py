@@ -46,7 +46,9 @@ def plain_boosting(chosen, class_weights):
             open_trees |= {(pass_no, k): [np.ones(len(LABELS), bool)] for k in range(3)}
         for step, k in list(open_trees):
             g, h = slopes[:, k], bends[:, k]
-            leaves = [part for rows in open_trees[step, k] for part in best_parts(rows, g, h, chosen)]
+            leaves = [
+                part for rows in open_trees[step, k] for part in best_parts(rows, g, h, chosen)
+            ]
             open_trees[step, k] = leaves
             if pass_no - step == chosen.max_depth - 1:
                 for rows in open_trees.pop((step, k)):
@@ -58,7 +60,9 @@ def best_parts(rows, g, h, chosen):
     def merit(parts):
         return sum(g[part].sum() ** 2 / (h[part].sum() + 1) - chosen.gamma for part in parts)
 
-    heavy = (s for s in possible_splits(rows) if min(h[p].sum() for p in s) >= chosen.min_child_weight)
+    heavy = (
+        s for s in possible_splits(rows) if min(h[p].sum() for p in s) >= chosen.min_child_weight
+    )
     return max([[rows], *heavy], key=merit)
 
 
@@ -143,12 +147,15 @@ def test_every_forest_split_is_the_best_for_its_bootstrap_sample(data):
     def check(node, rows, depth):
         options = [(rows & (v <= cut), rows & (v > cut)) for v in values.T for cut in np.unique(v)]
         options = [o for o in options if min(sample.n_rows[part].sum() for part in o) >= 9]
-        if depth == 4 or sample.n_rows[rows].sum() < 60 or len(set(labels[rows])) == 1 or not options:
+        is_pure = len(set(labels[rows])) == 1
+        if depth == 4 or sample.n_rows[rows].sum() < 60 or is_pure or not options:
             shares = np.bincount(labels[rows], weights[rows], 3) / weights[rows].sum()
             assert model.left[node] == node and model.value[node] == pytest.approx(shares)
             return
         above = values[:, model.feature[node]] > model.threshold[node]
-        assert purity(rows & above, rows & ~above) == pytest.approx(max(purity(*o) for o in options))
+        assert purity(rows & above, rows & ~above) == pytest.approx(
+            max(purity(*o) for o in options)
+        )
         check(model.left[node], rows & ~above, depth + 1)
         check(model.left[node] + 1, rows & above, depth + 1)
 
@@ -200,7 +207,9 @@ def test_a_saved_model_scores_in_spark_as_it_did_in_memory(spark, data, tmp_path
     assert expected.sum(axis=1) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("learner", "chosen"), [(forest, ForestSettings(20)), (boosting, SMALL_BOOSTING)])
+@pytest.mark.parametrize(
+    ("learner", "chosen"), [(forest, ForestSettings(20)), (boosting, SMALL_BOOSTING)]
+)
 def test_a_single_case_gives_a_model_without_splits(spark, learner, chosen):
     model = learner.fit(synthetic.training_set(spark, INPUTS[:1], np.array([2])), chosen)
     assert (model.probabilities(INPUTS).argmax(axis=1) == 2).all()

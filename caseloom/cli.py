@@ -45,6 +45,7 @@ _OPTION_HELP = {
     "threshold": "confidence below which a prediction goes to human review",
     "tolerance": "the largest error allowed",
     "families": "prefixes of the file names",
+    "quarters": "the quarters to load",
     "keep": "how many features to keep",
     "top": "how many to list",
     "seed": "seed of the pseudo-random choice",

@@ -19,12 +19,13 @@ _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still with their quotes. Most lines have none and split cheaply."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit("$"), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, r"\$"))
+    """The unquoted fields of a line. Most lines have no quote, and split cheaply."""
+    as_written = F.regexp_extract_all(F.concat(F.lit("$"), line), F.lit(_FIELD), 1)
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, r"\$"))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
@@ -32,7 +33,7 @@ def unquote(field: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names in a header line, trimmed and in lower case; none if it is empty."""
-    names = F.transform(split_fields(line), lambda field: F.lower(strip(unquote(field))))
+    names = F.transform(split_fields(line), lambda field: F.lower(strip(field)))
     return F.when(line != "", names).otherwise(F.array())
 
 

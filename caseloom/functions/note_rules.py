@@ -5,8 +5,6 @@ anywhere, also inside a word or after a negation.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -100,15 +98,13 @@ def measured_fields(note: Column) -> dict[str, Column]:
 
 def keyword_fields(note: Column) -> dict[str, Column]:
     """Gender, route, severity clues, history flags and the number of different symptoms."""
-    clues = F.array(*(F.when(note.contains(word), word).otherwise("") for word in SEVERITY_WORDS))
-    n_symptoms = reduce(add, (note.contains(word).cast("int") for word in SYMPTOM_WORDS))
     return {
         "gender": _first_mentioned(note, GENDER_WORDS),
         "route": _first_mentioned(note, ROUTE_WORDS),
-        "severity_indicators": F.array_remove(clues, ""),
+        "severity_indicators": _mentioned(note, SEVERITY_WORDS),
         "has_comorbidity": _mentions(note, COMORBIDITY_WORDS).cast("int"),
         "has_prior_reaction": _mentions(note, PRIOR_REACTION_WORDS).cast("int"),
-        "symptom_count": F.greatest(n_symptoms, F.lit(1)),
+        "symptom_count": F.greatest(F.size(_mentioned(note, SYMPTOM_WORDS)), F.lit(1)),
     }
 
 
@@ -119,7 +115,11 @@ def rule_fields(note: Column) -> dict[str, Column]:
 
 
 def _mentions(note: Column, words: Sequence[str]) -> Column:
-    return reduce(or_, (note.contains(word) for word in words))
+    return F.exists(F.lit(list(words)), note.contains)
+
+
+def _mentioned(note: Column, words: Sequence[str]) -> Column:
+    return F.filter(F.lit(list(words)), note.contains)
 
 
 def _first_mentioned(note: Column, words_of: Mapping[str, Sequence[str]]) -> Column:

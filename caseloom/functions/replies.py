@@ -20,7 +20,7 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 def clean_reply(reply: Column | str) -> Column:
     """A reply without code fences, trailing backticks and surrounding white space."""
     unfenced = strip(F.regexp_replace(reply, "```(?:json)?", ""))
-    return strip(F.rtrim(unfenced, F.lit("`")))
+    return strip(F.regexp_replace(unfenced, r"`+\z", ""))
 
 
 def reply_status(http_status: Column, cleaned: Column) -> Column:

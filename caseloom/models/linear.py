@@ -36,7 +36,8 @@ class LinearSettings:
 class LinearModel:
     """A class scores its intercept plus, per feature, ``weight * (value - center) / spread``.
 
-    ``weights[k]`` belongs to class ``k``. A class whose intercept is None is never predicted.
+    ``weights[k]`` belongs to class ``k``. A class whose intercept is None is never predicted, and
+    a spread of 0 counts as 1.
     """
 
     features: list[str]
@@ -47,23 +48,21 @@ class LinearModel:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the softmax of the class scores."""
-        inputs = [
-            f"(({model_input_sql(name)} - {sql_double(center)}) / {sql_double(spread or 1)})"
-            for name, center, spread in zip(self.features, self.centers, self.spreads)
-        ]
-
-        def score(weights: list[float], intercept: float | None) -> str:
-            terms = (f"{sql_double(weight)} * {value}" for weight, value in zip(weights, inputs))
-            return " + ".join([sql_double(-math.inf if intercept is None else intercept), *terms])
-
-        scores = map(score, self.weights, self.intercepts)
+        scores = (F.expr(self._score_sql(k)) for k in range(N_CLASSES))
         highest, total = f"greatest({', '.join(PROBABILITIES)})", " + ".join(PROBABILITIES)
         return (
-            rows.withColumns(dict(zip(PROBABILITIES, map(F.expr, scores))))
+            rows.withColumns(dict(zip(PROBABILITIES, scores)))
             .withColumns({name: F.expr(f"exp({name} - {highest})") for name in PROBABILITIES})
             .withColumns({name: F.expr(f"{name} / ({total})") for name in PROBABILITIES})
         )
 
+    def _score_sql(self, k: int) -> str:
+        terms = [sql_double(-math.inf if self.intercepts[k] is None else self.intercepts[k])]
+        for at, name in enumerate(self.features):
+            slope = sql_double(self.weights[k][at] / (self.spreads[at] or 1))
+            terms.append(f"{slope} * ({model_input_sql(name)} - {sql_double(self.centers[at])})")
+        return " + ".join(terms)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         write_json(spark, f"{folder}/weights.json", asdict(self))
 

@@ -17,7 +17,7 @@ from caseloom.models.training_set import TrainingSet
 from caseloom.models.trees import passes
 from caseloom.models.trees.block import MAX_BINS, Block
 from caseloom.models.trees.cells import Cells
-from caseloom.models.trees.ensemble import GrownNodes, TreeEnsemble, check_model_size, softmax
+from caseloom.models.trees.ensemble import GrownNodes, TreeEnsemble, softmax
 from caseloom.operators.splits import N_FOLDS
 from caseloom.vocabulary import N_CLASSES, SEED
 
@@ -44,13 +44,9 @@ class BoostingSettings:
 
 
 def fit(training: TrainingSet, settings: BoostingSettings) -> TreeEnsemble:
-    check_model_size(settings.n_estimators * N_CLASSES, 2**settings.max_depth)
     cells = Cells.of(training)
-    booster = _Booster(settings, cells.n_bins, training.class_weights)
-    [history] = passes.grow(cells, [booster])
-    nodes = [part for splits in history for part in splits.as_nodes()]
-    gains = sum(splits.gains for splits in history)
-    return TreeEnsemble.assemble(nodes, cells.edges, gains, is_boosted=True)
+    growth = passes.grow(cells, [_Booster(settings, cells.n_bins, training.class_weights)])
+    return TreeEnsemble.assemble(growth, cells.edges, is_boosted=True)
 
 
 def validate(

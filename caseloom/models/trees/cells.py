@@ -9,11 +9,12 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark import RDD
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.numbers import sql_double
 from caseloom.models.training_set import TrainingSet
 from caseloom.models.trees.block import MAX_BINS, Block, read_block
 from caseloom.operators.distribution import Distribution
@@ -36,9 +37,8 @@ class Cells:
     def of(cls, training: TrainingSet, folds: str | None = None) -> "Cells":
         distribution = Distribution(training.rows, training.features)
         edges = {name: distribution.bin_edges(name, MAX_BINS) for name in training.features}
-        bins = (F.expr(f"{_bin_sql(name, edges[name])} AS {name}") for name in edges)
         fold = F.expr(f"int({folds or 0}) AS fold")
-        table = materialize(training.rows.groupBy(*bins, "label", fold).count())
+        table = materialize(_binned(training.rows, edges).groupBy(*edges, "label", fold).count())
         n_cells = table.count()
         block_size = table.sparkSession.conf.get(CELLS_PER_BLOCK_SETTING, str(CELLS_PER_BLOCK))
         return cls(table, edges, n_cells, math.ceil(n_cells / int(block_size)))
@@ -55,11 +55,15 @@ class Cells:
         return placed.rdd.mapPartitionsWithIndex(partial(read_block, self.n_bins))
 
 
-def _bin_sql(column: str, edges: list[float], first: int = 0) -> str:
-    """A binary search for the number of edges that a value exceeds."""
-    if not edges:
-        return f"tinyint({first})"
-    middle = len(edges) // 2
-    below = _bin_sql(column, edges[:middle], first)
-    above = _bin_sql(column, edges[middle + 1 :], first + middle + 1)
-    return f"if({column} > {sql_double(edges[middle])}, {above}, {below})"
+def _binned(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
+    """Replace each feature by the number of its edges that its value exceeds."""
+    bins = dict.fromkeys(edges, F.lit(0))
+    if varied := [name for name in edges if edges[name]]:
+        rows = Bucketizer(
+            inputCols=varied,
+            outputCols=[f"{name}_bin" for name in varied],
+            # A bucket includes its start, so it starts just above the edge.
+            splitsArray=[[-np.inf, *np.nextafter(edges[name], np.inf), np.inf] for name in varied],
+        ).transform(rows)
+        bins |= {name: F.col(f"{name}_bin") for name in varied}
+    return rows.withColumns({name: number.cast("tinyint") for name, number in bins.items()})

@@ -1,8 +1,9 @@
 """Fitted trees as a flat table of nodes, and scoring rows with them."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from caseloom.sources.stored import read_json, write_json
 from caseloom.vocabulary import PROBABILITIES
 
 # Every executor holds a model whole; a node takes about 25 bytes.
-MAX_MODEL_NODES = 20_000_000
+MAX_MODEL_NODES = 40_000_000
 
 _ROW_TREES_PER_STEP = 2**16
 _NODE_COLUMNS = ("is_root", "feature", "threshold", "left")
@@ -36,6 +37,14 @@ class GrownNodes(NamedTuple):
     value: np.ndarray
 
 
+class Growth(Protocol):
+    """What a learner adds to its trees in one pass, and the gain of that by feature."""
+
+    gains: np.ndarray
+
+    def as_nodes(self) -> Iterable[GrownNodes]: ...
+
+
 def _link(grown: GrownNodes) -> tuple[GrownNodes, np.ndarray]:
     """The nodes without those that only pass rows on, and each one's first child, or itself."""
     n_children = grown.n_children.astype(int)
@@ -56,11 +65,10 @@ def _link(grown: GrownNodes) -> tuple[GrownNodes, np.ndarray]:
     return content._replace(is_root=grown.is_root[kept]), np.searchsorted(kept, left[kept])
 
 
-def check_model_size(n_trees: int, max_leaves: int) -> None:
-    """Refuse, before growing it, a model that might not fit in an executor."""
-    if n_trees * (2 * max_leaves - 1) > MAX_MODEL_NODES:
+def check_model_size(n_nodes: int) -> None:
+    if n_nodes > MAX_MODEL_NODES:
         raise ValueError(
-            f"{n_trees} trees of up to {max_leaves} leaves could exceed {MAX_MODEL_NODES} nodes: "
+            f"The trees have over {MAX_MODEL_NODES} nodes, too many for an executor to hold: "
             "limit their depth or number"
         )
 
@@ -90,11 +98,20 @@ class TreeEnsemble:
     @classmethod
     def assemble(
         cls,
-        parts: Sequence[GrownNodes],
-        edges: Mapping[str, Sequence[float]],
-        gains: np.ndarray,
+        growth: Iterable[tuple[int, Growth]],
+        edges: Mapping[str, list[float]],
         is_boosted: bool,
     ) -> "TreeEnsemble":
+        """Gather what numbered learners grow, pass by pass, and stop if it gets too large."""
+        of_learner, gains, n_nodes = defaultdict(list), np.zeros(len(edges)), 0
+        for number, grown in growth:
+            gains += grown.gains
+            for part in grown.as_nodes():
+                of_learner[number].append(part)
+                n_nodes += len(part.cut)
+            check_model_size(n_nodes)
+
+        parts = [part for number in sorted(of_learner) for part in of_learner[number]]
         nodes, left = _link(GrownNodes(*map(np.concatenate, zip(*parts))))
         threshold = np.full(len(left), np.inf)
         for feature, feature_edges in enumerate(edges.values()):
@@ -138,6 +155,7 @@ class TreeEnsemble:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the probability columns. Only the model's inputs leave the JVM, in Arrow batches."""
+        check_model_size(len(self.left))
         ship_package(rows.sparkSession)
         shared = rows.sparkSession.sparkContext.broadcast(self)
 

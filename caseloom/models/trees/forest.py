@@ -16,7 +16,7 @@ from caseloom.models.training_set import TrainingSet
 from caseloom.models.trees import passes
 from caseloom.models.trees.block import MAX_BINS, Block
 from caseloom.models.trees.cells import Cells
-from caseloom.models.trees.ensemble import GrownNodes, TreeEnsemble, check_model_size
+from caseloom.models.trees.ensemble import GrownNodes, TreeEnsemble
 from caseloom.operators.splits import N_FOLDS
 from caseloom.vocabulary import N_CLASSES, SEED
 
@@ -68,11 +68,8 @@ class _SplitRule(NamedTuple):
 
 def fit(training: TrainingSet, settings: ForestSettings) -> TreeEnsemble:
     cells = Cells.of(training)
-    check_model_size(settings.n_estimators, min(2**settings.depth, cells.n_cells))
-    history = passes.grow(cells, _groves(training, cells, [settings], None))
-    levels = [level for grove in history for level in grove]
-    gains = sum(level.gains for level in levels)
-    return TreeEnsemble.assemble([lv.nodes for lv in levels], cells.edges, gains, is_boosted=False)
+    growth = passes.grow(cells, _groves(training, cells, [settings], None))
+    return TreeEnsemble.assemble(growth, cells.edges, is_boosted=False)
 
 
 def validate(training: TrainingSet, candidates: Sequence[ForestSettings], folds: str) -> np.ndarray:
@@ -194,6 +191,9 @@ class _Level(NamedTuple):
     next_frontier: _Frontier
     is_last: bool
 
+    def as_nodes(self) -> list[GrownNodes]:
+        return [self.nodes]
+
 
 @dataclass(frozen=True)
 class _Grove:

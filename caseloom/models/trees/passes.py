@@ -68,15 +68,13 @@ class Learner(Protocol):
         """Scores by variant of the fit, held-out cell and class; summed over a fit's learners."""
 
 
-def grow(cells: Cells, learners: Sequence[Learner]) -> list[list[Decision]]:
-    """Every decision of each learner."""
-    history = [[] for _ in learners]
+def grow(cells: Cells, learners: Sequence[Learner]) -> Iterator[tuple[int, Decision]]:
+    """Every decision as it is made, with its learner's place in ``learners``."""
     for members in _plan_waves(learners):
         with closing(_Wave(cells, members)) as wave:
             for decisions in wave.passes():
-                for number, decision in decisions.items():
-                    history[number].append(pickle.loads(decision))
-    return history
+                for number in sorted(decisions):
+                    yield number, pickle.loads(decisions[number])
 
 
 def judge(cells: Cells, learners: Sequence[Learner]) -> dict[Hashable, np.ndarray]:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.numbers import sql_double
 from caseloom.operators.distribution import Distribution
 from caseloom.operators.features import count_classes
+from caseloom.session import small_frame
 from caseloom.vocabulary import FEATURES, MEASURES
 
 N_BINS = 10
@@ -42,10 +43,10 @@ def rank_by_mutual_information(
     scores = per_bin.groupBy("feature").agg(
         F.expr(f"greatest(sum({' + '.join(terms) or '0D'}), 0D) AS mi_score")
     )
-    # One row per feature is left by now.
-    by_score = Window.partitionBy(F.lit(0)).orderBy(F.round("mi_score", 9).desc(), "feature")
-    ranked = scores.withColumn("rank", F.row_number().over(by_score))
-    return ranked.where(F.col("rank") <= (len(features) if keep is None else keep))
+    score_of = dict.fromkeys(features, 0.0) | dict(scores.collect())
+    ranked = sorted(features, key=lambda name: (-round(score_of[name], 9), name))
+    kept = [(name, score_of[name], rank) for rank, name in enumerate(ranked[:keep], start=1)]
+    return small_frame(rows.sparkSession, kept, "feature string, mi_score double, rank int")
 
 
 def _decile_bins(rows: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, str]:

@@ -7,13 +7,14 @@ number of rows per group, so the size of a group does not matter.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions import predictions
 from caseloom.functions.codes import severity_name
 from caseloom.functions.confusion import Confusion, confusion_index, count_confusion
 from caseloom.operators.roc import auc_per_class, macro_auc, one_vs_rest
+from caseloom.session import materialize
 from caseloom.vocabulary import N_CLASSES, PROBABILITIES, REVIEW_THRESHOLD, SEVERE, SEVERITIES
 
 ABSTAIN_THRESHOLDS = (0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -89,8 +90,9 @@ def headline_metrics(scores: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def with_best_flag(models: DataFrame) -> DataFrame:
     """Mark, among one row per model, the highest ``f1_macro``; a tie goes to the first name."""
-    by_quality = Window.partitionBy(F.lit(0)).orderBy(F.desc("f1_macro"), "model_name")
-    return models.withColumn("is_best", F.row_number().over(by_quality) == 1)
+    stored = materialize(models)
+    best = stored.orderBy(F.desc("f1_macro"), "model_name").first()
+    return stored.withColumn("is_best", F.col("model_name") == (best.model_name if best else None))
 
 
 def brier_scores(scores: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions import replies as reply_text
 from caseloom.functions.note_rules import rule_fields
+from caseloom.functions.planning import computed_once
 from caseloom.functions.text import has_text
 from caseloom.vocabulary import GENDERS, NOTE_FIELDS, ROUTES, UNKNOWN
 
@@ -93,16 +94,14 @@ def extraction_requests(notes: DataFrame) -> DataFrame:
 
 def with_reply_status(replies: DataFrame) -> DataFrame:
     """Add the ``cleaned`` text of each reply and its ``status``."""
-    return replies.withColumn("cleaned", reply_text.clean_reply("reply")).withColumn(
-        "status", reply_text.reply_status(F.col("http_status"), F.col("cleaned"))
-    )
+    cleaned = replies.withColumn("cleaned", computed_once(reply_text.clean_reply("reply")))
+    status = reply_text.reply_status(F.col("http_status"), F.col("cleaned"))
+    return cleaned.withColumn("status", status)
 
 
 def usable_replies(replies: DataFrame) -> DataFrame:
     """The replies whose status is ok, with their ``cleaned`` text."""
-    # A plain filter would be pushed below the cleaning and repeat it for every status test.
-    if_usable = F.expr(f"explode(if(status = '{reply_text.OK}', array(true), NULL)) AS _usable")
-    return with_reply_status(replies).select("*", if_usable).drop("_usable", "status")
+    return with_reply_status(replies).where(F.col("status") == reply_text.OK).drop("status")
 
 
 def first_reply_records(replies: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that turn the quarterly report tables (demo, drug, reac, outc) into the case table."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,16 +84,19 @@ def enriched_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_table_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: Sequence[str] = ()
 ) -> DataFrame:
-    """Load, in order, each quarter that the stored case table lacks, and return that table.
+    """Load ``quarters``, or else all that the stored case table lacks, and return that table.
 
-    ``labelled_in`` is the quarter by which a report had both demographics and an outcome.
+    Each load reads only its own quarter's rows. ``labelled_in`` is the quarter by which a report
+    had both demographics and an outcome.
     """
     families = read_tables(spark, data_dir, *REPORT_FAMILIES)
-    filed = reduce(DataFrame.union, (rows.select("quarter") for rows in families.values()))
+    if not quarters:
+        filed = reduce(DataFrame.union, (rows.select("quarter") for rows in families.values()))
+        quarters = [row.quarter for row in filed.distinct().collect()]
     store = QuarterlyCaseStore(spark, output_or_new(spark, output_dir))
-    for quarter in sorted(row.quarter for row in filed.distinct().collect()):
+    for quarter in sorted(quarters):
         store.load(quarter, families)
     if not store.loaded_quarters():
         return dated_cases(reports.summarise_reports(families))

@@ -1,6 +1,6 @@
 """Jobs that describe how severity is distributed over the filed reports."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import severity_name
@@ -20,12 +20,14 @@ def _case_severities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance: the number and share of cases of each severity."""
-    all_three = Window.partitionBy(F.lit(0))
+    counts = F.array(*products.count_severities()).alias("counts")
     return (
         _case_severities(spark, data_dir)
-        .groupBy(severity_name(F.col("severity_rank")).alias("severity"))
-        .agg(F.count("*").alias("n_cases"))
-        .withColumn("share", F.col("n_cases") / F.sum("n_cases").over(all_three))
+        .agg(counts, F.count("*").alias("total"))
+        .selectExpr("posexplode(counts) AS (code, n_cases)", "total")
+        .where("n_cases > 0")
+        .withColumn("severity", severity_name(F.col("code")))
+        .selectExpr("severity", "n_cases", "n_cases / total AS share")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from caseloom.functions import delimited
+from caseloom.functions.planning import computed_once
 from caseloom.session import materialize, new_scratch_dir, small_frame
 from caseloom.sources import filesystem
 from caseloom.sources.tables import REPORT_COLUMNS
@@ -173,7 +174,7 @@ class Delivery:
             .join(F.broadcast(blocks) if self._blocks_fit_in_memory else blocks, _BLOCK)
             .selectExpr("file_name", "position + shift AS line_no", "line", "n_columns", "places")
             .where("line_no > 1")
-            .withColumn("fields", delimited.split_fields(F.col("line")))
+            .withColumn("fields", computed_once(delimited.split_fields(F.col("line"))))
         )
 
     def records(self, family: str, columns: Sequence[str], typed_ids: bool = True) -> DataFrame:
@@ -193,8 +194,8 @@ class Delivery:
 
 
 def field_text(k: int) -> Column:
-    """In ``Delivery.data_lines(columns)``, the unquoted text of ``columns[k]``."""
-    return delimited.unquote(F.expr(f"get(fields, places[{k}])"))
+    """In ``Delivery.data_lines(columns)``, the text of ``columns[k]``."""
+    return F.expr(f"get(fields, get(places, {k}))")
 
 
 def _is_of(family: str) -> Column:

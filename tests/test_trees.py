@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from caseloom.models.trees import boosting, forest, passes
+from caseloom.models.trees import boosting, ensemble, forest, passes
 from caseloom.models.trees.boosting import BoostingSettings
 from caseloom.models.trees.cells import CELLS_PER_BLOCK_SETTING, Cells
 from caseloom.models.trees.ensemble import TreeEnsemble, softmax
@@ -216,6 +216,7 @@ def test_a_single_case_gives_a_model_without_splits(spark, learner, chosen):
     assert set(model.importances().values()) == {0}
 
 
-def test_a_model_too_large_to_hand_out_is_refused_before_it_is_grown(data):
+def test_growth_stops_once_a_model_is_too_large_to_hand_out(data, monkeypatch):
+    monkeypatch.setattr(ensemble, "MAX_MODEL_NODES", 20)
     with pytest.raises(ValueError, match="limit their depth or number"):
         boosting.fit(data, BoostingSettings(n_estimators=10_000, max_depth=12))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caseloom.functions.literals import constant_array, constant_map
 from caseloom.functions.numbers import parse_decimal
 from caseloom.functions.text import strip_if_padded
 from caseloom.vocabulary import MILD, MODERATE, ROUTES, SEVERE, SEVERITIES, UNKNOWN
@@ -40,8 +41,7 @@ ROUTE_OF_CODE = {route.upper(): route for route in ROUTES if route != UNKNOWN}
 
 def lookup(key: Column, table: Mapping, default: object = None) -> Column:
     """``table[key]``, or ``default`` for a null or absent key."""
-    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
-    return F.coalesce(F.try_element_at(entries, key), F.lit(default))
+    return F.coalesce(F.try_element_at(constant_map(table), key), F.lit(default))
 
 
 def position_in(text: Column, names: Sequence[str], default: int | None = None) -> Column:
@@ -81,4 +81,4 @@ def severity_code(name: Column) -> Column:
 
 
 def severity_name(code: Column) -> Column:
-    return F.get(F.lit(list(SEVERITIES)), code)
+    return F.get(constant_array(SEVERITIES), code)

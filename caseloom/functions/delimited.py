@@ -8,6 +8,7 @@ Spark's CSV reader differs on stray quotes, and cannot give each file its own he
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caseloom.functions.literals import constant_array
 from caseloom.functions.text import strip
 
 # Texts that senders write for a missing value.
@@ -40,7 +41,8 @@ def header_names(line: Column) -> Column:
 def null_if_missing(text: Column, column_name: str) -> Column:
     """Null for a missing-value marker. As a country, NA is Namibia and stays."""
     keep = "NA" if column_name == "occr_country" else None
-    return F.when(~text.isin([marker for marker in MISSING_MARKERS if marker != keep]), text)
+    markers = constant_array([marker for marker in MISSING_MARKERS if marker != keep])
+    return F.when(~F.array_contains(markers, text), text)
 
 
 def parse_id(text: Column) -> Column:

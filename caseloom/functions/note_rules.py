@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import lookup
+from caseloom.functions.literals import constant_array
 from caseloom.functions.text import SPACE, first_match, strip
 from caseloom.vocabulary import UNKNOWN
 
@@ -115,11 +116,11 @@ def rule_fields(note: Column) -> dict[str, Column]:
 
 
 def _mentions(note: Column, words: Sequence[str]) -> Column:
-    return F.exists(F.lit(list(words)), note.contains)
+    return F.exists(constant_array(words), note.contains)
 
 
 def _mentioned(note: Column, words: Sequence[str]) -> Column:
-    return F.filter(F.lit(list(words)), note.contains)
+    return F.filter(constant_array(words), note.contains)
 
 
 def _first_mentioned(note: Column, words_of: Mapping[str, Sequence[str]]) -> Column:

@@ -40,11 +40,6 @@ def round_half_even(number: Column, decimals: int) -> Column:
     return F.when(is_clear, nearest / 10**decimals).otherwise(F.bround(number, decimals))
 
 
-def sql_double(number: float) -> str:
-    """SQL text for exactly this double, the infinities included."""
-    return f"CAST('{float(number)!r}' AS DOUBLE)"
-
-
 def decimal_text(number: Column) -> Column:
     """The shortest decimal that reads back as ``number``, without exponent: 68.0, 0.0001."""
     text = number.cast("string")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import position_in
-from caseloom.functions.numbers import sql_double
+from caseloom.functions.literals import sql_double
 from caseloom.models.training_set import TrainingSet
 from caseloom.operators import metrics
 from caseloom.operators.features import Scaling, count_classes, model_input_sql, weight_of

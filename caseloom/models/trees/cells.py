@@ -11,7 +11,6 @@ from functools import partial
 
 import numpy as np
 from pyspark import RDD
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +56,9 @@ class Cells:
 
 def _binned(rows: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
     """Replace each feature by the number of its edges that its value exceeds."""
+    # Imported here because Python workers load this module too, and need none of Spark ML.
+    from pyspark.ml.feature import Bucketizer
+
     bins = dict.fromkeys(edges, F.lit(0))
     if varied := [name for name in edges if edges[name]]:
         rows = Bucketizer(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import lookup, position_in, severity_code
-from caseloom.functions.numbers import sql_double
+from caseloom.functions.literals import sql_double
 from caseloom.operators.cleaning import clip_measures
 from caseloom.operators.distribution import Distribution
 from caseloom.vocabulary import (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.numbers import sql_double
+from caseloom.functions.literals import sql_double
 from caseloom.operators.distribution import Distribution
 from caseloom.operators.features import count_classes
 from caseloom.session import small_frame

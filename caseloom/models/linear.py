@@ -106,7 +106,7 @@ class LinearProblem:
                 standardization=False,
                 maxIter=settings.max_iter,
                 tol=_TOLERANCE,
-            ).fit(self._rows.withColumn("features", array_to_vector(F.array(*features))))
+            ).fit(self._examples(features))
             weights[self._classes] = fitted.coefficientMatrix.toArray()
             intercepts = dict(zip(self._classes, fitted.interceptVector.toArray().tolist()))
             n_iterations = fitted.summary.totalIterations
@@ -119,6 +119,11 @@ class LinearProblem:
         )
         return model, n_iterations
 
+    def _examples(self, features: Sequence[str]) -> DataFrame:
+        """Equal rows merged into one of their joint weight, as every iteration scans them again."""
+        merged = self._rows.groupBy(*features, "target").agg(F.sum("weight").alias("weight"))
+        return merged.withColumn("features", array_to_vector(F.array(*features)))
+
 
 def fit(training: TrainingSet, settings: LinearSettings) -> LinearModel:
     return LinearProblem(training).fit(training.features, settings)[0]

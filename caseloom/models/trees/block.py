@@ -36,12 +36,21 @@ class Block:
         columns = (a.take(order, axis=-1) for a in (self.bins, self.label, self.fold, self.count))
         return Block(self.number, self.n_bins, *columns, n_training=int((~held_out).sum()))
 
-    def exceeds(
-        self, feature: np.ndarray, cut: np.ndarray, node: np.ndarray, cell: np.ndarray
+    def descend(
+        self,
+        cell: np.ndarray,
+        node: np.ndarray,
+        feature: np.ndarray,
+        cut: np.ndarray,
+        first_child: np.ndarray,
     ) -> np.ndarray:
-        """Whether each ``cell`` is above the ``cut`` of the ``node`` that it is in."""
+        """Where each ``cell`` goes from its ``node``: the first child or, above the cut, the next.
+
+        The last three arguments are by node.
+        """
         feature_start = feature.astype(np.intp) * len(self)
-        return self.bins.take(feature_start.take(node) + cell) > cut.take(node)
+        bin_no = self.bins.take(feature_start.take(node) + cell)
+        return first_child.take(node) + (bin_no > cut.take(node))
 
     def sum_up_to_cuts(self, amounts: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
         """Sum complex ``amounts`` of the training cells by cut and by the ``node`` they are in.

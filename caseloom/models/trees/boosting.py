@@ -9,6 +9,7 @@ its leaf values see the errors left by all earlier trees. So a fit takes one pas
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -191,13 +192,13 @@ class _Booster:
     def advance(self, block: Block, state: _State, splits: _Splits) -> _State:
         first_leaf = _starts(state.n_leaves)
         leaf = state.leaf + first_leaf[:, None]
-        goes_right = block.exceeds(splits.feature, splits.cut, leaf, np.arange(len(block)))
         n_children = splits.n_children.astype(int)
         first_child = _starts(n_children)
-        first_child -= np.repeat(first_child[first_leaf], state.n_leaves)
+        in_own_tree = first_child - np.repeat(first_child[first_leaf], state.n_leaves)
+        routes = splits.feature, splits.cut, in_own_tree.astype(state.leaf.dtype)
         state = state._replace(
             pass_no=state.pass_no + 1,
-            leaf=first_child.astype(state.leaf.dtype).take(leaf) + goes_right,
+            leaf=block.descend(np.arange(len(block)), leaf, *routes),
             n_leaves=np.add.reduceat(n_children, first_leaf),
         )
         if splits.values:
@@ -245,8 +246,7 @@ class _Booster:
     def _with_next_step(self, block: Block, state: _State) -> _State:
         if state.pass_no >= self.settings.n_estimators:
             return state
-        random = np.random.default_rng([self.settings.seed, state.pass_no, block.number + 1])
-        drawn = random.binomial(block.count[: block.n_training], self.settings.subsample)
+        drawn = _draw_rows(block, self.settings.seed, state.pass_no, self.settings.subsample)
         return state._replace(
             leaf=np.vstack([state.leaf, np.zeros_like(state.margins, state.leaf.dtype)]),
             n_leaves=np.append(state.n_leaves, [1] * N_CLASSES),
@@ -270,6 +270,13 @@ class _Booster:
         return np.hstack([random.permuted(offer, axis=0) for random in randoms])
 
 
+@lru_cache(maxsize=32)
+def _draw_rows(block: Block, seed: int, step: int, share: float) -> np.ndarray:
+    """How many rows of each training cell a step sees. The fits of a search share these draws."""
+    random = np.random.default_rng([seed, step, block.number + 1])
+    return random.binomial(block.count[: block.n_training], share)
+
+
 def _merit(sums: np.ndarray) -> np.ndarray:
     """Twice the loss that a leaf with these sums removes."""
     return np.square(sums.real) / (sums.imag + _LEAF_PENALTY)

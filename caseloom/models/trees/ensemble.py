@@ -18,7 +18,7 @@ from caseloom.vocabulary import PROBABILITIES
 # Every executor holds a model whole; a node takes about 25 bytes.
 MAX_MODEL_NODES = 40_000_000
 
-_ROW_TREES_PER_STEP = 2**16
+_ROW_TREES_PER_CHUNK = 2**16
 _NODE_COLUMNS = ("is_root", "feature", "threshold", "left")
 _VALUE_COLUMNS = ("v_mild", "v_moderate", "v_severe")
 
@@ -134,13 +134,13 @@ class TreeEnsemble:
         return {name: gain / total for name, gain in zip(self.features, self.gains)}
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        """Class probabilities for a matrix of rows by features."""
+        """Class probabilities for a matrix of rows by features. Equal rows are scored once."""
+        distinct, place = np.unique(inputs, axis=0, return_inverse=True)
         roots = np.flatnonzero(self.is_root)
-        step = max(1, _ROW_TREES_PER_STEP // len(roots))
-        scores = np.empty((len(inputs), len(PROBABILITIES)))
-        for start in range(0, len(inputs), step):
-            leaves = self._descend(roots, inputs[start : start + step])
-            scores[start : start + step] = self.value.take(leaves, axis=0).sum(axis=0, dtype=float)
+        n_chunks = 1 + len(distinct) * len(roots) // _ROW_TREES_PER_CHUNK
+        leaves = (self._descend(roots, chunk) for chunk in np.array_split(distinct, n_chunks))
+        sums = [self.value.take(leaf, axis=0).sum(axis=0, dtype=float) for leaf in leaves]
+        scores = np.concatenate(sums)[place.ravel()]
         return softmax(scores, axis=1) if self.is_boosted else scores / scores.sum(1, keepdims=True)
 
     def _descend(self, roots: np.ndarray, inputs: np.ndarray) -> np.ndarray:

@@ -23,7 +23,10 @@ from caseloom.vocabulary import N_CLASSES, SEED
 UNLIMITED_DEPTH = 30
 
 _FEATURES_TRIED = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
+
+# Trees are grown in groves, each of whose histograms are merged in one task.
 _TREES_PER_GROVE = 25
+_SLOTS_PER_GROVE = 2**23
 
 # The parts of an array of counts.
 _DRAWS = slice(N_CLASSES)
@@ -105,7 +108,8 @@ def _groves(
     sizes = {variant.n_estimators for variant in variants}
     depths = tuple(sorted({variant.depth for variant in variants}))
     max_leaves = min(2 ** depths[-1], cells.n_cells)
-    grove_size = max(1, min(_TREES_PER_GROVE, passes.MAX_OPEN_NODES // 16 // max_leaves))
+    max_slots = rule.n_tried * min(max_leaves * MAX_BINS, cells.n_cells)
+    grove_size = max(1, min(_TREES_PER_GROVE, _SLOTS_PER_GROVE // max_slots))
     return [
         _Grove(
             rule=rule,
@@ -286,7 +290,7 @@ class _Grove:
         return _State(
             frontier=level.next_frontier,
             cell=cell,
-            node=first_child[node] + block.exceeds(nodes.feature, nodes.cut, node, cell),
+            node=block.descend(cell, node, nodes.feature, nodes.cut, first_child),
             n_draws=state.n_draws[goes_on],
             n_rows=state.n_rows[goes_on],
             votes=state.votes + self._new_votes(block, state, nodes),

@@ -51,7 +51,8 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
-        return [self._version(name) for name in filesystem.entry_names(self.spark, self._markers)]
+        names = filesystem.entry_names(self.spark, self._markers)
+        return [self._version(name) for name in names if not name.startswith(".")]
 
     def latest(self) -> Version:
         versions = self.versions()

@@ -7,15 +7,6 @@ from caseloom.session import build_session
 from tests import awkward_tables
 from tests.support import AS_ON_A_CLUSTER, add_rows, settings
 
-# The tests are many short jobs, which the JVM's quick compiler and simplest collector serve best.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-    "-XX:+UseTransparentHugePages",
-    "-XX:MetaspaceSize=512m",
-)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,8 +16,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -7,6 +7,8 @@ from caseloom.models import families, promotion
 from caseloom.models.registry import SeverityModel, load_model, production_path, publish_model
 from caseloom.models.search import GridSearch, macro_f1
 from caseloom.plans import cases_sql, notes_sql, scoring, training
+from caseloom.plans.inputs import split_cases
+from caseloom.session import run_together
 from caseloom.sources.stored import (
     AppendTable,
     VersionedFolder,
@@ -14,9 +16,9 @@ from caseloom.sources.stored import (
     read_rows,
     read_values,
 )
-from caseloom.session import run_together
 from caseloom.vocabulary import FEATURES, SEVERITIES
-from tests.support import by_key, column, pairwise_auc, run_sql
+from tests.awkward_tables import HOLDOUT_IDS, TRIAL_CASES
+from tests.support import add_rows, assert_same_rows, by_key, column, pairwise_auc, run_sql
 
 SMALL_GRIDS = {
     "logistic_regression": {"C": [1]},
@@ -42,6 +44,18 @@ def test_a_grid_with_an_unknown_setting_is_refused():
         GridSearch.run(families.RANDOM_FOREST, None, {"n_trees": [1]})
 
 
+def test_models_learn_from_the_same_rows_whatever_the_test_cases_are(spark, awkward_dir, tmp_path):
+    training_only = [row for row in TRIAL_CASES if (row[1],) not in HOLDOUT_IDS]
+    add_rows(tmp_path, "trial_cases", training_only)
+    add_rows(tmp_path, "holdout_ids", HOLDOUT_IDS)
+    with_tests, without = (
+        promotion.Experiment.of(split_cases(spark, data_dir), with_folds=True)
+        for data_dir in (awkward_dir, str(tmp_path))
+    )
+    assert with_tests.fills == without.fills
+    assert_same_rows(with_tests.training.rows.toArrow(), without.training.rows.toArrow())
+
+
 @pytest.mark.parametrize(
     ("job", "grid"),
     [

@@ -1,6 +1,7 @@
 """The distributed tree learners, against plain recursive ones and against themselves."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -191,6 +192,16 @@ def test_smaller_forests_are_read_from_the_largest_also_in_waves(data, monkeypat
     assert np.reshape(alone[0], (3, 3, 3)).sum(axis=(0, 2)).tolist() == list(data.class_counts)
 
 
+def test_a_wave_holds_a_bounded_number_of_open_nodes():
+    def waves(*shares):
+        learners = [SimpleNamespace(max_open_nodes=s * passes.MAX_OPEN_NODES) for s in shares]
+        return [list(wave) for wave in passes._plan_waves(learners)]
+
+    assert waves(0.5, 0.5, 0.25, 1) == [[0, 1], [2], [3]]
+    with pytest.raises(ValueError, match="limit their depth"):
+        waves(1.5)
+
+
 def test_held_out_labels_do_not_reach_a_forest(spark):
     noise = np.random.default_rng(1).integers(0, 3, len(LABELS))
     data = synthetic.training_set(spark, INPUTS, noise)

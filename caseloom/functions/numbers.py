@@ -28,8 +28,12 @@ def nan_to_null(number: Column | str) -> Column:
 
 
 def clip(number: Column, low: float, high: float) -> Column:
-    """Bound a number. Null stays null, which ``greatest`` and ``least`` would not allow."""
-    return F.when(number < low, low).when(number > high, high).otherwise(number)
+    """Bound a number. Null and NaN give null, where ``greatest`` and ``least`` give a bound."""
+    return (
+        F.when(number.between(low, high), number)
+        .when(number < low, low)
+        .when(~F.isnan(number) & (number > high), high)
+    )
 
 
 def round_half_even(number: Column, decimals: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caseloom.functions import note_rules
 from caseloom.operators import notes, review
 from caseloom.plans.inputs import extracted_notes, received_notes
-from caseloom.plans.reporting import report, watch
+from caseloom.plans.reporting import log, report, watch
 from caseloom.session import output_or_new
 from caseloom.sources.chat_service import ChatService, call_service
 from caseloom.sources.stored import KeyedTable, publish
@@ -64,6 +64,8 @@ def call_llm_service(
     ``output_dir`` calls again only for new notes and failed calls.
     """
     service = service or ChatService.from_session(spark)
+    if service is None:
+        log.warning("call_llm_service: spark.caseloom.chat.url is not set, so nothing is sent")
     calls = KeyedTable(spark, output_or_new(spark, output_dir), ["note_id"])
     waiting = received_notes(spark, data_dir)
     if calls.versions():

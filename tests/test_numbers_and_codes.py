@@ -1,3 +1,4 @@
+import math
 import random
 import struct
 import sys
@@ -41,11 +42,17 @@ def test_only_finite_decimals_are_numbers(spark):
     assert found == [*readable.values(), *(None for _ in unreadable)]
 
 
-def test_clipping_keeps_null(spark):
-    found = evaluate(
-        spark, lambda x: numbers.clip(x, 0.0, 120.0), [-3.0, 130.0, 7.0, None], "double"
-    )
-    assert found == [0.0, 120.0, 7.0, None]
+def test_clipping_leaves_a_missing_number_missing(spark):
+    values = [-3.0, math.inf, 7.0, None, math.nan]
+    found = evaluate(spark, lambda x: numbers.clip(x, 0.0, 120.0), values, "double")
+    assert found == [0.0, 120.0, 7.0, None, None]
+
+
+def test_quick_rounding_equals_decimal_rounding(spark):
+    generator = random.Random(3)
+    values = [n / 200_000 for n in range(3000)] + [generator.random() for _ in range(3000)]
+    expected = [float(round(Decimal(repr(value)), 4)) for value in values]
+    assert evaluate(spark, lambda x: numbers.round_half_even(x, 4), values, "double") == expected
 
 
 def test_decimal_text_is_the_shortest_that_reads_back(spark):

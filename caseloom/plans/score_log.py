@@ -92,10 +92,10 @@ def model_comparison(
     folder = output_or_new(spark, output_dir)
     models = metrics.headline_metrics(materialize(_judged(spark, data_dir)), BY_MODEL)
     comparison = metrics.with_best_flag(models.drop("confusion"))
-    stored = publish(comparison, f"{folder}/comparison", "csv")
-    if best := stored.where("is_best").first():
+    publish(comparison, f"{folder}/comparison", "csv")
+    if best := comparison.where("is_best").first():
         publish_values(spark, f"{folder}/best_model", {"model_name": best.model_name})
-    return stored
+    return comparison
 
 
 def track_run_metrics(

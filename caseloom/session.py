@@ -1,12 +1,15 @@
 """Starting a session, and using one: shared scratch space, code shipping, concurrent jobs."""
 
 import io
+import logging
 import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -18,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from caseloom.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
@@ -38,6 +43,7 @@ MAX_CONCURRENT_JOBS = 12
 _lock = threading.RLock()
 _scratch_roots: dict[tuple[str, str], str] = {}
 _shipped_to: set[str] = set()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -74,12 +80,25 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A path in the scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so it must store its result."""
+    with filesystem.temporary_folder(spark, scratch_root(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def output_or_new(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its results: the given folder, or else a new one in the shared folder."""
-    return output_dir or f"{shared_dir(spark)}/caseloom/output-{uuid.uuid4().hex}"
+    folder = output_dir or f"{shared_dir(spark)}/caseloom/output-{uuid.uuid4().hex}"
+    log.info("Results go to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -93,6 +112,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = new_scratch_dir(spark, "table")
+    with scratch_scope(spark):
+        return materialize(build(), path)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few rows computed in Python, made without starting Python workers."""
     schema = StructType.fromDDL(ddl)
@@ -104,7 +130,7 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     """Run independent chains of Spark jobs side by side and return their results in order."""
     inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit_job_group(one)) for one in actions]
         return [future.result() for future in futures]
 
 
@@ -120,7 +146,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{new_scratch_dir(spark, 'code')}.zip"
+        path = f"{scratch_root(spark)}/code-{uuid.uuid4().hex}.zip"
         filesystem.write_bytes(spark, path, content.getvalue())
         context.addPyFile(filesystem.qualified(spark, path))
         _shipped_to.add(context.applicationId)

@@ -1,0 +1,42 @@
+"""Joins that stay balanced when one key holds much of a table."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 8 << 20
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, spreading each key over all tasks.
+
+    A table row is copied only to the salts that its key really has, so a rare key costs nothing
+    extra. ``rows`` is read twice, so it should be stored, and ``spread_by`` must vary within a key.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like ``salted_join``, but a ``stored`` table that is measured to be small is broadcast."""
+    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, spread_by, how)
+
+
+def _identity(doc_id: str, text_hash: Column) -> Column:
+    """As a struct, in which a null id equals a null id."""
+    return F.struct(F.col(doc_id).cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+
+
+def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join documents, as ``document``, to ``finding`` rows with their id and ``text_hash``."""
+    document = _identity("document.doc_id", F.xxhash64("document.text"))
+    finding = _identity("finding.doc_id", F.col("finding.text_hash"))
+    return documents.alias("document").join(findings.alias("finding"), document == finding, how)

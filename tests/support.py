@@ -5,12 +5,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.session import small_frame
@@ -108,6 +109,38 @@ def assert_plan_scales(rows: DataFrame) -> None:
         assert operator not in plan
 
 
+@contextmanager
+def on_every_write(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``inspect`` every DataFrame that is about to be written, scratch tables included."""
+    start = DataFrameWriter.__init__
+
+    def inspect_first(writer: DataFrameWriter, rows: DataFrame) -> None:
+        inspect(rows)
+        start(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", inspect_first):
+        yield
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, how many rows its tasks have ``read``, ``shuffled`` and ``written``."""
+    context, totals = spark.sparkContext._jsc.sc(), {}
+
+    def stages() -> dict:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return {(stage := listed.apply(k)).stageId(): stage for k in range(min(listed.size(), 400))}
+
+    last_before = max(stages(), default=-1)
+    yield totals
+    own = [stage for number, stage in stages().items() if number > last_before]
+    totals["read"] = sum(stage.inputRecords() for stage in own)
+    totals["shuffled"] = sum(stage.shuffleWriteRecords() for stage in own)
+    totals["written"] = sum(stage.outputRecords() for stage in own)
+
+
 def by_key(rows: DataFrame, *key: str) -> dict:
     """Collect rows as dicts under their key, which must be unique."""
     records = rows.toArrow().to_pylist()

@@ -81,10 +81,11 @@ def distinct_notes(notes: DataFrame) -> DataFrame:
     return skip_blank(notes).dropDuplicates(["note_id"])
 
 
-def extraction_requests(notes: DataFrame) -> DataFrame:
+def extraction_requests(notes: DataFrame, *keep: str) -> DataFrame:
     """One request per note. The note is appended as it is, never passed through a template."""
     return notes.select(
         "note_id",
+        *keep,
         F.lit(SYSTEM_MESSAGE).alias("system_message"),
         F.concat(F.lit(f"{INSTRUCTION}\n\nClinical note:\n"), "note", F.lit("\n")).alias("prompt"),
         F.lit(TEMPERATURE).alias("temperature"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from caseloom.operators import reports
 from caseloom.plans.reporting import CASES_PER_SEVERITY, watch
-from caseloom.sources.stored import AppendTable, KeyedTable, publish
+from caseloom.session import materialize, scratch_scope
+from caseloom.sources.stored import KeyedTable, publish
 
 
 def store_cases(summaries: DataFrame, path: str, by_quarter: bool) -> tuple[DataFrame, dict]:
@@ -32,12 +33,13 @@ def dated_cases(summaries: DataFrame) -> DataFrame:
 class QuarterlyCaseStore:
     """A case table that is kept current by loading one quarter at a time.
 
-    Beside the cases it keeps each quarter's report summaries, also of reports that are no case
-    yet. A load folds together the summaries of just the reports that its quarter mentions.
+    Beside the cases it keeps one merged summary per report, also of reports that are no case yet. A
+    load shuffles and writes only the summaries of the reports that its quarter mentions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._summaries = AppendTable(spark, f"{folder}/report_summaries")
+        self._spark = spark
+        self._summaries = KeyedTable(spark, f"{folder}/report_summaries", ["report_id"])
         self._cases = KeyedTable(spark, f"{folder}/cases", ["report_id"])
 
     def loaded_quarters(self) -> list[str]:
@@ -48,9 +50,13 @@ class QuarterlyCaseStore:
         if quarter in self.loaded_quarters():
             return
         own = {name: rows.where(F.col("quarter") == quarter) for name, rows in families.items()}
-        mentioned = self._summaries.append(reports.summarise_reports(own), quarter)
-        current = reports.summarise(self._summaries.read().join(mentioned, "report_id", "semi"))
-        self._cases.upsert(dated_cases(current), quarter)
+        with scratch_scope(self._spark):
+            mentioned = materialize(reports.summarise_reports(own))
+            merged_quarters = self._summaries.labels()
+            if quarter not in merged_quarters:
+                earlier = self._summaries.read(mentioned) if merged_quarters else mentioned.limit(0)
+                self._summaries.upsert(reports.summarise(earlier.unionByName(mentioned)), quarter)
+            self._cases.upsert(dated_cases(self._summaries.read_since(quarter)), quarter)
 
     def cases(self) -> DataFrame:
         return self._cases.read()

@@ -1,9 +1,13 @@
 """Inputs that many jobs start from, derived from the tables of an input folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators import cleaning, notes, reports, splits
-from caseloom.sources.tables import read_table, read_tables
+from caseloom.sources import filesystem
+from caseloom.sources.stored import KeyedTable
+from caseloom.sources.tables import read_table, read_tables, table_path
 
 
 def summarised(spark: SparkSession, data_dir: str, *families: str) -> DataFrame:
@@ -27,7 +31,18 @@ def received_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return notes.distinct_notes(read_table(spark, data_dir, "clinical_notes"))
 
 
-def extracted_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each note with its ``source`` and its fields, before any default."""
-    reply_records = notes.first_reply_records(read_table(spark, data_dir, "llm_replies"))
+def extracted_notes(
+    spark: SparkSession, data_dir: str, replies_dir: str | None = None
+) -> DataFrame:
+    """Each note with its ``source`` and its fields, before any default.
+
+    The replies are those of ``llm_replies`` and those fetched into ``replies_dir``. Given the
+    latter, the input folder need not have the former.
+    """
+    replies = []
+    if replies_dir:
+        replies.append(KeyedTable(spark, replies_dir, ["note_id"]).read().drop("failure"))
+    if not replies_dir or filesystem.exists(spark, table_path(data_dir, "llm_replies")):
+        replies.append(read_table(spark, data_dir, "llm_replies"))
+    reply_records = notes.first_reply_records(reduce(DataFrame.unionByName, replies))
     return notes.extract(received_notes(spark, data_dir), reply_records)

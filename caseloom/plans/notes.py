@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from caseloom.functions import note_rules
 from caseloom.operators import notes, review
+from caseloom.plans.call_log import NOTES_PER_COMMIT, CallLog, configured_service
 from caseloom.plans.inputs import extracted_notes, received_notes
-from caseloom.plans.reporting import log, report, watch
+from caseloom.plans.reporting import report
 from caseloom.session import output_or_new
-from caseloom.sources.chat_service import ChatService, call_service
-from caseloom.sources.stored import KeyedTable, publish
+from caseloom.sources.chat_service import Service
+from caseloom.sources.stored import publish
 from caseloom.sources.tables import read_table
 
 
@@ -37,10 +38,13 @@ def extract_notes_offline(
 
 
 def extract_note_fields(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replies_dir: str | None = None,
 ) -> DataFrame:
     """Store thirteen filled fields per note: from its first usable reply, or else by rules."""
-    records = notes.fill_defaults(extracted_notes(spark, data_dir))
+    records = notes.fill_defaults(extracted_notes(spark, data_dir, replies_dir))
     return publish(records.drop("received_at", "note"), output_or_new(spark, output_dir))
 
 
@@ -56,27 +60,19 @@ def call_llm_service(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    service: ChatService | None = None,
+    service: Service | None = None,
+    per_commit: int = NOTES_PER_COMMIT,
 ) -> DataFrame:
     """Ask the language model about every note that it has not answered; store reply or failure.
 
     The service defaults to the one in the ``spark.caseloom.chat.*`` settings. A rerun on the same
-    ``output_dir`` calls again only for new notes and failed calls.
+    ``output_dir`` calls again only for new notes and failed calls. Extraction and scoring use the
+    replies when they get that folder as ``replies_dir``.
     """
-    service = service or ChatService.from_session(spark)
-    if service is None:
-        log.warning("call_llm_service: spark.caseloom.chat.url is not set, so nothing is sent")
-    calls = KeyedTable(spark, output_or_new(spark, output_dir), ["note_id"])
-    waiting = received_notes(spark, data_dir)
-    if calls.versions():
-        waiting = waiting.join(calls.read().where("failure IS NULL"), "note_id", "left_anti")
-    made, counts = watch(
-        call_service(notes.extraction_requests(waiting), service),
-        n_requests="count(*)",
-        n_failed="count(failure)",
-    )
-    calls.upsert(made, "calls")
-    report("call_llm_service", counts.get)
+    calls = CallLog(spark, output_or_new(spark, output_dir))
+    service = service or configured_service(spark)
+    counts = calls.fetch(received_notes(spark, data_dir), service, "failure IS NULL", per_commit)
+    report("call_llm_service", counts)
     return calls.read()
 
 

@@ -1,4 +1,4 @@
-"""Sending extraction requests to a language model behind a chat-completions HTTP endpoint."""
+"""A language model's replies: from a chat-completions HTTP endpoint, or from a recording."""
 
 import json
 import ssl
@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache, partial
 from http.client import HTTPException
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,77 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caseloom.operators.joins import narrowed_to
 from caseloom.session import ship_package
 
-# The schema of the replies table, and ``failure``, which is null for a call that gave a reply.
+# The columns of the replies table after its id, and ``failure``: null if a call gave a reply.
 CALL_SCHEMA = (
-    "reply_id bigint, note_id bigint, replied_at timestamp_ntz, http_status int, reply string, "
-    "failure string"
+    "note_id bigint, replied_at timestamp_ntz, http_status int, reply string, failure string"
 )
 NOT_CONFIGURED = "not_configured"
+TIMEOUT = "timeout"
+TIMEOUT_SECONDS = 30.0
 
 _SETTING_PREFIX = "spark.caseloom.chat."
 
 
+class Service(Protocol):
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """One row of CALL_SCHEMA per request; a failed call is recorded and stops nothing."""
+
+
+class NoService:
+    """Stands in where no service is configured: every request fails at once."""
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        now = F.expr("convert_timezone('UTC', localtimestamp()) AS replied_at")
+        failed = requests.select("note_id", now, F.lit(NOT_CONFIGURED).alias("failure"))
+        return failed.to(StructType.fromDDL(CALL_SCHEMA))
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Replays a table of past replies, to repeat a run without calling anyone.
+
+    A request gets its note's earliest reply, usable or not, unless that came after the timeout.
+    """
+
+    replies: DataFrame
+    timeout_seconds: float = TIMEOUT_SECONDS
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        earliest = F.min(F.struct("replied_at", "reply_id", "http_status", "reply")).alias("first")
+        own = narrowed_to(self.replies, requests.select("note_id")).groupBy("note_id").agg(earliest)
+        deadline = F.expr(f"received_at + INTERVAL '{self.timeout_seconds:f}' SECOND")
+        is_late = F.col("first.replied_at") > deadline
+        failure = (
+            F.when(is_late, TIMEOUT)
+            .when(F.isnull("first.http_status"), "connection_error")
+            .when(F.col("first.http_status") >= 400, "http_error")
+            .when(F.isnull("first.reply"), "unreadable_response")
+        )
+        return requests.join(own, "note_id", "left").select(
+            "note_id",
+            F.least("first.replied_at", deadline).alias("replied_at"),
+            F.when(~is_late, F.col("first.http_status")).alias("http_status"),
+            F.when(~is_late, F.col("first.reply")).alias("reply"),
+            failure.alias("failure"),
+        )
+
+
 @dataclass(frozen=True)
 class ChatService:
-    """Where and how to call. At most ``n_tasks * calls_per_task`` calls are open at a time."""
+    """Where and how to call. At most ``n_tasks * calls_per_task`` calls are open at a time.
+
+    Without ``n_tasks``, there is a task for each core of the cluster.
+    """
 
     url: str
     model: str
     token: str | None = field(default=None, repr=False)
     ca_file: str | None = None
-    timeout_seconds: float = 30.0
-    n_tasks: int = 8
+    timeout_seconds: float = TIMEOUT_SECONDS
+    n_tasks: int | None = None
     calls_per_task: int = 8
 
     @classmethod
@@ -57,10 +107,25 @@ class ChatService:
             model=setting("model"),
             token=setting("token"),
             ca_file=setting("caFile"),
-            n_tasks=int(setting("tasks") or cls.n_tasks),
+            n_tasks=int(setting("tasks")) if setting("tasks") else None,
             calls_per_task=int(setting("callsPerTask") or cls.calls_per_task),
         )
 
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The calls are made whenever the result is computed, so store it before using it."""
+        spark, schema = requests.sparkSession, StructType.fromDDL(CALL_SCHEMA)
+        arrow_schema = to_arrow_schema(schema)
+
+        def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(self.calls_per_task) as pool:
+                for batch in batches:
+                    calls = pool.map(partial(_call, self), batch.to_pylist())
+                    yield pa.RecordBatch.from_pylist(list(calls), arrow_schema)
+
+        ship_package(spark)
+        n_tasks = self.n_tasks or spark.sparkContext.defaultParallelism
+        return requests.repartition(n_tasks, "note_id").mapInArrow(call_all, schema)
+
     def post(self, body: bytes) -> tuple[int, bytes]:
         """Send one request body, and return the response's status and body."""
         endpoint = f"{self.url.rstrip('/')}/chat/completions"
@@ -81,33 +146,6 @@ def _tls_context(ca_file: str | None) -> ssl.SSLContext:
     return ssl.create_default_context(cafile=ca_file)
 
 
-def call_service(requests: DataFrame, service: ChatService | None) -> DataFrame:
-    """One row of CALL_SCHEMA per request; a failed call is recorded and stops nothing.
-
-    The calls are made whenever the result is computed, so store it before using it. A reply takes
-    its note's id as ``reply_id``. Without a service, every request fails as not configured.
-    """
-    schema = StructType.fromDDL(CALL_SCHEMA)
-    if service is None:
-        return requests.select(
-            F.col("note_id").alias("reply_id"),
-            "note_id",
-            F.expr("convert_timezone('UTC', localtimestamp()) AS replied_at"),
-            F.lit(NOT_CONFIGURED).alias("failure"),
-        ).to(schema)
-
-    arrow_schema = to_arrow_schema(schema)
-
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(service.calls_per_task) as pool:
-            for batch in batches:
-                calls = pool.map(partial(_call, service), batch.to_pylist())
-                yield pa.RecordBatch.from_pylist(list(calls), arrow_schema)
-
-    ship_package(requests.sparkSession)
-    return requests.repartition(service.n_tasks, "note_id").mapInArrow(call_all, schema)
-
-
 def _call(service: ChatService, request: dict) -> dict:
     body = {
         "model": service.model,
@@ -122,8 +160,8 @@ def _call(service: ChatService, request: dict) -> dict:
         outcome = _read_response(*service.post(json.dumps(body).encode()))
     except (OSError, HTTPException) as error:
         outcome = {"failure": _kind_of_failure(error)}
-    note_id, now = request["note_id"], datetime.now(UTC).replace(tzinfo=None)
-    return {"reply_id": note_id, "note_id": note_id, "replied_at": now} | outcome
+    now = datetime.now(UTC).replace(tzinfo=None)
+    return {"note_id": request["note_id"], "replied_at": now} | outcome
 
 
 def _read_response(status: int, body: bytes) -> dict:
@@ -141,5 +179,5 @@ def _read_response(status: int, body: bytes) -> dict:
 def _kind_of_failure(error: Exception) -> str:
     cause = error.reason if isinstance(error, urllib.error.URLError) else error
     if isinstance(cause, TimeoutError):
-        return "timeout"
+        return TIMEOUT
     return "tls_error" if isinstance(cause, ssl.SSLError) else "connection_error"

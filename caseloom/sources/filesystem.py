@@ -2,10 +2,10 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import compress
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
@@ -31,17 +31,30 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         raise FileNotFoundError(f"Folder not found: {folder}")
     entries = system.listStatus(location)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+    is_file = ("; isDirectory=false;" in described for described in _as_texts(spark, entries))
+    return sorted(compress(_names(spark, entries), is_file))
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of all that is in ``folder``, fetched at once; none if it does not exist."""
+    """Sorted names of all that is in ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    return sorted(_names(spark, system.listStatus(location))) if system.exists(location) else []
+
+
+def _names(spark: SparkSession, entries: JavaObject) -> list[str]:
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    return [path.rpartition("/")[2] for path in _as_texts(spark, paths)]
+
+
+def _as_texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The elements of a Java array, fetched in one call instead of several for each."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
@@ -81,9 +94,3 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
-
-
-def discard_checkpoint(spark: SparkSession, superseded: RDD) -> None:
-    """Remove the files that checkpointing this RDD wrote, once nothing depends on them."""
-    system, location = _locate(spark, superseded.getCheckpointFile())
-    system.delete(location, True)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caseloom.operators.joins import narrowed_to
 from caseloom.sources import filesystem
 
 _LAYOUT_FILE = "_layout.json"
@@ -152,11 +153,13 @@ class AppendTable(GrowingTable):
 class KeyedTable(GrowingTable):
     """A table with one row per key, updated by labelled batches of new and changed rows.
 
-    An update writes only its own rows, and a reader takes each key's newest. Once
-    ``compact_after`` updates have piled up, the whole table is written out again as the new base.
+    An update writes only its own rows, and a reader takes each key's newest. Once more than
+    ``compact_after`` versions have piled up, the newest are merged into one. An older version joins
+    that merge only if it is no larger than all of them together, so small batches never cause the
+    bulk of the table to be written again.
     """
 
-    _BASE = "compacted"
+    _MERGED_FROM = "merged from "
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
         super().__init__(spark, path)
@@ -164,20 +167,41 @@ class KeyedTable(GrowingTable):
         self.compact_after = compact_after
 
     def labels(self) -> list[str]:
-        return [version.label for version in self.versions() if version.label != self._BASE]
+        return [version.label for version in self._batches()]
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge ``rows``, which are unique by key. Merging the same rows again changes nothing."""
         self._write(rows, label)
-        if len(self._live_versions()) > self.compact_after:
-            self._write(self.read(), self._BASE)
-
-    def read(self) -> DataFrame:
-        base, *updates = self._live_versions()
-        rows = read_rows(self.spark, base.path).drop("_version")
+        live = self._live_versions()
+        if len(live) > self.compact_after:
+            sizes = [filesystem.size_in_bytes(self.spark, version.path) for version in live]
+            fitting = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            if merged := live[next(fitting, len(live)) :]:
+                self._write(self._newest_rows(merged), f"{self._MERGED_FROM}{merged[0].number}")
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or just those with a key in ``only``; no other row is shuffled then."""
+        return self._newest_rows(self._live_versions(), only)
+
+    def read_since(self, label: str) -> DataFrame:
+        """The current rows of the keys that the batch ``label``, or a later one, changed."""
+        return self._newest_rows(self._batches()[self.labels().index(label) :])
+
+    def superseded_versions(self) -> list[Version]:
+        """The versions that no reader opens any more, whose folders the owner may remove."""
+        live = set(self._live_versions())
+        return [version for version in self.versions() if version not in live]
+
+    def _newest_rows(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+        def rows_of(*some: Version) -> DataFrame:
+            rows = read_rows(self.spark, *(version.path for version in some))
+            return rows if only is None else narrowed_to(rows, only.select(self.key))
+
+        base, *updates = versions
+        rows = rows_of(base).drop("_version")
         if not updates:
             return rows
-        changes = read_rows(self.spark, *(update.path for update in updates))
+        changes = rows_of(*updates)
         newest = changes.groupBy(self.key).agg(
             F.max_by(F.struct(*rows.columns), "_version").alias("row")
         )
@@ -188,7 +212,14 @@ class KeyedTable(GrowingTable):
         with self.new_version(label) as version:
             write_rows(rows.withColumn("_version", F.lit(version.number)), version.path)
 
+    def _batches(self) -> list[Version]:
+        return [one for one in self.versions() if not one.label.startswith(self._MERGED_FROM)]
+
     def _live_versions(self) -> list[Version]:
-        versions = self.versions() or [self.latest()]
-        bases = [at for at, version in enumerate(versions) if version.label == self._BASE]
-        return versions[max(bases, default=0) :]
+        live: list[Version] = []
+        for version in self.versions() or [self.latest()]:
+            if version.label.startswith(self._MERGED_FROM):
+                first_merged = int(version.label.removeprefix(self._MERGED_FROM))
+                live = [older for older in live if older.number < first_merged]
+            live.append(version)
+        return live

@@ -5,57 +5,88 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.literals import constant_array
 from caseloom.models.registry import SeverityModel
 from caseloom.models.triage import triage_notes
 from caseloom.operators import notes as extraction
-from caseloom.session import materialize
+from caseloom.operators.joins import narrowed_to
+from caseloom.session import materialize, scratch_scope
+from caseloom.sources import filesystem
+from caseloom.sources.chat_service import TIMEOUT_SECONDS
 from caseloom.sources.stored import AppendTable, KeyedTable
-from caseloom.streaming.job import StreamJob, appending, first_arrivals
+from caseloom.streaming.job import StreamJob, first_arrivals
 
-REPLY_TIMEOUT_SECONDS = 30
 DECISION_SCHEMA = "note_id bigint, source string, reply_id bigint, wait_seconds double"
 
 _MICROSECONDS = 1_000_000
+_MICROSECONDS_PER_DAY = 86_400 * _MICROSECONDS
 _SALTS = 16
 
 
 def triage_on_arrival(
     notes: DataFrame, replies: DataFrame, model: SeverityModel, folder: str
 ) -> StreamJob:
-    """Score each note of a stream once. ``replies`` is a whole table, and is read right away."""
-    reply_records = materialize(extraction.first_reply_records(replies))
+    """Score each note of a stream once. Only the ``replies`` to a batch's notes are parsed."""
+    spark = notes.sparkSession
+    table = AppendTable(spark, f"{folder}/table")
+
+    def verdicts_on(some: DataFrame) -> DataFrame:
+        records = extraction.first_reply_records(narrowed_to(replies, some.select("note_id")))
+        verdicts = triage_notes(model, extraction.extract(some, records))
+        return verdicts.drop("model_name", "extracted_fields")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            table.append(verdicts_on(materialize(batch)), str(batch_id))
+
+    def read_verdicts() -> DataFrame:
+        if table.versions():
+            return table.read()
+        return verdicts_on(spark.createDataFrame([], notes.schema))
+
     new_notes = first_arrivals(extraction.skip_blank(notes), "note_id")
-    verdicts = triage_notes(model, extraction.extract(new_notes, reply_records))
-    return appending(verdicts.drop("model_name", "extracted_fields"), folder)
+    return StreamJob(spark, new_notes.writeStream.foreachBatch(score), folder, read_verdicts)
 
 
 def match_replies(
     notes: DataFrame,
     replies: DataFrame,
     folder: str,
-    timeout_seconds: float = REPLY_TIMEOUT_SECONDS,
+    timeout_seconds: float = TIMEOUT_SECONDS,
 ) -> StreamJob:
     """Keep one decision per note: its first usable reply within the timeout, or else the rules.
 
     Only timestamps count, never arrival. So a note is decided at once, and decided again when a
     reply to it comes. Ids and times of all arrivals are kept in a table rather than in the state
-    of a stream join, which would hold every reply to one note in a single task.
+    of a stream join, which would hold every reply to one note in a single task. That table has a
+    folder per day, and a batch opens only the days that it touches.
     """
     spark = notes.sparkSession
-    arrivals = AppendTable(spark, f"{folder}/arrivals")
+    arrivals = f"{folder}/arrivals"
     decisions = KeyedTable(spark, f"{folder}/table", ["note_id"])
     timeout = round(timeout_seconds * _MICROSECONDS)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        new = arrivals.append(batch.distinct(), str(batch_id))
-        earliest, latest = new.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
-        # A decision can change only for a note up to one timeout before something new. The bounds
-        # let the scan skip the files of other times.
-        nearby = arrivals.read().where(F.col("at").between(earliest - timeout, latest + timeout))
-        affected = nearby.where(F.isnull("reply_id") & (F.col("at") <= latest))
-        affected = affected.join(new.select("note_id").distinct(), "note_id", "semi")
-        decided = _first_in_time(affected, nearby.where("reply_id IS NOT NULL"), timeout)
-        decisions.upsert(decided, str(batch_id))
+        with scratch_scope(spark):
+            new = materialize(batch.distinct())
+            # A batch that is run again adds its rows twice, which changes no decision.
+            by_day = new.withColumn("day", _day_of("at")).hint("rebalance", "day")
+            by_day.write.partitionBy("day").mode("append").parquet(arrivals)
+
+            # A new reply concerns notes up to one timeout before it, and those their own replies.
+            reach = F.sequence(_day_of(f"at - {timeout}"), _day_of(f"at + {timeout}"))
+            days = [row[0] for row in new.select(F.explode(reach)).distinct().collect()]
+            stored = set(filesystem.entry_names(spark, arrivals))
+            paths = [f"{arrivals}/day={day}" for day in days if f"day={day}" in stored]
+            nearby = spark.read.schema(new.schema).parquet(*paths)
+            own = materialize(narrowed_to(nearby, new.select("note_id")))
+
+            # A note whose wait runs into a day that was not opened got nothing new that can count.
+            waiting_days = F.sequence(_day_of("at"), _day_of(f"at + {timeout}"))
+            is_covered = F.size(F.array_except(waiting_days, constant_array(days))) == 0
+            affected = own.where(F.isnull("reply_id") & is_covered)
+            decided = _first_in_time(affected, own.where("reply_id IS NOT NULL"), timeout)
+            decisions.upsert(decided, str(batch_id))
 
     received = extraction.skip_blank(notes).select("note_id", _instant("received_at"))
     usable = extraction.usable_replies(replies)
@@ -65,6 +96,10 @@ def match_replies(
     return StreamJob(spark, events.writeStream.foreachBatch(decide), folder, read_decisions)
 
 
+def _day_of(instant: str) -> Column:
+    return F.expr(f"int(({instant}) div {_MICROSECONDS_PER_DAY})")
+
+
 def _instant(timestamp: str) -> Column:
     """A timestamp without a zone as ``at``, in microseconds; the session's zone plays no part."""
     since_epoch = F.expr(f"CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01' AS INTERVAL SECOND)")

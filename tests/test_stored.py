@@ -1,11 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from caseloom import session
 from caseloom.session import small_frame
 from caseloom.sources import stored
-from tests.support import assert_same_rows, by_key, column
+from tests.support import assert_same_rows, by_key, column, rows_moved
 
 
 def test_an_unfinished_version_is_never_read(spark, tmp_path):
@@ -57,6 +59,33 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_pat
     assert len(table.versions()) == 5
 
 
+def test_small_batches_are_merged_among_themselves_and_never_into_a_large_base(spark, tmp_path):
+    table = stored.KeyedTable(spark, str(tmp_path), ["id"], compact_after=3)
+    table.upsert(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"), "history")
+    with rows_moved(spark) as moved:
+        for batch in range(6):
+            table.upsert(
+                small_frame(spark, [(batch % 2, batch)], "id long, value long"), str(batch)
+            )
+    assert moved["written"] < 20
+    assert table.read().count() == 50_000
+    assert sorted(map(tuple, table.read(only=spark.range(2)).collect())) == [(0, 4), (1, 5)]
+    assert [version.label for version in table.superseded_versions()][:3] == ["0", "1", "2"]
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    def build():
+        made.extend(session.run_together(spark, [lambda: session.materialize(before)]))
+        return made[0]
+
+    before, made = session.materialize(spark.range(3)), []
+    result = session.materialize_only(spark, build)
+    assert (exists(before), exists(made[0]), result.count()) == (True, False, 3)
+
+
 def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
     session.shared_dir(spark)
     configured = spark.newSession()

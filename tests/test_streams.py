@@ -10,7 +10,7 @@ from caseloom.sources.stored import KeyedTable
 from caseloom.sources.tables import REPORT_FAMILIES, stream_table
 from caseloom.streaming import reports
 from tests.awkward_tables import TABLES, at
-from tests.support import add_rows, assert_same_rows, by_key, column, run_sql
+from tests.support import add_rows, assert_same_rows, by_key, column, rows_moved, run_sql
 
 STREAMS = {
     streams.stream_case_table: (REPORT_FAMILIES, cases_sql.CASE_TABLE),
@@ -70,6 +70,21 @@ def test_a_reply_counts_whether_it_arrives_before_or_after_its_note(spark, tmp_p
     assert sorted(map(tuple, found.collect())) == [(1, "llm", 10, 30.0), (2, "llm", 20, 30.0)]
 
 
+@pytest.mark.parametrize("job", [streams.stream_reply_timeout, streams.stream_score_notes])
+def test_a_small_late_batch_of_notes_does_not_move_the_history(uncoalesced, tmp_path, job):
+    add_rows(tmp_path, "production_model", TABLES["production_model"])
+    for numbers in (range(3000), [5000]):
+        add_rows(tmp_path, "clinical_notes", [(n, at(n % 30, 99), "text") for n in numbers])
+        add_rows(
+            tmp_path, "llm_replies", [(n, n, at(n % 30, 99), 200, '{"a": 1}') for n in numbers]
+        )
+        with rows_moved(uncoalesced) as moved:
+            found = job(uncoalesced, str(tmp_path), str(tmp_path / "out"))
+    assert found.where("source = 'llm'").count() == 3001
+    assert moved["shuffled"] < 100 and moved["written"] < 100
+    assert job is streams.stream_score_notes or moved["read"] < 1000
+
+
 def test_a_report_raises_one_alert_that_never_changes(uncoalesced, tmp_path):
     output = str(tmp_path / "out")
     add_rows(tmp_path, "outc", [(1, "LT", "25Q4", 1), (5, "OT", "25Q4", 2)])

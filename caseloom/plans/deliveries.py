@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.delimited import parse_id
-from caseloom.operators import reports
+from caseloom.operators import histories, reports
 from caseloom.plans.case_store import store_cases
 from caseloom.plans.reporting import log, report, watch
-from caseloom.session import output_or_new
+from caseloom.session import output_or_new, scratch_scope
 from caseloom.sources import extract_files, filesystem
 from caseloom.sources.extract_files import FILE_COLUMNS, Delivery
 from caseloom.sources.stored import publish
 
+HISTORY_COLUMNS = {"INDI": ("primaryid", "indi_pt"), "RPSR": ("primaryid", "rpsr_cod")}
+
 
 def _read_family(spark: SparkSession, input_dir: str, family: str) -> DataFrame:
     delivery = Delivery.open(spark, input_dir, [family])
@@ -31,8 +33,9 @@ def scan_drug_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Convert the drug files, the largest family, to a table of the columns that are used."""
-    records, counts = watch(_read_family(spark, input_dir, "DRUG"), n_rows="count(*)")
-    stored = publish(records, output_or_new(spark, output_dir))
+    with scratch_scope(spark):
+        records, counts = watch(_read_family(spark, input_dir, "DRUG"), n_rows="count(*)")
+        stored = publish(records, output_or_new(spark, output_dir))
     report("scan_drug_files", counts.get)
     return stored
 
@@ -48,9 +51,8 @@ def scan_other_families(
     Each family's table is wide. They are returned together, as one row per line and column.
     """
     folder = output_or_new(spark, output_dir)
-    delivery = Delivery.open(spark, input_dir, families)
 
-    def store(family: str) -> DataFrame:
+    def store(delivery: Delivery, family: str) -> DataFrame:
         names = delivery.column_names(family)
         wide = publish(delivery.records(family, names, typed_ids=False), f"{folder}/{family}")
         # Header names can be any text, so the columns are addressed by position.
@@ -63,7 +65,9 @@ def scan_other_families(
             F.explode(by_name).alias("column_name", "value"),
         )
 
-    tall = reduce(DataFrame.unionByName, map(store, families))
+    with scratch_scope(spark):
+        opened = Delivery.open(spark, input_dir, families)
+        tall = reduce(DataFrame.unionByName, (store(opened, family) for family in families))
     return tall.select("file_name", "line_no", "column_name", "family", "value")
 
 
@@ -74,17 +78,34 @@ def ingest_quarter_files(
 
     The stored table also has each case's ``clinical_note``. A rerun replaces it.
     """
-    delivery = Delivery.open(spark, input_dir, list(FILE_COLUMNS))
-    delivery.require_columns(FILE_COLUMNS)
-    families = {name.lower(): delivery.records(name, FILE_COLUMNS[name]) for name in FILE_COLUMNS}
-    summaries = reports.summarise_reports(families, part="file_name")
-    cases, counts = store_cases(summaries, output_or_new(spark, output_dir), by_quarter=False)
-    n_read = delivery.count_records(list(FILE_COLUMNS))
-    rows_read = {f"n_{family.lower()}_rows": n_rows for family, n_rows in n_read.items()}
-    report("ingest_quarter_files", rows_read | counts)
+    with scratch_scope(spark):
+        delivery = Delivery.open(spark, input_dir, list(FILE_COLUMNS))
+        delivery.require_columns(FILE_COLUMNS)
+        families, lines_read = {}, {}
+        for name, columns in FILE_COLUMNS.items():
+            records = delivery.ordered_records(name, columns)
+            families[name.lower()], lines_read[name] = watch(records, n="count(*)")
+        summaries = reports.summarise_reports(families, part="file_name")
+        cases, counts = store_cases(summaries, output_or_new(spark, output_dir), by_quarter=False)
+    without_headers = {
+        f"n_{name.lower()}_rows": lines.get["n"] - len(delivery.file_names(name))
+        for name, lines in lines_read.items()
+    }
+    report("ingest_quarter_files", without_headers | counts)
     return cases.drop("clinical_note")
 
 
+def case_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each case's indications and report sources, and a comorbidity flag that rests on them."""
+    needed = {name: FILE_COLUMNS[name] for name in ("DEMO", "OUTC")} | HISTORY_COLUMNS
+    delivery = Delivery.open(spark, input_dir, list(needed))
+    delivery.require_columns(needed)
+    read = {name: HISTORY_COLUMNS.get(name, ["primaryid"]) for name in needed}
+    return histories.case_histories(
+        **{name.lower(): delivery.ordered_records(name, columns) for name, columns in read.items()}
+    )
+
+
 def audit_extract_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -103,27 +124,29 @@ def audit_extract_files(
         "long": F.expr("size(fields) > n_columns"),
         "bad_id": parse_id(extract_files.field_text(0)).isNull(),
     }
-    reasons = F.array(*(F.when(is_faulty, reason) for reason, is_faulty in faults.items()))
-    damaged = publish(
-        delivery.data_lines(["primaryid"])
-        .select("file_name", "line_no", F.explode(reasons).alias("reason"), "line")
-        .where("reason IS NOT NULL"),
-        output_or_new(spark, output_dir),
+    reasons = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
+    lines = extract_files.data_lines(
+        delivery.lines(["primaryid"]).withColumn("reasons", reasons),
+        F.col("reasons"),
+        F.expr("IF(size(reasons) > 0, line, NULL) AS line"),
     )
+    damaged = lines.select("file_name", "line_no", F.explode("reasons").alias("reason"), "line")
+    publish(damaged, output_or_new(spark, output_dir))
 
-    damage = damaged.groupBy("file_name").agg(
-        *(F.expr(f"count_if(reason = '{reason}') AS n_{reason}") for reason in faults)
+    counts = lines.groupBy("file_name").agg(
+        F.count("*").alias("n_rows"),
+        *(F.count_if(F.array_contains("reasons", name)).alias(f"n_{name}") for name in faults),
     )
     audited = (
-        delivery.files()
-        .join(damage, "file_name", "left")
+        delivery.headers.join(counts, "file_name", "left")
+        .fillna(0)
         .select(
             "file_name",
             extract_files.family_of(list(FILE_COLUMNS)).alias("family"),
             F.size("header").alias("n_columns"),
             extract_files.missing_columns(FILE_COLUMNS).alias("missing_columns"),
             "n_rows",
-            *(F.expr(f"coalesce(n_{reason}, 0) AS n_{reason}") for reason in faults),
+            *(f"n_{name}" for name in faults),
         )
     )
     return extract_files.names_frame(spark, found).join(audited, "file_name", "left")

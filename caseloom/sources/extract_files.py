@@ -1,20 +1,21 @@
 """Reading a delivery: a folder of Latin-1, ``$``-separated files, each with its own header.
 
-A family is the files named ``FAMILY*.txt``. All of them are read in one splittable text scan, so
-neither a very large file nor very many files are a problem, and no line is shuffled. Headers and
-line numbers reach the lines through a side table with one row per block of a file.
+A family is the files named ``FAMILY*.txt``. First the executors read just the first line of every
+file, so a bad header is found before anything else is read or written. Then a family is one
+splittable text scan that splits each line and keeps the wanted fields. No line is shuffled or
+copied, and neither a very large file nor very many files are a problem.
 """
 
-from collections.abc import Sequence
-from functools import cached_property
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from caseloom.functions import delimited
 from caseloom.functions.planning import computed_once
-from caseloom.session import materialize, new_scratch_dir, small_frame
+from caseloom.operators.joins import is_small, look_up
+from caseloom.session import materialize, small_frame
 from caseloom.sources import filesystem
 from caseloom.sources.tables import REPORT_COLUMNS
 
@@ -22,10 +23,16 @@ from caseloom.sources.tables import REPORT_COLUMNS
 FILE_COLUMNS = {family.upper(): columns for family, columns in REPORT_COLUMNS.items()}
 ID_COLUMNS = ("primaryid", "caseid")
 
-MAX_BROADCAST_BYTES = 256 * 2**20
-_BYTES_PER_ROW = 64
+# The name comes percent-encoded, but with plus signs as they are.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
 _BLOCK = ["file_name", "block_start"]
 _NAMES_IN_MESSAGE = 50
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": str(2**42),
+    "spark.sql.files.openCostInBytes": str(2**42),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 def in_family(file_name: str, family: str) -> bool:
@@ -46,43 +53,60 @@ def _describe_files(names: Sequence[str]) -> str:
     return f"{shown} and {hidden} more" if hidden > 0 else shown
 
 
-def scan_text(
-    reader: DataFrameReader | DataStreamReader, folder: str, families: Sequence[str]
-) -> DataFrame:
-    """The undecoded lines of the families' files, each with its file and block."""
-    pattern = f"{{{','.join(families)}}}*.txt"
-    return reader.text(folder, lineSep="\n", pathGlobFilter=pattern).selectExpr(
-        # The name comes percent-encoded, but with plus signs as they are.
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS block_start",
-        "CAST(value AS BINARY) AS content",
+def _scan(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
+    """Every ``line`` of the files. ``position`` rises by one a line within a block of a file."""
+    if not file_names:
+        return small_frame(
+            spark, [], "file_name string, block_start long, position long, line string"
+        )
+    literal_names = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in file_names)
+    lines = spark.read.text([f"{folder}/{name}" for name in literal_names], lineSep="\n")
+    text = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    return lines.select(
+        F.expr(FILE_NAME),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace(text, r"\r\z", "").alias("line"),
+    )
+
+
+def _first_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> dict[str, str]:
+    """The first line of each file that has one.
+
+    Each task gets one file, a limit ends it after its first row, and an observation below the limit
+    sees that row of every task.
+    """
+    by_file = spark.newSession()
+    wanted = spark.conf.getAll | _ONE_FILE_PER_TASK
+    for name, value in wanted.items() - by_file.conf.getAll.items():
+        by_file.conf.set(name, value)
+    seen = Observation()
+    lines = _scan(by_file, folder, file_names)
+    gathered = F.collect_list(F.struct("block_start", "position", "file_name", "line")).alias(
+        "rows"
     )
+    if not lines.observe(seen, gathered).limit(1).count():
+        return {}
+    return {row.file_name: row.line for row in sorted(seen.get["rows"], reverse=True)}
 
 
 class Delivery:
-    """The lines of whole files, as ``scan_text`` gives them, ready to be read by column name.
+    """Some files of a folder, ready to be read by column name.
 
-    ``file_names`` are the files that were scanned, if known; an empty file leaves no other trace.
-    The lines are staged in the new folder ``scratch``.
+    ``headers`` has every file's ``file_name`` and its ``header``, as a list of names.
     """
 
-    def __init__(self, scanned: DataFrame, scratch: str, file_names: Sequence[str] = ()):
-        self._spark = scanned.sparkSession
-        self._scratch = scratch
-        self._file_names = file_names
-        line = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\r\z", "")
-        # A task reads a block in order, so the ids are consecutive within it. They are stored
-        # because a second scan may cut the files into other blocks.
-        position = F.monotonically_increasing_id()
-        lines = scanned.select(*_BLOCK, position.alias("position"), line.alias("line"))
-        flagged = lines.withColumn("has_text", F.col("line") != "")
-        self._lines = materialize(flagged, f"{scratch}/lines")
+    def __init__(self, spark: SparkSession, folder: str, file_names: Sequence[str]):
+        self._spark, self._folder, self._file_names = spark, folder, file_names
+        firsts = dict.fromkeys(file_names) | _first_lines(spark, folder, file_names)
+        lines = small_frame(spark, list(firsts.items()), "file_name string, header string")
+        self.headers = lines.withColumn("header", delimited.header_names(F.col("header")))
 
     @classmethod
     def open(
         cls, spark: SparkSession, folder: str, families: Sequence[str], allow_missing: bool = False
     ) -> "Delivery":
-        """Scan the families' files. Fails if the folder, or every file of a family, is missing."""
+        """The families' files. Fails if the folder, or every file of a family, is missing."""
         found = filesystem.file_names(spark, folder)
         absent = ", ".join(f"{family}*.txt" for family in absent_families(found, families))
         if absent and not allow_missing:
@@ -90,61 +114,12 @@ class Delivery:
                 f"No file matches {absent} in {folder}. Files found: {_describe_files(found)}"
             )
         names = [name for name in found if any(in_family(name, family) for family in families)]
-        return cls(scan_text(spark.read, folder, families), new_scratch_dir(spark, "files"), names)
-
-    @cached_property
-    def _blocks(self) -> DataFrame:
-        """Per block: the ``header``, the ``shift`` from position to line number, ``n_rows``."""
-        extents = self._lines.groupBy(_BLOCK).agg(
-            F.min("position").alias("position"),
-            F.count("*").alias("n_lines"),
-            F.count_if("has_text").alias("n_with_text"),
-        )
-        # One short row per file. A batch of a stream has at most MAX_FILES_PER_BATCH files.
-        starts = extents.where("block_start = 0").select("position")
-        if len(self._file_names) * _BYTES_PER_ROW <= MAX_BROADCAST_BYTES:
-            starts = F.broadcast(starts)
-        headers = (
-            self._lines.where("block_start = 0")
-            .join(starts, "position", "semi")
-            .select("file_name", delimited.header_names(F.col("line")).alias("header"))
-        )
-        in_file = Window.partitionBy("file_name").orderBy("block_start")
-        blocks = extents.join(headers, "file_name").select(
-            *_BLOCK,
-            "header",
-            (F.sum("n_lines").over(in_file) - F.expr("n_lines + position - 1")).alias("shift"),
-            F.expr("n_with_text - int(block_start = 0 AND size(header) > 0) AS n_rows"),
-        )
-        return materialize(blocks, f"{self._scratch}/blocks")
-
-    @cached_property
-    def _blocks_fit_in_memory(self) -> bool:
-        text_bytes = "length(file_name) + 16 * size(header) + length(array_join(header, ''))"
-        n_bytes = self._blocks.selectExpr(f"sum({_BYTES_PER_ROW} + {text_bytes})").first()[0]
-        return (n_bytes or 0) <= MAX_BROADCAST_BYTES
-
-    def files(self) -> DataFrame:
-        """Every file's ``file_name``, ``header`` as a list of names, and ``n_rows`` of data."""
-        listed = names_frame(self._spark, self._file_names)
-        return (
-            self._blocks.unionByName(listed, allowMissingColumns=True)
-            .groupBy("file_name")
-            .agg(
-                F.expr("coalesce(max(header), array()) AS header"),
-                F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
-            )
-        )
-
-    def count_records(self, families: Sequence[str]) -> dict[str, int]:
-        own_rows = (F.when(_is_of(family), F.col("n_rows")).otherwise(0) for family in families)
-        return dict(zip(families, self._blocks.select(*map(F.sum, own_rows)).first()))
+        return cls(spark, folder, names)
 
-    def require_columns(self, needed: dict[str, Sequence[str]]) -> None:
+    def require_columns(self, needed: Mapping[str, Sequence[str]]) -> None:
         """Fail if a file lacks one of the columns that ``needed`` lists for its family."""
         lacking = (
-            self.files()
-            .select("file_name", missing_columns(needed).alias("missing"))
+            self.headers.select("file_name", missing_columns(needed).alias("missing"))
             .where("size(missing) > 0")
             .orderBy("file_name")
             .take(_NAMES_IN_MESSAGE)
@@ -153,51 +128,83 @@ class Delivery:
             details = "; ".join(f"{row.file_name} lacks {row.missing}" for row in lacking)
             raise ValueError(f"Extract files lack needed columns: {details}")
 
+    def file_names(self, family: str = "") -> list[str]:
+        return [name for name in self._file_names if name.startswith(family)]
+
     def column_names(self, family: str) -> list[str]:
         """Every column that some file of the family has, sorted."""
-        own = self._blocks.where(_is_of(family))
+        own = self.headers.where(_is_of(family))
         return sorted(row[0] for row in own.select(F.explode("header")).distinct().collect())
 
-    def data_lines(self, columns: Sequence[str], family: str = "") -> DataFrame:
-        """The non-empty lines after line 1, split into ``fields``; see ``field_text``."""
-        own = _is_of(family)
+    def lines(self, columns: Sequence[str], family: str = "") -> DataFrame:
+        """Every ``line`` split into ``fields``, of which ``field_text`` finds ``columns``."""
         places = F.array(*(F.array_position("header", name) - 1 for name in columns))
-        blocks = self._blocks.where(own).select(
-            *_BLOCK,
-            "shift",
+        layouts = self.headers.where(_is_of(family)).select(
+            "file_name",
             F.size("header").alias("n_columns"),
             places.cast("array<int>").alias("places"),
         )
-        # Joined by block rather than by file, no key is large even if the lines must be shuffled.
-        return (
-            self._lines.where(own & F.col("has_text"))
-            .join(F.broadcast(blocks) if self._blocks_fit_in_memory else blocks, _BLOCK)
-            .selectExpr("file_name", "position + shift AS line_no", "line", "n_columns", "places")
-            .where("line_no > 1")
-            .withColumn("fields", computed_once(delimited.split_fields(F.col("line"))))
-        )
+        scanned = _scan(self._spark, self._folder, self.file_names(family))
+        fields = computed_once(delimited.split_fields(F.col("line")))
+        return look_up(scanned, layouts, "file_name", "line").withColumn("fields", fields)
+
+    def ordered_records(self, family: str, columns: Sequence[str]) -> DataFrame:
+        """The named columns of the non-empty lines, with nothing staged.
+
+        ``line_no`` only orders the lines of a ``file_name``. Header lines are among them; their
+        ``primaryid`` is null, like that of any line without a readable one.
+        """
+        order = F.struct("block_start", "position").alias("line_no")
+        lines = self.lines(columns, family).where("line != ''")
+        return _named(lines.select("file_name", order, *_field_texts(columns)), columns, True)
 
     def records(self, family: str, columns: Sequence[str], typed_ids: bool = True) -> DataFrame:
         """``file_name``, ``line_no`` and the named columns; what a line or file lacks is null."""
-        texts = self.data_lines(columns, family).select(
-            "file_name", "line_no", *(field_text(k).alias(f"_{k}") for k in range(len(columns)))
-        )
+        texts = data_lines(self.lines(columns, family), *_field_texts(columns))
+        return _named(texts, columns, typed_ids)
 
-        def value(k: int, name: str) -> Column:
-            text = F.col(f"_{k}")
-            if typed_ids and name in ID_COLUMNS:
-                return delimited.parse_id(text).alias(name)
-            free_name = f"{name}_filed" if name in ("file_name", "line_no") else name
-            return delimited.null_if_missing(text, name).alias(free_name)
 
-        return texts.select("file_name", "line_no", *(value(k, n) for k, n in enumerate(columns)))
+def data_lines(lines: DataFrame, *kept: Column) -> DataFrame:
+    """``file_name``, ``line_no`` and ``kept`` of the non-empty ``Delivery.lines`` after line 1.
+
+    A line's number needs the sizes of all earlier blocks, and a second scan may cut the files into
+    other blocks. So ``kept``, and nothing else of a line, is staged.
+    """
+    staged = materialize(lines.select(*_BLOCK, "position", F.expr("line != '' AS has_text"), *kept))
+    extents = staged.groupBy(_BLOCK).agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    n_up_to_block = F.sum("n").over(Window.partitionBy("file_name").orderBy("block_start"))
+    shift = (n_up_to_block - F.expr("n + first - 1")).alias("shift")
+    shifts = materialize(extents.select(*_BLOCK, shift))
+    # Joined by block rather than by file, no key is large even if the lines must be shuffled.
+    return (
+        staged.where("has_text")
+        .join(F.broadcast(shifts) if is_small(shifts) else shifts, _BLOCK)
+        .selectExpr("file_name", "position + shift AS line_no", *lines.select(*kept).columns)
+        .where("line_no > 1")
+    )
 
 
 def field_text(k: int) -> Column:
-    """In ``Delivery.data_lines(columns)``, the text of ``columns[k]``."""
+    """In ``Delivery.lines(columns)``, the text of ``columns[k]``."""
     return F.expr(f"get(fields, get(places, {k}))")
 
 
+def _field_texts(columns: Sequence[str]) -> list[Column]:
+    """Header names can be any text, so fields go by their number until the last step."""
+    return [field_text(k).alias(f"_{k}") for k in range(len(columns))]
+
+
+def _named(texts: DataFrame, columns: Sequence[str], typed_ids: bool) -> DataFrame:
+    def value(k: int, name: str) -> Column:
+        text = F.col(f"_{k}")
+        if typed_ids and name in ID_COLUMNS:
+            return delimited.parse_id(text).alias(name)
+        free_name = f"{name}_filed" if name in ("file_name", "line_no") else name
+        return delimited.null_if_missing(text, name).alias(free_name)
+
+    return texts.select("file_name", "line_no", *(value(k, n) for k, n in enumerate(columns)))
+
+
 def _is_of(family: str) -> Column:
     return F.col("file_name").startswith(family)
 
@@ -207,7 +214,7 @@ def family_of(families: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(_is_of(family), family) for family in families))
 
 
-def missing_columns(needed: dict[str, Sequence[str]]) -> Column:
+def missing_columns(needed: Mapping[str, Sequence[str]]) -> Column:
     """The columns, sorted, that the family of ``file_name`` needs and its ``header`` lacks."""
     family = family_of(list(needed))
     wanted = (F.when(family == name, F.lit(sorted(columns))) for name, columns in needed.items())

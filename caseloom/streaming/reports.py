@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.codes import SEVERE_OUTCOMES
 from caseloom.operators import reports
-from caseloom.session import run_together, scratch_root
-from caseloom.sources.extract_files import FILE_COLUMNS, Delivery, scan_text
-from caseloom.sources.filesystem import temporary_folder
+from caseloom.session import run_together, scratch_scope
+from caseloom.sources.extract_files import FILE_COLUMNS, FILE_NAME, Delivery
 from caseloom.sources.stored import AppendTable
 from caseloom.sources.tables import file_stream
 from caseloom.streaming.job import StreamJob, appending, first_arrivals, upserting
 
 # The columns that the tables of all four families have.
 _LINE_SCHEMA = "file_name string, line_no bigint, primaryid bigint"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def land_files(spark: SparkSession, landing_dir: str, folder: str) -> StreamJob:
@@ -27,15 +27,16 @@ def land_files(spark: SparkSession, landing_dir: str, folder: str) -> StreamJob:
     """
     tables = {family: AppendTable(spark, f"{folder}/{family}") for family in FILE_COLUMNS}
 
-    def load(scanned: DataFrame, batch_id: int) -> None:
-        with temporary_folder(spark, scratch_root(spark)) as scratch:
-            delivery = Delivery(scanned, scratch)
+    def store(delivery: Delivery, family: str, batch_id: int) -> None:
+        if delivery.file_names(family):
+            tables[family].append(delivery.records(family, FILE_COLUMNS[family]), str(batch_id))
+
+    def load(landed: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            # A batch has at most MAX_FILES_PER_BATCH names.
+            delivery = Delivery(spark, landing_dir, [row.file_name for row in landed.collect()])
             delivery.require_columns(FILE_COLUMNS)
-            appends = [
-                partial(tables[family].append, delivery.records(family, columns), str(batch_id))
-                for family, columns in FILE_COLUMNS.items()
-            ]
-            run_together(spark, appends)
+            run_together(spark, [partial(store, delivery, name, batch_id) for name in FILE_COLUMNS])
 
     def read_all() -> DataFrame:
         stored = (
@@ -44,8 +45,11 @@ def land_files(spark: SparkSession, landing_dir: str, folder: str) -> StreamJob:
         )
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
 
-    lines = scan_text(file_stream(spark), landing_dir, list(FILE_COLUMNS))
-    return StreamJob(spark, lines.writeStream.foreachBatch(load), folder, read_all)
+    listing = file_stream(spark).format("binaryFile").schema(_LISTING_SCHEMA)
+    files = listing.load(landing_dir, pathGlobFilter=f"{{{','.join(FILE_COLUMNS)}}}*.txt")
+    # Only the names stream; with its content left out, a file is not opened.
+    writer = files.selectExpr(FILE_NAME).writeStream.foreachBatch(load)
+    return StreamJob(spark, writer, folder, read_all)
 
 
 def maintain_cases(families: Mapping[str, DataFrame], folder: str) -> StreamJob:

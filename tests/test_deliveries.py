@@ -6,11 +6,21 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caseloom.operators import joins
 from caseloom.plans import cases_sql, deliveries, streams
 from caseloom.sources import extract_files
 from caseloom.sources.stored import read_published
 from tests import plain_files
-from tests.support import assert_same_rows, by_key, column, physical_plan, run_sql, settings
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    column,
+    on_every_write,
+    physical_plan,
+    rows_moved,
+    run_sql,
+    settings,
+)
 
 # Deliberately damaged files, made up for the tests.
 FILES = {
@@ -73,9 +83,9 @@ def test_lines_are_not_shuffled(spark, folder):
     assert "hashpartitioning" not in physical_plan(deliveries.scan_demo_files(spark, str(folder)))
 
 
-@pytest.mark.parametrize("broadcast_limit", [extract_files.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0])
 def test_random_bytes_in_many_blocks(uncoalesced, tmp_path, monkeypatch, reported, broadcast_limit):
-    monkeypatch.setattr(extract_files, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     generator = random.Random(3)
     pieces = [b"$", b"$", b'"', b'""', b"12", b"NA", b"x", b" ", b"\xc9", b"\xff", b"\x85", b"\\"]
     for name in ("DRUG1.txt", "DRUG2.txt"):
@@ -145,6 +155,47 @@ def test_a_file_without_a_needed_column_is_an_error(spark, folder, content):
         deliveries.ingest_quarter_files(spark, str(folder))
 
 
+def test_a_bad_header_is_found_without_reading_or_copying_the_lines(spark, folder):
+    (folder / "REAC25Q3.txt").write_bytes(b"primaryid$term\n" + b"1$some reaction\n" * 1000)
+    with rows_moved(spark) as moved, pytest.raises(ValueError, match="REAC25Q3.txt lacks"):
+        deliveries.ingest_quarter_files(spark, str(folder))
+    assert (moved["read"], moved["written"]) == (7, 0)
+
+
+def test_ingestion_stages_no_lines_and_a_scan_only_its_fields(spark, folder):
+    written = []
+    with on_every_write(lambda rows: written.append(rows.columns)):
+        deliveries.ingest_quarter_files(spark, str(folder))
+        assert [columns[-1] for columns in written] == ["clinical_note"]
+        deliveries.scan_drug_files(spark, str(folder))
+    assert not any({"line", "fields"} & set(columns) for columns in written)
+
+
+def test_ingestion_keeps_the_order_of_lines_across_blocks(uncoalesced, folder):
+    later_names = b"".join(b"4$drug %d$$$\n" % number for number in range(900, 0, -1))
+    (folder / "DRUG[2]{*}.txt").write_bytes(FILES["DRUG25Q1.txt"] + b"4$$$$\n" * 700 + later_names)
+    with settings(uncoalesced, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        found = by_key(deliveries.ingest_quarter_files(uncoalesced, str(folder)), "report_id")
+    assert found[4]["drug_name"] == "drug 900"
+
+
+def test_case_histories_worked_by_hand(spark, folder):
+    with pytest.raises(ValueError, match="INDI25Q1.txt lacks .*indi_pt"):
+        deliveries.case_history(spark, str(folder))
+    histories = {
+        "INDI25Q1.txt": b"primaryid$indi_pt\n1$ Gout\xa0\n1$\xc9TAT\n2$ \n2$N/A\n3$x\n9$x\nx$x",
+        "INDI25Q2.txt": b"INDI_PT$primaryid\r\ngout$1\r\nZoster$1\r\n",
+        "RPSR25Q1.txt": b"primaryid$rpsr_cod\n2$hp\n2$ HP\n2$HP\n4$\n",
+    }
+    for name, content in histories.items():
+        (folder / name).write_bytes(content)
+    assert sorted(map(tuple, deliveries.case_history(spark, str(folder)).collect())) == [
+        (1, ["gout", "zoster", "état"], [], 1),
+        (2, [], ["HP", "hp"], 0),
+        (4, [], [], 0),
+    ]
+
+
 def test_the_audit_reports_faults_instead_of_failing(spark, folder, tmp_path):
     (folder / "REAC_empty.txt").write_bytes(b"")
     (folder / "REAC_headless.txt").write_bytes(b"\n1$x\n")

@@ -64,7 +64,7 @@ _UNFENCED = stripped("regexp_replace(reply, '```(json)?', '', 'g')")
 _IS_LAX = r"""regexp_matches(
     regexp_replace(cleaned, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]'
 )"""
-_CHECKED_REPLIES = f"""
+CHECKED_REPLIES = f"""
     SELECT *, CASE
         WHEN http_status IS NULL THEN 'no_response'
         WHEN http_status >= 400 THEN 'http_error'
@@ -75,9 +75,9 @@ _CHECKED_REPLIES = f"""
         ELSE 'ok' END AS status
     FROM (SELECT DISTINCT *, {stripped(f"rtrim({_UNFENCED}, '`')")} AS cleaned FROM llm_replies)
 """
-USABLE_REPLIES = f"SELECT * FROM ({_CHECKED_REPLIES}) WHERE status = 'ok'"
+USABLE_REPLIES = f"SELECT * FROM ({CHECKED_REPLIES}) WHERE status = 'ok'"
 
-REPLY_STATUS = f"SELECT reply_id, note_id, cleaned, status FROM ({_CHECKED_REPLIES})"
+REPLY_STATUS = f"SELECT reply_id, note_id, cleaned, status FROM ({CHECKED_REPLIES})"
 
 _READ_AS = {
     "double": "number",

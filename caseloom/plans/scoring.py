@@ -4,14 +4,17 @@ That is the model promoted in ``model_dir`` or, without one, the ``production_mo
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseloom.models import evaluation
 from caseloom.models.registry import load_production_model
 from caseloom.models.triage import triage_cases, triage_notes
-from caseloom.operators import metrics, reports, review
-from caseloom.plans.inputs import entered_cases, extracted_notes, summarised
+from caseloom.operators import metrics, notes, reports, review
+from caseloom.plans.call_log import NOTES_PER_COMMIT, CallLog, configured_service
+from caseloom.plans.inputs import entered_cases, extracted_notes, received_notes, summarised
 from caseloom.plans.reporting import report, watch
 from caseloom.session import materialize, output_or_new
+from caseloom.sources.chat_service import NOT_CONFIGURED, TIMEOUT, RecordedService, Service
 from caseloom.sources.stored import publish
 from caseloom.sources.tables import read_table
 from caseloom.vocabulary import REVIEW_THRESHOLD
@@ -76,13 +79,53 @@ def score_notes(
     output_dir: str | None = None,
     model_dir: str | None = None,
     threshold: float = REVIEW_THRESHOLD,
+    replies_dir: str | None = None,
 ) -> DataFrame:
     """Store, for every clinical note, a predicted severity in percent and the fields behind it."""
     model = load_production_model(spark, data_dir, model_dir)
-    verdicts = triage_notes(model, extracted_notes(spark, data_dir), threshold)
+    verdicts = triage_notes(model, extracted_notes(spark, data_dir, replies_dir), threshold)
     return _store_verdicts("score_notes", verdicts, output_dir)
 
 
+def fetch_then_score_notes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    answers_from: str | Service = "recorded",
+    per_commit: int = NOTES_PER_COMMIT,
+) -> DataFrame:
+    """Ask the language model about each note, store its replies, and triage the notes from them.
+
+    ``answers_from`` is ``recorded``, which replays ``llm_replies``, or ``service``, which is the
+    one in the session's settings, or a service itself. A note whose call fails is read by the rules
+    and not sent again, not even by a rerun on the same ``output_dir``.
+    """
+    model = load_production_model(spark, data_dir, model_dir)
+    folder, received = output_or_new(spark, output_dir), received_notes(spark, data_dir)
+    calls = CallLog(spark, f"{folder}/calls")
+    was_sent = f"failure IS DISTINCT FROM '{NOT_CONFIGURED}'"
+    calls.fetch(received, _service(spark, data_dir, answers_from), was_sent, per_commit)
+
+    status = F.when(F.col("failure") == TIMEOUT, TIMEOUT).otherwise(F.col("status"))
+    statuses = notes.with_reply_status(calls.read()).select("note_id", status.alias("status"))
+    extracted = notes.extract(received, notes.first_reply_records(calls.read()))
+    verdicts = statuses.join(triage_notes(model, extracted), "note_id")
+    flat = verdicts.select("*", "extracted_fields.*")
+    shown = flat.drop("received_at", "model_name", "extracted_fields")
+    return _store_verdicts("fetch_then_score_notes", shown, f"{folder}/scored_notes")
+
+
+def _service(spark: SparkSession, data_dir: str, answers_from: str | Service) -> Service:
+    if answers_from == "recorded":
+        return RecordedService(read_table(spark, data_dir, "llm_replies"))
+    if answers_from == "service":
+        return configured_service(spark)
+    if isinstance(answers_from, str):
+        raise ValueError(f"Answers come from 'recorded' or 'service', not from {answers_from!r}")
+    return answers_from
+
+
 def probability_series(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from caseloom.plans import score_log_sql
 from caseloom.plans.cases_sql import FILED_REPORTS
 from caseloom.plans.features_sql import FIRST_ENTRIES, SEVERITY_CODE, with_features
-from caseloom.plans.notes_sql import NOTE_FIELDS_BY_ANY_SOURCE, NOTES_WITH_TEXT
+from caseloom.plans.notes_sql import CHECKED_REPLIES, NOTE_FIELDS_BY_ANY_SOURCE, NOTES_WITH_TEXT
 from caseloom.plans.score_log_sql import CLASS_NAME, PREDICTION, VERDICT, half_even
 from caseloom.vocabulary import FEATURES, NOTE_FIELDS
 
@@ -91,6 +91,23 @@ SCORED_NOTES = f"""
     FROM ({_scored(_NOTE_RECORDS)})
 """
 
+NOTES_SCORED_FROM_FIRST_ANSWERS = f"""
+    WITH answers AS (
+        SELECT *, coalesce(replied_at > received_at + INTERVAL 30 SECOND, false) AS is_late
+        FROM ({NOTES_WITH_TEXT}) LEFT JOIN ({CHECKED_REPLIES}) USING (note_id)
+        QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY replied_at, reply_id) = 1
+    )
+    SELECT note_id, if(is_late, 'timeout', coalesce(status, 'no_response')) AS status, source,
+        prediction, confidence, prob_mild, prob_moderate, prob_severe, needs_review,
+        unnest(extracted_fields)
+    FROM answers JOIN (
+        WITH llm_replies AS (
+            SELECT reply_id, note_id, replied_at, http_status, reply FROM answers WHERE NOT is_late
+        )
+        {SCORED_NOTES}
+    ) USING (note_id)
+"""
+
 PROBABILITY_SERIES = f"""
     SELECT note_id, class_name, bar_no, "percent", printf('%.1f%%', "percent") AS caption,
         class_name = prediction AS is_predicted

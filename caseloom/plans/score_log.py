@@ -1,12 +1,15 @@
 """Jobs that judge models by the probabilities they have logged in ``score_log``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions import predictions
 from caseloom.operators import metrics, roc
-from caseloom.session import materialize, output_or_new
-from caseloom.sources.stored import AppendTable, publish, publish_values
+from caseloom.operators.joins import look_up
+from caseloom.session import materialize, output_or_new, scratch_scope
+from caseloom.sources.stored import KeyedTable, publish, publish_values
 from caseloom.sources.tables import read_table
 from caseloom.vocabulary import PROBABILITIES, REVIEW_THRESHOLD
 
@@ -99,25 +102,28 @@ def model_comparison(
 
 
 def track_run_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[str] = ()
 ) -> DataFrame:
     """Keep a lasting table of metrics, with one run per model and month, and return it.
 
-    A run that the table has is never logged again or changed. All new runs are measured in one
-    scan, then added month by month. A metric that is undefined has no row.
+    It logs ``months``, written like 2026-01, or else all. A stored run is measured again only if
+    its number of scores has changed, as it does while a month is open, so a rerun on the same
+    scores writes nothing. A metric that is undefined has no row.
     """
     run = ["model_name", "run_month"]
-    table = AppendTable(spark, output_or_new(spark, output_dir))
-    scores = _judged(spark, data_dir, "scored_at").withColumn(
-        "run_month", F.trunc(F.to_date("scored_at"), "month")
-    )
+    table = KeyedTable(spark, output_or_new(spark, output_dir), run)
+    month = F.trunc(F.to_date("scored_at"), "month")
+    scores = _judged(spark, data_dir, "scored_at").withColumn("run_month", month).drop("scored_at")
+    if months:
+        scores = scores.where(F.date_format("run_month", "yyyy-MM").isin(*months))
+    changed = scores.groupBy(run).agg(F.count("*").alias("n_scores"))
     if table.versions():
-        scores = scores.join(table.read().select(run).distinct(), run, "left_anti")
-    measured = materialize(
-        metrics.headline_metrics(materialize(scores.drop("scored_at")), run)
-        .unpivot(run, metrics.HEADLINE_METRICS, "metric", "value")
-        .where("value IS NOT NULL")
-    )
-    for month in sorted(row.run_month for row in measured.select("run_month").distinct().collect()):
-        table.append(measured.where(F.col("run_month") == month))
-    return table.read_or_empty(measured.schema)
+        changed = changed.join(table.read(), [*run, "n_scores"], "left_anti")
+
+    with scratch_scope(spark):
+        changed = materialize(changed)
+        if not (table.versions() and changed.isEmpty()):
+            own = materialize(look_up(scores, changed, run, PROBABILITIES[0], "inner"))
+            table.upsert(metrics.headline_metrics(own, [*run, "n_scores"]), "runs")
+    by_metric = table.read().unpivot(run, metrics.HEADLINE_METRICS, "metric", "value")
+    return by_metric.where("value IS NOT NULL")

@@ -98,3 +98,17 @@ def test_tuning_results_are_stored_per_model_in_order_of_rank(spark, awkward_dir
     [stored] = tmp_path.glob("*/model_name=tree_boosting/*.csv")
     ranks = [line.rsplit(",", 1)[1] for line in stored.read_text().splitlines()]
     assert ranks == ["rank", "1", "1", "3", "4", "4"]
+
+
+def test_an_open_month_is_measured_again_and_an_unchanged_one_is_not(spark, tmp_path):
+    data_dir, runs = str(tmp_path), str(tmp_path / "runs")
+    add_rows(tmp_path, "score_log", awkward_tables.SCORE_LOG[:3])
+    score_log.track_run_metrics(spark, data_dir, runs)
+    add_rows(tmp_path, "score_log", awkward_tables.SCORE_LOG[3:])
+    chosen = score_log.track_run_metrics(spark, data_dir, runs, months=["2026-02"])
+    logged = {(row.model_name, row.run_month.month) for row in chosen.collect()}
+    assert logged == {("a", 1), ("a", 2)}
+    for _ in range(2):
+        found = score_log.track_run_metrics(spark, data_dir, runs)
+        assert_same_rows(found.toArrow(), run_sql(score_log_sql.MONTHLY_RUN_METRICS, tmp_path))
+        assert len(VersionedFolder(spark, runs).versions()) == 3

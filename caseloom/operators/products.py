@@ -1,21 +1,17 @@
-"""What is reported about each product, over all reports that name it.
-
-One report may name a great many products. Adaptive execution splits such a key in a join, but only
-if both sides are shuffled for that join, which an aggregate by the same key is not. That is why
-per-report tables are stored here before they are joined.
-"""
+"""What is reported about each product, over all reports that name it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import SEVERE_OUTCOMES
-from caseloom.functions.text import comparable_name, has_text
-from caseloom.session import materialize
+from caseloom.operators.joins import look_up
+from caseloom.operators.pairs import WIDE_REPORT, Mentions, distinct_names
+from caseloom.session import materialize, materialize_only
 from caseloom.vocabulary import SEVERITIES
 
-# A report with more different reactions than this is *wide*, and is handled apart.
-WIDE_REPORT = 100
-_SALTS = 64
+# The customary least number of reports behind a signal, and the z of a 95% confidence interval.
+MIN_SIGNAL_REPORTS = 3
+_Z = 1.96
 
 
 def count_severities() -> list[Column]:
@@ -26,112 +22,82 @@ def count_severities() -> list[Column]:
     ]
 
 
-def distinct_names(rows: DataFrame, column: str, alias: str) -> DataFrame:
-    """Each report's different names. Grouping by both columns spreads a report of any size."""
-    named = rows.where(F.isnotnull("primaryid") & has_text(column))
-    name = comparable_name(F.col(column)).alias(alias)
-    return named.select(F.col("primaryid").alias("report_id"), name).distinct()
-
-
 def severity_profiles(severities: DataFrame, drug: DataFrame) -> DataFrame:
     """For each product, its cases by severity. A case counts once per product that it names."""
+    products = distinct_names(drug, "drugname", "drug_name")
     return (
-        distinct_names(drug, "drugname", "drug_name")
-        .join(materialize(severities), "report_id")
+        look_up(products, materialize(severities), "report_id", "drug_name", "inner")
         .groupBy("drug_name")
         .agg(F.count("*").alias("n_cases"), *count_severities())
         .withColumn("severe_share", F.expr("n_severe / n_cases"))
     )
 
 
+def _place_among(owner: str) -> Column:
+    """Spark keeps only the leading rows of each task before it shuffles for a limit on this."""
+    by_frequency = Window.partitionBy(owner).orderBy(F.desc("n_reports"), "adverse_event")
+    return F.row_number().over(by_frequency).alias("rank")
+
+
 def top_reactions(
     drug: DataFrame, reac: DataFrame, outc: DataFrame, top: int = 5, wide_report: int = WIDE_REPORT
 ) -> DataFrame:
-    """Each product's ``top`` reactions by number of shared reports, ties by name. Exact.
-
-    Pairing a report's products with its reactions is quadratic in the report's size, so that is
-    avoided where it matters. A product is not paired with the reactions of its *anchor*, the
-    widest of its wide reports. The anchor adds 1 to the pairs that other reports give, and of the
-    reactions that it alone has, all with count 1, only the first ``top`` by name can place.
-    """
-    products = distinct_names(drug, "drugname", "drug_name")
-    named = materialize(distinct_names(reac, "pt", "adverse_event"))
-    context = materialize(_report_context(named, outc))
-    is_wide = F.col("width") > wide_report
-    narrow, wide = (named.join(context.where(kind), "report_id") for kind in (~is_wide, is_wide))
-
-    if context.where(is_wide).isEmpty():
-        counts = _count_pairs(_narrow_pairs(products, narrow))
-    else:
-        products = materialize(products)
-        in_wide = products.join(context.where(is_wide).select("report_id", "width"), "report_id")
-        pairs = _narrow_pairs(products, narrow)
-        counts = _count_with_wide_reports(pairs, materialize(in_wide), materialize(wide), top)
-
-    # Spark keeps only the leading rows of each task before it shuffles for a window like this.
-    by_frequency = Window.partitionBy("drug_name").orderBy(F.desc("n_reports"), "adverse_event")
-    return counts.select(
-        "drug_name",
-        F.row_number().over(by_frequency).alias("rank"),
-        "adverse_event",
-        "n_reports",
-        "n_severe",
-    ).where(F.col("rank") <= top)
-
-
-def _report_context(reactions: DataFrame, outc: DataFrame) -> DataFrame:
-    """Each report's ``width``, and what it adds to the two counts of each of its pairs."""
-    severe = outc.where(F.col("outc_cod").isin(*SEVERE_OUTCOMES))
-    return (
-        reactions.selectExpr("report_id", "1 AS width", "0 AS n_severe")
-        .unionByName(severe.selectExpr("primaryid AS report_id", "0 AS width", "1 AS n_severe"))
-        .groupBy("report_id")
-        .agg(F.sum("width").alias("width"), F.max("n_severe").alias("n_severe"))
-        .withColumn("n_reports", F.lit(1))
-    )
+    """Each product's ``top`` reactions by number of shared reports, ties by name. Exact."""
 
+    def leading(pairs: DataFrame, owner: str) -> DataFrame:
+        return pairs.select("*", _place_among(owner)).where(F.col("rank") <= top).drop("rank")
 
-def _narrow_pairs(products: DataFrame, narrow: DataFrame) -> DataFrame:
-    """At most ``wide_report`` rows per product row, so the work stays linear."""
-    return products.join(materialize(narrow), "report_id")
-
+    def ranked() -> DataFrame:
+        severe = outc.where(F.col("outc_cod").isin(*SEVERE_OUTCOMES))
+        mentions = Mentions(drug, reac, severe.selectExpr("primaryid AS report_id"))
+        return mentions.count_pairs(leading, wide_report).select(
+            "drug_name", _place_among("drug_name"), "adverse_event", "n_reports", "n_severe"
+        )
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("drug_name", "adverse_event").agg(
-        F.sum("n_reports").alias("n_reports"), F.sum("n_severe").alias("n_severe")
-    )
+    return materialize_only(drug.sparkSession, ranked)
 
 
-def _count_with_wide_reports(
-    narrow_pairs: DataFrame, in_wide: DataFrame, wide: DataFrame, top: int
+def disproportionality(
+    drug: DataFrame,
+    reac: DataFrame,
+    min_reports: int = MIN_SIGNAL_REPORTS,
+    wide_report: int = WIDE_REPORT,
 ) -> DataFrame:
-    """Counts of all pairs that can place among their product's first ``top``."""
-    anchors = in_wide.groupBy("drug_name").agg(
-        F.max_by("report_id", F.struct("width", "report_id")).alias("report_id")
-    )
-
-    # A product's other wide reports are paired in full, each spread over many tasks.
-    salted_products = in_wide.join(anchors, ["drug_name", "report_id"], "left_anti").selectExpr(
-        "report_id", "drug_name", f"pmod(hash(drug_name), {_SALTS}) AS salt"
-    )
-    salted_reactions = wide.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    wide_pairs = salted_products.join(salted_reactions, ["report_id", "salt"]).drop("salt")
+    """Each pair with ``min_reports``: its two-by-two table of reports, and how lopsided that is.
 
-    by_name = Window.partitionBy("report_id").orderBy("adverse_event")
-    leading = wide.withColumn("place", F.row_number().over(by_name)).where(F.col("place") <= top)
-    candidates = anchors.join(leading.drop("place"), "report_id").withColumns(
-        {"n_reports": F.lit(0), "n_severe": F.lit(0)}
-    )
+    ``prr`` is the proportional reporting ratio and ``ror`` the reporting odds ratio, each null
+    where it is undefined. A pair is a signal if the odds ratio's 95% interval lies above 1.
+    """
 
-    counts = _count_pairs(narrow_pairs.unionByName(wide_pairs).unionByName(candidates))
-    return (
-        counts.alias("others")
-        .join(anchors, "drug_name", "left")
-        .join(wide.alias("anchor"), ["report_id", "adverse_event"], "left")
-        .selectExpr(
-            "drug_name",
-            "adverse_event",
-            "others.n_reports + coalesce(anchor.n_reports, 0) AS n_reports",
-            "others.n_severe + coalesce(anchor.n_severe, 0) AS n_severe",
+    def frequent(pairs: DataFrame, owner: str) -> DataFrame:
+        return pairs.where(F.col("n_reports") >= min_reports)
+
+    def tables() -> DataFrame:
+        mentions = Mentions(drug, reac)
+        pairs = materialize(mentions.count_pairs(frequent, wide_report))
+        sides = {"drug_name": mentions.products, "adverse_event": mentions.reactions}
+        for (name, rows), other in zip(sides.items(), reversed(sides)):
+            totals = rows.groupBy(name).agg(F.count("*").alias(f"n_{name}"))
+            pairs = look_up(pairs, materialize(totals), name, other)
+        return pairs.selectExpr(
+            *sides,
+            "n_reports AS n_both",
+            "n_drug_name - n_reports AS n_drug_only",
+            "n_adverse_event - n_reports AS n_event_only",
+            f"{mentions.n_reports} - n_drug_name - n_adverse_event + n_reports AS n_neither",
         )
+
+    counts = materialize_only(drug.sparkSession, tables)
+    a, b, c, d = (F.col(name).cast("double") for name in counts.columns[2:])
+    has_odds = F.least(b, c, d) > 0
+    ror = F.when(has_odds, a * d / (b * c))
+    factor = F.when(has_odds, F.exp(_Z * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)))
+    return counts.withColumns(
+        {
+            "prr": F.when(c > 0, (a / (a + b)) / (c / (c + d))),
+            "ror": ror,
+            "ror_low": ror / factor,
+            "ror_high": ror * factor,
+            "is_signal": F.coalesce(ror / factor > 1, F.lit(False)),
+        }
     )

@@ -122,6 +122,12 @@ def filing_quarter() -> Column:
     return F.col("patient.part").alias("quarter")
 
 
+def filed_quarters(families: Mapping[str, DataFrame]) -> list[str]:
+    """Every quarter that any of the families has a row in, in order."""
+    filed = reduce(DataFrame.union, (rows.select("quarter") for rows in families.values()))
+    return sorted(row.quarter for row in filed.distinct().collect())
+
+
 def build_cases(families: Mapping[str, DataFrame]) -> DataFrame:
     """The case table of quarterly rows; ``drug`` and ``reac`` may be left out if not needed."""
     return as_cases(labelled(summarise_reports(families)), filing_quarter())

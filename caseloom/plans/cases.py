@@ -1,17 +1,17 @@
 """Jobs that turn the quarterly report tables (demo, drug, reac, outc) into the case table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import severity_name
-from caseloom.operators import reports
+from caseloom.operators import histories, reports
 from caseloom.plans.case_store import QuarterlyCaseStore, dated_cases, store_cases
 from caseloom.plans.inputs import summarised
 from caseloom.plans.reporting import report
 from caseloom.session import output_or_new
+from caseloom.sources.stored import publish
 from caseloom.sources.tables import REPORT_COLUMNS, REPORT_FAMILIES, read_table, read_tables
 
 
@@ -75,12 +75,20 @@ def enrich_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.real_counts(read_tables(spark, data_dir, *REPORT_FAMILIES))
 
 
-def enriched_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The case table with real numbers in place of its constant drug and symptom counts."""
+def enriched_case_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the case table with real numbers in place of its constant drug and symptom counts."""
     families = read_tables(spark, data_dir, *REPORT_FAMILIES)
     cases, counts = reports.build_cases(families), reports.real_counts(families)
     without_constants = cases.drop("num_concomitant_drugs", "symptom_count")
-    return without_constants.join(counts, "report_id").select(cases.columns)
+    enriched = without_constants.join(counts, "report_id").select(cases.columns)
+    return publish(enriched, output_or_new(spark, output_dir), partition_by=["quarter"])
+
+
+def merge_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per case, so that a patient who was reported several times counts once."""
+    return histories.merge_follow_ups(summarised(spark, data_dir, "demo", "outc"))
 
 
 def case_table_upsert(
@@ -92,11 +100,8 @@ def case_table_upsert(
     had both demographics and an outcome.
     """
     families = read_tables(spark, data_dir, *REPORT_FAMILIES)
-    if not quarters:
-        filed = reduce(DataFrame.union, (rows.select("quarter") for rows in families.values()))
-        quarters = [row.quarter for row in filed.distinct().collect()]
     store = QuarterlyCaseStore(spark, output_or_new(spark, output_dir))
-    for quarter in sorted(quarters):
+    for quarter in sorted(quarters) or reports.filed_quarters(families):
         store.load(quarter, families)
     if not store.loaded_quarters():
         return dated_cases(reports.summarise_reports(families))

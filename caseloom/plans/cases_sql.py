@@ -128,3 +128,14 @@ CASES_WITH_REAL_COUNTS = f"""
     )
     FROM ({CASE_TABLE}) cases JOIN ({REAL_CASE_COUNTS}) counts USING (report_id)
 """
+
+CURRENT_REPORT_PER_CASE = f"""
+    SELECT last(primaryid ORDER BY quarter, primaryid) AS report_id, caseid AS case_id,
+        max(quarter) AS quarter, min(quarter) AS first_quarter,
+        list_sort(list(primaryid ORDER BY quarter, primaryid)[:-2]) AS superseded_ids,
+        last(outcome ORDER BY quarter, primaryid) AS severity,
+        arg_max(outcome, level) AS worst_severity
+    FROM ({FIRST_DEMO_ROWS})
+    LEFT JOIN ({WORST_OUTCOMES}) worst(primaryid, outcome, level) USING (primaryid)
+    GROUP BY caseid, if(caseid IS NULL, primaryid, NULL)
+"""

@@ -68,3 +68,11 @@ def severity_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_reactions_per_drug(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Each product's most often reported reactions, and how many of those reports were severe."""
     return products.top_reactions(**read_tables(spark, data_dir, "drug", "reac", "outc"), top=top)
+
+
+def drug_reaction_signals(
+    spark: SparkSession, data_dir: str, min_reports: int = products.MIN_SIGNAL_REPORTS
+) -> DataFrame:
+    """Safety signals: reactions reported far more often with a product than with all others."""
+    tables = read_tables(spark, data_dir, "drug", "reac")
+    return products.disproportionality(**tables, min_reports=min_reports)

@@ -12,6 +12,10 @@ _PRODUCTS = f"""
     SELECT DISTINCT primaryid AS report_id, {comparable("drugname")} AS drug_name
     FROM drug WHERE drug_name IS NOT NULL
 """
+_REACTIONS = f"""
+    SELECT DISTINCT primaryid AS report_id, {comparable("pt")} AS adverse_event
+    FROM reac WHERE adverse_event IS NOT NULL
+"""
 
 SEVERITY_DISTRIBUTION = f"""
     SELECT severity, count(*) AS n_cases, count(*) / sum(count(*)) OVER () AS share
@@ -46,11 +50,28 @@ TOP_REACTIONS_PER_DRUG = f"""
             AS rank,
         adverse_event, count(*) AS n_reports, count(*) FILTER (severity = 'Severe') AS n_severe
     FROM ({_PRODUCTS})
-    JOIN (
-        SELECT DISTINCT primaryid AS report_id, {comparable("pt")} AS adverse_event
-        FROM reac WHERE adverse_event IS NOT NULL
-    ) USING (report_id)
+    JOIN ({_REACTIONS}) USING (report_id)
     LEFT JOIN ({WORST_OUTCOMES}) USING (report_id)
     GROUP BY drug_name, adverse_event
     QUALIFY rank <= 5
 """
+
+DISPROPORTIONALITY = f"""
+    WITH pairs AS (FROM ({_PRODUCTS}) JOIN ({_REACTIONS}) USING (report_id)),
+    tables AS (
+        SELECT drug_name, adverse_event, a, with_drug - a AS b, with_event - a AS c,
+            (SELECT count(DISTINCT report_id) FROM pairs) - a - b - c AS d
+        FROM (SELECT drug_name, adverse_event, count(*) AS a FROM pairs GROUP BY ALL HAVING a >= 3)
+        NATURAL JOIN (SELECT drug_name, count(DISTINCT report_id) with_drug FROM pairs GROUP BY 1)
+        NATURAL JOIN (
+            SELECT adverse_event, count(DISTINCT report_id) with_event FROM pairs GROUP BY 1
+        )
+    )
+    SELECT drug_name, adverse_event, a AS n_both, b AS n_drug_only, c AS n_event_only,
+        d AS n_neither, if(c > 0, (a / (a + b)) / (c / (c + d)), NULL) AS prr,
+        if(b > 0 AND c > 0 AND d > 0, (a * d) / (b * c), NULL) AS ror,
+        ror / exp(1.96 * sqrt(1 / a + 1 / b + 1 / c + 1 / d)) AS ror_low,
+        ror * exp(1.96 * sqrt(1 / a + 1 / b + 1 / c + 1 / d)) AS ror_high,
+        coalesce(ror_low > 1, false) AS is_signal
+    FROM tables
+"""

@@ -24,7 +24,7 @@ def rank_by_mutual_information(
     """
     class_counts = count_classes(rows, label)
     n_rows = sum(class_counts)
-    bins = {name: name for name in features} | _decile_bins(rows, features, n_rows)
+    bins = {name: name for name in features} | decile_bins(rows, features, n_rows)
 
     per_bin = (
         rows.selectExpr(label, *(f"double({bins[name]}) AS {name}" for name in features))
@@ -49,7 +49,7 @@ def rank_by_mutual_information(
     return small_frame(rows.sparkSession, kept, "feature string, mi_score double, rank int")
 
 
-def _decile_bins(rows: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, str]:
+def decile_bins(rows: DataFrame, features: Sequence[str], n_rows: int) -> dict[str, str]:
     """SQL for each measure's bin: ``floor(N_BINS * s / n)``, with ``s`` smaller values of ``n``.
 
     A value reaches bin ``k`` exactly if it exceeds the value at rank ``ceil(k * n / N_BINS)``.

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.codes import severity_code
-from caseloom.operators import cleaning, features, reports, splits
+from caseloom.operators import cleaning, drift, features, notes, reports, splits
 from caseloom.operators.distribution import Distribution
 from caseloom.operators.features import CASE_INPUTS, FillValues, Scaling
 from caseloom.operators.information import rank_by_mutual_information
-from caseloom.plans.inputs import entered_cases, split_cases
+from caseloom.plans.inputs import entered_cases, extracted_notes, split_cases
 from caseloom.plans.reporting import CASES_PER_SEVERITY, report, watch
-from caseloom.session import materialize, output_or_new, small_frame
+from caseloom.session import (
+    materialize,
+    materialize_only,
+    output_or_new,
+    scratch_scope,
+    small_frame,
+)
 from caseloom.sources.stored import publish, publish_values
 from caseloom.sources.tables import read_table, read_tables
 from caseloom.vocabulary import FEATURES, MEASURES, SEED, SEVERITIES
@@ -111,9 +117,10 @@ def case_features(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_or_new(spark, output_dir)
     cases = reports.build_cases(read_tables(spark, data_dir, "demo", "drug", "outc"))
     cases, counts = watch(cases.select("report_id", "severity", *CASE_INPUTS), **CASES_PER_SEVERITY)
-    cases = materialize(cases)
-    fills = FillValues.fit(cases)
-    table = publish(features.feature_table(cases, fills), f"{folder}/features")
+    with scratch_scope(spark):
+        cases = materialize(cases)
+        fills = FillValues.fit(cases)
+        table = publish(features.feature_table(cases, fills), f"{folder}/features")
     _save_fills(spark, folder, fills)
     report("case_features", counts.get)
     return table
@@ -153,3 +160,19 @@ def mutual_information_ranking(
     table, _ = _leak_free(spark, data_dir)
     training = table.where("NOT is_test AND severity_encoded IS NOT NULL")
     return rank_by_mutual_information(training, "severity_encoded", keep=keep)
+
+
+def note_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month, how far the features taken from notes lie from those of the filed cases."""
+
+    def monthly_index() -> DataFrame:
+        filed = reports.build_cases(read_tables(spark, data_dir, "demo", "drug", "outc"))
+        cases = materialize(filed.select(*CASE_INPUTS))
+        fills = FillValues.fit(cases)
+        records = notes.fill_defaults(extracted_notes(spark, data_dir))
+        dated = records.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
+        sides = (features.with_features(rows, fills) for rows in (cases, dated))
+        return drift.stability_index(*sides, "received_month")
+
+    index = materialize_only(spark, monthly_index)
+    return index.withColumnsRenamed({"n_baseline": "n_cases", "n_later": "n_notes"})

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``features``."""
 
 from caseloom.plans.cases_sql import CASE_TABLE
+from caseloom.plans.notes_sql import NOTE_FIELDS_BY_ANY_SOURCE, NOTES_WITH_TEXT
 from caseloom.vocabulary import FEATURES
 
 _BOUNDS = {"age": (0, 120), "weight_kg": (20, 300), "dosage_mg": (0, 10000)}
@@ -146,3 +147,38 @@ MUTUAL_INFORMATION = f"""
         row_number() OVER (ORDER BY round(greatest(sum(term), 0), 9) DESC, feature)::INTEGER AS rank
     FROM terms GROUP BY feature
 """
+
+_DATED_NOTES = f"FROM ({NOTE_FIELDS_BY_ANY_SOURCE}) JOIN ({NOTES_WITH_TEXT}) USING (note_id)"
+_EACH_FEATURE = f"""
+    unnest({list(FEATURES)}) AS feature, round(unnest([{", ".join(FEATURES)}]), 9) AS value
+"""
+
+NOTE_FEATURE_STABILITY = f"""
+    WITH filed AS (SELECT NULL::DATE AS received_month, {_EACH_FEATURE} FROM ({CASE_FEATURES})),
+    noted AS (
+        SELECT date_trunc('month', received_at)::DATE AS received_month, {_EACH_FEATURE}
+        FROM ({with_features(_DATED_NOTES, _medians_of(CASE_TABLE))})
+    ),
+    binned AS (
+        SELECT received_month, feature, if(feature IN {tuple(_BOUNDS)} AND value IS NOT NULL, (
+            SELECT least(10 * count(*) FILTER (other.value < own.value) // nullif(count(*), 0), 9)
+            FROM filed other WHERE other.feature = own.feature
+        ), value) AS bin
+        FROM (FROM filed UNION ALL FROM noted) own
+    ),
+    counted AS (
+        SELECT months.received_month, feature, count(binned.received_month) AS in_notes,
+            count(*) - in_notes AS in_cases
+        FROM (SELECT DISTINCT received_month FROM noted) months
+        JOIN binned ON coalesce(binned.received_month = months.received_month, true)
+        GROUP BY months.received_month, feature, bin
+    ),
+    shares AS (
+        SELECT *, greatest(in_cases / nullif(sum(in_cases) OVER sides, 0), 0.0001) AS p,
+            greatest(in_notes / sum(in_notes) OVER sides, 0.0001) AS q
+        FROM counted WINDOW sides AS (PARTITION BY received_month, feature)
+    )
+    SELECT received_month, feature, sum(in_cases)::BIGINT AS n_cases,
+        sum(in_notes)::BIGINT AS n_notes, sum((q - p) * ln(q / p)) AS psi
+    FROM shares GROUP BY ALL HAVING n_cases > 0
+"""

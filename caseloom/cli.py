@@ -5,10 +5,10 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from caseloom.models.families import FULL_GRIDS, QUICK_GRIDS
 from caseloom.plans import (
     cases,
     deliveries,
@@ -38,7 +38,6 @@ _JOB_MODULES = (
     notes,
     streams,
 )
-_NAMED_GRIDS = {"quick": QUICK_GRIDS, "full": FULL_GRIDS}
 _OPTION_HELP = {
     "output_dir": "where the job stores its results",
     "model_dir": "the folder of trained models",
@@ -50,55 +49,64 @@ _OPTION_HELP = {
     "top": "how many to list",
     "seed": "seed of the pseudo-random choice",
     "grid": 'JSON with the values to try, such as {"C": [0.1, 1]}',
-    "grids": "quick, full, or JSON with a grid per model name",
+    "grids": "JSON with a grid per model name, to search less than the full grids",
+    "gate": "the least macro F1 that a new model must reach",
+    "cases_dir": "a stored case table to use instead of the report tables",
+    "replies_dir": "stored service calls, whose replies count beside those of the input",
+    "answers_from": "recorded, to replay the input's replies, or service",
+    "per_commit": "how many notes to ask about between two commits",
+    "min_reports": "how many reports a pair needs",
+    "months": "the months to log, such as 2026-01",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def _read_grids(text: str) -> Mapping:
-    return _NAMED_GRIDS.get(text) or json.loads(text)
-
-
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, about: str) -> None:
     default = parameter.default
     if isinstance(default, Mapping):
-        kind = {"type": _read_grids if parameter.name == "grids" else json.loads}
+        kind = {"type": json.loads}
     elif isinstance(default, tuple):
         kind = {"nargs": "+"}
     else:
         kind = {"type": str if default is None else type(default)}
     flag = f"--{parameter.name.replace('_', '-')}"
-    parser.add_argument(flag, default=default, help=_OPTION_HELP[parameter.name], **kind)
+    parser.add_argument(flag, default=default, help=about, **kind)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, whose options are the job's own keyword parameters."""
-    parser = argparse.ArgumentParser(prog="caseloom", description=__doc__)
+def build_parser(
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    options: Mapping[str, str] = _OPTION_HELP,
+    program: str = "caseloom",
+) -> argparse.ArgumentParser:
+    """A subcommand per job, with those of its keyword parameters that ``options`` explains."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on an input folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("input", help="the folder of input tables, or of raw extract files")
+        command.add_argument("input", help="the folder of input tables, or of raw files")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in _OPTION_HELP:
-                _add_option(command, parameter)
+            if parameter.name in options:
+                _add_option(command, parameter, options[parameter.name])
         command.add_argument("--result-dir", help="also store the table that the job returns")
         command.add_argument("--show", type=int, default=20, help="how many of its rows to print")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, input_dir, result_dir, n_shown = map(options.pop, ("job", "input", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("caseloom").setLevel(logging.INFO)

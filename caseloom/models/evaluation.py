@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.codes import severity_code
 from caseloom.models.registry import SeverityModel
-from caseloom.models.trees.ensemble import TreeEnsemble
+from caseloom.models.trees import TreeModel
 from caseloom.operators import metrics, roc
 from caseloom.session import materialize, run_together, small_frame
 from caseloom.sources.stored import publish
@@ -50,7 +50,7 @@ def importance_table(spark: SparkSession, models: Iterable[SeverityModel]) -> Da
     """The tree models' features, ranked by their share of what the splits gain, then by name."""
     rows = []
     for model in models:
-        if isinstance(model.classifier, TreeEnsemble):
+        if isinstance(model.classifier, TreeModel):
             shares = model.classifier.importances()
             ranked = sorted(shares, key=lambda name: (-shares[name], name))
             rows += [(model.name, name, shares[name], rank) for rank, name in enumerate(ranked, 1)]

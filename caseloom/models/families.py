@@ -3,32 +3,25 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-
-from caseloom.models import linear
+from caseloom.models import linear, trees
 from caseloom.models.training_set import TrainingSet
-from caseloom.models.trees import boosting, forest
-from caseloom.models.trees.ensemble import TreeEnsemble
+from caseloom.models.trials import Trial
 
-Classifier = linear.LinearModel | TreeEnsemble
+Classifier = linear.LinearModel | trees.TreeModel
 Settings = Mapping[str, object]
 Grid = Mapping[str, Sequence]
 
 
 @dataclass(frozen=True)
 class ModelFamily:
-    """``defaults`` are the settings of the final model, unless tuning or ``forced`` replace them.
-
-    ``quick_grid`` is a part of ``full_grid``, for routine retraining.
-    """
+    """``defaults`` are the settings of the final model, unless tuning or ``forced`` differ."""
 
     name: str
     settings_type: type
     fitter: Callable[..., Classifier]
-    validator: Callable[..., np.ndarray]
+    validator: Callable[..., list[list[Trial]]]
     defaults: Settings
     full_grid: Grid
-    quick_grid: Grid
     forced: Settings = field(default_factory=dict)
 
     def final_settings(self, tuned: Settings) -> dict[str, object]:
@@ -39,8 +32,8 @@ class ModelFamily:
 
     def validate(
         self, training: TrainingSet, candidates: Sequence[Settings], folds: str
-    ) -> np.ndarray:
-        """Confusion matrices by candidate and by fold of the ``folds`` column."""
+    ) -> list[list[Trial]]:
+        """Trials by candidate and by fold of the ``folds`` column."""
         return self.validator(training, [self.settings_type(**one) for one in candidates], folds)
 
 
@@ -51,14 +44,13 @@ LOGISTIC_REGRESSION = ModelFamily(
     validator=linear.validate,
     defaults={"C": 1.0, "max_iter": 1000},
     full_grid={"C": (0.01, 0.1, 1.0, 10.0), "max_iter": (1000, 3000, 5000)},
-    quick_grid={"C": (0.01, 1.0), "max_iter": (1000,)},
 )
 
 RANDOM_FOREST = ModelFamily(
     name="random_forest",
-    settings_type=forest.ForestSettings,
-    fitter=forest.fit,
-    validator=forest.validate,
+    settings_type=trees.ForestSettings,
+    fitter=trees.fit,
+    validator=trees.validate,
     defaults={"n_estimators": 200, "max_depth": 10, "min_samples_split": 5, "min_samples_leaf": 2},
     full_grid={
         "n_estimators": (100, 200, 300),
@@ -66,19 +58,13 @@ RANDOM_FOREST = ModelFamily(
         "min_samples_leaf": (1, 5, 10),
         "max_features": ("sqrt", "log2"),
     },
-    quick_grid={
-        "n_estimators": (100, 200),
-        "max_depth": (8, 10),
-        "min_samples_leaf": (5,),
-        "max_features": ("sqrt",),
-    },
 )
 
 TREE_BOOSTING = ModelFamily(
     name="tree_boosting",
-    settings_type=boosting.BoostingSettings,
-    fitter=boosting.fit,
-    validator=boosting.validate,
+    settings_type=trees.BoostingSettings,
+    fitter=trees.fit,
+    validator=trees.validate,
     defaults={
         "n_estimators": 300,
         "max_depth": 6,
@@ -94,17 +80,16 @@ TREE_BOOSTING = ModelFamily(
         "gamma": (0.0, 0.5, 1.0),
         "subsample": (0.8, 0.9),
     },
-    quick_grid={
-        "n_estimators": (300,),
-        "max_depth": (4,),
-        "learning_rate": (0.01, 0.05),
-        "min_child_weight": (5,),
-        "gamma": (0.0,),
-        "subsample": (0.8,),
-    },
     forced={"min_child_weight": 5},
 )
 
 FAMILIES = (LOGISTIC_REGRESSION, RANDOM_FOREST, TREE_BOOSTING)
 FULL_GRIDS = {family.name: family.full_grid for family in FAMILIES}
-QUICK_GRIDS = {family.name: family.quick_grid for family in FAMILIES}
+
+
+def families_of(grids: Mapping[str, Grid]) -> list[ModelFamily]:
+    """The families that ``grids`` names; an error if it names none, or an unknown one."""
+    named = [family for family in FAMILIES if family.name in grids]
+    if not grids or len(named) != len(grids):
+        raise ValueError(f"Give grids for some of {[family.name for family in FAMILIES]}")
+    return named

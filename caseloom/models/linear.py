@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.codes import position_in
 from caseloom.functions.literals import sql_double
 from caseloom.models.training_set import TrainingSet
-from caseloom.operators import metrics
+from caseloom.models.trials import Trial
 from caseloom.operators.features import Scaling, count_classes, model_input_sql, weight_of
 from caseloom.operators.splits import N_FOLDS
 from caseloom.session import run_together
@@ -129,21 +129,31 @@ def fit(training: TrainingSet, settings: LinearSettings) -> LinearModel:
     return LinearProblem(training).fit(training.features, settings)[0]
 
 
-def validate(training: TrainingSet, candidates: Sequence[LinearSettings], folds: str) -> np.ndarray:
-    """Confusion matrices by candidate and fold, each from a fit on the other folds."""
+def validate(
+    training: TrainingSet, candidates: Sequence[LinearSettings], folds: str
+) -> list[list[Trial]]:
+    """Trials by candidate and fold, each from a fit on the other folds."""
     spark = training.rows.sparkSession
 
     def along_limits(problem: LinearProblem, fold: int, strength: float) -> dict:
         """A fit that stopped short of a lower iteration limit is the fit for that limit too."""
-        held_out = training.rows.where(f"{folds} = {fold}")
         own = {candidate for candidate in candidates if candidate.C == strength}
-        matrices, n_iterations, matrix = {}, math.inf, None
-        for candidate in sorted(own, key=lambda settings: -settings.max_iter):
-            if n_iterations >= candidate.max_iter:
-                model, n_iterations = problem.fit(training.features, candidate)
-                matrix = metrics.confusion(model.with_probabilities(held_out), []).first()[0]
-            matrices[candidate, fold] = [count or 0 for count in matrix]
-        return matrices
+        waiting, trials = sorted(own, key=lambda settings: settings.max_iter), {}
+
+        def fit_longest(served: list[LinearSettings]) -> LinearModel:
+            served.append(waiting.pop())
+            model, n_iterations = problem.fit(training.features, served[0])
+            while waiting and waiting[-1].max_iter > n_iterations:
+                served.append(waiting.pop())
+            return model
+
+        while waiting:
+            served: list[LinearSettings] = []
+            trial = Trial.run(
+                partial(fit_longest, served), training.rows.where(f"{folds} = {fold}")
+            )
+            trials |= {(candidate, fold): trial.shared_by(len(served)) for candidate in served}
+        return trials
 
     fold_numbers = range(N_FOLDS[folds])
     problems = run_together(
@@ -154,5 +164,5 @@ def validate(training: TrainingSet, candidates: Sequence[LinearSettings], folds:
         for strength in {candidate.C for candidate in candidates}
         for fold in fold_numbers
     ]
-    found = {key: matrix for part in run_together(spark, fits) for key, matrix in part.items()}
-    return np.array([[found[candidate, fold] for fold in fold_numbers] for candidate in candidates])
+    found = {key: trial for part in run_together(spark, fits) for key, trial in part.items()}
+    return [[found[candidate, fold] for fold in fold_numbers] for candidate in candidates]

@@ -3,7 +3,7 @@
 A model folder holds:
 
 - ``trainings``: a version per run, with every model, its tuning results, the confusion matrices,
-  the feature importances and the comparison table.
+  the feature importances, the comparison table and the ``tuning_fits`` table of its searches.
 - ``runs``: a table with a row per run and model, with its settings and metrics.
 - ``production``: the promoted model. It is replaced last and as a whole, so a run that stops
   leaves the earlier one in use.
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from caseloom.models import evaluation
 from caseloom.models.elimination import eliminate_features
-from caseloom.models.families import FAMILIES, Grid, ModelFamily, Settings
+from caseloom.models.families import Grid, ModelFamily, Settings, families_of
 from caseloom.models.registry import SeverityModel, load_model, production_path, publish_model
-from caseloom.models.search import GridSearch, Validation, cross_validate
+from caseloom.models.search import GridSearch, Validation, cross_validate, fit_log
 from caseloom.models.training_set import TrainingSet
 from caseloom.operators import metrics
 from caseloom.operators.features import CASE_INPUTS, FillValues, feature_table
@@ -31,6 +31,7 @@ from caseloom.operators.searches import settings_text
 from caseloom.operators.splits import split_by_ids, stratified_split
 from caseloom.session import materialize, run_together, small_frame
 from caseloom.sources.stored import AppendTable, Version, VersionedFolder, write_rows
+from caseloom.sources.tables import table_path
 from caseloom.vocabulary import PROBABILITIES
 
 log = logging.getLogger(__name__)
@@ -95,9 +96,7 @@ class _Contender:
 def compete(experiment: Experiment, grids: Mapping[str, Grid], model_dir: str) -> DataFrame:
     """Run the families that ``grids`` names, store the results, promote the best by macro F1."""
     spark = experiment.test_cases.sparkSession
-    families = [family for family in FAMILIES if family.name in grids]
-    if not grids or len(families) != len(grids):
-        raise ValueError(f"Give grids for some of {[family.name for family in FAMILIES]}")
+    families = families_of(grids)
 
     with VersionedFolder(spark, f"{model_dir}/trainings").new_version() as run:
         prepare = partial(_prepare, experiment, run.path)
@@ -190,6 +189,9 @@ def _write_comparison(comparison: DataFrame, contenders: Sequence[_Contender], f
     }
     for name, table in tables.items():
         write_rows(table.coalesce(1), f"{folder}/{name}", "csv")
+    write_rows(
+        fit_log(spark, [one.search for one in contenders]), table_path(folder, "tuning_fits")
+    )
 
 
 def _run_records(comparison: DataFrame, run: Version) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caseloom.models.families import Classifier
 from caseloom.models.linear import LinearModel
-from caseloom.models.trees.ensemble import TreeEnsemble
+from caseloom.models.trees import BoostedTrees, Forest
 from caseloom.operators.features import FillValues, model_input_sql, with_features
 from caseloom.sources import filesystem
 from caseloom.sources.stored import VersionedFolder, read_json, write_json
@@ -16,7 +16,7 @@ from caseloom.vocabulary import MEASURES
 
 MAX_LINEAR_INPUTS = 1000
 
-_CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, TreeEnsemble)}
+_CLASSIFIERS = {kind.__name__: kind for kind in (LinearModel, Forest, BoostedTrees)}
 _WEIGHT_COLUMNS = ("w_mild", "w_moderate", "w_severe")
 
 
@@ -72,6 +72,10 @@ def production_path(model_dir: str) -> str:
     return f"{model_dir}/production"
 
 
+def has_promoted_model(spark: SparkSession, model_dir: str) -> bool:
+    return bool(VersionedFolder(spark, production_path(model_dir)).versions())
+
+
 def load_model_table(spark: SparkSession, data_dir: str) -> SeverityModel:
     """A linear model that was fitted elsewhere and delivered as the ``production_model`` table."""
     path = table_path(data_dir, "production_model")

@@ -10,6 +10,9 @@ from caseloom.operators.splits import N_FOLDS, stratified_folds
 from caseloom.session import materialize
 from caseloom.vocabulary import FEATURES, N_CLASSES
 
+# A fit scans its rows hundreds of times, so a task should have enough to be worth starting.
+MIN_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -22,21 +25,26 @@ class TrainingSet:
 
     @classmethod
     def of(cls, feature_rows: DataFrame, with_folds: bool = False) -> "TrainingSet":
-        """Take the labelled training rows of a feature table. No test row gets past this point."""
+        """Take the labelled training rows of a feature table. No test row gets past this point.
+
+        Spark ML draws its samples by position, so the rows are laid out by ``report_id``: the same
+        cases give the same model, in whatever order they came.
+        """
         rows = feature_rows.where("NOT is_test AND severity_encoded IS NOT NULL")
+        class_counts = tuple(count_classes(rows, "severity_encoded"))
+        if not any(class_counts):
+            raise ValueError("There are no labelled training cases")
         if with_folds:
             rows = stratified_folds(rows, "severity_encoded")
-        rows = materialize(
-            rows.selectExpr(
-                *(f"{model_input_sql(name)} AS {name}" for name in FEATURES),
-                "severity_encoded AS label",
-                *(N_FOLDS if with_folds else ()),
-            )
+        most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(1 + sum(class_counts) // MIN_ROWS_PER_TASK, most_tasks)
+        laid_out = rows.repartition(n_tasks, "report_id").sortWithinPartitions("report_id")
+        inputs = laid_out.selectExpr(
+            *(f"{model_input_sql(name)} AS {name}" for name in FEATURES),
+            "severity_encoded AS label",
+            *(N_FOLDS if with_folds else ()),
         )
-        class_counts = tuple(count_classes(rows, "label"))
-        if not any(class_counts):
-            raise ValueError("There are no labelled training cases")
-        return cls(rows, class_counts)
+        return cls(materialize(inputs), class_counts)
 
     def balanced(self) -> "TrainingSet":
         """The same rows, weighted so that every class counts as much as any other."""

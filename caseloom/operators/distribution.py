@@ -63,16 +63,6 @@ class Distribution:
         middles = self.values_at(middle_ranks)
         return {name: sum(middles[name]) / 2 if n else None for name, n in sizes.items()}
 
-    def bin_edges(self, column: str, max_bins: int) -> list[float]:
-        """Edges between the values that cut a column into bins of about equal size."""
-        parts = self._ranges[column]
-        gaps: Sequence[int] = range(len(parts) - 1)
-        if len(parts) > max_bins:
-            ends = list(accumulate(part.size for part in parts))
-            nearest = (bisect_left(ends, ends[-1] * k / max_bins) for k in range(1, max_bins))
-            gaps = sorted({min(gap, len(parts) - 2) for gap in nearest})
-        return [(parts[gap].high + parts[gap + 1].low) / 2 for gap in gaps]
-
     def _find(self, column: str, rank: int) -> tuple[ValueRange, float | None]:
         """The range that holds a rank, and the rank's value if the range gives it away."""
         parts = self._ranges[column]

@@ -10,6 +10,7 @@ from caseloom.functions.numbers import nan_to_null
 from caseloom.operators.running import with_running_totals
 
 SEARCH = ["search_id", "model_name"]
+CANDIDATE = [*SEARCH, "params"]
 
 # Mean scores that agree to this many decimals are a tie.
 _SCORE_DECIMALS = 9
@@ -24,13 +25,13 @@ def summarise_candidates(fits: DataFrame) -> DataFrame:
     """One row per candidate, over the latest fit of each fold. A failed fold voids its scores."""
     all_scored = F.count("score") == F.count("*")
     return (
-        fits.groupBy(*SEARCH, "params", "fold")
+        fits.groupBy(*CANDIDATE, "fold")
         .agg(
             F.max_by(nan_to_null("score"), "fit_id").alias("score"),
             F.max_by(nan_to_null("fit_seconds"), "fit_id").alias("fit_seconds"),
             F.min("fit_id").alias("fit_id"),
         )
-        .groupBy(*SEARCH, "params")
+        .groupBy(CANDIDATE)
         .agg(
             F.count("*").cast("int").alias("n_folds"),
             F.when(all_scored, nan_to_null(F.avg("score"))).alias("mean_score"),

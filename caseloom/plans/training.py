@@ -1,6 +1,7 @@
 """Jobs that select features and fit, validate, tune and promote severity models.
 
-All but the end-to-end jobs learn from the ``trial_cases`` outside ``holdout_ids``.
+All but the end-to-end jobs and the backtest learn from the ``trial_cases`` outside ``holdout_ids``.
+Searches cover the full grids unless the caller gives others.
 """
 
 from collections.abc import Mapping
@@ -11,26 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.predictions import SHOWN_AS, predicted_class
-from caseloom.models import evaluation, promotion
+from caseloom.models import evaluation, promotion, retraining
 from caseloom.models.elimination import N_SELECTED, eliminate_features
 from caseloom.models.families import (
     FAMILIES,
+    FULL_GRIDS,
     LOGISTIC_REGRESSION,
-    QUICK_GRIDS,
     RANDOM_FOREST,
     TREE_BOOSTING,
     Grid,
     ModelFamily,
+    families_of,
 )
 from caseloom.models.promotion import Experiment
-from caseloom.models.registry import publish_model
-from caseloom.models.search import GridSearch, cross_validate
-from caseloom.operators import cleaning, reports
-from caseloom.plans import scoring
+from caseloom.models.registry import has_promoted_model, load_production_model, publish_model
+from caseloom.models.search import GridSearch, cross_validate, fit_log
+from caseloom.operators import cleaning, reports, searches
+from caseloom.plans import deliveries, scoring, tuning_log
 from caseloom.plans.inputs import entered_cases, split_cases
-from caseloom.session import output_or_new, run_together, small_frame
-from caseloom.sources.stored import publish, publish_values
-from caseloom.sources.tables import read_table, read_tables
+from caseloom.session import (
+    materialize,
+    materialize_only,
+    output_or_new,
+    run_together,
+    scratch_scope,
+    small_frame,
+)
+from caseloom.sources.stored import (
+    VersionedFolder,
+    publish,
+    publish_values,
+    read_published,
+    read_rows,
+    write_rows,
+)
+from caseloom.sources.tables import read_table, read_tables, table_path
+from caseloom.vocabulary import QUALITY_GATE
 
 
 def _experiment(spark: SparkSession, data_dir: str, with_folds: bool = False) -> Experiment:
@@ -38,25 +55,43 @@ def _experiment(spark: SparkSession, data_dir: str, with_folds: bool = False) ->
 
 
 def _train_and_predict(
-    experiment: Experiment, family: ModelFamily, output_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    family: ModelFamily,
+    balanced: bool = False,
 ) -> DataFrame:
     """Fit a family with its default settings, save the model, and predict the test cases."""
-    spark = experiment.test_cases.sparkSession
-    model = experiment.fit(family)
-    publish_model(spark, model, output_or_new(spark, output_dir))
-    return evaluation.score_labelled(model, experiment.test_cases).select(
-        "report_id",
-        "label",
-        predicted_class().alias("prediction"),
-        *(F.col(name).alias(shown) for name, shown in SHOWN_AS.items()),
-    )
+
+    def predictions() -> DataFrame:
+        experiment = _experiment(spark, data_dir)
+        if balanced:
+            experiment = replace(experiment, training=experiment.training.balanced())
+        model = experiment.fit(family)
+        publish_model(spark, model, output_or_new(spark, output_dir))
+        return evaluation.score_labelled(model, experiment.test_cases).select(
+            "report_id",
+            "label",
+            predicted_class().alias("prediction"),
+            *(F.col(name).alias(shown) for name, shown in SHOWN_AS.items()),
+        )
+
+    return materialize_only(spark, predictions)
+
+
+def _search(spark: SparkSession, data_dir: str, grids: Mapping[str, Grid]) -> list[GridSearch]:
+    families = families_of(grids)
+    with scratch_scope(spark):
+        training = _experiment(spark, data_dir, with_folds=True).training
+        runs = [partial(GridSearch.run, one, training, grids[one.name]) for one in families]
+        return run_together(spark, runs)
 
 
 def _tune(
     spark: SparkSession, data_dir: str, output_dir: str | None, family: ModelFamily, grid: Grid
 ) -> DataFrame:
     """Search a grid; store the ranked results and the best settings."""
-    search = GridSearch.run(family, _experiment(spark, data_dir, with_folds=True).training, grid)
+    [search] = _search(spark, data_dir, {family.name: grid})
     folder = output_or_new(spark, output_dir)
     publish(search.results_for_csv(spark), f"{folder}/results", "csv")
     publish_values(spark, f"{folder}/best_settings", dict(search.best_settings))
@@ -67,7 +102,8 @@ def recursive_feature_elimination(
     spark: SparkSession, data_dir: str, keep: int = N_SELECTED
 ) -> DataFrame:
     """Which ``keep`` features survive dropping, one by one, what a linear model needs least."""
-    ranking = eliminate_features(_experiment(spark, data_dir).training, keep)
+    with scratch_scope(spark):
+        ranking = eliminate_features(_experiment(spark, data_dir).training, keep)
     rows = [(feature, place == 1, place) for feature, place in ranking.items()]
     return small_frame(spark, rows, "feature string, selected boolean, ranking int")
 
@@ -76,46 +112,47 @@ def train_logistic_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save the linear baseline, and predict the test cases."""
-    return _train_and_predict(_experiment(spark, data_dir), LOGISTIC_REGRESSION, output_dir)
+    return _train_and_predict(spark, data_dir, output_dir, LOGISTIC_REGRESSION)
 
 
 def train_cost_sensitive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Like the linear baseline, with balanced class weights so that Moderate is not overlooked."""
-    experiment = _experiment(spark, data_dir)
-    weighted = replace(experiment, training=experiment.training.balanced())
-    return _train_and_predict(weighted, LOGISTIC_REGRESSION, output_dir)
+    return _train_and_predict(spark, data_dir, output_dir, LOGISTIC_REGRESSION, balanced=True)
 
 
 def train_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save the random forest, and predict the test cases."""
-    return _train_and_predict(_experiment(spark, data_dir), RANDOM_FOREST, output_dir)
+    return _train_and_predict(spark, data_dir, output_dir, RANDOM_FOREST)
 
 
 def train_tree_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save the boosted trees, and predict the test cases."""
-    return _train_and_predict(_experiment(spark, data_dir), TREE_BOOSTING, output_dir)
+    return _train_and_predict(spark, data_dir, output_dir, TREE_BOOSTING)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive the two tree models: each one's share of what their splits gain."""
-    experiment = _experiment(spark, data_dir)
-    fits = [partial(experiment.fit, family) for family in (RANDOM_FOREST, TREE_BOOSTING)]
-    return evaluation.importance_table(spark, run_together(spark, fits))
+    with scratch_scope(spark):
+        experiment = _experiment(spark, data_dir)
+        fits = [partial(experiment.fit, family) for family in (RANDOM_FOREST, TREE_BOOSTING)]
+        return evaluation.importance_table(spark, run_together(spark, fits))
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable each family's macro F1 is, over the same five folds of the training cases."""
-    training = _experiment(spark, data_dir, with_folds=True).training
-    checks = [partial(cross_validate, family, training, family.defaults) for family in FAMILIES]
+    with scratch_scope(spark):
+        training = _experiment(spark, data_dir, with_folds=True).training
+        checks = [partial(cross_validate, family, training, family.defaults) for family in FAMILIES]
+        results = run_together(spark, checks)
     rows = [
         (family.name, fold, confusion, score, result.mean_score, result.std_score)
-        for family, result in zip(FAMILIES, run_together(spark, checks))
+        for family, result in zip(FAMILIES, results)
         for fold, (confusion, score) in enumerate(zip(result.confusions, result.fold_scores))
     ]
     return small_frame(
@@ -156,41 +193,113 @@ def tune_tree_boosting(
     return _tune(spark, data_dir, output_dir, TREE_BOOSTING, grid)
 
 
+def tune_and_log_fits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grids: Mapping[str, Grid] = FULL_GRIDS,
+) -> DataFrame:
+    """Tune the families with a timed log of every fit, and rank the candidates from that log.
+
+    The stored version holds ``results``, ``final_settings`` and the log as a ``tuning_fits`` table,
+    so it is also an input folder for the jobs on past searches.
+    """
+    fits = fit_log(spark, _search(spark, data_dir, grids))
+    folder = VersionedFolder(spark, output_or_new(spark, output_dir))
+    with scratch_scope(spark), folder.new_version() as run:
+        write_rows(fits, table_path(run.path, "tuning_fits"))
+        fits, candidate = read_rows(spark, table_path(run.path, "tuning_fits")), searches.CANDIDATE
+        times = fits.groupBy(candidate).agg(
+            F.stddev_pop("fit_seconds").alias("std_fit_seconds"),
+            F.avg("score_seconds").alias("mean_score_seconds"),
+            F.stddev_pop("score_seconds").alias("std_score_seconds"),
+        )
+        ranked = searches.rank_candidates(materialize(searches.summarise_candidates(fits)))
+        results = ranked.join(times, candidate).orderBy("search_id", "rank", "first_fit_id")
+        write_rows(results.coalesce(1), f"{run.path}/results", "csv")
+        write_rows(tuning_log.final_settings(spark, run.path), f"{run.path}/final_settings")
+    ranks = read_rows(spark, f"{run.path}/results").select(*candidate, "mean_score", "rank")
+    return fits.join(ranks, candidate).select(*fits.columns, "mean_score", "rank")
+
+
 def train_and_promote(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    grids: Mapping[str, Grid] = QUICK_GRIDS,
+    grids: Mapping[str, Grid] = FULL_GRIDS,
 ) -> DataFrame:
     """Tune, train and compare the three families on the agreed test set, and promote the best."""
     cases = cleaning.clean(entered_cases(spark, data_dir))
     test_ids = read_table(spark, data_dir, "holdout_ids")
-    comparison = promotion.train_on_cases(cases, test_ids, grids, output_or_new(spark, model_dir))
-    return comparison.drop("features", "settings")
+    folder = output_or_new(spark, model_dir)
+    with scratch_scope(spark):
+        return promotion.train_on_cases(cases, test_ids, grids, folder).drop("features", "settings")
+
+
+def retrain_with_gate(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, gate: float = QUALITY_GATE
+) -> DataFrame:
+    """Retrain the forest; promote it only if it passes the gate and beats the production model.
+
+    That is the model promoted in ``model_dir`` or, until there is one, the model table.
+    """
+    folder = output_or_new(spark, model_dir)
+    promoted_in = folder if has_promoted_model(spark, folder) else None
+    incumbent = load_production_model(spark, data_dir, promoted_in)
+    cases = cleaning.clean(entered_cases(spark, data_dir))
+    test_ids = read_table(spark, data_dir, "holdout_ids")
+    with scratch_scope(spark):
+        return retraining.challenge(incumbent, cases, test_ids, gate, folder)
+
+
+def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the baseline and the forest on what preceded each quarter; test on its new cases."""
+    tables = read_tables(spark, data_dir, "demo", "drug", "outc")
+    replay = partial(retraining.backtest, tables, (LOGISTIC_REGRESSION, RANDOM_FOREST))
+    return materialize_only(spark, replay)
 
 
 def train_end_to_end(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    grids: Mapping[str, Grid] = QUICK_GRIDS,
+    grids: Mapping[str, Grid] = FULL_GRIDS,
+    cases_dir: str | None = None,
 ) -> DataFrame:
     """From the quarterly report tables to a promoted, evaluated model; a fifth is held out first.
 
-    No feature comes from the reactions, so that table is not read.
+    With ``cases_dir``, the case table stored there, enriched or not, stands in for the tables. No
+    feature comes from the reactions, so that table is not read.
     """
-    cases = reports.build_cases(read_tables(spark, data_dir, "demo", "drug", "outc"))
-    comparison = promotion.train_end_to_end(cases, grids, output_or_new(spark, model_dir))
+    if cases_dir:
+        cases = read_published(spark, cases_dir)
+    else:
+        cases = reports.build_cases(read_tables(spark, data_dir, "demo", "drug", "outc"))
+    with scratch_scope(spark):
+        comparison = promotion.train_end_to_end(cases, grids, output_or_new(spark, model_dir))
     with_total = comparison.withColumn("n_train", F.expr("n_train + n_test"))
     return with_total.withColumnRenamed("n_train", "n_cases").drop("settings")
 
 
+def train_from_files(
+    spark: SparkSession,
+    input_dir: str,
+    model_dir: str | None = None,
+    grids: Mapping[str, Grid] = FULL_GRIDS,
+) -> DataFrame:
+    """From a folder of raw extract files, by way of a stored case table, to a promoted model."""
+    families_of(grids)
+    model_dir = output_or_new(spark, model_dir)
+    deliveries.ingest_quarter_files(spark, input_dir, f"{model_dir}/cases")
+    return train_end_to_end(spark, input_dir, model_dir, grids, f"{model_dir}/cases")
+
+
 def train_then_score_notes(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    grids: Mapping[str, Grid] = QUICK_GRIDS,
+    grids: Mapping[str, Grid] = FULL_GRIDS,
 ) -> DataFrame:
     """Train end to end, then triage the clinical notes from the promoted model's files alone."""
     model_dir = output_or_new(spark, model_dir)

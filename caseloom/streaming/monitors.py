@@ -7,10 +7,7 @@ from caseloom.functions import predictions
 from caseloom.functions.confusion import Confusion, confusion_index, count_confusion
 from caseloom.operators.metrics import review_load
 from caseloom.streaming.job import StreamJob, first_arrivals, upserting
-from caseloom.vocabulary import PROBABILITIES, REVIEW_THRESHOLD
-
-# A model whose macro F1 is below this does no better than guessing.
-QUALITY_GATE = 0.33
+from caseloom.vocabulary import PROBABILITIES, QUALITY_GATE, REVIEW_THRESHOLD
 
 
 def daily_review_load(

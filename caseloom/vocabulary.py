@@ -17,6 +17,9 @@ PROBABILITIES = ("p_mild", "p_moderate", "p_severe")
 # A prediction less confident than this goes to human review.
 REVIEW_THRESHOLD = 0.60
 
+# A model whose macro F1 is below this does no better than guessing.
+QUALITY_GATE = 0.33
+
 # Plausible range of each measured quantity; values outside are clipped.
 MEASURE_BOUNDS = {
     "age": (0.0, 120.0),

@@ -12,9 +12,9 @@ def test_a_job_runs_with_its_options_and_stores_its_result(spark, awkward_dir, t
     assert by_key(read_published(spark, str(tmp_path)), "model_name")["sure"]["n_review"] == 1
 
 
-def test_grids_are_given_by_name_or_as_json():
+def test_grids_are_full_unless_given_as_json():
     parse = cli.build_parser().parse_args
-    assert parse(["train_end_to_end", "in", "--grids", "full"]).grids == FULL_GRIDS
+    assert parse(["train_end_to_end", "in"]).grids == FULL_GRIDS
     assert parse(["tune_random_forest", "in", "--grid", '{"seed": [1]}']).grid == {"seed": [1]}
 
 

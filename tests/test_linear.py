@@ -4,7 +4,6 @@ import pytest
 from caseloom.models import linear
 from caseloom.models.elimination import eliminate_features
 from caseloom.models.linear import LinearSettings
-from caseloom.models.trees.ensemble import softmax
 from caseloom.operators.splits import TUNING_FOLD
 from caseloom.plans import features_sql, training
 from caseloom.vocabulary import FEATURES, PROBABILITIES
@@ -12,6 +11,11 @@ from tests import synthetic
 from tests.support import by_key, run_sql
 
 
+def softmax(scores, axis):
+    odds = np.exp(scores - scores.max(axis, keepdims=True))
+    return odds / odds.sum(axis, keepdims=True)
+
+
 def optimum(inputs, labels, strength=1.0, class_weights=(1, 1, 1)):
     """By Newton's method: the standardised weights, and a function from inputs to probabilities."""
     center, spread = inputs.mean(axis=0), np.where(np.ptp(inputs, axis=0), inputs.std(axis=0), 1)
@@ -77,7 +81,8 @@ def test_each_fold_is_judged_by_a_fit_on_the_others(spark):
     inputs, labels = synthetic.draw_cases(300)
     data = synthetic.training_set(spark, inputs, labels).balanced()
     candidates = [LinearSettings(0.01, 1000), LinearSettings(0.01, 500), LinearSettings(0.01, 1)]
-    converged, lower_limit, cut_short = linear.validate(data, candidates, TUNING_FOLD).tolist()
+    trials = linear.validate(data, candidates, TUNING_FOLD)
+    converged, lower_limit, cut_short = ([one.confusion for one in folds] for folds in trials)
     for fold, found in enumerate(converged):
         own = synthetic.tuning_folds(300) == fold
         _, predict = optimum(inputs[~own], labels[~own], 0.01, data.class_weights)

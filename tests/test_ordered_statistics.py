@@ -2,7 +2,6 @@ import random
 import statistics
 from itertools import accumulate
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,14 +39,6 @@ def test_values_at_any_rank_are_exact(distribution):
     assert distribution.values_at(ranks) == {name: values[::97] for name, values in ORDERED.items()}
 
 
-def test_bins_are_about_equal_and_few_values_get_one_each(distribution):
-    edges = distribution.bin_edges("spread", 10)
-    sizes = np.bincount(np.searchsorted(edges, ORDERED["spread"]))
-    assert sizes == pytest.approx([200] * 10, abs=8)
-    assert distribution.bin_edges("tied", 10) == [0.5, 5e299]
-    assert distribution.bin_edges("single", 10) == distribution.bin_edges("empty", 10) == []
-
-
 @pytest.mark.parametrize("own_slices", [False, True])
 def test_running_totals_carry_across_slices(uncoalesced, own_slices):
     sizes = {"hot": 900, "small": 40, "lone": 1}

@@ -1,12 +1,14 @@
+from functools import partial
 from statistics import fmean, pstdev
 
 import numpy as np
 import pytest
 
+from caseloom import cli
 from caseloom.models import families, promotion
 from caseloom.models.registry import SeverityModel, load_model, production_path, publish_model
 from caseloom.models.search import GridSearch, macro_f1
-from caseloom.plans import cases_sql, notes_sql, scoring, training
+from caseloom.plans import cases, cases_sql, notes_sql, scoring, training, tuning_log
 from caseloom.plans.inputs import split_cases
 from caseloom.session import run_together
 from caseloom.sources.stored import (
@@ -16,8 +18,10 @@ from caseloom.sources.stored import (
     read_rows,
     read_values,
 )
+from caseloom.sources.tables import REPORT_COLUMNS
 from caseloom.vocabulary import FEATURES, SEVERITIES
-from tests.awkward_tables import HOLDOUT_IDS, TRIAL_CASES
+from tests import plain_files
+from tests.awkward_tables import HOLDOUT_IDS, TABLES, TRIAL_CASES
 from tests.support import add_rows, assert_same_rows, by_key, column, pairwise_auc, run_sql
 
 SMALL_GRIDS = {
@@ -25,18 +29,25 @@ SMALL_GRIDS = {
     "random_forest": {"n_estimators": [25], "max_depth": [2, 4]},
     "tree_boosting": {"n_estimators": [8], "max_depth": [2], "min_child_weight": [1, 2]},
 }
+# One corner of each full grid; boosting stops early, as each of its trees takes several Spark jobs.
+SUBGRIDS = {
+    family.name: {name: axis[:1] for name, axis in family.full_grid.items()}
+    for family in families.FAMILIES
+}
+SUBGRIDS["tree_boosting"]["n_estimators"] = [30]
 SHOWN = ["prob_mild", "prob_moderate", "prob_severe"]
 
 
-def test_the_quick_grids_are_parts_of_the_full_ones():
+def test_every_search_covers_the_full_grids_by_default():
     sizes = [
         np.prod([len(axis) for axis in grid.values()]) for grid in families.FULL_GRIDS.values()
     ]
     assert sizes == [12, 72, 216]
+    parse = cli.build_parser().parse_args
     for family in families.FAMILIES:
-        assert all(
-            set(axis) <= set(family.full_grid[name]) for name, axis in family.quick_grid.items()
-        )
+        assert parse([f"tune_{family.name}", "in"]).grid == family.full_grid
+    with_grids = [options for job in cli.jobs() if "grids" in (options := parse([job, "in"]))]
+    assert [options.grids for options in with_grids] == [families.FULL_GRIDS] * 5
 
 
 def test_a_grid_with_an_unknown_setting_is_refused():
@@ -80,7 +91,12 @@ def test_tied_candidates_share_a_rank_and_the_first_is_handed_on(
 
 
 @pytest.fixture(scope="module")
-def full_size(spark, training_dir):
+def full_size_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("full_size"))
+
+
+@pytest.fixture(scope="module")
+def full_size(spark, training_dir, full_size_dir):
     """The jobs that fit models of the default size, run side by side."""
     jobs = [
         training.train_logistic_regression,
@@ -88,9 +104,16 @@ def full_size(spark, training_dir):
         training.train_tree_boosting,
         training.feature_importances,
         training.cross_validate_models,
+        training.retrain_with_gate,
+        training.backtest_by_quarter,
+        training.train_and_promote,
     ]
-    runs = [lambda job=job: job(spark, training_dir).toPandas() for job in jobs]
-    return dict(zip(jobs, run_together(spark, runs)))
+    options = {training.train_and_promote: (full_size_dir, SUBGRIDS)}
+
+    def run(job):
+        return job(spark, training_dir, *options.get(job, ())).toPandas()
+
+    return dict(zip(jobs, run_together(spark, [partial(run, job) for job in jobs])))
 
 
 def macro_auc(predictions):
@@ -127,6 +150,21 @@ def test_all_families_are_validated_on_the_same_five_folds(full_size):
     assert len(labels_per_fold) == 1
 
 
+def test_every_tuned_family_does_better_than_guessing(spark, full_size, full_size_dir):
+    comparison = full_size[training.train_and_promote]
+    assert comparison.f1_macro.max() >= 0.33 and comparison.auc_roc.min() > 0.55
+    run = VersionedFolder(spark, f"{full_size_dir}/trainings").latest().path
+    searched = by_key(tuning_log.tuning_rank(spark, run), "model_name")
+    assert set(searched) == set(SUBGRIDS)
+    assert all(row["mean_score"] >= 0.33 for row in searched.values())
+
+
+def test_retrained_and_replayed_models_do_better_than_guessing(full_size):
+    assert full_size[training.retrain_with_gate].set_index("role").passes_gate["candidate"]
+    replayed = full_size[training.backtest_by_quarter]
+    assert len(replayed) == 6 and replayed[replayed.n_train >= 2000].f1_macro.min() >= 0.33
+
+
 @pytest.fixture(scope="module")
 def promoted(spark, sample_dir, tmp_path_factory):
     model_dir = str(tmp_path_factory.mktemp("models"))
@@ -212,3 +250,81 @@ def test_notes_are_scored_by_the_model_just_trained(spark, sample_dir):
         assert row["model_name"] == "tree_boosting" and sum(percents) == pytest.approx(100, abs=0.2)
         assert row["confidence"] == max(percents) == row[f"prob_{row['prediction'].lower()}"]
         assert row["needs_review"] == (row["confidence"] < 60) or row["confidence"] == 60
+
+
+def test_files_and_tables_with_the_same_reports_train_the_same_model(spark, sample_dir, tmp_path):
+    (files := tmp_path / "files").mkdir()
+    for family, names in REPORT_COLUMNS.items():
+        rows = run_sql(f"SELECT {', '.join(names)} FROM {family}", sample_dir).to_pylist()
+        fields = (["" if value is None else str(value) for value in row.values()] for row in rows)
+        text = "\n".join(map("$".join, [names, *fields]))
+        (files / f"{family.upper()}.txt").write_bytes(text.encode("latin-1", "replace"))
+    plain_files.write_report_tables(files, tmp_path / "tables")
+
+    grids, model_dir = {"random_forest": SMALL_GRIDS["random_forest"]}, str(tmp_path / "models")
+    from_files, from_tables = run_together(
+        spark,
+        [
+            partial(training.train_from_files, spark, str(files), model_dir, grids),
+            partial(training.train_end_to_end, spark, str(tmp_path / "tables"), None, grids),
+        ],
+    )
+    assert_same_rows(from_files.toArrow(), from_tables.toArrow())
+    stored = read_published(spark, f"{model_dir}/cases").drop("clinical_note")
+    expected = run_sql(cases_sql.CASE_TABLE, tmp_path / "tables").drop_columns("quarter")
+    assert_same_rows(stored.toArrow(), expected)
+
+
+def test_training_on_the_enriched_case_table_uses_its_real_counts(spark, sample_dir, tmp_path):
+    cases.enriched_case_table(spark, sample_dir, str(tmp_path))
+    grids = {"logistic_regression": {"C": [1]}}
+    [row] = training.train_end_to_end(spark, "unused", None, grids, str(tmp_path)).collect()
+    assert set(FEATURES) - set(row.features) == {"has_comorbidity", "has_prior_reaction"}
+
+
+def test_the_fit_log_is_in_grid_order_and_feeds_the_jobs_on_searches(spark, sample_dir, tmp_path):
+    log = training.tune_and_log_fits(spark, sample_dir, str(tmp_path), SMALL_GRIDS)
+    fits = log.orderBy("fit_id").collect()
+    assert [(fit.search_id, fit.fold) for fit in fits] == [
+        (search_id, fold) for search_id in (1, 2, 2, 3, 3) for fold in range(3)
+    ]
+    assert [fit.params for fit in fits[:4:3]] == ["C=1.0", "n_estimators=25;max_depth=2"]
+
+    run = VersionedFolder(spark, str(tmp_path)).latest().path
+    ranked = by_key(tuning_log.tuning_rank(spark, run), "params")
+    for fit in fits:
+        assert fit.score == macro_f1(fit.confusion) and min(fit.fit_seconds, fit.score_seconds) > 0
+        assert fit.mean_score == pytest.approx(ranked[fit.params]["mean_score"])
+        assert fit.rank == ranked[fit.params]["rank"]
+    final = by_key(read_rows(spark, f"{run}/final_settings"), "model_name", "setting")
+    assert final["tree_boosting", "min_child_weight"]["value"] == "5"
+
+
+def test_only_a_better_model_that_passes_the_gate_is_promoted(spark, sample_dir, tmp_path):
+    for name in ("trial_cases", "holdout_ids"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    always_mild = [("intercept", 0, None, 0.0, 1.0, 1.0, 0.0, 0.0)]
+    add_rows(tmp_path, "production_model", always_mild)
+    data_dir, model_dir = str(tmp_path), str(tmp_path / "models")
+
+    steps = [(0.99, "incumbent"), (0.33, "candidate"), (0.33, "incumbent")]
+    for (gate, winner), name in zip(steps, ["production_model", "random_forest", "random_forest"]):
+        rows = by_key(training.retrain_with_gate(spark, data_dir, model_dir, gate), "role")
+        assert [role for role, row in rows.items() if row["in_production"]] == [winner]
+        assert load_model(spark, production_path(model_dir)).name == name
+        both_right = {sum(row["confusion"][::4]) - row["n_only_right"] for row in rows.values()}
+        assert len(both_right) == 1
+    assert rows["incumbent"]["confusion"] == rows["candidate"]["confusion"]
+    assert AppendTable(spark, f"{model_dir}/decisions").read().count() == 6
+
+
+def test_a_backtested_quarter_does_not_depend_on_later_rows(spark, awkward_dir, tmp_path):
+    for name in ("demo", "drug", "outc"):
+        add_rows(tmp_path, name, [row for row in TABLES[name] if row[-2] <= "25Q2"])
+    replays = [
+        partial(training.backtest_by_quarter, spark, d) for d in (awkward_dir, str(tmp_path))
+    ]
+    whole, early = run_together(spark, replays)
+    sizes = whole.where("model_name = 'random_forest'").select("quarter", "n_train", "n_test")
+    assert sorted(map(tuple, sizes.collect())) == [("25Q2", 2, 4), ("25Q3", 6, 2)]
+    assert_same_rows(whole.where("quarter = '25Q2'").toArrow(), early.toArrow())

@@ -1,233 +1,91 @@
-"""The distributed tree learners, against plain recursive ones and against themselves."""
-
 from dataclasses import replace
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from caseloom.models.trees import boosting, ensemble, forest, passes
-from caseloom.models.trees.boosting import BoostingSettings
-from caseloom.models.trees.cells import CELLS_PER_BLOCK_SETTING, Cells
-from caseloom.models.trees.ensemble import TreeEnsemble, softmax
-from caseloom.models.trees.forest import ForestSettings
+from caseloom.models import trees
+from caseloom.models.trees import BoostingSettings, ForestSettings
 from caseloom.operators.splits import TUNING_FOLD
 from caseloom.vocabulary import PROBABILITIES
 from tests import synthetic
-from tests.support import settings
+from tests.support import physical_plan
 
-INPUTS, LABELS = synthetic.draw_cases(1500)
+FOREST = ForestSettings(n_estimators=10, max_depth=4)
+BOOSTING = BoostingSettings(n_estimators=4, max_depth=3, subsample=0.8, colsample_bytree=0.8)
+BOTH = pytest.mark.parametrize("chosen", [FOREST, BOOSTING], ids=["forest", "boosting"])
 
 
 @pytest.fixture(scope="module")
 def data(spark):
-    return synthetic.training_set(spark, INPUTS, LABELS)
+    return synthetic.training_set(spark, *synthetic.draw_cases(600))
 
 
-@pytest.fixture
-def in_three_blocks(spark):
-    with settings(spark, {CELLS_PER_BLOCK_SETTING: "450"}):
-        yield
+def predict(model, rows):
+    scored = model.with_probabilities(rows).toPandas()
+    return scored.label.to_numpy(), scored[list(PROBABILITIES)].to_numpy()
 
 
-def possible_splits(rows):
-    for values in INPUTS.T:
-        for cut in np.unique(values[rows])[:-1]:
-            yield rows & (values <= cut), rows & (values > cut)
+def saved_nodes(spark, model, folder):
+    model.save(spark, str(folder))
+    return spark.read.parquet(f"{folder}/trees/data").select("nodeData.*").collect()
 
 
-def plain_boosting(chosen, class_weights):
-    """Training probabilities from trees held as row masks, with every split tried in turn."""
-    margins, open_trees = np.zeros((len(LABELS), 3)), {}
-    weight = np.array(class_weights)[LABELS, None]
-    for pass_no in range(chosen.n_estimators + chosen.max_depth - 1):
-        p = softmax(margins, axis=1)
-        slopes, bends = weight * (p - np.eye(3)[LABELS]), weight * 2 * p * (1 - p)
-        if pass_no < chosen.n_estimators:
-            open_trees |= {(pass_no, k): [np.ones(len(LABELS), bool)] for k in range(3)}
-        for step, k in list(open_trees):
-            g, h = slopes[:, k], bends[:, k]
-            leaves = [
-                part for rows in open_trees[step, k] for part in best_parts(rows, g, h, chosen)
-            ]
-            open_trees[step, k] = leaves
-            if pass_no - step == chosen.max_depth - 1:
-                for rows in open_trees.pop((step, k)):
-                    margins[rows, k] -= chosen.learning_rate * g[rows].sum() / (h[rows].sum() + 1)
-    return softmax(margins, axis=1)
-
-
-def best_parts(rows, g, h, chosen):
-    def merit(parts):
-        return sum(g[part].sum() ** 2 / (h[part].sum() + 1) - chosen.gamma for part in parts)
-
-    heavy = (
-        s for s in possible_splits(rows) if min(h[p].sum() for p in s) >= chosen.min_child_weight
-    )
-    return max([[rows], *heavy], key=merit)
-
-
-SMALL_BOOSTING = BoostingSettings(6, 3, learning_rate=0.3, min_child_weight=5, gamma=0.5)
-
-
-def test_equal_rows_merge_into_cells_without_loss(data):
-    cells = Cells.of(data)
-    assert cells.n_cells == len(np.unique(np.column_stack([INPUTS, LABELS]), axis=0))
-    assert cells.table.groupBy().sum("count").first()[0] == len(LABELS)
-    assert cells.n_bins == (25, 6, 3, 2, 1)
-
-
-def test_boosting_equals_the_plain_version(data):
-    found = boosting.fit(data.balanced(), SMALL_BOOSTING).probabilities(INPUTS)
-    expected = plain_boosting(SMALL_BOOSTING, data.balanced().class_weights)
-    assert found == pytest.approx(expected, abs=1e-4)
-
-
-def test_blocks_merge_to_the_same_model_even_if_cached_state_is_lost(
-    spark, data, in_three_blocks, monkeypatch
-):
-    release = passes._Wave._release
-
-    def lose_every_cached_block(wave, keep):
-        release(wave, keep)
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-
-    monkeypatch.setattr(passes, "_CHECKPOINT_EVERY", 3)
-    monkeypatch.setattr(passes, "_MERGE_FAN_IN", 2)
-    monkeypatch.setattr(passes._Wave, "_release", lose_every_cached_block)
-    assert Cells.of(data).n_blocks == 3
-    found = boosting.fit(data, SMALL_BOOSTING).probabilities(INPUTS)
-    assert found == pytest.approx(plain_boosting(SMALL_BOOSTING, (1, 1, 1)), abs=1e-4)
-
-
-def test_a_boosting_stage_is_judged_like_a_fit_on_the_other_folds(spark, data):
-    shorter = replace(SMALL_BOOSTING, n_estimators=2)
-    found = boosting.validate(data, [SMALL_BOOSTING, shorter], TUNING_FOLD)
-    own = synthetic.tuning_folds(len(LABELS)) == 1
-    others = synthetic.training_set(spark, INPUTS[~own], LABELS[~own])
-    for matrices, candidate in zip(found, [SMALL_BOOSTING, shorter]):
-        probabilities = boosting.fit(others, candidate).probabilities(INPUTS[own])
-        assert matrices[1].tolist() == synthetic.confusion(LABELS[own], probabilities)
-
-
-def test_each_boosted_tree_sees_only_its_share_of_the_features(data):
-    model = boosting.fit(data, BoostingSettings(4, 4, subsample=0.8, colsample_bytree=0.4))
-    used = [{model.feature[node] for node, _, _ in inner_nodes(model, r)} for r in roots(model)]
-    assert len(used) == 12
-    assert max(map(len, used)) == 2 and len(set.union(*used)) > 2
-
-
-def roots(model):
-    return np.flatnonzero(model.is_root)
-
-
-def inner_nodes(model, node, rows=np.ones(len(LABELS), bool), depth=0):
-    """Each node that splits, with the training rows that reach it and its depth."""
-    if model.left[node] != node:
-        yield node, rows, depth
-        above = INPUTS[:, model.feature[node]] > model.threshold[node]
-        yield from inner_nodes(model, model.left[node], rows & ~above, depth + 1)
-        yield from inner_nodes(model, model.left[node] + 1, rows & above, depth + 1)
-
-
-def test_every_forest_split_is_the_best_for_its_bootstrap_sample(data):
-    chosen = ForestSettings(3, 4, min_samples_split=60, min_samples_leaf=9, max_features="all")
-    weighted, cells = data.balanced(), Cells.of(data)
-    model = forest.fit(weighted, chosen)
-
-    [block], [grove] = cells.blocks().collect(), forest._groves(weighted, cells, [chosen], None)
-    sample = grove.start(block)
-    values, labels = block.bins.T[sample.cell] * [4, 1, 1, 1, 1], block.label[sample.cell]
-    weights = sample.n_draws * np.array(weighted.class_weights)[labels]
-
-    def purity(*parts):
-        totals = [np.bincount(labels[part], weights[part], 3) for part in parts]
-        return sum(np.square(total).sum() / total.sum() for total in totals)
-
-    def check(node, rows, depth):
-        options = [(rows & (v <= cut), rows & (v > cut)) for v in values.T for cut in np.unique(v)]
-        options = [o for o in options if min(sample.n_rows[part].sum() for part in o) >= 9]
-        is_pure = len(set(labels[rows])) == 1
-        if depth == 4 or sample.n_rows[rows].sum() < 60 or is_pure or not options:
-            shares = np.bincount(labels[rows], weights[rows], 3) / weights[rows].sum()
-            assert model.left[node] == node and model.value[node] == pytest.approx(shares)
-            return
-        above = values[:, model.feature[node]] > model.threshold[node]
-        assert purity(rows & above, rows & ~above) == pytest.approx(
-            max(purity(*o) for o in options)
-        )
-        check(model.left[node], rows & ~above, depth + 1)
-        check(model.left[node] + 1, rows & above, depth + 1)
+@BOTH
+def test_a_saved_model_scores_in_the_jvm_as_it_did_before(spark, data, tmp_path, chosen):
+    model = chosen.fit(data)
+    model.save(spark, str(tmp_path))
+    loaded = type(model).load(spark, str(tmp_path))
+    labels, before = predict(model, data.rows)
+    assert (predict(loaded, data.rows)[1] == before).all()
+    assert before.sum(axis=1) == pytest.approx(1) and (before.argmax(axis=1) == labels).mean() > 0.6
+    assert "Python" not in physical_plan(loaded.with_probabilities(data.rows))
 
-    assert len(roots(model)) == 3
-    assert int(sample.n_draws.sum()) == pytest.approx(3 * len(LABELS), rel=0.05)
-    for tree, root in enumerate(roots(model)):
-        check(root, sample.node == tree, 0)
+    shares = loaded.importances()
+    assert sum(shares.values()) == pytest.approx(1) and shares["has_prior_reaction"] == 0
+    assert shares["age"] > shares["gender_encoded"]
 
 
-def test_an_unlimited_forest_learns_a_rule_without_noise(spark, in_three_blocks):
-    labels = ((INPUTS[:, 0] > 50) + INPUTS[:, 2]).astype(int) % 3
-    model = forest.fit(synthetic.training_set(spark, INPUTS, labels), ForestSettings(30, 0))
-    assert (model.probabilities(INPUTS).argmax(axis=1) == labels).all()
-    leaves = model.left == np.arange(len(model.left))
-    assert (model.value[leaves].max(axis=1) == 1).all()
-    importances = model.importances()
-    assert importances["has_prior_reaction"] == 0 and sum(importances.values()) == pytest.approx(1)
-    assert importances["age"] + importances["gender_encoded"] > 0.9
-
-
-def test_smaller_forests_are_read_from_the_largest_also_in_waves(data, monkeypatch):
-    small, large = ForestSettings(25, 2), ForestSettings(60, 5)
-    alone = [forest.validate(data, [one], TUNING_FOLD)[0].tolist() for one in (small, large)]
-    plan_waves = passes._plan_waves
-
-    def in_two_waves(learners):
-        [wave] = plan_waves(learners)
-        return [{n: wave[n] for n in wave if n % 2 == parity} for parity in (0, 1)]
-
-    monkeypatch.setattr(passes, "_plan_waves", in_two_waves)
-    assert forest.validate(data, [small, large], TUNING_FOLD).tolist() == alone
-    assert alone[0] != alone[1]
-    assert np.reshape(alone[0], (3, 3, 3)).sum(axis=(0, 2)).tolist() == list(data.class_counts)
-
-
-def test_a_wave_holds_a_bounded_number_of_open_nodes():
-    def waves(*shares):
-        learners = [SimpleNamespace(max_open_nodes=s * passes.MAX_OPEN_NODES) for s in shares]
-        return [list(wave) for wave in passes._plan_waves(learners)]
-
-    assert waves(0.5, 0.5, 0.25, 1) == [[0, 1], [2], [3]]
-    with pytest.raises(ValueError, match="limit their depth"):
-        waves(1.5)
-
-
-def test_held_out_labels_do_not_reach_a_forest(spark):
-    noise = np.random.default_rng(1).integers(0, 3, len(LABELS))
-    data = synthetic.training_set(spark, INPUTS, noise)
-    matrix = forest.validate(data, [ForestSettings(10, 12)], TUNING_FOLD).sum(axis=(0, 1))
-    assert matrix[::4].sum() / matrix.sum() == pytest.approx(1 / 3, abs=0.05)
-
+@BOTH
+def test_a_candidate_scores_in_a_grid_as_a_fit_on_the_other_folds_does_alone(data, chosen):
+    weighted = data.balanced()
+    _, trials = trees.validate(weighted, [replace(chosen, max_depth=1), chosen], TUNING_FOLD)
+    others = replace(weighted, rows=data.rows.where(f"{TUNING_FOLD} != 1"))
+    alone = predict(chosen.fit(others), data.rows.where(f"{TUNING_FOLD} = 1"))
+    assert trials[1].confusion == synthetic.confusion(*alone)
+
+
+def test_candidates_share_fits_only_if_spark_would_get_the_same_settings():
+    by_root, by_log = (ForestSettings(max_features=rule) for rule in ("sqrt", "log2"))
+    assert by_root.resolved(12) == by_log.resolved(12)
+    assert (by_root.resolved(9).max_features, by_log.resolved(9).max_features) == ("3", "4")
+    assert by_root.resolved(12).resolved(12) == by_root.resolved(12)
 
-def test_a_saved_model_scores_in_spark_as_it_did_in_memory(spark, data, tmp_path):
-    model = forest.fit(data, ForestSettings(5, 3))
-    model.save(spark, str(tmp_path))
-    scored = TreeEnsemble.load(spark, str(tmp_path)).with_probabilities(data.rows).toPandas()
-    expected = model.probabilities(scored[list(synthetic.USED)].to_numpy())
-    assert (scored[list(PROBABILITIES)].to_numpy() == expected).all()
-    assert expected.sum(axis=1) == pytest.approx(1)
-
-
-@pytest.mark.parametrize(
-    ("learner", "chosen"), [(forest, ForestSettings(20)), (boosting, SMALL_BOOSTING)]
-)
-def test_a_single_case_gives_a_model_without_splits(spark, learner, chosen):
-    model = learner.fit(synthetic.training_set(spark, INPUTS[:1], np.array([2])), chosen)
-    assert (model.probabilities(INPUTS).argmax(axis=1) == 2).all()
-    assert set(model.importances().values()) == {0}
 
+def test_forest_nodes_keep_both_size_limits(spark, data, tmp_path):
+    chosen = ForestSettings(n_estimators=3, min_samples_split=5, min_samples_leaf=2)
+    nodes = saved_nodes(spark, chosen.fit(data), tmp_path)
+    assert all(node.rawCount >= (2 if node.leftChild < 0 else 5) for node in nodes)
+    assert len(nodes) > 200
 
-def test_growth_stops_once_a_model_is_too_large_to_hand_out(data, monkeypatch):
-    monkeypatch.setattr(ensemble, "MAX_MODEL_NODES", 20)
-    with pytest.raises(ValueError, match="limit their depth or number"):
-        boosting.fit(data, BoostingSettings(n_estimators=10_000, max_depth=12))
+
+def test_boosted_nodes_keep_their_least_weight_and_gain(spark, data, tmp_path):
+    chosen = BoostingSettings(n_estimators=2, max_depth=8, min_child_weight=10, gamma=0.5)
+    for node in saved_nodes(spark, chosen.fit(data.balanced()), tmp_path):
+        weight = node.impurityStats[0]
+        assert weight >= 10 - 1e-9 and (node.leftChild < 0 or node.gain * weight >= 0.5)
+
+
+@pytest.mark.parametrize("chosen", [ForestSettings(10, max_features="5"), BoostingSettings(3)])
+def test_a_rule_without_noise_is_learned(spark, chosen):
+    inputs, _ = synthetic.draw_cases(400)
+    data = synthetic.training_set(spark, inputs, np.array([1, 2, 0])[inputs[:, 2].astype(int)])
+    labels, found = predict(chosen.fit(data), data.rows)
+    assert (found.argmax(axis=1) == labels).all()
+
+
+@BOTH
+def test_a_single_case_gives_a_model_without_splits(spark, chosen):
+    data = synthetic.training_set(spark, np.ones((1, 5)), np.array([0]))
+    model = chosen.fit(data)
+    assert set(model.importances().values()) == {0}
+    assert predict(model, data.rows)[1].argmax() == 0

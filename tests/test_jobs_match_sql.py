@@ -24,7 +24,15 @@ from caseloom.plans import (
     tuning_log,
     tuning_log_sql,
 )
-from tests.support import AS_ON_A_CLUSTER, assert_plan_scales, assert_same_rows, run_sql, settings
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    assert_plan_scales,
+    assert_same_rows,
+    on_every_write,
+    run_sql,
+    settings,
+)
+from tests.worked_by_hand import ROWS_BY_HAND
 
 SQL_OF_JOB = {
     cases.normalize_demographics: cases_sql.NORMALIZED_DEMOGRAPHICS,
@@ -37,6 +45,7 @@ SQL_OF_JOB = {
     cases.enrich_case_counts: cases_sql.REAL_CASE_COUNTS,
     cases.enriched_case_table: cases_sql.CASES_WITH_REAL_COUNTS,
     cases.case_table_upsert: cases_sql.CASES_WITH_LABEL_QUARTER,
+    cases.merge_follow_ups: cases_sql.CURRENT_REPORT_PER_CASE,
     streams.stream_case_table: cases_sql.CASE_TABLE,
     load_checks.load_reconciliation: load_checks_sql.LOAD_RECONCILIATION,
     load_checks.unmapped_codes: load_checks_sql.UNMAPPED_CODES,
@@ -45,6 +54,7 @@ SQL_OF_JOB = {
     severity.severity_by_quarter_country: severity_sql.SEVERITY_BY_QUARTER_COUNTRY,
     severity.severity_by_drug: severity_sql.SEVERITY_BY_DRUG,
     severity.top_reactions_per_drug: severity_sql.TOP_REACTIONS_PER_DRUG,
+    severity.drug_reaction_signals: severity_sql.DISPROPORTIONALITY,
     features.clean_cases: features_sql.CLEAN_CASES,
     features.split_by_ids: features_sql.SPLIT_BY_IDS,
     features.train_medians: features_sql.TRAINING_MEDIANS,
@@ -54,10 +64,12 @@ SQL_OF_JOB = {
     features.standard_scale: features_sql.SCALED_FEATURES,
     features.class_weights: features_sql.CLASS_WEIGHTS,
     features.mutual_information_ranking: features_sql.MUTUAL_INFORMATION,
+    features.note_input_drift: features_sql.NOTE_FEATURE_STABILITY,
     scoring.align_features: scoring_sql.MODEL_INPUTS,
     scoring.score_cases: scoring_sql.SCORED_CASES,
     scoring.triage_unlabelled_reports: scoring_sql.SCORED_UNLABELLED_REPORTS,
     scoring.score_notes: scoring_sql.SCORED_NOTES,
+    scoring.fetch_then_score_notes: scoring_sql.NOTES_SCORED_FROM_FIRST_ANSWERS,
     scoring.probability_series: scoring_sql.PROBABILITY_SERIES,
     scoring.review_queue: scoring_sql.REVIEW_QUEUE,
     scoring.evaluate_production_model: scoring_sql.HELD_OUT_CLASS_REPORT,
@@ -90,9 +102,12 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
 def runs(request, spark):
-    """The input folder and each job's result. The jobs run side by side, which is much quicker."""
+    """The input folder and each job's result. A job fails if it stores a plan that cannot scale.
+
+    The jobs run side by side, which is much quicker.
+    """
     data_dir = request.getfixturevalue(request.param)
 
     def run(job):
@@ -100,8 +115,9 @@ def runs(request, spark):
         return result, result.toArrow()
 
     planning = AS_ON_A_CLUSTER if request.param == "awkward_dir" else {}
-    with settings(spark, planning), ThreadPoolExecutor(6) as pool:
-        return data_dir, {job: pool.submit(run, job) for job in SQL_OF_JOB}
+    with settings(spark, planning), on_every_write(assert_plan_scales):
+        with ThreadPoolExecutor(6) as pool:
+            return data_dir, {job: pool.submit(run, job) for job in SQL_OF_JOB}
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
@@ -110,3 +126,12 @@ def test_job_matches_its_sql(runs, job):
     result, rows = results[job].result()
     assert_same_rows(rows, run_sql(SQL_OF_JOB[job], data_dir))
     assert_plan_scales(result)
+
+
+@pytest.mark.parametrize("runs", ["awkward_dir"], indirect=True)
+@pytest.mark.parametrize("name", ROWS_BY_HAND)
+def test_job_has_the_rows_worked_by_hand(runs, name):
+    [job] = [job for job in SQL_OF_JOB if job.__name__ == name]
+    found = [tuple(row.values()) for row in runs[1][job].result()[1].to_pylist()]
+    for row in ROWS_BY_HAND[name]:
+        assert tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) in found

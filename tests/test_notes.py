@@ -54,6 +54,30 @@ RULE_EXAMPLES = [
     ("reported " + "x" * 80, "adverse_event", "x" * 60),
     ("well", "adverse_event", "Unknown"),
 ]
+KEYWORDS = [
+    ("gender", "Female", "female, woman ,she ,her "),
+    ("gender", "Male", "male, man ,he ,his "),
+    ("route", "Oral", "oral,tablet"),
+    ("route", "Intravenous", "intravenous, iv "),
+    ("route", "Subcutaneous", "subcutaneous"),
+    ("route", "Topical", "topical"),
+    ("has_comorbidity", 1, "pre-existing,history of,diabetes,hypertension,cardiac,renal"),
+    ("has_comorbidity", 1, "hepatic,comorbidity,condition"),
+    ("has_prior_reaction", 1, "prior reaction,previous reaction,allergy,prior adverse"),
+]
+SEVERITY_CLUES = "severe serious critical life-threatening hospitalized emergency fatal death icu"
+SYMPTOMS = (
+    "pain nausea vomiting headache rash fever dizziness fatigue chest breathing hypotension "
+    "hypertension dyspnea edema urticaria"
+)
+
+
+def test_every_keyword_counts(spark):
+    examples = [(word, name, value) for name, value, words in KEYWORDS for word in words.split(",")]
+    examples.append((SEVERITY_CLUES, "severity_indicators", SEVERITY_CLUES.split()))
+    examples.append((SYMPTOMS, "symptom_count", 15))
+    found = by_rules(spark, [text for text, _, _ in examples])
+    assert [(text, name, row[name]) for (text, name, _), row in zip(examples, found)] == examples
 
 
 def test_rules_on_examples(spark):

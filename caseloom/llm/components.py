@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.llm.joins import salted_join
+from caseloom.operators.joins import salted_join
 from caseloom.session import materialize
 
 

@@ -32,7 +32,8 @@ from caseloom.llm.batches import (
     without_empty,
     words_of,
 )
-from caseloom.llm.joins import join_findings, salted_join
+from caseloom.llm.findings import join_findings
+from caseloom.operators.joins import salted_join
 from caseloom.session import materialize, materialize_only, ship_package
 
 WINDOW = 16
@@ -88,7 +89,7 @@ class Tokens:
         return seeds
 
     def locate(self, starts: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the seeds at ``starts`` that lie within one text, and the number of that text."""
+        """The seeds at ``starts`` that lie within one text, and the number of that text."""
         owners = np.searchsorted(self.offsets, starts, "right") - 1
         fits = starts + len(mask) <= self.offsets[owners + 1]
         return starts[fits], owners[fits]
@@ -131,7 +132,7 @@ class SeedIndex:
         self._may_have[seeds >> self._shift] = True
 
     def overlaps(self, documents: Tokens) -> Iterator[tuple[int, int, Overlap]]:
-        """The numbers of a document and an item, and their largest overlap; ties go to the first."""
+        """The numbers of a document and an item, and the first of their largest overlaps."""
         for (doc_no, item_no), shifts in self._hits(documents).items():
             found = (verify(documents[doc_no], self._items[item_no], s) for s in sorted(shifts))
             if verified := [overlap for overlap in found if overlap]:
@@ -216,7 +217,8 @@ def find_overlaps(
 
     It has ``doc_id``, ``text_hash``, ``item_id`` and the fields of their largest ``Overlap``. Clean
     documents have no row, and a repeated benchmark row counts once. A benchmark of up to
-    ``max_broadcast_bytes`` is joined on the map side, a larger one by a shuffle, with equal results.
+    ``max_broadcast_bytes`` is joined on the map side, a larger one by a shuffle, with equal
+    results.
     """
     texts, items = identified_texts(documents), _distinct_items(benchmark)
     shared = _broadcast_index(items, max_broadcast_bytes)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.literals import sql_double
-from caseloom.llm.joins import look_up
+from caseloom.operators.joins import look_up
 from caseloom.session import materialize, materialize_only
 
 LEVELS = ("host", "domain", "suffix", "everything")
@@ -47,7 +47,7 @@ MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 1.0, 10.0, 1000.0
 
 @dataclass(frozen=True)
 class ReputationSettings:
-    """A host is bad if, with this ``confidence``, its rate of bad pages is over ``max_bad_rate``."""
+    """A host is bad if, with this ``confidence``, its bad pages exceed ``max_bad_rate``."""
 
     max_bad_rate: float = 0.5
     confidence: float = 0.95
@@ -78,18 +78,28 @@ def _with_ancestors(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame
 
 
 def prior_strength(children: DataFrame, parent: str) -> float:
-    """The strength that explains how much more siblings' rates vary than chance would have them."""
-    families = children.where("n_labelled > 0").groupBy(parent).agg(
-        F.expr("count(*) - 1 AS freedom"),
-        F.expr("sum(n_labelled) AS n"),
-        F.expr("sum(n_bad) AS bad"),
-        F.expr("sum(pow(n_bad, 2) / n_labelled) AS squares"),
-        F.expr("sum(pow(n_labelled, 2)) AS sizes"),
+    """The strength that explains how much more siblings' rates vary than chance would have them.
+
+    This is Kleinman's estimator. A child's weight levels off with its pages, so that a very large
+    one counts little more than its siblings.
+    """
+    weighted = children.where("n_labelled > 0").selectExpr(
+        parent,
+        "n_labelled AS n",
+        "n_bad / n_labelled AS rate",
+        f"n_labelled / (n_labelled + {sql_double(DEFAULT_STRENGTH)}) AS w",
+    )
+    aggregates = (
+        "count(*) AS n_children",
+        "sum(w * rate) / sum(w) AS mean",
+        "sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w) AS squares",
+        "sum(w / n) - sum(w * w / n) / sum(w) AS by_chance",
+        "sum(w) - sum(w * w) / sum(w) AS at_most",
     )
-    variance = "(bad / n) * (n - bad) / (n - 1)"
-    excess, scale = families.where("freedom > 0").selectExpr(
-        f"sum(squares - pow(bad, 2) / n - {variance} * freedom)",
-        f"sum({variance} * (n - sizes / n - freedom))",
+    families = weighted.groupBy(parent).agg(*map(F.expr, aggregates)).where("n_children > 1")
+    excess, scale = families.selectExpr(
+        "sum(squares - mean * (1 - mean) * by_chance)",
+        "sum(mean * (1 - mean) * (at_most - by_chance))",
     ).first()
     if not scale or scale < 1e-9:
         return DEFAULT_STRENGTH
@@ -130,11 +140,19 @@ def _posteriors(counts: DataFrame) -> DataFrame:
 
 
 def posterior_lower_bound(confidence: float) -> Column:
-    """The rate that Beta(``alpha``, ``beta``) exceeds with this confidence, by Wilson's formula."""
+    """The rate that Beta(``alpha``, ``beta``) exceeds with this confidence.
+
+    The odds are a ratio of two gamma variables, whose cube roots are close to normal (Paulson's
+    approximation). That is within a few hundredths of the quantile even for a handful of pages.
+    """
     z = NormalDist().inv_cdf(confidence)
-    alpha, beta = F.col("alpha"), F.col("beta")
-    margin = z * F.sqrt(alpha * beta / (alpha + beta) + z**2 / 4)
-    return (alpha + z**2 / 2 - margin) / (alpha + beta + z**2)
+    shapes = [F.greatest(name, F.lit(1 / 9)) for name in ("alpha", "beta")]
+    bad, good = (F.cbrt(shape) * (1 - 1 / (9 * shape)) for shape in shapes)
+    bad_variance, good_variance = (1 / (9 * F.cbrt(shape)) for shape in shapes)
+    surplus = F.greatest(bad * bad - z**2 * bad_variance, F.lit(0.0))
+    spread = F.sqrt(surplus * good_variance + good * good * bad_variance)
+    odds = F.pow(F.coalesce(F.try_divide(surplus, bad * good + z * spread), F.lit(0.0)), 3)
+    return odds / (1 + odds)
 
 
 def host_reputation(
@@ -145,9 +163,8 @@ def host_reputation(
     It has ``domain``, ``n_labelled``, ``n_bad``, the posterior mean ``bad_rate``, its lower bound
     ``bad_rate_low``, and ``is_bad_host``. Pages with a null or empty host are ignored.
     """
-    counts = outcomes.where("host != ''").groupBy("host").agg(
-        F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad")
-    )
+    by_host = outcomes.where("host != ''").groupBy("host")
+    counts = by_host.agg(F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad"))
     low = posterior_lower_bound(settings.confidence)
     return materialize_only(
         outcomes.sparkSession,

@@ -20,11 +20,11 @@ from caseloom.llm import (
     token_counts,
     url_filter,
 )
-from caseloom.llm.joins import salted_join
 from caseloom.llm.license_catalogue import builtin_licenses, read_license_folder
 from caseloom.llm.pretokens import tokenizer_path
 from caseloom.llm.warc_derivatives import build_derivatives
 from caseloom.llm.warc_records import read_warc, write_warc
+from caseloom.operators.joins import salted_join
 from caseloom.session import materialize, output_or_new
 from caseloom.sources.stored import VersionedFolder
 from caseloom.sources.tables import table_path
@@ -114,7 +114,10 @@ def filter_page_urls(
 
 
 def pack_documents(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, sequence_length: int = 1024
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    sequence_length: int = 1024,
 ) -> DataFrame:
     """Pack all documents into sequences, and list the pieces with a checksum of their ids."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)

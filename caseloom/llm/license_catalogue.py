@@ -70,8 +70,8 @@ General Public License for more details.
 You should have received a copy of the GNU General Public License along with this program. If not,
 see <https://www.gnu.org/licenses/>."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
 # Each licence's SPDX identifier, and its text or standard header.
@@ -125,7 +125,8 @@ def builtin_licenses(spark: SparkSession) -> DataFrame:
         wordings = [" ".join(words) for words in product(_SUBJECTS, _VERBS, ["under"], titles)]
         wordings.append(f"SPDX-License-Identifier: {license_id}")
         if license_id in TEXTS:
-            wordings += map("\n".join, product(["", *titles], ["", _RESERVATION], [TEXTS[license_id]]))
+            parts = product(["", *titles], ["", _RESERVATION], [TEXTS[license_id]])
+            wordings += map("\n".join, parts)
         rows += [(license_id, wording) for wording in wordings]
     return small_frame(spark, rows, "license_id string, text string")
 

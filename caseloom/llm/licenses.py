@@ -5,13 +5,13 @@ space, punctuation and comment marks, list numbers, copyright lines and variant
 change gives another digest, so a licence with an altered clause is never taken for the original.
 """
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.batches import identified_texts, whole_text
-from caseloom.llm.joins import look_up
+from caseloom.operators.joins import look_up
 from caseloom.session import materialize
 
 # Stems that mean the same, as they look without white space and punctuation: variant, canonical.
@@ -52,22 +52,25 @@ _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s++(?=\D)"
 _IGNORED_START = f"(?s)^{_MARKS}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
 
+def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _canonical_lines(text: Column) -> Column:
     """Each line's letters and digits; nothing for a copyright line."""
 
     def squash(line: Column) -> Column:
         return F.regexp_replace(F.regexp_replace(line, _IGNORED_START, ""), r"[^\p{L}\p{N}]+", "")
 
-    unified = F.replace(F.replace(F.lower(text), F.lit("&"), F.lit("and")), F.lit("\r"), F.lit("\n"))
+    unified = _replace_all(F.lower(text), {"&": "and", "\r": "\n"})
     return F.transform(F.split(unified, "\n"), squash)
 
 
 def _digest(squashed: Column) -> Column:
     """Null for a text of which nothing is left."""
-    respelled = reduce(
-        lambda text, pair: F.replace(text, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), squashed
-    )
-    return F.when(squashed != "", F.sha2(respelled, 256))
+    return F.when(squashed != "", F.sha2(_replace_all(squashed, EQUIVALENT_SPELLINGS), 256))
 
 
 def canonical_digest(text: Column) -> Column:
@@ -84,10 +87,10 @@ def license_digests(licenses: DataFrame) -> DataFrame:
 def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     """``doc_id``, ``digest``, ``license_id`` and ``notices`` for every document.
 
-    ``license_id`` is the licence, from ``licenses`` (``license_id``, ``text``), that the entire text
-    is, or null. Each line is looked up as an entire text too, and ``notices`` lists the licences
-    found that way, sorted. A text with nothing but ignored characters has a null digest and matches
-    nothing. Rows with the same id and text give one row.
+    ``license_id`` is the licence, from ``licenses`` (``license_id``, ``text``), that the entire
+    text is, or null. Each line is looked up as an entire text too, and ``notices`` lists the
+    licences found that way, sorted. A text with nothing but ignored characters has a null digest
+    and matches nothing. Rows with the same id and text give one row.
     """
     lines = identified_texts(documents).withColumn("lines", _canonical_lines(F.col("text")))
     entire_then_lines = F.concat(F.array(F.array_join("lines", "")), "lines")

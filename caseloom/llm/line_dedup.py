@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.batches import as_bytes, identified_texts, map_chunks, offsets_of
-from caseloom.llm.joins import join_findings, salted_join
+from caseloom.llm.findings import join_findings
 from caseloom.llm.patience import common_blocks
+from caseloom.operators.joins import salted_join
 from caseloom.session import materialize, materialize_only
 
 _SECTIONS = (

@@ -34,9 +34,9 @@ def pack(
     """One boundary record for each piece of a document that lies in one sequence.
 
     A document is its token ids and then ``separator_id``, ``doc_tokens`` in all. A piece holds
-    ``length`` of them from ``start`` on, and lies at ``offset`` in sequence ``sequence_id``; ``ids``
-    has them as little-endian 32-bit numbers. Documents keep the order of their partitions. Every
-    row is packed, repeated ones too, and an empty text is just the separator.
+    ``length`` of them from ``start`` on, and lies at ``offset`` in sequence ``sequence_id``;
+    ``ids`` has them as little-endian 32-bit numbers. Documents keep the order of their partitions.
+    Every row is packed, repeated ones too, and an empty text is just the separator.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token")
@@ -62,7 +62,7 @@ def pack(
 
 @dataclass
 class _PartitionEncoder:
-    """Encodes a partition's chunks in order. Each task gets a copy of its own, which starts at 0."""
+    """Encodes a partition's chunks in order. Each task gets its own copy, which starts at 0."""
 
     vocabulary: Broadcast
     separator_id: int

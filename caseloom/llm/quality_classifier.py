@@ -59,7 +59,8 @@ class FlatTrees:
         """Flatten the node table of the saved model, in which a leaf's children are -1."""
         with scratch_scope(spark):
             model.save(folder := new_scratch_dir(spark, "trees"))
-            table = spark.read.parquet(f"{folder}/data").toDF("tree", "node").selectExpr(
+            saved = spark.read.parquet(f"{folder}/data").toDF("tree", "node")
+            table = saved.selectExpr(
                 "tree",
                 "node.*",
                 "greatest(node.split.featureIndex, 0) AS feature",
@@ -103,7 +104,9 @@ def measure(documents: DataFrame) -> DataFrame:
     return map_chunks(texts, vectors, "doc_id long, vector array<double>")
 
 
-def fit(measured: DataFrame, labels: DataFrame, settings: TreeSettings = TreeSettings()) -> FlatTrees:
+def fit(
+    measured: DataFrame, labels: DataFrame, settings: TreeSettings = TreeSettings()
+) -> FlatTrees:
     """Learn from the ``measured`` documents that have a ``quality`` of 0 or 1 in ``labels``.
 
     Other labels and null ids are ignored. Repeated rows count once, and a document labelled both

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.batches import identified_texts, map_chunks
-from caseloom.llm.joins import join_findings, look_up
+from caseloom.llm.findings import join_findings
 from caseloom.llm.robust_covariance import (
     BLOCK_ROWS,
     Concentration,
@@ -19,6 +19,7 @@ from caseloom.llm.robust_covariance import (
     mahalanobis_distance,
 )
 from caseloom.llm.text_statistics import MEASURES, as_lists, count_text, measure_vectors
+from caseloom.operators.joins import look_up
 from caseloom.session import materialize, materialize_only
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -26,6 +27,9 @@ BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 # A difference of this size in a measure is ordinary, however uniform a source is.
 MIN_SPREADS = dict.fromkeys(MEASURES, 0.05) | {"dup_lines": 0.1, "repeat_words": 0.1}
 
+# The groups that a document can be judged within, from the narrowest on.
+_GROUPINGS = {"source_key": ("lang", "source"), "language_key": ("lang",), "corpus_key": ()}
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -43,12 +47,15 @@ class QualitySettings:
     block_rows: int = BLOCK_ROWS
 
 
-def _group_key(*columns: str) -> Column:
-    return F.xxhash64(F.to_json(F.array(*(F.col(name).cast("string") for name in columns))))
+def _group_key(grouping: str) -> Column:
+    values = F.array(
+        F.lit(grouping), *(F.col(name).cast("string") for name in _GROUPINGS[grouping])
+    )
+    return F.xxhash64(F.to_json(values)).alias(grouping)
 
 
 def _measure(documents: DataFrame, settings: QualitySettings) -> DataFrame:
-    keys = "doc_id", "text_hash", "source_key", "language_key"
+    keys = "doc_id", "text_hash", *_GROUPINGS
 
     def measure(chunk: pa.RecordBatch) -> dict:
         counts = count_text(chunk["text"])
@@ -57,39 +64,29 @@ def _measure(documents: DataFrame, settings: QualitySettings) -> DataFrame:
         found = {"base_failed": too_short | repeats, "vector": as_lists(measure_vectors(counts))}
         return {name: chunk[name] for name in keys} | counts | found
 
-    texts = identified_texts(
-        documents,
-        _group_key("lang", "source").alias("source_key"),
-        _group_key("lang").alias("language_key"),
-    )
+    texts = identified_texts(documents, *map(_group_key, _GROUPINGS))
     longs = ", ".join(f"{name} long" for name in (*keys, *BASE_COUNTS))
     return map_chunks(texts, measure, f"{longs}, base_failed boolean, vector array<double>")
 
 
 def _estimates_by_source(measured: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Each ``source_key`` with its own estimate or, if it is too small, its language's."""
-    passed = measured.where("NOT base_failed")
-    texts = materialize(passed.select("source_key", "language_key", "text_hash", "vector").distinct())
-    sources = materialize(
-        texts.groupBy("source_key", "language_key")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("is_small", F.col("n_rows") < settings.min_group)
-    )
-    languages = sources.groupBy("language_key").agg(
-        F.sum("n_rows").alias("n_rows"), F.bool_or("is_small").alias("is_needed")
-    )
-    sizes = (
-        sources.selectExpr("source_key AS group", "n_rows")
-        .union(languages.where("is_needed").drop("is_needed"))
-        .where(F.col("n_rows") >= settings.min_group)
-    )
-    members = texts.selectExpr(
-        "explode(array(source_key, language_key)) AS group", "text_hash AS row_hash", "vector"
+    """Each ``source_key`` with the estimate of its narrowest group that has enough texts."""
+    passed = measured.where("NOT base_failed").withColumnRenamed("text_hash", "row_hash")
+    texts = materialize(passed.select(*_GROUPINGS, "row_hash", "vector").distinct())
+    members = texts.select("*", F.posexplode(F.array(*_GROUPINGS)).alias("level", "group"))
+    counted = members.groupBy("group").agg(F.count("*").alias("n_rows"))
+    sizes = materialize(counted.where(F.col("n_rows") >= settings.min_group))
+
+    choices = members.select("source_key", "level", "group").distinct()
+    judged_by = materialize(
+        look_up(choices, sizes, "group", "source_key", "inner")
+        .groupBy("source_key")
+        .agg(*(F.min_by(name, "level").alias(name) for name in ("group", "n_rows")))
     )
+    needed = judged_by.select("group", "n_rows").distinct()
     method = Concentration(tuple(MIN_SPREADS.values()), settings.support)
-    estimates = estimate_groups(members, materialize(sizes), method, settings.block_rows)
-    judged_by = sources.selectExpr("source_key", "IF(is_small, language_key, source_key) AS group")
-    return look_up(judged_by, estimates, "group", "source_key", "inner").drop("group")
+    estimates = estimate_groups(members, needed, method, settings.block_rows)
+    return look_up(judged_by, estimates, "group", "source_key").drop("group", "n_rows")
 
 
 def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -97,8 +94,9 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
 
     Documents also need a ``lang`` and a ``source``, where null is a value like any other. Estimates
     rest on all texts that pass the fixed rules, and copies of a text count once. A source with too
-    few texts is judged by its whole language. If that has too few as well, the distance is null and
-    the fixed rules alone decide. A null or empty text has counts of 0 and fails those rules.
+    few texts is judged by its whole language, or else by the whole corpus. If even that has too
+    few, the distance is null and the fixed rules alone decide. A null or empty text has counts of 0
+    and fails those rules.
     """
     measured = materialize(_measure(documents, settings))
     estimates = materialize_only(

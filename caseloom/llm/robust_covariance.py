@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.batches import map_chunks
-from caseloom.llm.joins import look_up
+from caseloom.operators.joins import look_up
 from caseloom.session import materialize, ship_package
 
 BLOCK_ROWS = 20_000
 # Steps end once the logarithm of the determinant falls by less than this.
-TOLERANCE = 0.01
+TOLERANCE = 0.002
 
 _BINS_PER_DOUBLING = 32
 _ESTIMATE = "center array<double>, whitening array<double>, log_det double"
@@ -126,8 +126,8 @@ def estimate_groups(
 ) -> DataFrame:
     """``group`` with its ``center``, ``whitening`` and ``log_det``, from all of its vectors.
 
-    ``rows`` has a long ``group``, a finite ``vector`` and a ``row_hash`` that varies within a group.
-    ``sizes`` has the groups to estimate and their ``n_rows``. Both should be stored tables.
+    ``rows`` has a long ``group``, a finite ``vector`` and a ``row_hash`` that varies within a
+    group. ``sizes`` has the groups to estimate and their ``n_rows``. Both should be cheap to read.
     """
     n_dimensions = len(method.min_spreads)
 
@@ -139,7 +139,7 @@ def estimate_groups(
 
     ship_package(rows.sparkSession)
     blocks = materialize(
-        look_up(rows, sizes.select("group", "n_rows"), "group", "row_hash", "inner")
+        look_up(rows.select("group", "row_hash", "vector"), sizes, "group", "row_hash", "inner")
         .withColumn("n_blocks", F.ceil(F.col("n_rows") / block_rows))
         .withColumn("block", F.pmod("row_hash", "n_blocks"))
         .groupBy("group", "block", "n_blocks")

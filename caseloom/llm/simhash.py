@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from caseloom.llm.batches import as_bytes, identified_texts, map_chunks
 from caseloom.llm.components import connected_components, unite
-from caseloom.llm.joins import join_findings, look_up, salted_join
+from caseloom.llm.findings import join_findings
+from caseloom.operators.joins import look_up, salted_join
 from caseloom.session import materialize, materialize_only
 
 BITS = 64

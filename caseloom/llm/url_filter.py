@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.literals import constant_array
 from caseloom.llm.host_reputation import ReputationSettings, host_reputation
-from caseloom.llm.joins import look_up
+from caseloom.operators.joins import look_up
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -50,11 +50,11 @@ def judge_urls(
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's reputation per page.
 
-    ``outcomes`` has the ``url`` and ``is_bad`` of labelled pages, which may be any; a null in either
-    is ignored, and a URL counts once, as bad if any of its rows is. ``rules`` maps a lower-case host
-    and a path, such as ``example.org/en/``, to a verdict. A rule fits its host and all subdomains
-    where the path starts with its own. A URL that is null or lacks ``://`` has an empty host and
-    path, no reputation, and is allowed.
+    ``outcomes`` has the ``url`` and ``is_bad`` of labelled pages, which may be any; a null in
+    either is ignored, and a URL counts once, as bad if any of its rows is. ``rules`` maps a
+    lower-case host and a path, such as ``example.org/en/``, to a verdict. A rule fits its host and
+    all subdomains where the path starts with its own. A URL that is null or lacks ``://`` has an
+    empty host and path, no reputation, and is allowed.
     """
     if wrong := [rule for rule in rules if "/" not in rule or rules[rule] not in (ALLOW, BLOCK)]:
         raise ValueError(f"A rule is host/path and either {ALLOW} or {BLOCK}: {wrong}")

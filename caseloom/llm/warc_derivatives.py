@@ -3,7 +3,8 @@
 Both name the response in ``WARC-Refers-To`` and keep its URI and date, and the metadata record
 names the conversion in ``WARC-Concurrent-To``. Its JSON holds every WARC and HTTP header of the
 response, the digests, the title and the links. Each response is handled on its own, so nothing is
-shuffled, and record ids follow from the response, so a task that is run again writes the same bytes.
+shuffled, and record ids follow from the response, so a task that is run again writes the same
+bytes.
 """
 
 import codecs
@@ -120,7 +121,8 @@ def derive(content: bytes | None) -> list[Derived]:
     block_digest = warc.get("WARC-Block-Digest") or digest_of(block)
     payload_digest = warc.get("WARC-Payload-Digest") or digest_of(payload)
     # Crawlers differ in whether a payload digest includes the chunking.
-    payload_fits = digest_matches(payload_digest, payload) or digest_matches(payload_digest, http.body)
+    payload_fits = digest_matches(payload_digest, payload)
+    payload_fits = payload_fits or digest_matches(payload_digest, http.body)
     if len(block) < length:
         problem = "truncated"
     elif False in (digest_matches(block_digest, block), payload_fits):

@@ -75,7 +75,7 @@ def format_record(fields: dict[str, str | None], block: bytes) -> bytes:
 
 
 def split_records(content: bytes) -> Iterator[bytes | None]:
-    """The records of a plain or gzipped file, ending with None if it cannot be unzipped to its end."""
+    """The records of a plain or gzipped file, then None if it cannot be unzipped to its end."""
     stream = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)

@@ -2,6 +2,7 @@
 
 import csv
 import re
+from collections.abc import Sequence
 from pathlib import Path
 
 from caseloom.functions.delimited import MISSING_MARKERS
@@ -26,12 +27,12 @@ def field_value(header: list[str], fields: list[str], name: str) -> str | None:
     return None if text in MISSING_MARKERS and (name, text) != ("occr_country", "NA") else text
 
 
-def read_family(folder: Path, family: str) -> list[dict]:
-    records = []
+def read_family(folder: Path, family: str, columns: Sequence[str] = ()) -> list[dict]:
+    records, columns = [], columns or FILE_COLUMNS[family]
     for path in family_files(folder, family):
         header, lines = split_file(path)
         for line_no, fields in lines.items():
-            values = {name: field_value(header, fields, name) for name in FILE_COLUMNS[family]}
+            values = {name: field_value(header, fields, name) for name in columns}
             for name in set(values) & set(ID_COLUMNS):
                 is_id = re.fullmatch("[0-9]{1,18}", values[name] or "")
                 values[name] = int(values[name]) if is_id else None
@@ -94,6 +95,25 @@ def count_stored(folder: Path) -> list[dict]:
     return counts
 
 
+def case_histories(folder: Path) -> list[dict]:
+    filed, ended = ({r["primaryid"] for r in read_family(folder, one)} for one in ("DEMO", "OUTC"))
+    terms = read_family(folder, "INDI", ["primaryid", "indi_pt"])
+    codes = read_family(folder, "RPSR", ["primaryid", "rpsr_cod"])
+
+    def values(records: list[dict], name: str, report_id: int) -> set[str]:
+        return {(r[name] or "").strip() for r in records if r["primaryid"] == report_id} - {""}
+
+    return [
+        {
+            "report_id": case,
+            "indications": sorted({term.lower() for term in values(terms, "indi_pt", case)}),
+            "report_sources": sorted(values(codes, "rpsr_cod", case)),
+            "has_comorbidity": int(bool(values(terms, "indi_pt", case))),
+        }
+        for case in (filed & ended) - {None}
+    ]
+
+
 def write_report_tables(folder: Path, data_dir: Path) -> None:
     """Turn the files into report tables, in which each file's name stands as its quarter."""
     for family, columns in FILE_COLUMNS.items():

@@ -5,13 +5,14 @@ Both choose their splits among ``max_bins`` quantiles of each feature.
 
 import math
 from abc import ABC, abstractmethod
-from collections import Counter
+from collections import ChainMap, Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import product
 from typing import ClassVar, Self
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -31,6 +32,11 @@ from caseloom.sources.stored import read_json, write_json
 from caseloom.vocabulary import N_CLASSES, PROBABILITIES, SEED
 
 DEEPEST = 30
+# A forest is grown in parts of this many trees. That bounds the memory of a fit, and in a search
+# the parts of a smaller forest are exactly the first parts of a larger one.
+TREES_PER_PART = 100
+
+Part = RandomForestClassificationModel | GBTClassificationModel
 
 _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "_target", "weightCol": "_weight"}
@@ -43,19 +49,26 @@ def _vector(features: Sequence[str], *more: str) -> Column:
     return array_to_vector(F.expr(f"array({', '.join([*map(model_input_sql, features), *more])})"))
 
 
-def _weighted(training: TrainingSet, condition: str) -> DataFrame:
+def _weighted(training: TrainingSet) -> DataFrame:
     weight = weight_of(F.col("label"), training.class_weights)
-    return training.rows.where(condition).withColumn("_weight", weight)
+    return training.rows.withColumn("_weight", weight)
+
+
+def _with_shares(part: Part, rows: DataFrame, inputs: Column, name: str) -> DataFrame:
+    """Add a Spark model's probabilities for ``inputs`` as an array, and no other output."""
+    part.setProbabilityCol("_shares").setRawPredictionCol("").setPredictionCol("")
+    scored = part.transform(rows.withColumn("_inputs", inputs))
+    return scored.withColumn(name, vector_to_array("_shares")).drop("_inputs", "_shares")
 
 
 @dataclass(frozen=True)
 class TreeModel(ABC):
-    """A fitted Spark ML model with the names of its inputs."""
+    """One or more fitted Spark ML models, with the names of their inputs."""
 
-    FITTED_TYPE: ClassVar[type]
+    PART_TYPE: ClassVar[type[Part]]
 
     features: list[str]
-    fitted: RandomForestClassificationModel | GBTClassificationModel
+    parts: list[Part]
 
     @abstractmethod
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
@@ -63,32 +76,35 @@ class TreeModel(ABC):
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that splits on features remove; 0 without any."""
-        gains = self.fitted.featureImportances.toArray()[: len(self.features)]
+        by_part = [part.featureImportances.toArray()[: len(self.features)] for part in self.parts]
+        gains = np.dot([part.getNumTrees for part in self.parts], by_part)
         return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.fitted.write().session(spark).save(f"{folder}/trees")
-        write_json(spark, f"{folder}/inputs.json", {"features": self.features})
+        names = [f"trees{number}" for number in range(len(self.parts))]
+        for name, part in zip(names, self.parts):
+            part.write().session(spark).save(f"{folder}/{name}")
+        write_json(spark, f"{folder}/parts.json", {"features": self.features, "parts": names})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        fitted = cls.FITTED_TYPE.read().session(spark).load(f"{folder}/trees")
-        return cls(read_json(spark, f"{folder}/inputs.json")["features"], fitted)
-
-    def _with_shares(self, rows: DataFrame, inputs: Column, name: str) -> DataFrame:
-        """Add the model's probabilities for ``inputs`` as an array, and no other output."""
-        self.fitted.setProbabilityCol("_shares").setRawPredictionCol("").setPredictionCol("")
-        scored = self.fitted.transform(rows.withColumn("_inputs", inputs))
-        return scored.withColumn(name, vector_to_array("_shares")).drop("_inputs", "_shares")
+        about = read_json(spark, f"{folder}/parts.json")
+        reader = cls.PART_TYPE.read().session(spark)
+        return cls(about["features"], [reader.load(f"{folder}/{name}") for name in about["parts"]])
 
 
 class Forest(TreeModel):
-    FITTED_TYPE = RandomForestClassificationModel
+    PART_TYPE = RandomForestClassificationModel
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        votes = (F.col("_votes")[k] for k in range(N_CLASSES))
-        scored = self._with_shares(rows, _vector(self.features), "_votes")
-        return scored.withColumns(dict(zip(PROBABILITIES, votes))).drop("_votes")
+        sizes = {f"_votes{number}": part.getNumTrees for number, part in enumerate(self.parts)}
+        for name, part in zip(sizes, self.parts):
+            rows = _with_shares(part, rows, _vector(self.features), name)
+        shares = (
+            sum(F.col(name)[k] * n_trees for name, n_trees in sizes.items()) / sum(sizes.values())
+            for k in range(N_CLASSES)
+        )
+        return rows.withColumns(dict(zip(PROBABILITIES, shares))).drop(*sizes)
 
 
 class BoostedTrees(TreeModel):
@@ -98,26 +114,45 @@ class BoostedTrees(TreeModel):
     single model gives all three probabilities, in a third of the passes of one model per class.
     """
 
-    FITTED_TYPE = GBTClassificationModel
+    PART_TYPE = GBTClassificationModel
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         answers = [f"_at_level{level}" for level in range(N_CLASSES - 1)]
         reached, shares = F.lit(1.0), []
         for level, name in enumerate(answers):
-            rows = self._with_shares(rows, _vector(self.features, f"{level}D"), name)
+            rows = _with_shares(self.parts[0], rows, _vector(self.features, f"{level}D"), name)
             shares.append(reached * F.col(name)[0])
             reached *= F.col(name)[1]
         return rows.withColumns(dict(zip(PROBABILITIES, [*shares, reached]))).drop(*answers)
 
 
+class TreeSettings(ABC):
+    MODEL_TYPE: ClassVar[type[TreeModel]]
+
+    @abstractmethod
+    def parts(self, n_features: int) -> tuple[Self, ...]:
+        """The settings of each Spark fit. Parts that are equal give exactly the same trees."""
+
+    @abstractmethod
+    def fit_part(self, training: TrainingSet) -> Part:
+        """Run the Spark fit of settings that ``parts`` gave."""
+
+    def fit(self, training: TrainingSet) -> TreeModel:
+        fits = [partial(part.fit_part, training) for part in self.parts(len(training.features))]
+        fitted = run_together(training.rows.sparkSession, fits)
+        return self.MODEL_TYPE(list(training.features), fitted)
+
+
 @dataclass(frozen=True)
-class ForestSettings:
+class ForestSettings(TreeSettings):
     """``max_depth`` 0 is as deep as Spark goes. ``max_features`` is sqrt, log2 or a count as text.
 
     Spark has no least size for a split node, only for its two children. So leaves are kept to at
     least half of ``min_samples_split``, rounded up, which meets both limits.
     """
 
+    MODEL_TYPE = Forest
+
     n_estimators: int = 100
     max_depth: int = 0
     min_samples_split: int = 2
@@ -126,41 +161,42 @@ class ForestSettings:
     max_bins: int = 32
     seed: int = SEED
 
-    def resolved(self, n_features: int) -> Self:
-        """The settings as Spark gets them; candidates that are equal then share their fits."""
+    def parts(self, n_features: int) -> tuple[Self, ...]:
         rule = _FEATURES_PER_SPLIT.get(self.max_features)
         leaf = max(self.min_samples_leaf, math.ceil(self.min_samples_split / 2))
-        return replace(
-            self,
-            max_depth=self.max_depth or DEEPEST,
-            min_samples_split=2 * leaf,
-            min_samples_leaf=leaf,
-            max_features=str(max(math.ceil(rule(n_features)), 1)) if rule else self.max_features,
+        return tuple(
+            replace(
+                self,
+                n_estimators=min(TREES_PER_PART, self.n_estimators - n_before),
+                min_samples_split=2 * leaf,
+                min_samples_leaf=leaf,
+                max_features=str(math.ceil(rule(n_features)) or 1) if rule else self.max_features,
+                seed=self.seed + n_before,
+            )
+            for n_before in range(0, self.n_estimators, TREES_PER_PART)
         )
 
-    def fit(self, training: TrainingSet, condition: str = "true") -> Forest:
-        own = self.resolved(len(training.features))
-        examples = _weighted(training, condition).select(
+    def fit_part(self, training: TrainingSet) -> Part:
+        examples = _weighted(training).select(
             _vector(training.features).alias("_inputs"),
             F.col("label").alias("_target", metadata=_CLASS_LABEL),
             "_weight",
         )
-        fitted = RandomForestClassifier(
-            numTrees=own.n_estimators,
-            maxDepth=own.max_depth,
-            minInstancesPerNode=own.min_samples_leaf,
-            featureSubsetStrategy=own.max_features,
-            maxBins=own.max_bins,
-            seed=own.seed,
+        return RandomForestClassifier(
+            numTrees=self.n_estimators,
+            maxDepth=self.max_depth or DEEPEST,
+            minInstancesPerNode=self.min_samples_leaf,
+            featureSubsetStrategy=self.max_features,
+            maxBins=self.max_bins,
+            seed=self.seed,
             # Rows remember their nodes, so that the growing trees need not travel with every task.
             cacheNodeIds=True,
             **_COLUMNS,
         ).fit(examples)
-        return Forest(list(training.features), fitted)
 
 
 @dataclass(frozen=True)
-class BoostingSettings:
+class BoostingSettings(TreeSettings):
     """``min_child_weight`` is the least row weight in a leaf, ``gamma`` the least gain of a split.
 
     A gain is the weighted squared error that a split removes. Spark limits it per unit of weight,
@@ -168,6 +204,8 @@ class BoostingSettings:
     ``colsample_bytree`` of the inputs is drawn anew for each split.
     """
 
+    MODEL_TYPE = BoostedTrees
+
     n_estimators: int = 300
     max_depth: int = 6
     learning_rate: float = 0.05
@@ -178,11 +216,11 @@ class BoostingSettings:
     max_bins: int = 32
     seed: int = SEED
 
-    def resolved(self, n_features: int) -> Self:
-        return replace(self, max_depth=self.max_depth or DEEPEST)
+    def parts(self, n_features: int) -> tuple[Self, ...]:
+        return (self,)
 
-    def fit(self, training: TrainingSet, condition: str = "true") -> BoostedTrees:
-        rows, top_level = _weighted(training, condition), N_CLASSES - 2
+    def fit_part(self, training: TrainingSet) -> Part:
+        rows, top_level = _weighted(training), N_CLASSES - 2
         levels = F.expr(f"explode(sequence(0, least(label, {top_level})))")
         examples = rows.withColumn("level", levels).select(
             _vector(training.features, "double(level)").alias("_inputs"),
@@ -191,7 +229,7 @@ class BoostingSettings:
         )
         by_class = enumerate(zip(count_classes(rows, "label"), training.class_weights))
         total_weight = sum((min(k, top_level) + 1) * n * weight for k, (n, weight) in by_class)
-        fitted = GBTClassifier(
+        return GBTClassifier(
             maxIter=self.n_estimators,
             maxDepth=self.max_depth or DEEPEST,
             stepSize=self.learning_rate,
@@ -203,10 +241,6 @@ class BoostingSettings:
             seed=self.seed,
             **_COLUMNS,
         ).fit(examples)
-        return BoostedTrees(list(training.features), fitted)
-
-
-TreeSettings = ForestSettings | BoostingSettings
 
 
 def fit(training: TrainingSet, settings: TreeSettings) -> TreeModel:
@@ -216,16 +250,33 @@ def fit(training: TrainingSet, settings: TreeSettings) -> TreeModel:
 def validate(
     training: TrainingSet, candidates: Sequence[TreeSettings], folds: str
 ) -> list[list[Trial]]:
-    """Trials by candidate and fold, each from a fit on the other folds, several at a time."""
-    resolved = [candidate.resolved(len(training.features)) for candidate in candidates]
-    n_sharing, fold_numbers = Counter(resolved), range(N_FOLDS[folds])
-
-    def try_out(settings: TreeSettings, fold: int) -> Trial:
-        fit_on_others = partial(settings.fit, training, f"{folds} != {fold}")
-        trial = Trial.run(fit_on_others, training.rows.where(f"{folds} = {fold}"))
-        return trial.shared_by(n_sharing[settings])
-
-    keys = list(product(n_sharing, fold_numbers))
-    trials = run_together(training.rows.sparkSession, [partial(try_out, *key) for key in keys])
-    found = dict(zip(keys, trials))
-    return [[found[settings, fold] for fold in fold_numbers] for settings in resolved]
+    """Trials by candidate and fold, each from a fit on the other folds, several at a time.
+
+    Candidates with the same first part are tried together, and no part is fitted twice. The time of
+    their fits is divided among them by their numbers of parts.
+    """
+    features, fold_numbers = list(training.features), range(N_FOLDS[folds])
+    recipes = [candidate.parts(len(features)) for candidate in candidates]
+    relatives = defaultdict(Counter)
+    for recipe in recipes:
+        relatives[recipe[0]][recipe] += 1
+
+    def try_out(n_wanting: Counter, fold: int) -> dict:
+        others = replace(training, rows=training.rows.where(f"{folds} != {fold}"))
+        fit_once = cache(lambda part: part.fit_part(others))
+
+        def assemble(recipe: Sequence[TreeSettings]) -> TreeModel:
+            return recipe[0].MODEL_TYPE(features, list(map(fit_once, recipe)))
+
+        held_out = training.rows.where(f"{folds} = {fold}")
+        trials = {recipe: Trial.run(partial(assemble, recipe), held_out) for recipe in n_wanting}
+        fit_seconds = sum(trial.fit_seconds for trial in trials.values())
+        per_part = fit_seconds / sum(map(len, n_wanting.elements()))
+        return {
+            (recipe, fold): Trial(confusion, per_part * len(recipe), seconds / n_wanting[recipe])
+            for recipe, (confusion, _, seconds) in trials.items()
+        }
+
+    runs = [partial(try_out, *run) for run in product(relatives.values(), fold_numbers)]
+    found = ChainMap(*run_together(training.rows.sparkSession, runs))
+    return [[found[recipe, fold] for fold in fold_numbers] for recipe in recipes]

@@ -20,6 +20,11 @@ def data(spark):
     return synthetic.training_set(spark, *synthetic.draw_cases(600))
 
 
+@pytest.fixture
+def in_parts(monkeypatch):
+    monkeypatch.setattr(trees, "TREES_PER_PART", 6)
+
+
 def predict(model, rows):
     scored = model.with_probabilities(rows).toPandas()
     return scored.label.to_numpy(), scored[list(PROBABILITIES)].to_numpy()
@@ -27,11 +32,11 @@ def predict(model, rows):
 
 def saved_nodes(spark, model, folder):
     model.save(spark, str(folder))
-    return spark.read.parquet(f"{folder}/trees/data").select("nodeData.*").collect()
+    return spark.read.parquet(f"{folder}/trees0/data").select("nodeData.*").collect()
 
 
 @BOTH
-def test_a_saved_model_scores_in_the_jvm_as_it_did_before(spark, data, tmp_path, chosen):
+def test_a_saved_model_scores_in_the_jvm_as_it_did_before(spark, data, in_parts, tmp_path, chosen):
     model = chosen.fit(data)
     model.save(spark, str(tmp_path))
     loaded = type(model).load(spark, str(tmp_path))
@@ -46,9 +51,9 @@ def test_a_saved_model_scores_in_the_jvm_as_it_did_before(spark, data, tmp_path,
 
 
 @BOTH
-def test_a_candidate_scores_in_a_grid_as_a_fit_on_the_other_folds_does_alone(data, chosen):
+def test_a_candidate_scores_in_a_grid_as_a_lone_fit_on_the_other_folds(data, in_parts, chosen):
     weighted = data.balanced()
-    _, trials = trees.validate(weighted, [replace(chosen, max_depth=1), chosen], TUNING_FOLD)
+    _, trials = trees.validate(weighted, [replace(chosen, n_estimators=6), chosen], TUNING_FOLD)
     others = replace(weighted, rows=data.rows.where(f"{TUNING_FOLD} != 1"))
     alone = predict(chosen.fit(others), data.rows.where(f"{TUNING_FOLD} = 1"))
     assert trials[1].confusion == synthetic.confusion(*alone)
@@ -56,9 +61,11 @@ def test_a_candidate_scores_in_a_grid_as_a_fit_on_the_other_folds_does_alone(dat
 
 def test_candidates_share_fits_only_if_spark_would_get_the_same_settings():
     by_root, by_log = (ForestSettings(max_features=rule) for rule in ("sqrt", "log2"))
-    assert by_root.resolved(12) == by_log.resolved(12)
-    assert (by_root.resolved(9).max_features, by_log.resolved(9).max_features) == ("3", "4")
-    assert by_root.resolved(12).resolved(12) == by_root.resolved(12)
+    assert by_root.parts(12) == by_log.parts(12)
+    assert [part.max_features for part in by_root.parts(9) + by_log.parts(9)] == ["3", "4"]
+    larger = ForestSettings(n_estimators=250).parts(12)
+    assert larger[:1] == by_root.parts(12) and len({part.seed for part in larger}) == 3
+    assert [part.n_estimators for part in larger] == [100, 100, 50]
 
 
 def test_forest_nodes_keep_both_size_limits(spark, data, tmp_path):

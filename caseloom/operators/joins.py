@@ -43,16 +43,20 @@ def look_up(
     return salted_join(rows, stored, key, spread_by, how)
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys``, found without shuffling the others.
+def likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match a row of ``keys``, and those of a few other keys, without a shuffle.
 
-    Rows first pass a bit filter of the keys' hashes. It has a fixed greatest size, so it can be
-    broadcast however many keys there are, and only what passes it takes part in the exact join.
+    Rows pass a bit filter of the keys' hashes. It has a fixed greatest size, so it can be broadcast
+    however many keys there are; tens of millions begin to fill it and let more rows through.
     """
     hashed = F.xxhash64(*keys.columns)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.expr("1L"), F.pmod(hashed, F.lit(64)).cast("int"))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    likely = rows.join(F.broadcast(words), is_set, "semi")
-    return likely.join(keys.distinct(), keys.columns, "semi").select(rows.columns)
+    return rows.join(F.broadcast(words), is_set, "semi")
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that match a row of ``keys``; only the likely ones are shuffled."""
+    return likely_among(rows, keys).join(keys, keys.columns, "semi").select(rows.columns)

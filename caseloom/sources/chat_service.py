@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caseloom.operators.joins import narrowed_to
+from caseloom.operators.joins import likely_among
 from caseloom.session import ship_package
 
 # The columns of the replies table after its id, and ``failure``: null if a call gave a reply.
@@ -58,7 +58,8 @@ class RecordedService:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         earliest = F.min(F.struct("replied_at", "reply_id", "http_status", "reply")).alias("first")
-        own = narrowed_to(self.replies, requests.select("note_id")).groupBy("note_id").agg(earliest)
+        likely = likely_among(self.replies, requests.select("note_id"))
+        own = likely.groupBy("note_id").agg(earliest)
         deadline = F.expr(f"received_at + INTERVAL '{self.timeout_seconds:f}' SECOND")
         is_late = F.col("first.replied_at") > deadline
         failure = (

@@ -9,7 +9,7 @@ from caseloom.functions.literals import constant_array
 from caseloom.models.registry import SeverityModel
 from caseloom.models.triage import triage_notes
 from caseloom.operators import notes as extraction
-from caseloom.operators.joins import narrowed_to
+from caseloom.operators.joins import likely_among
 from caseloom.session import materialize, scratch_scope
 from caseloom.sources import filesystem
 from caseloom.sources.chat_service import TIMEOUT_SECONDS
@@ -31,7 +31,7 @@ def triage_on_arrival(
     table = AppendTable(spark, f"{folder}/table")
 
     def verdicts_on(some: DataFrame) -> DataFrame:
-        records = extraction.first_reply_records(narrowed_to(replies, some.select("note_id")))
+        records = extraction.first_reply_records(likely_among(replies, some.select("note_id")))
         verdicts = triage_notes(model, extraction.extract(some, records))
         return verdicts.drop("model_name", "extracted_fields")
 
@@ -79,7 +79,7 @@ def match_replies(
             stored = set(filesystem.entry_names(spark, arrivals))
             paths = [f"{arrivals}/day={day}" for day in days if f"day={day}" in stored]
             nearby = spark.read.schema(new.schema).parquet(*paths)
-            own = materialize(narrowed_to(nearby, new.select("note_id")))
+            own = materialize(likely_among(nearby, new.select("note_id")))
 
             # A note whose wait runs into a day that was not opened got nothing new that can count.
             waiting_days = F.sequence(_day_of("at"), _day_of(f"at + {timeout}"))

@@ -33,7 +33,7 @@ from caseloom.llm.batches import (
     words_of,
 )
 from caseloom.llm.findings import join_findings
-from caseloom.operators.joins import salted_join
+from caseloom.operators.joins import likely_among, salted_join
 from caseloom.session import materialize, materialize_only, ship_package
 
 WINDOW = 16
@@ -197,15 +197,15 @@ def _overlaps_by_shuffle(texts: DataFrame, items: DataFrame) -> DataFrame:
         return found
 
     def find() -> DataFrame:
-        by_text = items.groupBy("text").agg(F.collect_list(F.struct("item_id")).alias("ids"))
-        by_text = materialize(by_text.withColumn("text_hash", F.xxhash64("text")))
-        holders = seeds_of(by_text).groupBy("seed").agg(F.collect_set("text_hash").alias("items"))
-        hits = salted_join(seeds_of(texts), holders, "seed", "text_hash", "inner")
-        pairs = materialize(hits.select("text_hash", F.explode("items").alias("item")).distinct())
-        item_texts = by_text.selectExpr("text_hash AS item", "text AS item_text", "ids")
+        keyed = materialize(items.withColumn("text_hash", F.xxhash64("item_id", "text")))
+        holders = materialize(seeds_of(keyed).toDF("seed", "item").distinct())
+        likely = materialize(likely_among(seeds_of(texts), holders.select("seed")).distinct())
+        hits = salted_join(likely, holders, "seed", "text_hash", "inner")
+        pairs = materialize(hits.select("text_hash", "item").distinct())
+        item_texts = keyed.selectExpr("text_hash AS item", "text AS item_text", "item_id")
         candidates = salted_join(pairs, item_texts, "item", "text_hash", "inner")
         both = salted_join(texts, candidates, "text_hash", "doc_id", "inner")
-        return map_chunks(both.select("*", F.inline("ids")).drop("ids"), verify_pairs, _OVERLAPS)
+        return map_chunks(both, verify_pairs, _OVERLAPS)
 
     return materialize_only(texts.sparkSession, find)
 

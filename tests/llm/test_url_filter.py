@@ -80,7 +80,8 @@ def test_hosts_lean_on_their_relatives_until_they_have_pages_of_their_own(uncoal
     found = by_key(judge_urls(pages, known, {"spam.co.uk/contact": "allow"}), "page_id")
     assert {url: found[n]["verdict"] for n, url in enumerate(verdicts)} == verdicts
     assert [found[n]["domain"] for n in (1, 2, 3)] == ["site1.co.uk", "unseen.co.uk", "10.0.0.1"]
-    assert found[0]["bad_rate"] < found[1]["bad_rate"] < 0.6
+    usual, among_good, among_bad = (found[n]["bad_rate"] for n in (0, 1, 5))
+    assert usual < 0.1 < among_good < 0.8 < among_bad < 1
 
 
 def test_a_posterior_worked_by_hand(spark):

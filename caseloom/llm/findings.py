@@ -10,7 +10,11 @@ def _identity(doc_id: str, text_hash: Column) -> Column:
 
 
 def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents, as ``document``, to ``finding`` rows with their id and ``text_hash``."""
+    """Join documents, as ``document``, to ``finding`` rows with their id and ``text_hash``.
+
+    Findings grow with the corpus, so they are never broadcast: the plan is the same at every size.
+    """
     document = _identity("document.doc_id", F.xxhash64("document.text"))
     finding = _identity("finding.doc_id", F.col("finding.text_hash"))
-    return documents.alias("document").join(findings.alias("finding"), document == finding, how)
+    merged = findings.alias("finding").hint("merge")
+    return documents.alias("document").join(merged, document == finding, how)

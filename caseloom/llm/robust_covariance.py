@@ -23,7 +23,7 @@ from caseloom.llm.batches import map_chunks
 from caseloom.operators.joins import look_up
 from caseloom.session import materialize, ship_package
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 # Steps end once the logarithm of the determinant falls by less than this.
 TOLERANCE = 0.002
 

@@ -31,9 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.expr("IF(parent = least, node, parent) AS node"),
             F.col("least").alias("parent"),
             F.expr("parent != least AS was_hooked"),
+            F.col("node").alias("origin"),
         )
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        jumped = salted_join(hooked, above, "parent", "node").groupBy(
+        jumped = salted_join(hooked, above, "parent", "origin").groupBy(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
         stepped = jumped.agg(F.expr("bool_or(was_hooked OR grandparent IS NOT NULL) AS moved"))

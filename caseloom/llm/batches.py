@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from caseloom.session import ship_package
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 Columns = Mapping[str, Iterable]
 
@@ -30,11 +30,16 @@ def identified_texts(documents: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def chunks_of(batch: pa.RecordBatch, payload: str) -> Iterator[pa.RecordBatch]:
-    sizes = pc.binary_length(batch[payload]).fill_null(0).to_numpy()
+def chunks_of(batch: pa.RecordBatch, payload: str | None) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows, sized by their ``payload`` column or else by the mean size of a row."""
+    if payload:
+        sizes = pc.binary_length(batch[payload]).fill_null(0).to_numpy()
+    else:
+        sizes = np.full(len(batch), batch.nbytes // len(batch))
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)) + 1
     for start, stop in pairwise([0, *cuts, len(batch)]):
         yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def map_chunks(
@@ -52,7 +57,7 @@ def map_chunks(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for chunk in chunks_of(batch, payload) if payload else [batch]:
+            for chunk in chunks_of(batch, payload):
                 if made := function(chunk):
                     if isinstance(made, list):
                         made = dict(zip(arrow_schema.names, zip(*made), strict=True))

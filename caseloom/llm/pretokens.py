@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from caseloom.llm.batches import Parts, as_bytes
 
-CACHE_GENERATION_BYTES = 64 << 20
+CACHE_GENERATION_BYTES = 40 << 20
 _BYTES_PER_ENTRY = 120
 
 # The last byte but one of every white-space character that takes several bytes in UTF-8.

@@ -6,9 +6,11 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 from caseloom.session import ship_package
 
 END_OF_RECORD = b"\r\n\r\n"
+MAX_WHOLE_FILE_BYTES = 32 << 20
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_RECORDS = "file string, record binary"
 _RECORDS_PER_BATCH = 256
 
 
@@ -74,11 +78,8 @@ def format_record(fields: dict[str, str | None], block: bytes) -> bytes:
     return head.encode() + block + END_OF_RECORD
 
 
-def split_records(content: bytes) -> Iterator[bytes | None]:
-    """The records of a plain or gzipped file, then None if it cannot be unzipped to its end."""
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+def split_records(stream: BinaryIO) -> Iterator[bytes | None]:
+    """The records of a file, then None if it cannot be unzipped to its end."""
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
@@ -95,22 +96,66 @@ def split_records(content: bytes) -> Iterator[bytes | None]:
         yield None
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``record`` of every record in the files at ``path``, each of under 2 GB.
+class _Rejoined(io.RawIOBase):
+    """A file's bytes, from the one or more pieces that it was cut into at ``END_OF_RECORD``."""
 
-    Anything between records is skipped. Where a gzipped file breaks off, a null record says so.
-    """
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._unread = pieces, memoryview(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._unread and (piece := next(self._pieces, None)) is not None:
+            self._unread = memoryview(END_OF_RECORD + piece)
+        size = min(len(buffer), len(self._unread))
+        buffer[:size], self._unread = self._unread[:size], self._unread[size:]
+        return size
+
+
+def _record_batches(name: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+    for records in batched(split_records(stream), _RECORDS_PER_BATCH):
+        columns = [pa.repeat(name, len(records)), pa.array(records, pa.binary())]
+        yield pa.record_batch(columns, ["file", "record"])
+
+
+def _named_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for name, content in zip(*batch.columns):
+            yield name.as_py(), content.as_py()
 
-    def split(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in files:
-            for name, content in zip(batch["path"], batch["content"]):
-                for records in batched(split_records(content.as_py()), _RECORDS_PER_BATCH):
-                    columns = [pa.repeat(name, len(records)), pa.array(records, pa.binary())]
-                    yield pa.record_batch(columns, ["file", "record"])
 
+def _split_whole_files(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, content in _named_contents(files):
+        stream, is_zipped = io.BytesIO(content), content.startswith(b"\x1f\x8b")
+        yield from _record_batches(name, gzip.GzipFile(fileobj=stream) if is_zipped else stream)
+
+
+def _split_streamed_files(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark never divides a gzipped file among tasks, so all its pieces arrive here, in order."""
+    for name, own in groupby(_named_contents(pieces), itemgetter(0)):
+        yield from _record_batches(name, io.BufferedReader(_Rejoined(map(itemgetter(1), own))))
+
+
+def read_warc(
+    spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """``file`` and ``record`` of every record in the plain or gzipped files at ``path``.
+
+    Anything between records is skipped. A ``.gz`` file of over ``max_whole_bytes`` is streamed, so
+    it may have any size; if it breaks off, the read fails, unless Spark is set to ignore corrupt
+    files. Any other file is held in memory and must have under 2 GB; where a gzipped one breaks
+    off, a null record says so.
+    """
     ship_package(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file string, record binary")
+    is_large = F.col("_metadata.file_size") > max_whole_bytes
+    is_streamed = is_large & F.col("_metadata.file_name").endswith(".gz")
+    files = spark.read.format("binaryFile").load(path).where(~is_streamed)
+    whole = files.select("_metadata.file_path", "content").mapInArrow(_split_whole_files, _RECORDS)
+    # The text reader unzips as it goes, and passes bytes on as they are.
+    lines = spark.read.text(path, lineSep=END_OF_RECORD.decode()).where(is_streamed)
+    pieces = lines.select("_metadata.file_path", F.col("value").cast("binary"))
+    return whole.union(pieces.mapInArrow(_split_streamed_files, _RECORDS))
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import time
 from email.parser import BytesHeaderParser
 
@@ -165,3 +166,26 @@ def test_from_crawled_files_to_derived_files_and_back(spark, tmp_path):
     for place, kind in enumerate(["metadata", "conversion"]):
         read_back = column(read_warc(spark, f"{written}/{kind}"), "record")
         assert sorted(read_back) == sorted(derive(source)[place].record for source in sources[:3])
+
+
+@pytest.mark.parametrize("max_whole_bytes", [0, 10_000, 1 << 30])
+def test_streamed_files_give_the_same_records_as_whole_ones(spark, tmp_path, max_whole_bytes):
+    generator = random.Random(3)
+    awkward = [b"\r", b"\n", b"\r\n", b"\r\n\r\n", b"WARC/1.0", b"\xff", b"\0", b"\xef\xbb\xbf"]
+    sizes = {"a.warc.gz": [*range(300), 400_000, 0], "b.warc.gz": [5], "c.warc": [9, 0]}
+    expected = []
+    for name, own in sizes.items():
+        sources = [response(b"".join(generator.choices(awkward, k=size))) for size in own]
+        stored = map(gzip.compress, sources) if name.endswith(".gz") else sources
+        (tmp_path / name).write_bytes(b"".join(stored))
+        expected += [(name, source) for source in sources]
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+
+    found = records(read_warc(spark, str(tmp_path), max_whole_bytes))
+    assert sorted((row["file"].split("/")[-1], row["record"]) for row in found) == sorted(expected)
+
+
+def test_a_streamed_file_that_breaks_off_fails_the_read(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(response(PAGE.encode()))[:-40])
+    with pytest.raises(Exception, match="FAILED_READ_FILE.*cut.warc.gz"):
+        read_warc(spark, str(tmp_path), max_whole_bytes=0).count()

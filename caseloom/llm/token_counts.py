@@ -1,11 +1,16 @@
-"""Exact token counts by a two-tier lookup on the map side; nothing is shuffled.
+"""Exact token counts by a two-tier lookup on the map side; no text or pre-token leaves its task.
 
 The first tier is a broadcast hash table with the token counts of frequent pre-tokens. What it
 lacks goes to the worker's cache, and only what that lacks too is encoded.
+
+An earlier pass over all texts finds out what is frequent. Each of its tasks hands on a single
+summary, of at most the table's size.
 """
 
-from collections import Counter
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.batches import as_bytes, map_chunks, offsets_of, whole_text
+from caseloom.llm.batches import as_bytes, chunks_of, map_chunks, offsets_of, whole_text
 from caseloom.llm.pretokens import CachedEncoder, Vocabulary, pretokens_of
+from caseloom.session import ship_package
 
 MAX_KEY_BYTES = 15
+TABLE_SIZE = 1 << 17
+SUMMARIES_PER_MERGE = 32
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -76,35 +84,79 @@ class LengthTable:
         return ((mixed * np.uint64(len(self.lengths))) >> np.uint64(32)).astype(np.intp)
 
 
-def frequent_pretokens(texts: DataFrame, size: int, sample_chunks: int) -> list[bytes]:
-    """The ``size`` most frequent short pre-tokens of the first ``sample_chunks`` chunks."""
+class Tally(NamedTuple):
+    """Distinct pre-tokens, and a lower bound on how often each occurs."""
 
-    def summarise(chunk: pa.RecordBatch) -> list[tuple]:
-        parts = pretokens_of(chunk["text"])
-        counts = np.bincount(parts.ids)
-        is_short = pc.binary_length(parts.distinct).to_numpy() <= MAX_KEY_BYTES
-        repeated = np.flatnonzero(is_short & (counts > 1))
-        top = repeated[np.argsort(-counts[repeated])[:size]]
-        return [(as_bytes(parts.distinct.take(top)), counts[top])]
+    pretokens: pa.Array
+    counts: np.ndarray
+
+
+def summarise(tallies: Iterable[Tally], size: int) -> Tally:
+    """At most ``size`` pre-tokens, among them all with over ``1 / (size + 1)`` of the counts.
+
+    This is the Misra-Gries summary, and a summary of summaries keeps the same promise.
+    """
+    kept = Tally(pa.array([], pa.binary()), np.zeros(0, np.int64))
+    for tally in tallies:
+        both = pa.concat_arrays([kept.pretokens, tally.pretokens]).dictionary_encode()
+        counts = np.zeros(len(both.dictionary), np.int64)
+        np.add.at(counts, both.indices.to_numpy(), np.concatenate([kept.counts, tally.counts]))
+        if len(counts) > size:
+            counts -= np.partition(counts, -size - 1)[-size - 1]
+        kept = Tally(both.dictionary.filter(counts > 0), counts[counts > 0])
+    return kept
+
+
+def _tallies_of_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
+    for batch in filter(len, batches):
+        for chunk in chunks_of(batch, "text"):
+            parts = pretokens_of(chunk["text"])
+            is_short = pc.binary_length(parts.distinct).to_numpy() <= MAX_KEY_BYTES
+            yield Tally(parts.distinct.filter(is_short), np.bincount(parts.ids)[is_short])
+
+
+def _tallies_of_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[Tally]:
+    for batch in batches:
+        for pretokens, counts in zip(batch["pretokens"], batch["counts"]):
+            yield Tally(pretokens.values, counts.values.to_numpy())
+
+
+def frequent_pretokens(documents: DataFrame, size: int = TABLE_SIZE) -> list[bytes]:
+    """The short pre-tokens that ``summarise`` keeps of all texts; summaries merge in a tree."""
+
+    def per_partition(rows: DataFrame, tallies_of: Callable[..., Iterator[Tally]]) -> DataFrame:
+        def one_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summary = summarise(tallies_of(batches), size)
+            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in summary]
+            yield pa.record_batch(lists, names=Tally._fields)
+
+        return rows.mapInArrow(one_row, "pretokens array<binary>, counts array<long>")
 
-    totals = Counter()
-    summaries = map_chunks(texts, summarise, "pretokens array<binary>, counts array<long>")
-    for summary in summaries.take(sample_chunks):
-        totals.update(dict(zip(map(bytes, summary.pretokens), summary.counts)))
-    return [pretoken for pretoken, _ in totals.most_common(size)]
+    ship_package(documents.sparkSession)
+    texts = documents.select(whole_text())
+    summaries, n_summaries = per_partition(texts, _tallies_of_texts), texts.rdd.getNumPartitions()
+    while n_summaries > SUMMARIES_PER_MERGE:
+        n_summaries = math.ceil(n_summaries / SUMMARIES_PER_MERGE)
+        summaries = per_partition(summaries.repartition(n_summaries), _tallies_of_summaries)
+    last_few = _tallies_of_summaries(summaries.toArrow().to_batches())
+    return as_bytes(summarise(last_few, size).pretokens)
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_file: str, table_size: int = 1 << 17, sample_chunks: int = 8
+    documents: DataFrame,
+    tokenizer_file: str,
+    table_size: int = TABLE_SIZE,
+    frequent: list[bytes] | None = None,
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, without added special tokens.
 
-    A null or empty text has 0 of both. The table holds at most ``table_size`` pre-tokens, chosen
-    from ``sample_chunks`` chunks of the corpus; these two settings affect speed, never a count.
+    A null or empty text has 0 of both. The table holds at most ``table_size`` pre-tokens. Giving
+    the ``frequent_pretokens`` of a similar corpus as ``frequent`` saves the first pass. These two
+    settings affect speed, never a count.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     vocabulary = Vocabulary.read(tokenizer_file)
-    frequent = frequent_pretokens(texts.select("text"), table_size, sample_chunks)
+    frequent = frequent[:table_size] if frequent else frequent_pretokens(documents, table_size)
     table = LengthTable.of(frequent, CachedEncoder(vocabulary.definition).count(frequent))
     tiers = documents.sparkSession.sparkContext.broadcast((table, vocabulary))
 

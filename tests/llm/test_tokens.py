@@ -2,7 +2,7 @@
 
 import json
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 
@@ -13,9 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from caseloom.llm import jobs, packing, pretokens
+from caseloom.llm import jobs, packing, pretokens, token_counts
 from caseloom.llm.batches import as_bytes
-from caseloom.llm.token_counts import LengthTable, count_tokens
+from caseloom.llm.token_counts import LengthTable, Tally, count_tokens
 from tests.llm.corpus import (
     documents,
     encode_whole,
@@ -77,6 +77,31 @@ def test_the_table_finds_exactly_its_own_keys():
     assert table.look_up(pa.array(keys + absent)).tolist() == [*lengths, -1, -1, -1, -1]
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.text("abcdefg"))), st.integers(0, 8))
+def test_a_summary_of_summaries_is_bounded_and_loses_nothing_frequent(partitions, size):
+    def tally(letters):
+        counts = Counter(letter.encode() for letter in letters)
+        return Tally(pa.array(counts, pa.binary()), np.fromiter(counts.values(), np.int64))
+
+    summaries = (token_counts.summarise(map(tally, chunks), size) for chunks in partitions)
+    summary = token_counts.summarise(summaries, size)
+    found = dict(zip(as_bytes(summary.pretokens), summary.counts))
+    exact = Counter(letter.encode() for chunks in partitions for letter in "".join(chunks))
+    assert len(found) <= size and set(found) <= set(exact)
+    assert all(0 <= n - found.get(key, 0) <= exact.total() / (size + 1) for key, n in exact.items())
+
+
+def test_what_is_frequent_only_in_the_last_partition_enters_the_table(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "SUMMARIES_PER_MERGE", 2)
+    texts = [" ".join(f"w{row}x{n}" for n in range(40)) for row in range(30)] + [" late" * 500]
+    rows = documents(spark, enumerate(texts)).repartitionByRange(7, "doc_id")
+    frequent = token_counts.frequent_pretokens(rows, size=5)
+    assert frequent == [b" late"]
+    counted = count_tokens(rows, tokenizer_file(BYTE_BPE), frequent=frequent).drop("n_bytes")
+    assert in_any_order(counted) == in_any_order(enumerate(map(len, encode_whole(BYTE_BPE, texts))))
+
+
 @pytest.mark.parametrize(("name", "table_size"), [(WORD_BPE, 0), (WORD_BPE, 50), (BYTE_BPE, 9999)])
 def test_counts_of_odd_rows_whatever_the_table_holds(spark, name, table_size):
     rows = odd_rows()

@@ -1,7 +1,7 @@
 """Connected components of a graph that fits on no single machine."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.joins import salted_join
@@ -22,22 +22,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each link leads from a ``node`` to a smaller ``parent``. A step hangs all of a node's parents
     under the least of them, then moves every link up to its parent's least parent. Paths halve,
-    so the number of steps is logarithmic in their length. Each step is stored.
+    so the number of steps is logarithmic in their length. Each step is stored, and neither the
+    parents nor the children of one node ever meet in one task.
     """
     links = materialize(links.select("node", "parent").distinct())
     while True:
-        least = F.min("parent").over(Window.partitionBy("node"))
-        hooked = links.withColumn("least", least).select(
+        least = links.groupBy("node").agg(F.min("parent").alias("least"))
+        above = salted_join(least, least.toDF("least", "grandparent"), "least", "node")
+        jumped = salted_join(links, above, "node", "parent", "inner").groupBy(
             F.expr("IF(parent = least, node, parent) AS node"),
-            F.col("least").alias("parent"),
-            F.expr("parent != least AS was_hooked"),
-            F.col("node").alias("origin"),
+            F.coalesce("grandparent", "least").alias("parent"),
         )
-        above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        jumped = salted_join(hooked, above, "parent", "origin").groupBy(
-            "node", F.coalesce("grandparent", "parent").alias("parent")
-        )
-        stepped = jumped.agg(F.expr("bool_or(was_hooked OR grandparent IS NOT NULL) AS moved"))
+        stepped = jumped.agg(F.expr("bool_or(parent != least OR grandparent IS NOT NULL) AS moved"))
         stored = materialize(stepped)
         links = stored.drop("moved")
         if stored.where("moved").isEmpty():

@@ -85,6 +85,14 @@ def test_no_link_is_lost_to_tiles_buckets_or_slices(uncoalesced, radius, bucket_
     assert in_any_order(found) == in_any_order(pair for pair in expected if pair[0] != pair[1])
 
 
+def test_components_of_a_node_with_many_parents_one_with_many_children_and_a_path(uncoalesced):
+    parents, children = [(999, n) for n in range(999)], [(n, 1000) for n in range(1001, 2000)]
+    path = [(n + 1, n) for n in range(2000, 2020)]
+    links = small_frame(uncoalesced, parents + children + path * 2, "node long, parent long")
+    expected = [(n, n - n % 1000) for n in range(2021) if n % 1000]
+    assert in_any_order(connected_components(links)) == in_any_order(expected)
+
+
 @pytest.mark.parametrize("n_fingerprints", [1, 10**5, 10**8, 10**11])
 def test_close_fingerprints_share_a_bucket_of_bounded_size_at_any_scale(n_fingerprints):
     masks, generator = simhash.bucket_masks(n_fingerprints, 4, 16_384), random.Random(0)

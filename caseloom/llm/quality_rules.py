@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.batches import identified_texts, map_chunks
-from caseloom.llm.findings import join_findings
+from caseloom.llm.batches import chunks_of, identified_texts, map_chunks, whole_text
 from caseloom.llm.robust_covariance import (
     BLOCK_ROWS,
     Concentration,
@@ -54,15 +53,19 @@ def _group_key(grouping: str) -> Column:
     return F.xxhash64(F.to_json(values)).alias(grouping)
 
 
+def _measure_texts(texts: pa.Array, settings: QualitySettings) -> dict:
+    counts = count_text(texts)
+    too_short = counts["n_words"] < settings.min_words
+    repeats = 100 * counts["n_repeat_words"] > settings.max_repeat_percent * counts["n_words"]
+    vectors = as_lists(measure_vectors(counts))
+    return counts | {"base_failed": too_short | repeats, "vector": vectors}
+
+
 def _measure(documents: DataFrame, settings: QualitySettings) -> DataFrame:
     keys = "doc_id", "text_hash", *_GROUPINGS
 
     def measure(chunk: pa.RecordBatch) -> dict:
-        counts = count_text(chunk["text"])
-        too_short = counts["n_words"] < settings.min_words
-        repeats = 100 * counts["n_repeat_words"] > settings.max_repeat_percent * counts["n_words"]
-        found = {"base_failed": too_short | repeats, "vector": as_lists(measure_vectors(counts))}
-        return {name: chunk[name] for name in keys} | counts | found
+        return {name: chunk[name] for name in keys} | _measure_texts(chunk["text"], settings)
 
     texts = identified_texts(documents, *map(_group_key, _GROUPINGS))
     longs = ", ".join(f"{name} long" for name in (*keys, *BASE_COUNTS))
@@ -89,6 +92,17 @@ def _estimates_by_source(measured: DataFrame, settings: QualitySettings) -> Data
     return look_up(judged_by, estimates, "group", "source_key").drop("group", "n_rows")
 
 
+def _with_verdicts(
+    measured: DataFrame, estimates: DataFrame, settings: QualitySettings
+) -> DataFrame:
+    is_near = F.coalesce(F.col("distance") <= settings.max_distance, F.lit(True))
+    return (
+        look_up(measured, estimates, "source_key", "doc_id")
+        .withColumn("distance", mahalanobis_distance("vector", len(MEASURES)))
+        .withColumn("kept", ~F.col("base_failed") & is_near)
+    )
+
+
 def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """``doc_id``, ``text_hash``, ``BASE_COUNTS``, ``base_failed``, ``kept``, ``distance`` per row.
 
@@ -102,18 +116,30 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
     estimates = materialize_only(
         documents.sparkSession, lambda: _estimates_by_source(measured, settings)
     )
-    is_near = F.coalesce(F.col("distance") <= settings.max_distance, F.lit(True))
-    return (
-        look_up(measured, estimates, "source_key", "doc_id")
-        .withColumn("distance", mahalanobis_distance("vector", len(MEASURES)))
-        .withColumn("kept", ~F.col("base_failed") & is_near)
-        .select("doc_id", "text_hash", *BASE_COUNTS, "base_failed", "kept", "distance")
-    )
+    verdicts = _with_verdicts(measured, estimates, settings)
+    return verdicts.select("doc_id", "text_hash", *BASE_COUNTS, "base_failed", "kept", "distance")
 
 
 def drop_low_quality(
     documents: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """The documents that ``judge_quality`` keeps."""
-    rejected = judge_quality(documents, settings).where("NOT kept").select("doc_id", "text_hash")
-    return join_findings(documents, materialize(rejected.distinct()), "left_anti")
+    """The documents that ``judge_quality`` keeps.
+
+    Texts are measured a second time where they lie, rather than shuffled to meet their verdicts.
+    """
+
+    @F.arrow_udf("base_failed boolean, vector array<double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        chunks = chunks_of(pa.record_batch({"text": texts}), "text")
+        found = [pa.record_batch(_measure_texts(chunk["text"], settings)) for chunk in chunks]
+        return pa.concat_batches(found).select(["base_failed", "vector"]).to_struct_array()
+
+    estimates = materialize_only(
+        documents.sparkSession,
+        lambda: _estimates_by_source(materialize(_measure(documents, settings)), settings),
+    )
+    # Otherwise Spark would copy the function into the filter, and so run it twice.
+    measures = measure.asNondeterministic()(whole_text()).alias("measures")
+    rows = documents.select(F.struct("*").alias("row"), _group_key("source_key"), measures)
+    measured = rows.select("row", "row.doc_id", "source_key", "measures.*")
+    return _with_verdicts(measured, estimates, settings).where("kept").select("row.*")

@@ -151,7 +151,9 @@ def estimate_groups(
     settled, split = blocks.where("n_blocks = 1").select(*columns), blocks.where("n_blocks > 1")
 
     best = split.groupBy("group").agg(F.min(F.struct("log_det", "center", "whitening")).alias("e"))
-    moving = best.selectExpr("group", "e.center", "e.whitening", "double('inf') AS log_det")
+    moving = materialize(
+        best.selectExpr("group", "e.center", "e.whitening", "double('inf') AS log_det")
+    )
     while not moving.isEmpty():
         stepped = materialize(_step(split, moving, method))
         settled = settled.union(stepped.where(f"gain < {TOLERANCE}").select(*columns))
@@ -182,9 +184,8 @@ def _step(blocks: DataFrame, estimates: DataFrame, method: Concentration) -> Dat
         gain = bins["before"][0].as_py() - estimate.log_det
         return _as_table(estimate, group=bins["group"][0].as_py(), gain=gain)
 
-    # Joined block by block, so that a large group's vectors never meet in one task.
-    per_block = blocks.select("group", "block").join(estimates, "group")
-    paired = blocks.select("group", "block", "vectors").join(per_block, ["group", "block"])
+    vectors = blocks.select("group", "block", "vectors")
+    paired = look_up(vectors, estimates, "group", "block", "inner")
     schema = "group long, before double, bin double, moments array<double>"
     sums = ", ".join(f"sum(moments[{k}])" for k in range(side * side))
     return (

@@ -17,6 +17,7 @@ from caseloom.llm.quality_classifier import FlatTrees, TreeSettings
 from caseloom.llm.quality_rules import QualitySettings, drop_low_quality, judge_quality
 from caseloom.llm.robust_covariance import Concentration, estimate_groups, mahalanobis_distance
 from caseloom.llm.text_statistics import as_lists
+from caseloom.operators import joins
 from caseloom.session import materialize, small_frame
 from tests.llm.corpus import (
     documents,
@@ -28,7 +29,7 @@ from tests.llm.corpus import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, by_key, column
+from tests.support import assert_same_rows, by_key, column, physical_plan
 
 FEW_TREES = TreeSettings(n_trees=2, max_depth=2, min_leaf_rows=1)
 
@@ -87,6 +88,22 @@ def test_each_source_is_judged_by_its_own_kind_and_copies_count_once(uncoalesced
     assert sorted(column(kept, "doc_id")) == list(range(len(good)))
 
 
+@pytest.mark.parametrize("few_sources", [True, False])
+def test_rows_with_equal_ids_and_texts_are_filtered_by_their_own_source(
+    spark, monkeypatch, few_sources
+):
+    if not few_sources:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    generator = random.Random(4)
+    texts = [prose(generator, generator.randint(80, 400)) for _ in range(40)]
+    good = [(None, text, "en", "books") for text in texts]
+    good += [(None, tabulated(text), "en", "tables") for text in texts]
+    rows = documents(spark, [*good, (None, tabulated(texts[0]), "en", "books")])
+    kept = drop_low_quality(rows, QualitySettings(min_group=30))
+    assert ("hashpartitioning" not in physical_plan(kept)) == few_sources
+    assert in_any_order(kept.drop("n_chars")) == in_any_order(good)
+
+
 def test_a_block_finds_the_subset_with_the_least_determinant():
     points = np.random.default_rng(0).normal(size=(12, 2))
     points[:3] += [[9, 0], [8, 7], [0, -9]]

@@ -1,10 +1,10 @@
-"""Exact token counts by a two-tier lookup on the map side; no text or pre-token leaves its task.
+"""Exact token counts by a two-tier lookup on the map side; counting shuffles nothing.
 
 The first tier is a broadcast hash table with the token counts of frequent pre-tokens. What it
 lacks goes to the worker's cache, and only what that lacks too is encoded.
 
-An earlier pass over all texts finds out what is frequent. Each of its tasks hands on a single
-summary, of at most the table's size.
+An earlier pass over all texts finds out what is frequent. Each of its tasks reads many partitions
+and hands on a single summary, of at most the table's size.
 """
 
 import math
@@ -24,6 +24,8 @@ from caseloom.session import ship_package
 
 MAX_KEY_BYTES = 15
 TABLE_SIZE = 1 << 17
+# A task reads no more than this, which bounds the work that is lost with an executor.
+PARTITIONS_PER_SUMMARY = 32
 SUMMARIES_PER_MERGE = 32
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -134,7 +136,9 @@ def frequent_pretokens(documents: DataFrame, size: int = TABLE_SIZE) -> list[byt
 
     ship_package(documents.sparkSession)
     texts = documents.select(whole_text())
-    summaries, n_summaries = per_partition(texts, _tallies_of_texts), texts.rdd.getNumPartitions()
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_summaries = max(n_cores, math.ceil(texts.rdd.getNumPartitions() / PARTITIONS_PER_SUMMARY))
+    summaries = per_partition(texts.coalesce(n_summaries), _tallies_of_texts)
     while n_summaries > SUMMARIES_PER_MERGE:
         n_summaries = math.ceil(n_summaries / SUMMARIES_PER_MERGE)
         summaries = per_partition(summaries.repartition(n_summaries), _tallies_of_summaries)

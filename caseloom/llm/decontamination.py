@@ -43,6 +43,7 @@ MASKS = ("1111111", "1110100111", "111001010011", "11010001000111")
 # An index takes about 15 times the bytes of the benchmark's text.
 MAX_BROADCAST_TEXT_BYTES = 8 << 20
 
+_HITS_AT_ONCE = 4096
 _NOT_IN_TOKENS = r"[^\pL\pM\pN]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _OVERLAPS = (
@@ -133,24 +134,54 @@ class SeedIndex:
 
     def overlaps(self, documents: Tokens) -> Iterator[tuple[int, int, Overlap]]:
         """The numbers of a document and an item, and the first of their largest overlaps."""
-        for (doc_no, item_no), shifts in self._hits(documents).items():
+        shifts_of_pairs = defaultdict(set)
+        for block in self._alignments(documents):
+            for doc_no, item_no, shift in block.tolist():
+                shifts_of_pairs[doc_no, item_no].add(shift)
+        for (doc_no, item_no), shifts in shifts_of_pairs.items():
             found = (verify(documents[doc_no], self._items[item_no], s) for s in sorted(shifts))
             if verified := [overlap for overlap in found if overlap]:
                 yield doc_no, item_no, max(verified, key=lambda overlap: overlap.n_equal)
 
-    def _hits(self, documents: Tokens) -> dict[tuple[int, int], set[int]]:
-        shifts = defaultdict(set)
+    def are_clean(self, documents: Tokens) -> np.ndarray:
+        """Whether each document is free of overlaps; its first one settles that."""
+        is_clean = np.ones(len(documents.offsets) - 1, bool)
+        for block in self._alignments(documents):
+            for doc_no, item_no, shift in block[is_clean[block[:, 0]]].tolist():
+                if is_clean[doc_no] and verify(documents[doc_no], self._items[item_no], shift):
+                    is_clean[doc_no] = False
+        return is_clean
+
+    def _alignments(self, documents: Tokens) -> Iterator[np.ndarray]:
+        """Blocks of rows of document, item and shift: the hits with enough equal tokens around.
+
+        A stock phrase that many items and documents share gives very many hits and no overlap.
+        Those end here, a block at a time. Tokens of a neighbouring text may be counted too, which
+        only leaves more to ``verify``.
+        """
+        n_needed = np.minimum(np.diff(self._items.offsets), MIN_EQUAL)
         for mask in MASKS:
-            seeds = documents.seeds(mask)
-            likely = np.flatnonzero(self._may_have[(seeds >> self._shift).view(np.int64)])
-            starts, owners = documents.locate(likely, mask)
-            first, stop = (self._seeds.searchsorted(seeds[starts], s) for s in ("left", "right"))
-            hits = np.column_stack([owners, starts - documents.offsets[owners], first, stop])
-            for doc_no, place, low, high in hits[first < stop].tolist():
-                matches = zip(self._owners[low:high].tolist(), self._places[low:high].tolist())
-                for item_no, item_place in matches:
-                    shifts[doc_no, item_no].add(place - item_place)
-        return shifts
+            around = np.arange(len(mask) - WINDOW, WINDOW)
+            for doc_nos, starts, entries in self._hits(documents, mask):
+                item_nos, places = self._owners[entries], self._places[entries]
+                item_starts = self._items.offsets[item_nos] + places
+                ours = documents.hashes.take(starts[:, None] + around, mode="clip")
+                theirs = self._items.hashes.take(item_starts[:, None] + around, mode="clip")
+                is_close = (ours == theirs).sum(axis=1) >= n_needed[item_nos]
+                shifts = starts - documents.offsets[doc_nos] - places
+                yield np.column_stack([doc_nos, item_nos, shifts])[is_close]
+
+    def _hits(self, documents: Tokens, mask: str) -> Iterator[tuple[np.ndarray, ...]]:
+        """Blocks of equal seeds: their documents, their starts, and their entries in the index."""
+        seeds = documents.seeds(mask)
+        likely = np.flatnonzero(self._may_have[(seeds >> self._shift).view(np.int64)])
+        starts, doc_nos = documents.locate(likely, mask)
+        first, stop = (self._seeds.searchsorted(seeds[starts], side) for side in ("left", "right"))
+        n_before = offsets_of(stop - first)
+        for done in range(0, n_before[-1], _HITS_AT_ONCE):
+            hit_nos = np.arange(done, min(done + _HITS_AT_ONCE, n_before[-1]))
+            probes = n_before.searchsorted(hit_nos, "right") - 1
+            yield doc_nos[probes], starts[probes], first[probes] + hit_nos - n_before[probes]
 
 
 def _distinct_items(benchmark: DataFrame) -> DataFrame:
@@ -237,11 +268,9 @@ def drop_contaminated(
 
     @F.arrow_udf("boolean")
     def is_clean(texts: pa.Array) -> pa.Array:
-        verdicts = []
-        for chunk in chunks_of(pa.record_batch({"text": texts}), "text"):
-            found = {doc_no for doc_no, *_ in shared.value[1].overlaps(Tokens.of(chunk["text"]))}
-            verdicts += [doc_no not in found for doc_no in range(len(chunk))]
-        return pa.array(verdicts, pa.bool_())
+        _, index = shared.value
+        chunks = chunks_of(pa.record_batch({"text": texts}), "text")
+        return pa.array(np.concatenate([index.are_clean(Tokens.of(one["text"])) for one in chunks]))
 
     ship_package(documents.sparkSession)
     return documents.where(is_clean(whole_text()))

@@ -2,12 +2,22 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 import regex
 
-from caseloom.llm import jobs
-from caseloom.llm.decontamination import MASKS, MIN_EQUAL, WINDOW, drop_contaminated, find_overlaps
+from caseloom.llm import decontamination, jobs
+from caseloom.llm.decontamination import (
+    MASKS,
+    MIN_EQUAL,
+    WINDOW,
+    SeedIndex,
+    Tokens,
+    drop_contaminated,
+    find_overlaps,
+)
 from caseloom.session import small_frame
 from tests.llm.corpus import (
     documents,
@@ -67,6 +77,24 @@ def test_passages_with_random_substitutions(uncoalesced, limit):
     }
     assert set(by_key(find_overlaps(rows, benchmark, limit), "doc_id", "item_id")) == expected
     assert 30 < len(expected) < 120
+    kept = column(drop_contaminated(rows, benchmark, limit), "doc_id")
+    assert set(range(len(texts))) - set(kept) == {doc_id for doc_id, _ in expected}
+
+
+def test_a_stock_phrase_of_many_items_costs_no_verification_per_pair():
+    generator = random.Random(6)
+    phrase, instruction = prose(generator, 9), prose(generator, 14)
+    items = [f"{lead} {prose(generator, 30)}" for lead in (phrase, instruction) for _ in range(500)]
+    clean = [f"{prose(generator, 20)} {phrase} {prose(generator, 20)}" for _ in range(20)]
+    index = SeedIndex(Tokens.of(pa.array(items)))
+    texts = Tokens.of(pa.array([*clean, items[499], instruction]))
+
+    with mock.patch.object(decontamination, "verify", wraps=decontamination.verify) as verify:
+        assert index.are_clean(texts).tolist() == [True] * 20 + [False] * 2
+        assert verify.call_count == 2
+        pairs = {(doc_no, item_no) for doc_no, item_no, _ in index.overlaps(texts)}
+        assert pairs == {(20, 499), *((21, item_no) for item_no in range(500, 1000))}
+        assert verify.call_count == 2 + len(pairs)
 
 
 @BOTH_JOINS

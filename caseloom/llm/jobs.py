@@ -20,7 +20,7 @@ from caseloom.llm import (
     token_counts,
     url_filter,
 )
-from caseloom.llm.license_catalogue import builtin_licenses, read_license_folder
+from caseloom.llm.license_catalogue import builtin_digests, builtin_licenses, read_license_folder
 from caseloom.llm.pretokens import tokenizer_path
 from caseloom.llm.warc_derivatives import build_derivatives
 from caseloom.llm.warc_records import read_warc, write_warc
@@ -132,7 +132,7 @@ def scan_document_licenses(
     known = builtin_licenses(spark)
     if license_dir:
         known = known.union(read_license_folder(spark, license_dir))
-    return licenses.scan_licenses(_table(spark, data_dir), known)
+    return licenses.scan_licenses(_table(spark, data_dir), known, builtin_digests(spark))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

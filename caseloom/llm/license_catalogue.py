@@ -1,7 +1,7 @@
 """The licences that a scan knows: short licence texts, standard headers and one-line notices.
 
-Long licences are not built in. ``read_license_folder`` takes them from a folder of text files,
-such as the SPDX licence list.
+The common long licences are built in as digests only. ``read_license_folder`` takes others from a
+folder of text files, such as the SPDX licence list.
 """
 
 from itertools import product
@@ -87,6 +87,49 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The ``licenses.license_digests`` of long licences, as Debian ships them in its common-licenses
+# folder. Where there are three, they are the whole text and the two cuts at the end of its terms.
+DIGESTS = {
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+        "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1",
+    ),
+    "Artistic-1.0-Perl": ("5f57d6b61084743b67446ff3e70e44dffcfa2c06c2d4c951b32fe38987af371a",),
+    "BSD-3-Clause": ("030702f0f7d6897c747f72a20442300edd5736042aec7979f0c57c86c52be1d1",),
+    "CC0-1.0": ("adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf",),
+    "GFDL-1.2-only": ("a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",),
+    "GFDL-1.3-only": ("45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",),
+    "GPL-1.0-only": (
+        "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+        "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
+        "ac75feb5a9de76b37b1837142552adec4ab94813e23b2356424b64fadd4e548d",
+    ),
+    "GPL-2.0-only": (
+        "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
+        "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370",
+        "61c7594478130a1142eb250d89fafcca97fdbdfd932a922a1164815dcea8d299",
+    ),
+    "GPL-3.0-only": (
+        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+        "3e53a83c74ab393a8f728c2c198e6894787a308a4bff00e3fb9ab649f4e61b79",
+    ),
+    "LGPL-2.0-only": (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+        "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48",
+    ),
+    "LGPL-2.1-only": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+        "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7",),
+    "MPL-2.0": ("8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",),
+}
+
 # What titles and notices call each licence.
 NAMES = {
     "0BSD": ("BSD Zero Clause License",),
@@ -131,6 +174,12 @@ def builtin_licenses(spark: SparkSession) -> DataFrame:
     return small_frame(spark, rows, "license_id string, text string")
 
 
+def builtin_digests(spark: SparkSession) -> DataFrame:
+    """``license_id`` and ``digest`` for every wording of the long licences."""
+    rows = [(license_id, digest) for license_id, digests in DIGESTS.items() for digest in digests]
+    return small_frame(spark, rows, "license_id string, digest string")
+
+
 def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``license_id`` and ``text`` of each file in a folder; the id is its name without ``.txt``."""
     license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license_id")

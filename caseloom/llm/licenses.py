@@ -50,6 +50,8 @@ _MARKS = r"[^\p{L}\p{N}©(]*+"
 _COPYRIGHT_LINE = r"(?:©|copyright[\s:]*+(?:©|\(c\)|\d{4}|[<\[{])|\(c\)\s*+\d{4}).{0,200}+$"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s++(?=\D)"
 _IGNORED_START = f"(?s)^{_MARKS}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+# What follows this line in a licence is advice on applying it, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
@@ -79,25 +81,38 @@ def canonical_digest(text: Column) -> Column:
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
-    """One ``license_id`` per ``digest``; of licences with the same wording, the first by name."""
-    digests = licenses.select("license_id", canonical_digest(whole_text()).alias("digest")).dropna()
-    return digests.groupBy("digest").agg(F.min("license_id").alias("license_id"))
+    """``license_id`` and ``digest`` of each text: whole, and cut at the end of its terms."""
+    terms = F.substring_index(whole_text(), _END_OF_TERMS, 1)
+    with_end_line = F.left(whole_text(), F.length(terms) + len(_END_OF_TERMS))
+    wording = F.explode(F.array_distinct(F.array(whole_text(), with_end_line, terms)))
+    wordings = licenses.select("license_id", wording.alias("text"))
+    return wordings.select("license_id", canonical_digest(F.col("text")).alias("digest")).dropna()
 
 
-def scan_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
+def scan_licenses(
+    documents: DataFrame, licenses: DataFrame, more_digests: DataFrame | None = None
+) -> DataFrame:
     """``doc_id``, ``digest``, ``license_id`` and ``notices`` for every document.
 
     ``license_id`` is the licence, from ``licenses`` (``license_id``, ``text``), that the entire
     text is, or null. Each line is looked up as an entire text too, and ``notices`` lists the
     licences found that way, sorted. A text with nothing but ignored characters has a null digest
     and matches nothing. Rows with the same id and text give one row.
+
+    ``more_digests`` adds licences by their ``license_digests`` alone. Of licences with the same
+    wording, the first by name is given.
     """
+    known = license_digests(licenses)
+    if more_digests is not None:
+        known = known.union(more_digests.select(known.columns))
+    known = materialize(known.groupBy("digest").agg(F.min("license_id").alias("license_id")))
+
     lines = identified_texts(documents).withColumn("lines", _canonical_lines(F.col("text")))
     entire_then_lines = F.concat(F.array(F.array_join("lines", "")), "lines")
     units = lines.select("doc_id", "text_hash", F.posexplode(entire_then_lines).alias("at", "unit"))
     digests = units.withColumn("digest", _digest(F.col("unit"))).drop("unit")
 
-    matched = look_up(digests, materialize(license_digests(licenses)), "digest", "doc_id")
+    matched = look_up(digests, known, "digest", "doc_id")
     return (
         matched.where("at = 0 OR license_id IS NOT NULL")
         .groupBy("doc_id", "text_hash")

@@ -1,14 +1,19 @@
 """Licence digests. The copyright holders and the house licence are made up."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from caseloom.llm import jobs
-from caseloom.llm.license_catalogue import TEXTS, builtin_licenses, read_license_folder
-from caseloom.llm.licenses import canonical_digest, scan_licenses
+from caseloom.llm.license_catalogue import DIGESTS, TEXTS, builtin_licenses, read_license_folder
+from caseloom.llm.licenses import canonical_digest, license_digests, scan_licenses
 from caseloom.operators import joins
 from tests.llm.corpus import documents, odd_rows, records, stored_rows, with_clashing_columns
 from tests.support import by_key, column, evaluate, physical_plan
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def test_restyled_licences_match_and_altered_ones_do_not(spark):
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
@@ -34,6 +39,33 @@ def test_restyled_licences_match_and_altered_ones_do_not(spark):
     assert column(found, "license_id") == [license_id for _, license_id in cases]
 
 
+def test_a_licence_matches_without_its_appendix_but_not_with_another(spark, tmp_path):
+    terms, end = "Use it kindly,\nand often.\n", "END OF TERMS AND CONDITIONS\n"
+    (tmp_path / "House-1.0.txt").write_text(f"{terms}{end}How to apply it.")
+    texts = [terms, terms + end, f"{terms}{end}How to apply it", f"{terms}{end}Never sell it.", end]
+    known = read_license_folder(spark, str(tmp_path))
+    found = scan_licenses(documents(spark, enumerate(texts)), known).orderBy("doc_id")
+    assert column(found, "license_id") == ["House-1.0"] * 3 + [None] * 2
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_by_their_digests(spark, tmp_path):
+    computed = license_digests(read_license_folder(spark, str(SYSTEM_LICENSES)))
+    assert {digest for some in DIGESTS.values() for digest in some} <= {*column(computed, "digest")}
+
+    apache, gpl = ((SYSTEM_LICENSES / name).read_text() for name in ("Apache-2.0", "GPL-3"))
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2021 Example Ltd"), "Apache-2.0"),
+        (apache.partition("APPENDIX: How")[0].replace("icense", "icence"), "Apache-2.0"),
+        (textwrap.indent(gpl, "# ").replace("https:", "http:"), "GPL-3.0-only"),
+        (gpl.replace("You may convey verbatim", "You may not convey verbatim"), None),
+    ]
+    rows = documents(spark, enumerate(text for text, _ in cases))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.scan_document_licenses(spark, str(tmp_path)).orderBy("doc_id")
+    assert column(found, "license_id") == [license_id for _, license_id in cases]
+
+
 def test_only_real_copyright_lines_are_ignored(spark):
     texts = ["a", "Copyright <year> <owner>\na", "copyright notice must stay\na", "© " + "b" * 300]
     same, ignored, *others = evaluate(spark, canonical_digest, texts)

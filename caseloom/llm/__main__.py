@@ -13,6 +13,7 @@ _OPTION_HELP = {
     "sequence_length": "tokens per sequence",
     "license_dir": "a folder of further licence texts, each named by its identifier",
     "rules": 'JSON with a verdict per rule, such as {"example.org/ads/": "block"}',
+    "suffix_file": "the Public Suffix List, to find every host's registered domain",
 }
 
 

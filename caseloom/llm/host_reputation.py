@@ -7,9 +7,12 @@ down again, matching the first two moments at each step. So a host with many lab
 for itself, one with few leans on its relatives, and no single large host speaks for a whole suffix.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from pathlib import Path
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +24,8 @@ from caseloom.session import materialize, materialize_only
 
 LEVELS = ("host", "domain", "suffix", "everything")
 
-# Countries that register domains below a second label, and those labels. Pass the whole Public
-# Suffix List as ``ReputationSettings.long_suffixes`` to cover all others.
+# Countries that register domains below a second label, and those labels. To cover all others,
+# pass ``read_suffix_list`` of the Public Suffix List as ``ReputationSettings.long_suffixes``.
 _SECOND_LABELS = {
     "ar": "com edu gob net org",
     "au": "com edu gov net org",
@@ -54,6 +57,34 @@ class ReputationSettings:
     long_suffixes: Sequence[str] = LONG_SUFFIXES
 
 
+def read_suffix_list(path: str) -> tuple[str, ...]:
+    """The rules of a local file in the Public Suffix List's format, in Unicode and in Punycode."""
+
+    def in_punycode(label: re.Match) -> str:
+        return label[0] if label[0].isascii() else f"xn--{label[0].encode('punycode').decode()}"
+
+    lines = map(str.split, Path(path).read_text(encoding="utf-8").splitlines())
+    rules = [words[0] for words in lines if words and not words[0].startswith("//")]
+    return tuple(sorted({*rules, *(re.sub("[^.!]+", in_punycode, rule) for rule in rules)}))
+
+
+def _suffix_size(rules: Sequence[str]) -> Column:
+    """How many labels of ``host`` are its public suffix: by the longest rule that fits, or one.
+
+    ``*.ck`` takes any label before ``ck`` too, and an exception like ``!www.ck`` beats all others.
+    """
+    endings = defaultdict(list)
+    for rule in rules:
+        is_exception, ending = rule.startswith("!"), rule.lstrip("!*.")
+        size = rule.count(".") + 1 - is_exception
+        endings[is_exception, size, ending.count(".") + 1].append(ending)
+    found = F.lit(1)
+    for (_, size, n_labels), listed in sorted(endings.items()):
+        fits = F.substring_index("host", ".", -n_labels).isin(listed)
+        found = F.when(fits, size).otherwise(found)
+    return found
+
+
 def _with_ancestors(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
     """Add the other ``LEVELS``. An IP address is its own domain, under a suffix for all of them."""
     labels = F.split("host", r"\.")
@@ -61,20 +92,14 @@ def _with_ancestors(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame
     def last(n: Column) -> Column:
         return F.array_join(F.slice(labels, -F.least(n, F.size(labels)), n), ".")
 
-    suffix_size = F.lit(1)
-    for size in sorted({suffix.count(".") + 1 for suffix in long_suffixes}):
-        is_listed = F.substring_index("host", ".", -size).isin(
-            [suffix for suffix in long_suffixes if suffix.count(".") + 1 == size]
-        )
-        suffix_size = F.when(is_listed, size).otherwise(suffix_size)
-    is_address = F.col("host").rlike(r"^(\[.*\]|[0-9.]+)$")
-    return hosts.withColumns(
-        {
-            "domain": F.when(is_address, F.col("host")).otherwise(last(suffix_size + 1)),
-            "suffix": F.when(is_address, "(address)").otherwise(last(suffix_size)),
-            "everything": F.lit(""),
-        }
-    )
+    suffix_size, is_address = F.col("suffix_size"), F.col("host").rlike(r"^(\[.*\]|[0-9.]+)$")
+    ancestors = {
+        "domain": F.when(is_address, F.col("host")).otherwise(last(suffix_size + 1)),
+        "suffix": F.when(is_address, "(address)").otherwise(last(suffix_size)),
+        "everything": F.lit(""),
+    }
+    sized = hosts.withColumn("suffix_size", _suffix_size(long_suffixes))
+    return sized.withColumns(ancestors).drop("suffix_size")
 
 
 def prior_strength(children: DataFrame, parent: str) -> float:

@@ -20,6 +20,7 @@ from caseloom.llm import (
     token_counts,
     url_filter,
 )
+from caseloom.llm.host_reputation import LONG_SUFFIXES, ReputationSettings, read_suffix_list
 from caseloom.llm.license_catalogue import builtin_digests, builtin_licenses, read_license_folder
 from caseloom.llm.pretokens import tokenizer_path
 from caseloom.llm.warc_derivatives import build_derivatives
@@ -97,7 +98,10 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_page_urls(
-    spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: Mapping[str, str] = URL_RULES,
+    suffix_file: str | None = None,
 ) -> DataFrame:
     """Allow or block every page's URL, by rule or else by its host's share of bad pages.
 
@@ -110,7 +114,8 @@ def filter_page_urls(
     is_bad = F.expr("bool_or(greatest(quality = 0, toxic = 1)) AS is_bad")
     labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad)
     outcomes = salted_join(shown, labels, "doc_id", "url", "inner")
-    return url_filter.judge_urls(pages, outcomes, rules)
+    suffixes = read_suffix_list(suffix_file) if suffix_file else LONG_SUFFIXES
+    return url_filter.judge_urls(pages, outcomes, rules, ReputationSettings(long_suffixes=suffixes))
 
 
 def pack_documents(

@@ -84,6 +84,29 @@ def test_hosts_lean_on_their_relatives_until_they_have_pages_of_their_own(uncoal
     assert usual < 0.1 < among_good < 0.8 < among_bad < 1
 
 
+def test_registered_domains_follow_a_suffix_list(spark, tmp_path):
+    rules = ["// a comment", "", "uk", "co.uk  ignored", "*.ck", "!www.ck", "*.a.b.io", "公司.cn"]
+    (tmp_path / "suffixes.dat").write_text("\n".join(rules), encoding="utf-8")
+    domains = {
+        "x.y.co.uk": "y.co.uk",
+        "x.y.uk": "y.uk",
+        "x.y.z.ck": "y.z.ck",
+        "x.www.ck": "www.ck",
+        "w.x.y.a.b.io": "x.y.a.b.io",
+        "x.y.b.io": "b.io",
+        "x.y.公司.cn": "y.公司.cn",
+        "x.y.xn--55qx5d.cn": "y.xn--55qx5d.cn",
+        "x.y.unlisted": "y.unlisted",
+        "ck": "ck",
+    }
+    pages = small_frame(spark, [(n, f"http://{host}/") for n, host in enumerate(domains)], PAGES)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    labels = small_frame(spark, [], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    found = jobs.filter_page_urls(spark, str(tmp_path), suffix_file=f"{tmp_path}/suffixes.dat")
+    assert dict(in_any_order(found.select("host", "domain"))) == domains
+
+
 def test_a_posterior_worked_by_hand(spark):
     outcomes = small_frame(
         spark, [("a.b.c", n < 3) for n in range(4)], "host string, is_bad boolean"

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from caseloom.llm.batches import (
     as_bytes,
+    as_lists,
     chunks_of,
     identified_texts,
     map_chunks,
@@ -43,6 +44,9 @@ MASKS = ("1111111", "1110100111", "111001010011", "11010001000111")
 # An index takes about 15 times the bytes of the benchmark's text.
 MAX_BROADCAST_TEXT_BYTES = 8 << 20
 
+# Counted from a seed's start, the places of all windows that can hold the seed.
+_AROUND = np.arange(min(map(len, MASKS)) - WINDOW, WINDOW)
+_SKETCH_BITS = 6
 _HITS_AT_ONCE = 4096
 _NOT_IN_TOKENS = r"[^\pL\pM\pN]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -105,6 +109,20 @@ class Tokens:
         seeds, owners, places = map(np.concatenate, zip(*found))
         return seeds, owners.astype(np.int32), places.astype(np.int32)
 
+    def n_needed(self) -> np.ndarray:
+        """How many equal tokens make an overlap with each of these texts."""
+        return np.minimum(np.diff(self.offsets), MIN_EQUAL)
+
+    def around(self, starts: np.ndarray) -> np.ndarray:
+        """A row of the tokens around each start. Near an end, some are not the text's own."""
+        return self.hashes.take(starts[:, None] + _AROUND, mode="clip")
+
+    def sketches(self) -> np.ndarray:
+        """``around`` every position in brief: number ``n`` of a row has bit ``n`` of each token."""
+        bits = self.hashes.astype(np.int32)[:, None] >> np.arange(_SKETCH_BITS, dtype=np.int32) & 1
+        padded = np.pad(bits, ((-_AROUND[0], WINDOW), (0, 0)))
+        return sum(padded[k : k + len(bits)] << k for k in range(len(_AROUND)))
+
 
 def verify(document: np.ndarray, item: np.ndarray, shift: int) -> Overlap | None:
     """The overlap, if any, when the item's first token is laid on the document's at ``shift``."""
@@ -159,15 +177,12 @@ class SeedIndex:
         Those end here, a block at a time. Tokens of a neighbouring text may be counted too, which
         only leaves more to ``verify``.
         """
-        n_needed = np.minimum(np.diff(self._items.offsets), MIN_EQUAL)
+        n_needed = self._items.n_needed()
         for mask in MASKS:
-            around = np.arange(len(mask) - WINDOW, WINDOW)
             for doc_nos, starts, entries in self._hits(documents, mask):
                 item_nos, places = self._owners[entries], self._places[entries]
-                item_starts = self._items.offsets[item_nos] + places
-                ours = documents.hashes.take(starts[:, None] + around, mode="clip")
-                theirs = self._items.hashes.take(item_starts[:, None] + around, mode="clip")
-                is_close = (ours == theirs).sum(axis=1) >= n_needed[item_nos]
+                theirs = self._items.around(self._items.offsets[item_nos] + places)
+                is_close = (documents.around(starts) == theirs).sum(axis=1) >= n_needed[item_nos]
                 shifts = starts - documents.offsets[doc_nos] - places
                 yield np.column_stack([doc_nos, item_nos, shifts])[is_close]
 
@@ -209,14 +224,25 @@ def _overlaps_by_broadcast(texts: DataFrame, shared: Broadcast) -> DataFrame:
 
 
 def _overlaps_by_shuffle(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The same overlaps for a benchmark of any size: join the seeds, then verify the pairs."""
+    """The same overlaps for a benchmark of any size: join the seeds, then verify the pairs.
+
+    A seed carries a sketch of the tokens around it. The join passes a hit on only if the sketches
+    allow an overlap, so texts that share a mere stock phrase are hardly ever brought together.
+    """
 
     def list_seeds(chunk: pa.RecordBatch) -> dict:
-        seeds, owners, _ = Tokens.of(chunk["text"]).all_seeds()
-        return {"seed": seeds.view(np.int64), "text_hash": chunk["text_hash"].take(owners)}
+        tokens = Tokens.of(chunk["text"])
+        seeds, owners, places = tokens.all_seeds()
+        return {
+            "seed": seeds.view(np.int64),
+            "text_hash": chunk["text_hash"].take(owners),
+            "sketch": as_lists(tokens.sketches()[tokens.offsets[owners] + places]),
+            "n_needed": tokens.n_needed()[owners],
+        }
 
     def seeds_of(rows: DataFrame) -> DataFrame:
-        return map_chunks(rows.select("text_hash", "text"), list_seeds, "seed long, text_hash long")
+        schema = "seed long, text_hash long, sketch array<int>, n_needed byte"
+        return map_chunks(rows.select("text_hash", "text"), list_seeds, schema)
 
     def verify_pairs(chunk: pa.RecordBatch) -> list[tuple]:
         documents, paired = Tokens.of(chunk["text"]), Tokens.of(chunk["item_text"])
@@ -229,10 +255,12 @@ def _overlaps_by_shuffle(texts: DataFrame, items: DataFrame) -> DataFrame:
 
     def find() -> DataFrame:
         keyed = materialize(items.withColumn("text_hash", F.xxhash64("item_id", "text")))
-        holders = materialize(seeds_of(keyed).toDF("seed", "item").distinct())
-        likely = materialize(likely_among(seeds_of(texts), holders.select("seed")).distinct())
-        hits = salted_join(likely, holders, "seed", "text_hash", "inner")
-        pairs = materialize(hits.select("text_hash", "item").distinct())
+        holders = materialize(seeds_of(keyed).toDF("seed", "item", "theirs", "n_needed").distinct())
+        likely = likely_among(seeds_of(texts).drop("n_needed"), holders.select("seed"))
+        hits = salted_join(materialize(likely.distinct()), holders, "seed", "text_hash", "inner")
+        unequal = " | ".join(f"(sketch[{n}] ^ theirs[{n}])" for n in range(_SKETCH_BITS))
+        close = hits.where(f"{len(_AROUND)} - bit_count({unequal}) >= n_needed")
+        pairs = materialize(close.select("text_hash", "item").distinct())
         item_texts = keyed.selectExpr("text_hash AS item", "text AS item_text", "item_id")
         candidates = salted_join(pairs, item_texts, "item", "text_hash", "inner")
         both = salted_join(texts, candidates, "text_hash", "doc_id", "inner")

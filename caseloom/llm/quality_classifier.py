@@ -15,8 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseloom.llm.batches import map_chunks, whole_text
-from caseloom.llm.text_statistics import MEASURES, as_lists, count_text, measure_vectors
+from caseloom.llm.batches import as_lists, map_chunks, whole_text
+from caseloom.llm.text_statistics import MEASURES, count_text, measure_vectors
 from caseloom.session import materialize, new_scratch_dir, scratch_scope
 from caseloom.sources.stored import publish_values, read_values
 

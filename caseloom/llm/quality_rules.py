@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.batches import chunks_of, identified_texts, map_chunks, whole_text
+from caseloom.llm.batches import as_lists, chunks_of, identified_texts, map_chunks, whole_text
 from caseloom.llm.robust_covariance import (
     BLOCK_ROWS,
     Concentration,
     estimate_groups,
     mahalanobis_distance,
 )
-from caseloom.llm.text_statistics import MEASURES, as_lists, count_text, measure_vectors
+from caseloom.llm.text_statistics import MEASURES, count_text, measure_vectors
 from caseloom.operators.joins import look_up
 from caseloom.session import materialize, materialize_only
 

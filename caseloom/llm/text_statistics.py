@@ -89,8 +89,3 @@ def measure_vectors(counts: Mapping[str, np.ndarray]) -> np.ndarray:
         (counts["n_words"] - counts["n_plain_words"]) / n_words,
     ]
     return np.column_stack([*np.log(lengths), *np.sqrt(shares)])
-
-
-def as_lists(vectors: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(0, vectors.size + 1, vectors.shape[1])
-    return pa.ListArray.from_arrays(offsets, vectors.ravel())

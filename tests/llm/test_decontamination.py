@@ -18,7 +18,7 @@ from caseloom.llm.decontamination import (
     drop_contaminated,
     find_overlaps,
 )
-from caseloom.session import small_frame
+from caseloom.session import materialize, small_frame
 from tests.llm.corpus import (
     documents,
     in_any_order,
@@ -97,6 +97,26 @@ def test_a_stock_phrase_of_many_items_costs_no_verification_per_pair():
         assert verify.call_count == 2 + len(pairs)
 
 
+def test_a_stock_phrase_brings_few_texts_together_in_the_shuffle(uncoalesced, monkeypatch):
+    generator = random.Random(7)
+    phrase = prose(generator, 9)
+    items = [f"{phrase} {prose(generator, 20)}" for _ in range(100)]
+    texts = [items[3], *(f"{prose(generator, 9)} {phrase} {prose(generator, 9)}" for _ in items)]
+    n_pairs = []
+
+    def counting_pairs(rows):
+        stored = materialize(rows)
+        if stored.columns == ["text_hash", "item"]:
+            n_pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(decontamination, "materialize", counting_pairs)
+    rows = documents(uncoalesced, enumerate(texts))
+    found = find_overlaps(rows, items_of(uncoalesced, enumerate(items)), max_broadcast_bytes=0)
+    assert set(by_key(found, "doc_id", "item_id")) == {(0, 3)}
+    assert 0 < sum(n_pairs) < len(texts) * len(items) / 100
+
+
 @BOTH_JOINS
 def test_odd_rows_and_an_overlap_worked_by_hand(spark, limit):
     words = [f"w{at}" for at in range(20)]

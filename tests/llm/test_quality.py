@@ -13,10 +13,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from caseloom.llm import jobs, jobs_sql, quality_classifier
+from caseloom.llm.batches import as_lists
 from caseloom.llm.quality_classifier import FlatTrees, TreeSettings
 from caseloom.llm.quality_rules import QualitySettings, drop_low_quality, judge_quality
 from caseloom.llm.robust_covariance import Concentration, estimate_groups, mahalanobis_distance
-from caseloom.llm.text_statistics import as_lists
 from caseloom.operators import joins
 from caseloom.session import materialize, small_frame
 from tests.llm.corpus import (

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from caseloom.operators.running import with_running_totals
+from caseloom.operators.running import with_quantile_slices, with_running_totals
 from caseloom.session import materialize
 from caseloom.vocabulary import N_CLASSES, PROBABILITIES, SEVERITIES
 
@@ -34,12 +34,14 @@ def _count_outcomes() -> list[Column]:
 
 def _steps(binary_scores: DataFrame, curve: Sequence[str]) -> DataFrame:
     """One row per distinct probability, with the counts at it and at or above it."""
+    counts = materialize(binary_scores.groupBy(*curve, "probability").agg(*_count_outcomes()))
     return with_running_totals(
-        binary_scores.groupBy(*curve, "probability").agg(*_count_outcomes()),
+        with_quantile_slices(counts, "probability"),
         curve,
         [F.desc("probability")],
         {"true_positives": F.col("positives"), "false_positives": F.col("negatives")},
-    )
+        -F.col("slice_no").cast("int"),
+    ).drop("slice_no")
 
 
 def _area(steps: DataFrame, curve: Sequence[str], *extra: Column) -> DataFrame:

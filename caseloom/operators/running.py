@@ -5,13 +5,37 @@ day or class holds a third of all rows. Here the ordered rows are cut into slice
 summed on its own, and only the slices' totals meet in one place.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.session import shared_dir
 
+# Slices fall on tasks at random, so it takes several a task to even out.
+_SLICES_PER_PARTITION = 8
+
+
+def count_slices(rows: DataFrame) -> int:
+    """How many slices spread rows evenly over the session's shuffle partitions."""
+    return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_quantile_slices(stored: DataFrame, column: str) -> DataFrame:
+    """Add a ``slice_no`` that rises with a ``column`` of numbers, never null, without a shuffle.
+
+    Slices are about equally large however the values crowd, but equal values share one. ``stored``
+    is read twice.
+    """
+    n_slices = count_slices(stored)
+    shares = [k / n_slices for k in range(1, n_slices)]
+    bounds = set(stored.approxQuantile(column, shares, 0.25 / n_slices) or [0.0])
+    splits = [-math.inf, *sorted(bounds), math.inf]
+    slicer = Bucketizer(splits=splits, inputCol=column, outputCol="slice_no", handleInvalid="keep")
+    return slicer.transform(stored)
+
 
 def with_running_totals(
     rows: DataFrame,

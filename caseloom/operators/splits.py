@@ -7,7 +7,7 @@ of the rows, and a task that is run again makes the same choice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.operators.running import with_running_totals
+from caseloom.operators.running import count_slices, with_running_totals
 from caseloom.vocabulary import SEED
 
 TEST_SHARE = 0.2
@@ -17,8 +17,6 @@ CV_FOLD = "cv_fold"
 TUNING_FOLD = "tuning_fold"
 N_FOLDS = {CV_FOLD: 5, TUNING_FOLD: 3}
 
-_SLICES_PER_PARTITION = 8
-
 
 def _draw(purpose: str, seed: int) -> Column:
     """A pseudo-random number in [0, 1] for each report, independent between purposes."""
@@ -27,9 +25,8 @@ def _draw(purpose: str, seed: int) -> Column:
 
 def _shuffle_within(cases: DataFrame, stratum: str, draw: Column) -> DataFrame:
     """Add ``place``, from 1 to ``place_total``, in a pseudo-random order of each stratum."""
-    n_partitions = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Draws are uniform, so equal ranges of them are equal slices and no sampling is needed.
-    slice_no = F.floor(draw * (n_partitions * _SLICES_PER_PARTITION))
+    slice_no = F.floor(draw * count_slices(cases))
     return with_running_totals(cases, [stratum], [draw, "report_id"], {"place": F.lit(1)}, slice_no)
 
 

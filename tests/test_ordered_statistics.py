@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.operators.distribution import Distribution
-from caseloom.operators.running import with_running_totals
+from caseloom.operators.running import count_slices, with_quantile_slices, with_running_totals
 from caseloom.session import small_frame
 from tests.support import by_key
 
@@ -56,3 +56,13 @@ def test_running_totals_carry_across_slices(uncoalesced, own_slices):
         expected = list(accumulate(row["amount"] for row in descending))
         assert [row["sum"] for row in descending] == expected
         assert {row["sum_total"] for row in descending} == {expected[-1]}
+
+
+def test_quantile_slices_are_ordered_and_even_where_values_crowd(uncoalesced):
+    values = [0.0, *(0.5 + k * 1e-12 for k in range(2400)), 1.0]
+    frame = small_frame(uncoalesced, [(value,) for value in values], "value double")
+    found = by_key(with_quantile_slices(frame, "value"), "value")
+    slices = [found[value]["slice_no"] for value in values]
+    assert slices == sorted(slices)
+    assert max(map(slices.count, set(slices))) < 2 * len(values) / count_slices(frame)
+    assert with_quantile_slices(frame.where("value > 1"), "value").isEmpty()

@@ -1,10 +1,10 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-1. Lines are hashed, and every line starts a *key*: its own hash or, if it is too short to be
-   evidence of copying, that of the lines from it on that together are long enough.
-2. A rare key pairs each of its holders with the earliest one. A key that many documents hold is
-   boilerplate and pairs nobody, unless it is as long as a passage. So pairs grow with the lines,
-   never with the square of a group, and a passage is found however often it is copied.
+1. Lines are hashed, and every line starts and ends a *key*: its own hash or, if it is too short to
+   be evidence of copying, that of the fewest lines from it on, or up to it, that are long enough.
+   Every line of a copied block lies in such a key.
+2. A key pairs each of its holders with the earliest one. So pairs grow with the lines, never with
+   the square of a group, and a block is found however often it is copied.
 3. Each pair's line hashes are aligned by patience diff, and the common blocks are deleted from the
    later document.
 
@@ -14,6 +14,7 @@ bounds what one pair can cost.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,36 +31,29 @@ from caseloom.session import materialize, materialize_only
 _SECTIONS = (
     "section struct<doc_id: long, text_hash: long, start: int>, line_nos array<int>, "
     "hashes array<long>, n_words array<int>, "
-    "keys array<struct<key: long, is_passage: boolean, is_first_use: boolean>>"
+    "keys array<struct<key: long, is_first_use: boolean>>"
 )
 
 
 @dataclass(frozen=True)
 class OverlapSettings:
-    """What counts as copied.
-
-    A common block is deleted from ``min_block_words`` on. A key is rare if at most ``rare_holders``
-    documents have it, and a passage has ``passage_words`` or more.
-    """
+    """What counts as copied: a common block is deleted from ``min_block_words`` on."""
 
     min_block_words: int = 16
-    rare_holders: int = 100
-    passage_words: int = 50
     section_lines: int = 512
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_block_words <= self.passage_words or self.section_lines < 1:
-            raise ValueError("Sizes must be positive, and a passage no shorter than a block")
+        if self.min_block_words < 1 or self.section_lines < 1:
+            raise ValueError("Sizes must be positive")
 
 
-def _line_keys(hashes: np.ndarray, words_before: np.ndarray, min_words: int) -> list[int]:
-    """For each line, the hash of the fewest lines from it on that have ``min_words``, if any do."""
-    stops = np.searchsorted(words_before, words_before[:-1] + min_words).tolist()
-    return [
-        xxhash.xxh3_64_intdigest(hashes[start:stop]) >> 1
-        for start, stop in enumerate(stops)
-        if stop <= len(hashes)
-    ]
+def _key_spans(n_words: Sequence[int], min_words: int) -> list[tuple[int, int]]:
+    """Start and stop of the fewest lines with ``min_words`` from each line on, and up to each."""
+    words_before = offsets_of(n_words)
+    stops = words_before.searchsorted(words_before + min_words)
+    starts = words_before.searchsorted(words_before - min_words, "right") - 1
+    spans = {*enumerate(stops.tolist()), *zip(starts.tolist(), count())}
+    return sorted((start, stop) for start, stop in spans if start >= 0 and stop <= len(n_words))
 
 
 def _sections(text: bytes, settings: OverlapSettings) -> Iterator[tuple]:
@@ -67,48 +61,60 @@ def _sections(text: bytes, settings: OverlapSettings) -> Iterator[tuple]:
     lines = [(no, words) for no, line in enumerate(text.split(b"\n")) if (words := line.split())]
     line_nos, n_words = [no for no, _ in lines], [len(words) for _, words in lines]
     digests = b"".join(xxhash.xxh3_64_digest(b" ".join(words)) for _, words in lines)
-    hashes, words_before = np.frombuffer(digests, np.int64), offsets_of(n_words)
-    blocks = _line_keys(hashes, words_before, settings.min_block_words)
-    passages = _line_keys(hashes, words_before, settings.passage_words)
+    hashes, spans = np.frombuffer(digests, np.int64), _key_spans(n_words, settings.min_block_words)
 
     used: set[int] = set()
-    for start in range(0, len(blocks), settings.section_lines):
-        own = slice(start, start + settings.section_lines)
-        is_passage = dict.fromkeys(blocks[own], False) | dict.fromkeys(passages[own], True)
-        keys = [(key, flag, key not in used) for key, flag in is_passage.items()]
-        used.update(is_passage)
-        reach = slice(start, own.stop + settings.passage_words)
+    for start, own in groupby(spans, lambda span: span[0] - span[0] % settings.section_lines):
+        own_keys = {xxhash.xxh3_64_intdigest(hashes[first:stop]) >> 1 for first, stop in own}
+        keys = [(key, key not in used) for key in own_keys]
+        used.update(own_keys)
+        reach = slice(start, start + settings.section_lines + settings.min_block_words)
         yield start, line_nos[reach], hashes[reach], n_words[reach], keys
 
 
-def _overlapping_pairs(sections: DataFrame, rare_holders: int) -> DataFrame:
-    """Each ``section`` with the ``earlier`` ones that first had one of its telling keys."""
+def _overlapping_pairs(sections: DataFrame) -> DataFrame:
+    """Each ``section`` with the ``earlier`` ones that first had one of its keys."""
     uses = sections.select("section", F.inline("keys"))
     first_holders = (
         uses.where("is_first_use")
-        .groupBy("key", "is_passage")
+        .groupBy("key")
         .agg(F.min("section").alias("earlier"), F.count("*").alias("n_holders"))
-        .where(f"n_holders > 1 AND (n_holders <= {rare_holders} OR is_passage)")
+        .where("n_holders > 1")
         .select("key", "earlier")
     )
     pairs = salted_join(uses.select("key", "section"), first_holders, "key", "section", "inner")
     return pairs.where("earlier.doc_id < section.doc_id").select("section", "earlier").distinct()
 
 
+def _lines_of_common_keys(
+    later: Sequence[int], n_words: Sequence[int], earlier: Sequence[int], min_words: int
+) -> set[int]:
+    """The places in ``later`` of the keys that occur anywhere in ``earlier``."""
+    known = set(earlier)
+    keys = [(start, tuple(later[start:stop])) for start, stop in _key_spans(n_words, min_words)]
+    keys = [(start, key) for start, key in keys if known.issuperset(key)]
+    sizes = {len(key) for _, key in keys}
+    runs = {tuple(earlier[at : at + size]) for size in sizes for at in range(len(earlier))}
+    return {start + at for start, key in keys if key in runs for at in range(len(key))}
+
+
 def copied_lines(
     later: Sequence[int], n_words: Sequence[int], earlier: Sequence[int], min_block_words: int
 ) -> list[int]:
     """The places in ``later`` of the large enough blocks that align with ``earlier``.
 
     A diff keeps the order of both sides, so it is repeated on the lines that it left unaligned;
-    that finds the blocks which were moved or pasted twice.
+    that finds the blocks which were moved or pasted twice. Repeated lines can make it split a block
+    into pieces that are too small, so where it leaves common lines, their keys are looked up.
     """
-    unaligned, copied = list(later), []
+    unaligned, copied = list(later), set()
     while blocks := list(common_blocks(unaligned, earlier)):
         large = [b for b in blocks if sum(n_words[b.start : b.stop]) >= min_block_words]
-        copied += [at for block in large for at in block]
+        copied.update(*large)
         for block in large or blocks:
             unaligned[block.start : block.stop] = [None] * len(block)
+    if not set(earlier).isdisjoint(line for at, line in enumerate(later) if at not in copied):
+        copied |= _lines_of_common_keys(later, n_words, earlier, min_block_words)
     return sorted(copied)
 
 
@@ -136,7 +142,7 @@ def find_copied_lines(
     def find() -> DataFrame:
         texts = identified_texts(documents).where("doc_id IS NOT NULL")
         sections = materialize(map_chunks(texts, hash_lines, _SECTIONS))
-        pairs = materialize(_overlapping_pairs(sections, settings.rare_holders))
+        pairs = materialize(_overlapping_pairs(sections))
         lines = sections.drop("keys").dropDuplicates(["section"])
         originals = lines.selectExpr("section AS earlier", "hashes AS earlier_hashes")
         both = salted_join(pairs, originals, "earlier", "section", "inner").join(lines, "section")

@@ -69,13 +69,32 @@ def test_blocks_go_from_the_later_document_only(uncoalesced):
     assert removed(uncoalesced, texts) == [[], [], [1, 2, 4, 5, 6], [1, 3], [], [1, 2, 3, 4], []]
 
 
-def test_boilerplate_stays_but_a_passage_goes_however_often_it_is_copied(uncoalesced):
+def test_a_banner_and_a_passage_go_however_often_they_are_copied(uncoalesced):
     [banner], passage = lines(1, 1), lines(2, 11, n_words=5)
     scattered = [[line, *lines(10 + no, 1)] for no, line in enumerate(passage)]
     bannered = [[banner, *lines(300 + no, 1)] for no in range(150)]
     copies = [[*lines(100 + no, 1), *passage] for no in range(150)]
     found = removed(uncoalesced, scattered + bannered + copies)
-    assert found == [[]] * (11 + 150 + 1) + [list(range(1, 12))] * 149
+    assert found == [[]] * (11 + 1) + [[0]] * 149 + [[]] + [list(range(1, 12))] * 149
+
+
+@pytest.mark.parametrize("n_holders", [100, 101])
+def test_the_number_of_holders_does_not_change_what_each_loses(spark, n_holders):
+    text, (head, tail), (lead, middle, end) = lines(1, 3, n_words=7), lines(2, 2), lines(3, 3)
+    exact = [text] * n_holders
+    near = [[head, f"edit {no}", tail] for no in range(n_holders)]
+    quoting = [[f"{no} {lead}", middle, f"{end} {no}"] for no in range(n_holders)]
+    expected = [own if no else [] for own in ([0, 1, 2], [0, 2], [1]) for no in range(n_holders)]
+    assert removed(spark, exact + near + quoting) == expected
+
+
+def test_a_block_goes_whole_when_its_start_was_first_seen_without_its_end(spark):
+    [banner], [short] = lines(1, 1), lines(2, 1, n_words=3)
+    assert removed(spark, [[banner], [banner, short], [banner, short]]) == [[], [0], [0, 1]]
+
+
+def test_repeated_lines_do_not_hide_a_block():
+    assert copied_lines("ab", [1, 1], "aXabYb", min_block_words=2) == [0, 1]
 
 
 @pytest.mark.parametrize("section_lines", [7, 512])

@@ -2,7 +2,7 @@
 
 1. Lines are hashed, and every line starts and ends a *key*: its own hash or, if it is too short to
    be evidence of copying, that of the fewest lines from it on, or up to it, that are long enough.
-   Every line of a copied block lies in such a key.
+   Every line of a copied block lies in such a key. A text too short for any is one key as a whole.
 2. A key pairs each of its holders with the earliest one. So pairs grow with the lines, never with
    the square of a group, and a block is found however often it is copied.
 3. Each pair's line hashes are aligned by patience diff, and the common blocks are deleted from the
@@ -46,6 +46,10 @@ class OverlapSettings:
         if self.min_block_words < 1 or self.section_lines < 1:
             raise ValueError("Sizes must be positive")
 
+    def words_needed(self, n_words: Sequence[int]) -> int:
+        """The least size of a block among lines of ``n_words``; a shorter text goes only whole."""
+        return max(1, min(self.min_block_words, sum(n_words)))
+
 
 def _key_spans(n_words: Sequence[int], min_words: int) -> list[tuple[int, int]]:
     """Start and stop of the fewest lines with ``min_words`` from each line on, and up to each."""
@@ -61,7 +65,8 @@ def _sections(text: bytes, settings: OverlapSettings) -> Iterator[tuple]:
     lines = [(no, words) for no, line in enumerate(text.split(b"\n")) if (words := line.split())]
     line_nos, n_words = [no for no, _ in lines], [len(words) for _, words in lines]
     digests = b"".join(xxhash.xxh3_64_digest(b" ".join(words)) for _, words in lines)
-    hashes, spans = np.frombuffer(digests, np.int64), _key_spans(n_words, settings.min_block_words)
+    hashes = np.frombuffer(digests, np.int64)
+    spans = _key_spans(n_words, settings.words_needed(n_words))
 
     used: set[int] = set()
     for start, own in groupby(spans, lambda span: span[0] - span[0] % settings.section_lines):
@@ -133,8 +138,9 @@ def find_copied_lines(
 
     def align(pairs: pa.RecordBatch) -> list[tuple]:
         found = []
-        for section, line_nos, *lines in zip(*(column.to_pylist() for column in pairs.columns)):
-            if places := copied_lines(*lines, settings.min_block_words):
+        rows = zip(*(column.to_pylist() for column in pairs.columns))
+        for section, line_nos, later, n_words, earlier in rows:
+            if places := copied_lines(later, n_words, earlier, settings.words_needed(n_words)):
                 copied = [line_nos[at] for at in places]
                 found.append((section["doc_id"], section["text_hash"], copied))
         return found

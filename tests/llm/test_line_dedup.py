@@ -93,6 +93,12 @@ def test_a_block_goes_whole_when_its_start_was_first_seen_without_its_end(spark)
     assert removed(spark, [[banner], [banner, short], [banner, short]]) == [[], [0], [0, 1]]
 
 
+def test_a_text_shorter_than_a_block_goes_only_as_a_copy_of_a_whole_text(spark):
+    short, [own] = lines(1, 3, n_words=5), lines(2, 1)
+    texts = [short, [short[0], "", *short[1:]], short[:2], [*short, own], ["one"], ["one"], [" "]]
+    assert removed(spark, [*texts, [" "]]) == [[], [0, 2, 3], [], [], [], [0], [], []]
+
+
 def test_repeated_lines_do_not_hide_a_block():
     assert copied_lines("ab", [1, 1], "aXabYb", min_block_words=2) == [0, 1]
 

@@ -6,12 +6,14 @@ are joined to seeds of benchmark items, and every hit is verified on the tokens
 
 An overlap is ``MIN_EQUAL`` equal tokens within ``WINDOW`` aligned positions. However the other
 positions of such a window are placed, one of ``MASKS`` fits around them, so none is missed. An item
-shorter than ``MIN_EQUAL`` must occur whole, and one shorter than a seed is no evidence at all.
+shorter than a window may differ in the same share of its tokens, and one shorter than ``MASKS``
+must occur whole. Short items get shorter seeds, so that none of their overlaps is missed either.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -44,8 +46,36 @@ MASKS = ("1111111", "1110100111", "111001010011", "11010001000111")
 # An index takes about 15 times the bytes of the benchmark's text.
 MAX_BROADCAST_TEXT_BYTES = 8 << 20
 
+
+def _equal_needed(size: int) -> int:
+    """How many equal tokens make an overlap with an item of ``size`` tokens."""
+    if size < min(map(len, MASKS)):
+        return size
+    return min(size - size * (WINDOW - MIN_EQUAL) // WINDOW, MIN_EQUAL)
+
+
+def _masks_for(size: int) -> tuple[str, ...]:
+    """Masks of which one fits around any substitutions allowed in an item of ``size`` tokens.
+
+    An item that needs ``MIN_EQUAL`` is a whole window. In a shorter one, ``k`` substitutions leave
+    a run of at least ``size // (k + 1)`` equal tokens.
+    """
+    needed = _equal_needed(size)
+    return MASKS if needed == MIN_EQUAL else ("1" * (size // (size - needed + 1)),)
+
+
+def _masks_in_use(sizes: Iterable[int]) -> list[str]:
+    """``MASKS``, and the shorter masks that items of these sizes need."""
+    return sorted({*MASKS, *(mask for size in set(sizes) if size for mask in _masks_for(size))})
+
+
+_SIZES = range(1, WINDOW + 1)
+_NEEDED_BY_SIZE = np.array([0, *map(_equal_needed, _SIZES)])
+_SIZES_OF_MASK = {
+    mask: [size for size in _SIZES if mask in _masks_for(size)] for mask in _masks_in_use(_SIZES)
+}
 # Counted from a seed's start, the places of all windows that can hold the seed.
-_AROUND = np.arange(min(map(len, MASKS)) - WINDOW, WINDOW)
+_AROUND = np.arange(min(len(mask) - size for size in _SIZES for mask in _masks_for(size)), WINDOW)
 _SKETCH_BITS = 6
 _HITS_AT_ONCE = 4096
 _NOT_IN_TOKENS = r"[^\pL\pM\pN]+"
@@ -99,19 +129,29 @@ class Tokens:
         fits = starts + len(mask) <= self.offsets[owners + 1]
         return starts[fits], owners[fits]
 
-    def all_seeds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every seed under every mask, with the number of its text and its place there."""
-        found = []
-        for mask in MASKS:
+    def all_seeds(self, masks: list[str], as_items: bool = False) -> tuple[np.ndarray, ...]:
+        """Every seed under ``masks``, with the number of its text and its place there.
+
+        Items get only the masks for their own size.
+        """
+        found, sizes = [], self.window_sizes()
+        for mask in masks:
             seeds = self.seeds(mask)
             starts, owners = self.locate(np.arange(len(seeds)), mask)
+            if as_items:
+                is_own = np.isin(sizes[owners], _SIZES_OF_MASK[mask])
+                starts, owners = starts[is_own], owners[is_own]
             found.append((seeds[starts], owners, starts - self.offsets[owners]))
         seeds, owners, places = map(np.concatenate, zip(*found))
         return seeds, owners.astype(np.int32), places.astype(np.int32)
 
+    def window_sizes(self) -> np.ndarray:
+        """How many positions of a window each text can fill."""
+        return np.minimum(np.diff(self.offsets), WINDOW)
+
     def n_needed(self) -> np.ndarray:
         """How many equal tokens make an overlap with each of these texts."""
-        return np.minimum(np.diff(self.offsets), MIN_EQUAL)
+        return _NEEDED_BY_SIZE[self.window_sizes()]
 
     def around(self, starts: np.ndarray) -> np.ndarray:
         """A row of the tokens around each start. Near an end, some are not the text's own."""
@@ -129,7 +169,7 @@ def verify(document: np.ndarray, item: np.ndarray, shift: int) -> Overlap | None
     first, stop = max(0, -shift), min(len(item), len(document) - shift)
     is_equal = item[first:stop] == document[first + shift : stop + shift]
     window = np.ones(WINDOW, np.int32)
-    is_dense = np.convolve(is_equal, window) >= min(MIN_EQUAL, len(item))
+    is_dense = np.convolve(is_equal, window) >= _equal_needed(len(item))
     places = first + np.flatnonzero(is_equal & (np.convolve(is_dense, window, "valid") > 0))
     if not len(places):
         return None
@@ -141,7 +181,8 @@ class SeedIndex:
     """The build side of a hash join on seeds: sorted seeds behind a table of their leading bits."""
 
     def __init__(self, items: Tokens):
-        seeds, owners, places = items.all_seeds()
+        self._masks = _masks_in_use(items.window_sizes().tolist())
+        seeds, owners, places = items.all_seeds(self._masks, as_items=True)
         order = np.argsort(seeds)
         self._items = items
         self._seeds, self._owners, self._places = seeds[order], owners[order], places[order]
@@ -178,7 +219,7 @@ class SeedIndex:
         only leaves more to ``verify``.
         """
         n_needed = self._items.n_needed()
-        for mask in MASKS:
+        for mask in self._masks:
             for doc_nos, starts, entries in self._hits(documents, mask):
                 item_nos, places = self._owners[entries], self._places[entries]
                 theirs = self._items.around(self._items.offsets[item_nos] + places)
@@ -230,9 +271,12 @@ def _overlaps_by_shuffle(texts: DataFrame, items: DataFrame) -> DataFrame:
     allow an overlap, so texts that share a mere stock phrase are hardly ever brought together.
     """
 
-    def list_seeds(chunk: pa.RecordBatch) -> dict:
+    def list_sizes(chunk: pa.RecordBatch) -> dict:
+        return {"size": np.unique(Tokens.of(chunk["text"]).window_sizes())}
+
+    def list_seeds(masks: list[str], as_items: bool, chunk: pa.RecordBatch) -> dict:
         tokens = Tokens.of(chunk["text"])
-        seeds, owners, places = tokens.all_seeds()
+        seeds, owners, places = tokens.all_seeds(masks, as_items)
         return {
             "seed": seeds.view(np.int64),
             "text_hash": chunk["text_hash"].take(owners),
@@ -240,9 +284,10 @@ def _overlaps_by_shuffle(texts: DataFrame, items: DataFrame) -> DataFrame:
             "n_needed": tokens.n_needed()[owners],
         }
 
-    def seeds_of(rows: DataFrame) -> DataFrame:
+    def seeds_of(rows: DataFrame, masks: list[str], as_items: bool = False) -> DataFrame:
         schema = "seed long, text_hash long, sketch array<int>, n_needed byte"
-        return map_chunks(rows.select("text_hash", "text"), list_seeds, schema)
+        seeding = partial(list_seeds, masks, as_items)
+        return map_chunks(rows.select("text_hash", "text"), seeding, schema)
 
     def verify_pairs(chunk: pa.RecordBatch) -> list[tuple]:
         documents, paired = Tokens.of(chunk["text"]), Tokens.of(chunk["item_text"])
@@ -255,8 +300,11 @@ def _overlaps_by_shuffle(texts: DataFrame, items: DataFrame) -> DataFrame:
 
     def find() -> DataFrame:
         keyed = materialize(items.withColumn("text_hash", F.xxhash64("item_id", "text")))
-        holders = materialize(seeds_of(keyed).toDF("seed", "item", "theirs", "n_needed").distinct())
-        likely = likely_among(seeds_of(texts).drop("n_needed"), holders.select("seed"))
+        sizes = map_chunks(keyed.select("text"), list_sizes, "size long").distinct().collect()
+        masks = _masks_in_use(row["size"] for row in sizes)
+        item_seeds = seeds_of(keyed, masks, as_items=True)
+        holders = materialize(item_seeds.toDF("seed", "item", "theirs", "n_needed").distinct())
+        likely = likely_among(seeds_of(texts, masks).drop("n_needed"), holders.select("seed"))
         hits = salted_join(materialize(likely.distinct()), holders, "seed", "text_hash", "inner")
         unequal = " | ".join(f"(sketch[{n}] ^ theirs[{n}])" for n in range(_SKETCH_BITS))
         close = hits.where(f"{len(_AROUND)} - bit_count({unequal}) >= n_needed")

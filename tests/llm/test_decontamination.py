@@ -31,6 +31,9 @@ from tests.support import by_key, column, physical_plan
 
 BOTH_JOINS = pytest.mark.parametrize("limit", [10**6, 0], ids=["broadcast", "shuffle"])
 
+# The substitutions allowed in an item of 1 to 16 tokens.
+ALLOWED = dict(enumerate([0] * 6 + [1] * 4 + [2] * 5 + [3], start=1))
+
 
 def items_of(spark, rows):
     return small_frame(spark, list(rows), "item_id long, text string")
@@ -38,11 +41,12 @@ def items_of(spark, rows):
 
 def plainly_overlap(document, item):
     ours, theirs = (regex.findall(r"[\pL\pM\pN]+", text.lower()) for text in (document, item))
+    needed = len(theirs) - ALLOWED[len(theirs)] if len(theirs) < 16 else 13
     for shift in range(-len(theirs), len(ours)):
         equal = [
             0 <= shift + at < len(ours) and ours[shift + at] == t for at, t in enumerate(theirs)
         ]
-        if any(sum(equal[at : at + 16]) >= min(13, len(theirs)) for at in range(len(theirs) - 6)):
+        if any(sum(equal[at : at + 16]) >= needed for at in range(len(theirs))):
             return True
     return False
 
@@ -81,6 +85,16 @@ def test_passages_with_random_substitutions(uncoalesced, limit):
     assert set(range(len(texts))) - set(kept) == {doc_id for doc_id, _ in expected}
 
 
+@pytest.mark.parametrize(("size", "allowed"), ALLOWED.items())
+def test_a_short_item_is_found_with_any_allowed_substitutions_and_with_no_more(size, allowed):
+    words = [f"w{at}" for at in range(size)]
+    choices = [wrong for n in range(allowed + 2) for wrong in combinations(range(size), n)]
+    quotes = [["x" if at in wrong else w for at, w in enumerate(words)] for wrong in choices]
+    texts = Tokens.of(pa.array([" ".join(["before", *quote, "after"]) for quote in quotes]))
+    index = SeedIndex(Tokens.of(pa.array([" ".join(words)])))
+    assert index.are_clean(texts).tolist() == [len(wrong) > allowed for wrong in choices]
+
+
 def test_a_stock_phrase_of_many_items_costs_no_verification_per_pair():
     generator = random.Random(6)
     phrase, instruction = prose(generator, 9), prose(generator, 14)
@@ -128,7 +142,11 @@ def test_odd_rows_and_an_overlap_worked_by_hand(spark, limit):
     benchmark = items_of(spark, [item, item, (2, None), (3, ""), (None, "?!"), (4, "Two words")])
 
     found = find_overlaps(rows, benchmark, limit).drop("text_hash")
-    assert in_any_order(found) == [(doc_id, 1, 17, 1, 2, 2, 20) for doc_id in (60, 60, None)]
+    leaks = [(doc_id, 1, 17, 1, 2, 2, 20) for doc_id in (60, 60, None)]
+    assert in_any_order(found) == in_any_order(
+        [*leaks, *((doc_id, 4, 2, 0, 0, 0, 2) for doc_id in (4, 60, 60, None))]
+    )
+    clean.remove((4, "Two WORDS"))
     kept = drop_contaminated(rows, benchmark, limit)
     assert in_any_order(kept) == in_any_order(with_clashing_columns(documents(spark, clean)))
     assert ("Exchange" in physical_plan(kept)) == (limit == 0)

@@ -1,21 +1,16 @@
-"""The searching jobs of ``training`` on 9 of their 300 candidates.
+"""The searching jobs of ``training`` with one boosting candidate of its 216.
 
-A rehearsal takes every step of the job on all the data and stores the same results, in minutes
-rather than hours. Run one on new data or a new cluster before starting the full search.
+The logistic and forest grids are searched in full, which makes 85 of the 300 candidates. A
+rehearsal takes every step of the job on all the data and stores the same results, without the
+hours that boosting takes. Run one on new data or a new cluster before starting the full search.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseloom.models.families import FULL_GRIDS
 from caseloom.plans import training
 
-SUBGRIDS = {
-    "logistic_regression": {"C": (0.01, 0.1, 1.0, 10.0), "max_iter": (1000,)},
-    "random_forest": {
-        "n_estimators": (100,),
-        "max_depth": (8, 10),
-        "min_samples_leaf": (5, 10),
-        "max_features": ("sqrt",),
-    },
+SUBGRIDS = FULL_GRIDS | {
     "tree_boosting": {
         "n_estimators": (300,),
         "max_depth": (4,),

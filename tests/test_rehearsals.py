@@ -13,6 +13,11 @@ def test_the_subgrids_are_parts_of_the_full_grids():
         assert list(part) == list(full) and all(set(part[name]) <= set(full[name]) for name in full)
 
 
+@pytest.mark.parametrize("model", ["logistic_regression", "random_forest"])
+def test_every_family_but_boosting_is_searched_in_full(model):
+    assert rehearsals.SUBGRIDS[model] == FULL_GRIDS[model]
+
+
 @pytest.mark.parametrize("name", cli.jobs([rehearsals]))
 def test_a_rehearsal_differs_from_its_job_only_in_the_grids(monkeypatch, name):
     rehearsal, job = getattr(rehearsals, name), inspect.signature(getattr(training, name))

@@ -1,8 +1,11 @@
+import gc
+import weakref
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from caseloom import session
 from caseloom.models import trees
 from caseloom.models.trees import BoostingSettings, ForestSettings
 from caseloom.operators.splits import TUNING_FOLD
@@ -96,3 +99,19 @@ def test_a_single_case_gives_a_model_without_splits(spark, chosen):
     model = chosen.fit(data)
     assert set(model.importances().values()) == {0}
     assert predict(model, data.rows)[1].argmax() == 0
+
+
+def test_each_part_of_a_search_votes_once_and_is_let_go(data, in_parts, monkeypatch):
+    with_shares, voters, n_held = trees._with_shares, [], []
+
+    def recorded(part, *arguments):
+        voters.append(weakref.ref(part))
+        gc.collect()
+        n_held.append(sum(voter() is not None for voter in voters))
+        return with_shares(part, *arguments)
+
+    monkeypatch.setattr(trees, "_with_shares", recorded)
+    monkeypatch.setattr(session, "MAX_CONCURRENT_JOBS", 1)
+    candidates = [ForestSettings(n_estimators=size, max_depth=1) for size in (6, 12)]
+    trees.validate(data, candidates, TUNING_FOLD)
+    assert n_held == [1] * (2 * 3)

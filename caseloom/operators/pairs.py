@@ -9,11 +9,15 @@ counts are the sum of three parts, each kept at the coarsest level that it depen
 
 The caller says which pairs it wants. A pair that the finer parts lack has the count of the coarser
 ones, so it can be wanted only if it is wanted there. That keeps the result exact.
+
+Nearly all reports are small enough to be one row of two lists, which one shuffle makes. Only the
+*large* rest stay a row per name and go through the joins that spread a report over many tasks.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.text import comparable_name, has_text
@@ -24,65 +28,82 @@ from caseloom.session import materialize
 WIDE_REPORT = 100
 
 _REACTIONS_PER_SLICE = 1000
+_PRODUCTS_PER_LIST = 1000
+# Collecting lists sorts a task's rows, and this many fit in memory.
+_NAMES_PER_TASK = 1_000_000
 
 # Takes rows of ``adverse_event`` and ``n_reports`` and the name of their owner column, and keeps
 # the wanted ones. Raising the counts of an owner's other pairs must never make a pair wanted.
 Selection = Callable[[DataFrame, str], DataFrame]
 
 
-def distinct_names(rows: DataFrame, column: str, alias: str) -> DataFrame:
-    """Each report's different names. Grouping by both columns spreads a report of any size."""
+def _names(rows: DataFrame, column: str, alias: str) -> DataFrame:
     named = rows.where(F.isnotnull("primaryid") & has_text(column))
     name = comparable_name(F.col(column)).alias(alias)
-    return named.select(F.col("primaryid").alias("report_id"), name).distinct()
+    return named.select(F.col("primaryid").alias("report_id"), name)
+
+
+def distinct_names(rows: DataFrame, column: str, alias: str) -> DataFrame:
+    """Each report's different names. Grouping by both columns spreads a report of any size."""
+    return _names(rows, column, alias).distinct()
 
 
 class Mentions:
-    """The different ``products`` and ``reactions`` of the reports that have some of each.
+    """The ``products`` and ``reactions`` of the reports that have some of each, once per report.
 
-    Both carry their report's ``width``, which is its number of reactions, and its ``n_severe``: 1
-    if ``severe_ids`` lists it. ``n_reports`` counts those reports.
+    ``n_reports`` counts those reports. A report is severe if ``severe_ids`` lists it.
     """
 
-    def __init__(self, drug: DataFrame, reac: DataFrame, severe_ids: DataFrame | None = None):
-        products = distinct_names(drug, "drugname", "name").withColumn("is_product", F.lit(True))
-        reactions = distinct_names(reac, "pt", "name").withColumn("is_product", F.lit(False))
-        names = materialize(products.union(reactions))
-        facts = names.select("report_id", "is_product")
+    def __init__(
+        self,
+        drug: DataFrame,
+        reac: DataFrame,
+        severe_ids: DataFrame | None = None,
+        wide_report: int = WIDE_REPORT,
+    ):
+        facts = _both_kinds(_names(drug, "drugname", "name"), _names(reac, "pt", "name"))
         if severe_ids is not None:
-            facts = facts.unionByName(severe_ids, allowMissingColumns=True)
-        self._reports = materialize(
-            facts.groupBy("report_id")
-            .agg(
-                F.expr("count_if(NOT is_product) AS width"),
-                F.expr("bigint(bool_or(is_product IS NULL)) AS n_severe"),
-                F.bool_or("is_product").alias("has_product"),
-            )
-            .where("width > 0 AND has_product")
-            .drop("has_product")
-        )
-        described = look_up(names, self._reports, "report_id", "name", "inner")
-        self.products, self.reactions = (
+            facts = facts.unionByName(severe_ids.distinct(), allowMissingColumns=True)
+        filed = _both_kinds(*(rows.selectExpr("primaryid AS report_id") for rows in (drug, reac)))
+        facts = look_up(facts, materialize(_large_reports(filed, wide_report)), "report_id", "name")
+
+        n_cores = drug.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(n_cores, math.ceil(filed.count() / _NAMES_PER_TASK))
+        self._small = materialize(_as_lists(facts.where("is_large IS NULL"), n_tasks))
+
+        names = materialize(facts.where("is_large").drop("is_large").distinct())
+        reports = materialize(_widths(names))
+        described = look_up(names, reports, "report_id", "name", "inner")
+        self._large_products, self._large_reactions = (
             described.where(kind).withColumnRenamed("name", name).drop("is_product")
             for kind, name in (("is_product", "drug_name"), ("NOT is_product", "adverse_event"))
         )
-        self.n_reports, self._greatest_width = self._reports.selectExpr(
+        self.products, self.reactions = (
+            large.select(name).union(self._small.select(F.explode(listed)))
+            for large, name, listed in (
+                (self._large_products, "drug_name", "drugs"),
+                (self._large_reactions, "adverse_event", "events"),
+            )
+        )
+        n_large, self._greatest_width = reports.selectExpr(
             "count(*)", "coalesce(max(width), 0)"
         ).first()
+        self.n_reports = self._small.count() + n_large
+        self._wide_report = wide_report
 
-    def count_pairs(self, select: Selection, wide_report: int = WIDE_REPORT) -> DataFrame:
+    def count_pairs(self, select: Selection) -> DataFrame:
         """``drug_name``, ``adverse_event``, ``n_reports`` and ``n_severe`` of wanted pairs."""
-        is_wide = F.col("width") > wide_report
-        listed = self.reactions.where(~is_wide).groupBy("report_id")
+        products, reactions = self._large_products, self._large_reactions
+        is_wide = F.col("width") > self._wide_report
+        listed = reactions.where(~is_wide).groupBy("report_id")
         lists = listed.agg(F.collect_list("adverse_event").alias("events"))
-        paired = salted_join(
-            self.products.where(~is_wide), lists, "report_id", "drug_name", "inner"
-        )
-        narrow = _each_event(paired, "drug_name")
-        if self._greatest_width <= wide_report:
+        of_large = salted_join(products.where(~is_wide), lists, "report_id", "drug_name", "inner")
+        of_small = self._small.withColumn("drug_name", F.explode("drugs"))
+        narrow = _each_event(of_small, "drug_name").union(_each_event(of_large, "drug_name"))
+        if self._greatest_width <= self._wide_report:
             return select(_total(narrow, "drug_name"), "drug_name")
 
-        in_wide, wide = self.products.where(is_wide), self.reactions.where(is_wide)
+        in_wide, wide = products.where(is_wide), reactions.where(is_wide)
         members = materialize(_cohorts(in_wide))
         cohorts = members.groupBy("cohort", "anchor").agg(F.min("drug_name").alias("drug_name"))
         by_anchor = wide.selectExpr(
@@ -102,6 +123,54 @@ class Mentions:
         return select(counts.drop("cohort", "anchor"), "drug_name")
 
 
+def _both_kinds(products: DataFrame, reactions: DataFrame) -> DataFrame:
+    marked = products.withColumn("is_product", F.lit(True))
+    return marked.union(reactions.withColumn("is_product", F.lit(False)))
+
+
+def _large_reports(filed: DataFrame, wide_report: int) -> DataFrame:
+    """The reports with so many rows that they may be wide, or have too many products for a list."""
+    is_large = F.expr(
+        f"count_if(NOT is_product) > {wide_report} OR count_if(is_product) > {_PRODUCTS_PER_LIST}"
+    )
+    by_report = filed.where("report_id IS NOT NULL").groupBy("report_id")
+    return by_report.agg(is_large.alias("is_large")).where("is_large")
+
+
+def _n_severe() -> Column:
+    """1 for a report with a fact that is neither a product nor a reaction, else 0."""
+    return F.expr("bigint(bool_or(is_product IS NULL)) AS n_severe")
+
+
+def _as_lists(facts: DataFrame, n_tasks: int) -> DataFrame:
+    """The different ``drugs`` and ``events`` of each report that has both, and its ``n_severe``."""
+    return (
+        facts.repartition(n_tasks, "report_id")
+        .groupBy("report_id")
+        .agg(
+            F.expr("collect_set(if(is_product, name, NULL)) AS drugs"),
+            F.expr("collect_set(if(NOT is_product, name, NULL)) AS events"),
+            _n_severe(),
+        )
+        .where("size(drugs) > 0 AND size(events) > 0")
+        .drop("report_id")
+    )
+
+
+def _widths(names: DataFrame) -> DataFrame:
+    """Of each report with both kinds of name: ``n_severe``, and as ``width`` its reaction count."""
+    return (
+        names.groupBy("report_id")
+        .agg(
+            F.expr("count_if(NOT is_product) AS width"),
+            _n_severe(),
+            F.bool_or("is_product").alias("has_product"),
+        )
+        .where("width > 0 AND has_product")
+        .drop("has_product")
+    )
+
+
 def _each_event(rows: DataFrame, *owner: str) -> DataFrame:
     return rows.selectExpr(
         *owner, "explode(events) AS adverse_event", "1L AS n_reports", "n_severe"

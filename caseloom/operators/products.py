@@ -49,8 +49,8 @@ def top_reactions(
 
     def ranked() -> DataFrame:
         severe = outc.where(F.col("outc_cod").isin(*SEVERE_OUTCOMES))
-        mentions = Mentions(drug, reac, severe.selectExpr("primaryid AS report_id"))
-        return mentions.count_pairs(leading, wide_report).select(
+        mentions = Mentions(drug, reac, severe.selectExpr("primaryid AS report_id"), wide_report)
+        return mentions.count_pairs(leading).select(
             "drug_name", _place_among("drug_name"), "adverse_event", "n_reports", "n_severe"
         )
 
@@ -73,8 +73,8 @@ def disproportionality(
         return pairs.where(F.col("n_reports") >= min_reports)
 
     def tables() -> DataFrame:
-        mentions = Mentions(drug, reac)
-        pairs = materialize(mentions.count_pairs(frequent, wide_report))
+        mentions = Mentions(drug, reac, wide_report=wide_report)
+        pairs = materialize(mentions.count_pairs(frequent))
         sides = {"drug_name": mentions.products, "adverse_event": mentions.reactions}
         for (name, rows), other in zip(sides.items(), reversed(sides)):
             totals = rows.groupBy(name).agg(F.count("*").alias(f"n_{name}"))

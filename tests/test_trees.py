@@ -1,6 +1,7 @@
 import gc
 import weakref
 from dataclasses import replace
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -115,3 +116,26 @@ def test_each_part_of_a_search_votes_once_and_is_let_go(data, in_parts, monkeypa
     candidates = [ForestSettings(n_estimators=size, max_depth=1) for size in (6, 12)]
     trees.validate(data, candidates, TUNING_FOLD)
     assert n_held == [1] * (2 * 3)
+
+
+@pytest.fixture
+def forest_tasks(monkeypatch):
+    """The inputs and label of each row, by task, of the forests that a test fits."""
+    fit, tasks = trees.RandomForestClassifier.fit, []
+
+    def recorded(classifier, examples):
+        rows = examples.selectExpr("spark_partition_id()", "_inputs", "_target").collect()
+        for _, own in groupby(rows, lambda row: row[0]):
+            tasks.append([(*inputs, label) for _, inputs, label in own])
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(trees.RandomForestClassifier, "fit", recorded)
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_TASK", 110, raising=False)
+    return tasks
+
+
+def test_a_forest_on_many_rows_gets_like_rows_side_by_side(data, forest_tasks):
+    FOREST.fit(data)
+    # The inputs have ever fewer values from the first to the last.
+    by_fewest_values = [[row[-2::-1] for row in task] for task in forest_tasks]
+    assert by_fewest_values and all(task == sorted(task) for task in by_fewest_values)

@@ -139,3 +139,15 @@ def test_a_forest_on_many_rows_gets_like_rows_side_by_side(data, forest_tasks):
     # The inputs have ever fewer values from the first to the last.
     by_fewest_values = [[row[-2::-1] for row in task] for task in forest_tasks]
     assert by_fewest_values and all(task == sorted(task) for task in by_fewest_values)
+
+
+def test_a_forest_gets_every_row_in_tasks_of_bounded_size(data, forest_tasks):
+    FOREST.fit(data)
+    assert max(map(len, forest_tasks)) <= trees.FOREST_ROWS_PER_TASK
+    stored = data.rows.select(*data.features, "label").collect()
+    assert sorted(row for task in forest_tasks for row in task) == sorted(map(tuple, stored))
+
+
+def test_a_forest_on_many_rows_is_the_same_each_time(data, forest_tasks):
+    first, second = (predict(FOREST.fit(data), data.rows)[1] for _ in range(2))
+    assert (first == second).all()

@@ -151,3 +151,9 @@ def test_a_forest_gets_every_row_in_tasks_of_bounded_size(data, forest_tasks):
 def test_a_forest_on_many_rows_is_the_same_each_time(data, forest_tasks):
     first, second = (predict(FOREST.fit(data), data.rows)[1] for _ in range(2))
     assert (first == second).all()
+
+
+def test_cases_with_equal_features_are_spread_over_a_forest_s_tasks(spark, forest_tasks):
+    FOREST.fit(synthetic.training_set(spark, np.ones((500, 5)), np.zeros(500, int)))
+    sizes = [len(task) for task in forest_tasks]
+    assert sum(sizes) == 500 and max(sizes) <= trees.FOREST_ROWS_PER_TASK

@@ -12,7 +12,7 @@ from caseloom.models.trees import BoostingSettings, ForestSettings
 from caseloom.operators.splits import TUNING_FOLD
 from caseloom.vocabulary import PROBABILITIES
 from tests import synthetic
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_moved
 
 FOREST = ForestSettings(n_estimators=10, max_depth=4)
 BOOSTING = BoostingSettings(n_estimators=4, max_depth=3, subsample=0.8, colsample_bytree=0.8)
@@ -157,3 +157,28 @@ def test_cases_with_equal_features_are_spread_over_a_forest_s_tasks(spark, fores
     FOREST.fit(synthetic.training_set(spark, np.ones((500, 5)), np.zeros(500, int)))
     sizes = [len(task) for task in forest_tasks]
     assert sum(sizes) == 500 and max(sizes) <= trees.FOREST_ROWS_PER_TASK
+
+
+def test_a_search_deals_out_each_fold_once_however_many_fits_it_has(spark, in_parts, monkeypatch):
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_TASK", 2000)
+    data = synthetic.training_set(spark, *synthetic.draw_cases(6000))
+    candidates = [ForestSettings(n_estimators=12, max_depth=depth) for depth in (1, 2)]
+    with rows_moved(spark) as moved:
+        trees.validate(data, candidates, TUNING_FOLD)
+    assert moved["shuffled"] < 2 * (3 * 4000)
+
+
+def test_a_forest_on_many_rows_scores_in_a_grid_as_alone_and_frees_them(data, monkeypatch):
+    fit_part, given = ForestSettings.fit_part, []
+
+    def recorded(part, training):
+        given.append(training.rows)
+        return fit_part(part, training)
+
+    monkeypatch.setattr(ForestSettings, "fit_part", recorded)
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_TASK", 110)
+    [trials] = trees.validate(data, [FOREST], TUNING_FOLD)
+    others = replace(data, rows=data.rows.where(f"{TUNING_FOLD} != 1"))
+    alone = predict(FOREST.fit(others), data.rows.where(f"{TUNING_FOLD} = 1"))
+    assert trials[1].confusion == synthetic.confusion(*alone)
+    assert [rows.storageLevel.useMemory for rows in given] == [False] * 4

@@ -1,6 +1,8 @@
 import gc
+import time
 import weakref
 from dataclasses import replace
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -182,3 +184,19 @@ def test_a_forest_on_many_rows_scores_in_a_grid_as_alone_and_frees_them(data, mo
     alone = predict(FOREST.fit(others), data.rows.where(f"{TUNING_FOLD} = 1"))
     assert trials[1].confusion == synthetic.confusion(*alone)
     assert [rows.storageLevel.useMemory for rows in given] == [False] * 4
+
+
+def test_forests_that_each_fill_the_cores_grow_two_parts_at_a_time(spark, data, monkeypatch):
+    growing, n_at_once = [], []
+
+    def recorded(classifier, examples):
+        growing.append(classifier)
+        time.sleep(1)
+        n_at_once.append(len(growing))
+        growing.remove(classifier)
+
+    monkeypatch.setattr(trees.RandomForestClassifier, "fit", recorded)
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_TASK", 110)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    session.run_together(spark, [partial(ForestSettings(n_estimators=200).fit, data)] * 3)
+    assert len(n_at_once) == 6 and max(n_at_once) <= 2

@@ -200,3 +200,21 @@ def test_forests_that_each_fill_the_cores_grow_two_parts_at_a_time(spark, data,
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
     session.run_together(spark, [partial(ForestSettings(n_estimators=200).fit, data)] * 3)
     assert len(n_at_once) == 6 and max(n_at_once) <= 2
+
+
+@pytest.mark.parametrize(("rows_per_task", "n_tasks"), [(1000, 1), (110, 2)])
+def test_a_fold_is_scored_in_only_as_many_tasks_as_its_rows_need(
+    data, in_parts, monkeypatch, rows_per_task, n_tasks
+):
+    with_shares, found = trees._with_shares, []
+
+    def recorded(part, rows, *arguments):
+        found.append(rows.rdd.getNumPartitions())
+        return with_shares(part, rows, *arguments)
+
+    monkeypatch.setattr(trees, "_with_shares", recorded)
+    monkeypatch.setattr(trees, "FOREST_ROWS_PER_TASK", rows_per_task)
+    scattered = replace(data, rows=session.materialize(data.rows.repartition(4)))
+    [trials] = trees.validate(scattered, [ForestSettings(12, max_depth=1)], TUNING_FOLD)
+    assert found == [n_tasks] * (2 * 3)
+    assert [sum(trial.confusion) for trial in trials] == [200] * 3

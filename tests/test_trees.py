@@ -218,3 +218,18 @@ def test_a_fold_is_scored_in_only_as_many_tasks_as_its_rows_need(
     [trials] = trees.validate(scattered, [ForestSettings(12, max_depth=1)], TUNING_FOLD)
     assert found == [n_tasks] * (2 * 3)
     assert [sum(trial.confusion) for trial in trials] == [200] * 3
+
+
+def test_a_forest_of_the_usual_depth_reads_each_row_once_a_level(spark, data):
+    n_read = {}
+    for depth in (2, 10):
+        with rows_moved(spark) as moved:
+            replace(FOREST, max_depth=depth).fit(data)
+        n_read[depth] = moved["read"]
+    assert 0 < n_read[10] - n_read[2] <= (10 - 2) * sum(data.class_counts)
+
+
+def test_a_forest_is_the_same_whether_or_not_rows_remember_their_nodes(data, monkeypatch):
+    without = predict(FOREST.fit(data), data.rows)[1]
+    monkeypatch.setattr(trees, "DEEPEST_SENT", 0)
+    assert (predict(FOREST.fit(data), data.rows)[1] == without).all()

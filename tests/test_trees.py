@@ -233,3 +233,49 @@ def test_a_forest_is_the_same_whether_or_not_rows_remember_their_nodes(data, mon
     without = predict(FOREST.fit(data), data.rows)[1]
     monkeypatch.setattr(trees, "DEEPEST_SENT", 0)
     assert (predict(FOREST.fit(data), data.rows)[1] == without).all()
+
+
+@pytest.mark.parametrize(("most_nodes", "depths_grown"), [(10_000, [6]), (0, [2, 4, 6])])
+def test_a_search_grows_one_forest_for_several_depths_and_scores_each_as_alone(
+    data, monkeypatch, most_nodes, depths_grown
+):
+    weighted, fit, grown = data.balanced(), trees.RandomForestClassifier.fit, []
+    candidates = [replace(FOREST, max_depth=depth) for depth in (2, 6, 4)]
+    alone = [trees.validate(weighted, [one], TUNING_FOLD)[0] for one in candidates]
+
+    def recorded(classifier, examples):
+        grown.append(classifier.getMaxDepth())
+        return fit(classifier, examples)
+
+    def counts(found):
+        return [[trial.confusion for trial in trials] for trials in found]
+
+    monkeypatch.setattr(trees.RandomForestClassifier, "fit", recorded)
+    monkeypatch.setattr(trees, "MOST_NODES_TO_CUT", most_nodes, raising=False)
+    assert counts(trees.validate(weighted, candidates, TUNING_FOLD)) == counts(alone)
+    assert sorted(grown) == sorted(depths_grown * 3)
+
+
+@pytest.mark.parametrize("leaf", [1, 10, 600])
+def test_the_top_of_a_deep_forest_is_the_forest_grown_to_that_depth(spark, data, leaf):
+    deep, weighted, depths = ForestSettings(10, 15, min_samples_leaf=leaf), data.balanced(), (1, 7)
+    for depth, top in zip(depths, trees.forest_tops(spark, deep.fit_part(weighted), depths)):
+        grown = replace(deep, max_depth=depth).fit_part(weighted)
+        assert top.toDebugString.splitlines()[1:] == grown.toDebugString.splitlines()[1:]
+        found, expected = (trees.Forest(list(data.features), [part]) for part in (top, grown))
+        assert predict(found, data.rows)[1] == pytest.approx(predict(expected, data.rows)[1])
+
+
+@pytest.mark.parametrize(
+    ("chosen", "sources"),
+    [
+        (ForestSettings(), [15, 15, 15, 0]),
+        (ForestSettings(max_bins=128), [10, 10, 15, 0]),
+        (ForestSettings(max_features="all"), [8, 10, 15, 0]),
+        (BoostingSettings(), [8, 10, 15, 0]),
+    ],
+)
+def test_a_part_comes_from_a_deeper_one_only_if_its_trees_are_sure_to_be_the_same(chosen, sources):
+    parts = [replace(chosen, max_depth=depth).parts(12)[0] for depth in (8, 10, 15, 0)]
+    among = [replace(parts[0], max_depth=12, seed=1), *parts]
+    assert [part.source_among(among).max_depth for part in parts] == sources
